@@ -5,11 +5,11 @@ class DaytallyError(Exception):
     """A job was refused or could not finish, for a reason that its message states."""
 
 
-class InvalidArgument(DaytallyError, ValueError):
+class InvalidArgument(DaytallyError):
     """An argument, such as a date or a table name, cannot be used."""
 
 
-class NotFound(DaytallyError, LookupError):
+class NotFound(DaytallyError):
     """The table or version does not exist."""
 
 

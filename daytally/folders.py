@@ -26,6 +26,10 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path())
 
+    def remove_if_empty(self) -> None:
+        if not self._file_system.listStatus(self._hadoop_path()):
+            self._file_system.delete(self._hadoop_path(), False)
+
     def move_to(self, destination: "Folder") -> None:
         """Rename the folder. The destination must be new, and its parent must exist."""
         if not self._file_system.rename(self._hadoop_path(), destination._hadoop_path()):

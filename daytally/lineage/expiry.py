@@ -8,11 +8,11 @@ a file is still needed if some number is shown it without being hidden from it.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import time_literal
-from daytally.lineage.ancestry import SNAPSHOT_KEY, sum_over_ancestors, sum_over_descendants
+from daytally.lineage.ancestry import sum_over_ancestors, sum_over_descendants
 from daytally.lineage.snapshots import PRESENT_STATUSES, flag_current
 from daytally.operators.joins import join_lookup
 from daytally.operators.staging import stage
@@ -29,7 +29,7 @@ def plan_expiry(
     """The files seen by no current snapshot and none committed from `keep_since` on. Nothing is removed."""
     is_kept = F.col("is_current") | (F.col("committed_at") >= time_literal(keep_since))
     spans = _number_kept(flag_current(snapshots, snapshot_log).withColumn("is_kept", is_kept).drop("is_current"))
-    files = _sweep(join_lookup(file_entries, spans, ["snapshot_id"]))
+    files = _sweep(_span_bounds(join_lookup(file_entries, spans, ["snapshot_id"])))
     return files.filter(~F.col("is_seen")).select("file_path", "file_size_in_bytes")
 
 
@@ -42,53 +42,72 @@ def _number_kept(snapshots: DataFrame) -> DataFrame:
 
 
 def _with_sibling_offsets(snapshots: DataFrame) -> DataFrame:
-    """Add `start`: the total width of the siblings numbered earlier. All roots count as siblings."""
-    parents = snapshots.select("table_name", F.col("snapshot_id").alias("parent_id"), F.col("snapshot_id").alias("family"))
-    grouped = join_lookup(snapshots, parents, ["table_name", "parent_id"]).withColumn(
-        "siblings", F.struct("family", F.pmod(F.hash("snapshot_id"), F.lit(_SIBLING_GROUPS)).alias("part"))
-    )
-    width = F.col("width")
-    within_group = F.sum(width).over(Window.partitionBy("siblings").orderBy("snapshot_id")) - width
-    before_group = F.sum(width).over(Window.partitionBy("siblings.family").orderBy("siblings.part")) - width
-    groups = grouped.groupBy("siblings").agg(F.sum(width).alias("width")).select("siblings", before_group.alias("before"))
-    return (
-        grouped.withColumn("within", within_group)
-        .join(groups, "siblings")
-        .select(*SNAPSHOT_KEY, "parent_id", "committed_at", "width", (F.col("before") + F.col("within")).alias("start"))
+    """Add `start`: the total width of the siblings numbered earlier. All roots count as one family."""
+    families = snapshots.select("table_name", *(F.col("snapshot_id").alias(name) for name in ("parent_id", "family")))
+    group = F.struct("family", F.pmod(F.hash("snapshot_id"), F.lit(_SIBLING_GROUPS)).alias("part"))
+    grouped = join_lookup(snapshots, families, ["table_name", "parent_id"]).withColumn("group", group)
+    group_offsets = (
+        grouped.groupBy("group")
+        .agg(F.sum("width").alias("width"))
+        .select("group", _sum_before("width", Window.partitionBy("group.family").orderBy("group.part")).alias("offset"))
     )
+    start = F.col("offset") + _sum_before("width", Window.partitionBy("group").orderBy("snapshot_id"))
+    return grouped.join(group_offsets, "group").withColumn("start", start).drop("family", "group", "offset")
 
 
-def _sweep(entries: DataFrame) -> DataFrame:
-    """Per file, its greatest size and `is_seen`: whether some number is shown the file and not hidden it.
+def _span_bounds(entries: DataFrame) -> DataFrame:
+    """Per file and number, by how much the counts of showing and hiding spans change there.
 
-    Walking along the numbers, `shown` and `hidden` count the spans that are open. The best point of a
-    stretch has the fewest hiding spans and, among those, the most showing ones. Spans carried in from
-    earlier stretches shift all its points alike, so the stretch can be reduced to that point first.
+    An entry without a span has both bounds at the null number, where they cancel.
     """
-    bounds = [F.struct(F.col(end).alias("number"), F.lit(step).alias("step")) for end, step in (("start", 1), ("stop", -1))]
-    size = F.max("file_size_in_bytes").alias("file_size_in_bytes")
-    points = (
-        entries.select("*", F.inline(F.array(*bounds)))
+    opening = F.struct(F.col("start").alias("number"), F.lit(1).alias("step"))
+    closing = F.struct(F.col("stop").alias("number"), F.lit(-1).alias("step"))
+
+    def steps_of(statuses: list[str]) -> Column:
+        return F.sum(F.when(F.col("status").isin(statuses), F.col("step")).otherwise(0))
+
+    return (
+        entries.select("*", F.inline(F.array(opening, closing)))
         .groupBy("file_path", "number")
-        .agg(
-            F.sum(F.col("step") * F.col("status").isin(PRESENT_STATUSES).eqNullSafe(True).cast("int")).alias("shown"),
-            F.sum(F.col("step") * F.col("status").eqNullSafe("deleted").cast("int")).alias("hidden"),
-            size,
-        )
-        .withColumn("stretch", F.floor(F.col("number") / _STRETCH))
+        .agg(steps_of(PRESENT_STATUSES).alias("shown"), steps_of(["deleted"]).alias("hidden"), _greatest_size())
     )
+
+
+def _sweep(bounds: DataFrame) -> DataFrame:
+    """Per file, its greatest size and `is_seen`: whether at some number a span shows it and none hides it.
+
+    The best point of a stretch has the fewest hiding spans and, among those, the most showing ones.
+    Spans carried in from earlier stretches shift all its points alike, so each stretch is reduced to
+    that point before the file's stretches meet.
+    """
     in_stretch = Window.partitionBy("file_path", "stretch").orderBy("number")
-    open_spans = F.struct((-F.sum("hidden").over(in_stretch)).alias("unhidden"), F.sum("shown").over(in_stretch).alias("shown"))
+    open_spans = F.struct(
+        (-F.sum("hidden").over(in_stretch)).alias("unhidden"), F.sum("shown").over(in_stretch).alias("shown")
+    )
     stretches = (
-        points.withColumn("open_spans", open_spans)
+        bounds.withColumn("stretch", F.floor(F.col("number") / _STRETCH))
+        .withColumn("open_spans", open_spans)
         .groupBy("file_path", "stretch")
-        .agg(F.max("open_spans").alias("best"), F.sum("shown").alias("shown"), F.sum("hidden").alias("hidden"), size)
+        .agg(
+            F.max("open_spans").alias("best"),
+            F.sum("shown").alias("shown"),
+            F.sum("hidden").alias("hidden"),
+            _greatest_size(),
+        )
     )
     in_file = Window.partitionBy("file_path").orderBy("stretch")
-    shown = F.sum("shown").over(in_file) - F.col("shown") + F.col("best.shown")
-    hidden = F.sum("hidden").over(in_file) - F.col("hidden") - F.col("best.unhidden")
+    shown = _sum_before("shown", in_file) + F.col("best.shown")
+    hidden = _sum_before("hidden", in_file) - F.col("best.unhidden")
     return (
         stretches.withColumn("is_seen", (shown > 0) & (hidden == 0))
         .groupBy("file_path")
-        .agg(F.bool_or("is_seen").alias("is_seen"), size)
+        .agg(F.bool_or("is_seen").alias("is_seen"), _greatest_size())
     )
+
+
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    return F.sum(column).over(window) - F.col(column)
+
+
+def _greatest_size() -> Column:
+    return F.max("file_size_in_bytes").alias("file_size_in_bytes")

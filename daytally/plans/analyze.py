@@ -11,6 +11,7 @@ from daytally.functions.dates import parse_date, utc_day, utc_now, with_valid_da
 from daytally.functions.statistics import STATISTICS, statistics
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.schemas import require_columns
+from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,10 +77,22 @@ def analyze_all_dates(warehouse: Warehouse, table: str, output: str | None = Non
     warehouse.table(output or result_table_of(table), BY_DATE).replace(daily_results(with_valid_date(rows)))
 
 
-def reanalyze_dates(warehouse: Warehouse, table: str, dates: Collection[str]) -> int:
+def reanalyze_dates(warehouse: Warehouse, table: str, dates: Collection[str], output: str | None = None) -> int:
     """Replace the results of just `dates`; one without rows loses its result. Returns how many were stored."""
     results = daily_results(warehouse.read(table, dates))
-    return warehouse.table(result_table_of(table), BY_DATE).replace_days(results, dates)
+    return replace_results(warehouse.table(output or result_table_of(table), BY_DATE), results, dates)
+
+
+def replace_results(table: Table, results: DataFrame, dates: Collection[str], marks: dict | None = None) -> int:
+    """Replace some dates of a result table that several jobs share.
+
+    Some jobs store a figure of their own. The table gains such a column, and others leave it null.
+    """
+    if table.exists:
+        for name, data_type in results.drop(*table.snapshot().schema.names).dtypes:
+            table.add_column(name, data_type)
+        results = results.to(table.snapshot().schema)
+    return table.replace_days(results, dates, marks)
 
 
 def analyze_sources(warehouse: Warehouse, mappings: Mapping[str, ColumnMapping]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daytally.errors import WriteRefused
 from daytally.functions.dates import time_literal, with_valid_date
-from daytally.plans.analyze import daily_results, result_table_of
+from daytally.plans.analyze import daily_results, replace_results, result_table_of
 from daytally.sources.inputs import RECORD_COLUMNS
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.table import Table
@@ -57,4 +57,4 @@ def _refresh_changed_dates(data: Table, results: Table) -> None:
     rows = current.read_with_version(current.slices_in(dates))
     is_new = (F.col("version") == current.version) & (current.mode == "append" and not is_first)
     refreshed = daily_results(rows, F.count_if(is_new).alias("new_rows"))
-    results.replace_days(refreshed, dates, {_ANALYSED_VERSION: current.version})
+    replace_results(results, refreshed, dates, {_ANALYSED_VERSION: current.version})

@@ -57,7 +57,7 @@ def load_lines(
             *_ORIGIN, "record.*", F.when(rejected, F.col("raw_line")).alias("raw_line"), "reason"
         )
     )
-    target, delivery = warehouse.table(table, BY_DATE), delivery or uuid.uuid4().hex
+    target, delivery = warehouse.table(table, BY_DATE), f"{delivery or uuid.uuid4().hex}{line_format.suffix}"
     origin = [name for name in _ORIGIN if not target.exists or name in target.snapshot().schema.names]
     target.append_once(checked.filter(~rejected).select(*RECORD_COLUMNS, *origin), delivery)
     quarantine = warehouse.table(line_quarantine_of(table))

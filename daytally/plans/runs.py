@@ -25,7 +25,7 @@ def run_tasks(warehouse: Warehouse, run_id: str, tasks: Mapping[str, Task], retr
     across such restarts, also those whose process was killed.
     """
     folder = _run_folder(warehouse, run_id)
-    logged = [name.split(".")[:3] for name in folder.names()]
+    logged = [name.rsplit(".", 3)[:3] for name in folder.names()]
     for name, task in tasks.items():
         events = [event for task_name, _, event in logged if task_name == name]
         if "succeeded" in events:

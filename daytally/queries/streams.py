@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daytally.folders import scratch_folder
 from daytally.plans.intake import quarantine_of
@@ -25,7 +24,7 @@ from daytally.tables.warehouse import Warehouse
 
 
 def _replay_through(
-    job: Callable[[Warehouse, DataFrame, str], DataStreamWriter], warehouse: Warehouse, source: str, table: str
+    job: Callable[[Warehouse, DataFrame, str], jobs.StreamJob], warehouse: Warehouse, source: str, table: str
 ) -> DataFrame:
     """Run a job over a replayed input, restarting it from its checkpoint, and read its table back."""
     checkpoint = scratch_folder(warehouse.spark, "stream").path

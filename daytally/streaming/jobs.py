@@ -1,34 +1,55 @@
 """Streaming jobs that keep stored tables current.
 
-Each function takes a streaming DataFrame and returns a writer, which `run_stream` starts. After a stop
+Each function takes a streaming DataFrame and returns a job, which `run_stream` starts. After a stop
 Spark replays the last batch. Loads recognise it by the batch number kept in the table's own commit; the
 other jobs only write what a replay would write again. None uses a watermark, so no row is too late.
 """
 
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from daytally.functions.dates import is_valid_date, with_valid_date
 from daytally.functions.statistics import row_count, statistics
 from daytally.operators.row_changes import apply_changes, latest_changes, unseen_rows, upsert
 from daytally.plans.intake import quarantine_of, with_date_fault
+from daytally.session import using_settings
 from daytally.sources.inputs import RECORD_COLUMNS
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE, Partitioning
 from daytally.tables.warehouse import Warehouse
 
+# State that grows with the data is kept off the heap, and can be rebuilt from its log in the checkpoint.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class StreamJob(NamedTuple):
+    """A stream, what to do with the new or changed rows of each batch, and the settings that it needs."""
+
+    rows: DataFrame
+    store: Callable[[DataFrame, int], None]
+    settings: Mapping[str, str] | None = None
+
 
-def run_stream(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
+def run_stream(job: StreamJob, checkpoint: str, every: str | None = None) -> None:
     """Run a job from where `checkpoint` left it: until it has caught up, or for good at the interval `every`."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = job.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    writer = job.rows.writeStream.outputMode("update").foreachBatch(job.store).trigger(**trigger)
+    with using_settings(job.rows.sparkSession, job.settings or {}):
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def load_records(warehouse: Warehouse, feed: DataFrame, table: str) -> DataStreamWriter:
+def load_records(warehouse: Warehouse, feed: DataFrame, table: str) -> StreamJob:
     """Append each validly dated record to the table and each other one to its quarantine, exactly once."""
     records = feed.select(*RECORD_COLUMNS)
     _ensure_table(warehouse, table, records, BY_DATE)
@@ -40,10 +61,10 @@ def load_records(warehouse: Warehouse, feed: DataFrame, table: str) -> DataStrea
         rejected = with_date_fault(batch.filter(~is_valid_date()))
         warehouse.table(quarantine_of(table)).append_once(rejected, stream_id, number)
 
-    return records.writeStream.foreachBatch(store)
+    return StreamJob(records, store)
 
 
-def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> DataStreamWriter:
+def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> StreamJob:
     """Store each distinct timed record once, however far apart its copies arrive.
 
     The table itself is the memory of what has been seen; streaming state would be a second copy of it.
@@ -54,35 +75,34 @@ def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> DataS
         target = warehouse.table(table)
         target.append(unseen_rows(target.snapshot(), batch))
 
-    return records.writeStream.foreachBatch(store)
+    return StreamJob(records, store)
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> DataStreamWriter:
+def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> StreamJob:
     """Merge a stream of inserts, updates and deletes into an existing table.
 
     Spark's state keeps the newest change of each id, deletes included, and a batch applies that one.
     So a change that arrives late can neither undo a newer one nor revive a deleted record.
     """
-    newest = latest_changes(changes).writeStream.outputMode("update")
-    return newest.foreachBatch(lambda batch, _: apply_changes(warehouse.table(table), batch))
+    newest = latest_changes(changes)
+    return StreamJob(newest, lambda batch, _: apply_changes(warehouse.table(table), batch), _LARGE_STATE_SETTINGS)
 
 
-def follow_dates(warehouse: Warehouse, feed: DataFrame, output: str) -> DataStreamWriter:
+def follow_dates(warehouse: Warehouse, feed: DataFrame, output: str) -> StreamJob:
     """Keep each valid date's statistics and latest arrival current. The state is one row per date."""
     results = with_valid_date(feed).groupBy("date").agg(*statistics(), F.max("received_at").alias("last_received_at"))
     return _keep_current(warehouse, results, output, "date")
 
 
-def follow_hours(warehouse: Warehouse, records: DataFrame, output: str) -> DataStreamWriter:
+def follow_hours(warehouse: Warehouse, records: DataFrame, output: str) -> StreamJob:
     """Keep the statistics of each clock hour of `created_at` current. The state is one row per hour."""
     hours = records.groupBy(F.window("created_at", "1 hour").start.alias("hour_start"))
     return _keep_current(warehouse, hours.agg(row_count(), *statistics()), output, "hour_start")
 
 
-def _keep_current(warehouse: Warehouse, aggregates: DataFrame, output: str, key: str) -> DataStreamWriter:
+def _keep_current(warehouse: Warehouse, aggregates: DataFrame, output: str, key: str) -> StreamJob:
     _ensure_table(warehouse, output, aggregates)
-    updates = aggregates.writeStream.outputMode("update")
-    return updates.foreachBatch(lambda batch, _: upsert(warehouse.table(output), batch, [key]))
+    return StreamJob(aggregates, lambda batch, _: upsert(warehouse.table(output), batch, [key]))
 
 
 def _ensure_table(warehouse: Warehouse, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:

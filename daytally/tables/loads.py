@@ -17,6 +17,8 @@ LOAD_COLUMN = "_load"
 _WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 # Even a light partition costs a file, so a small load is still shared among the cores.
 _PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# The commit, not a _SUCCESS file, tells that a load is complete.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Load(NamedTuple):
@@ -37,7 +39,10 @@ class LoadWriter:
     def write(self, rows: DataFrame, rebalance: bool = True) -> Load:
         """Write files of about Spark's advisory size, or without `rebalance`, one per task and partition."""
         count = self._save(rows, [], rebalance)
-        return Load(self._slices_of(self._name), count) if count else Load()
+        if count:
+            return Load(self._slices_of(self._name), count)
+        (self._data / self._name).remove_if_empty()
+        return Load()
 
     def write_separately(self, rows: DataFrame, delivery_column: str) -> Load:
         """Write one load folder per value of `delivery_column`, all in a single Spark job."""
@@ -45,17 +50,18 @@ class LoadWriter:
         for number, delivery in enumerate(folder.partition_names()):
             (folder / delivery).move_to(self._data / f"{self._name}-{number}")
             slices += self._slices_of(f"{self._name}-{number}")
+        folder.remove_if_empty()
         return Load(slices, count)
 
     def _save(self, rows: DataFrame, columns: list[str], rebalance: bool) -> int:
         if self._partitioning:
             rows, columns = self._partitioning.assign(rows), [*columns, self._partitioning.column]
-        written = Observation()
+        folder, written = self._data / self._name, Observation()
         with using_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if columns else _WRITE_SETTINGS):
             if rebalance:
                 rows = rows.hint("rebalance", *columns)
             # Counting in the stage that writes takes each row once, even if tasks are repeated.
-            rows.observe(written, row_count()).write.partitionBy(columns).parquet((self._data / self._name).path)
+            rows.observe(written, row_count()).write.options(**_NO_MARKER).partitionBy(columns).parquet(folder.path)
         return written.get["row_count"]
 
     def _slices_of(self, load: str) -> tuple[str, ...]:

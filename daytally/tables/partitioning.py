@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
 from daytally.errors import SchemaMismatch
-from daytally.functions.dates import utc_day
+from daytally.functions.dates import EPOCH, parse_date, utc_day
 
 Partition = str | int | None
 
@@ -47,6 +47,10 @@ class Partitioning:
         refusal = F.raise_error(f"An empty {self.column} cannot be stored: it would be read back as null")
         return rows.withColumn(self.column, F.when(value == "", refusal).otherwise(value))
 
+    def partition_for(self, date: str) -> Partition:
+        """The partition that holds a calendar day."""
+        return (parse_date(date) - EPOCH).days if self.day_of else date
+
     def partition_of(self, folder_name: str) -> Partition:
         """The value behind a folder name that Spark wrote."""
         text = folder_name.partition("=")[2]

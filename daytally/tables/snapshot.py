@@ -14,11 +14,13 @@ from daytally.folders import Folder
 from daytally.functions.dates import EPOCH, parse_time, time_literal
 from daytally.functions.statistics import row_count
 from daytally.session import using_settings
+from daytally.sources.literals import literal_rows
 from daytally.tables.commits import Commit
 from daytally.tables.loads import LOAD_COLUMN
 from daytally.tables.partitioning import BY_DATE, Partition
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_METADATA = "_metadata struct<file_path: string, file_size: bigint>"
 
 
 class Slice(NamedTuple):
@@ -79,7 +81,7 @@ class Snapshot:
 
     def read_with_partition(self) -> DataFrame:
         """All rows, with the derived day under which each is stored."""
-        return self.read_located().drop(LOAD_COLUMN)
+        return self.read_located().drop(LOAD_COLUMN, "_metadata")
 
     def read_with_version(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """Rows with the `version` that wrote each."""
@@ -118,14 +120,13 @@ class Snapshot:
         schema = StructType(list(columns)).add(LOAD_COLUMN, "string")
         if self.partitioning and self.partitioning.column not in schema.names:
             schema.add(self.partitioning.column, self.partitioning.data_type)
-        reader = self.spark.read.format(file_format).schema(schema)
         if not slices:
-            return reader.load([])
+            return literal_rows(self.spark, [], f"{schema.toDDL()}, {_FILE_METADATA}")
         paths = [f"{self._data.path}/{self.slice_paths[piece]}" for piece in slices]
         # Spark would otherwise start one listing task per folder, and starting costs more than listing.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with using_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return reader.load(paths, basePath=self._data.path)
+            return self.spark.read.load(paths, file_format, schema, basePath=self._data.path)
 
     def _slice_at(self, path: str) -> Slice:
         load_folder, _, partition_folder = path.partition("/")
