@@ -24,7 +24,7 @@ from daytally.plans import daily, intake
 from daytally.plans.arrivals import load_new_arrivals
 from daytally.plans.extract import extract_date, extract_or_append, reload_dates
 from daytally.plans.runs import read_attempts
-from daytally.plans.user_code import run_job, run_sql
+from daytally.plans.user_code import insert_sql, run_job, run_sql
 from daytally.sources.inputs import INPUT_SCHEMAS
 from daytally.sources.line_formats import CSV, JSON_LINES
 from daytally.streaming import jobs as streams
@@ -52,6 +52,10 @@ def _mapping(text: str) -> tuple[str, analysis.ColumnMapping]:
     return source, analysis.ColumnMapping(*columns.split(","))
 
 
+_STATEMENT = Option("statement", help="Spark SQL, in which :NAME stands for a parameter")
+_PARAMETERS = Option("--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
+
+
 @command(
     DATE,
     DATA_TABLE,
@@ -73,10 +77,8 @@ def extract(warehouse: Warehouse, options: Namespace) -> None:
 @command(TABLE, DATE, _OUTPUT, KEEP_DAYS)
 def analyze(warehouse: Warehouse, options: Namespace) -> None:
     """Store count, sum and mean of one date of a table."""
-    if options.keep_days:
-        analysis.reanalyze_dates(warehouse, options.table, [pad_date(options.date)], options.output)
-    else:
-        analysis.analyze_date(warehouse, options.table, options.date, options.output)
+    date = pad_date(options.date) if options.keep_days else options.date
+    analysis.analyze_date(warehouse, options.table, date, options.output, keep_days=options.keep_days)
 
 
 @command(TABLE, _OUTPUT)
@@ -131,6 +133,12 @@ def backfill_missed(warehouse: Warehouse, options: Namespace) -> None:
     backfills.backfill_missed(warehouse, source, requests, options.table, options.first, options.last)
 
 
+@command(FIRST, LAST, DATA_TABLE, FEED)
+def backfill_changed(warehouse: Warehouse, options: Namespace) -> None:
+    """Reload and reanalyse the days of a range whose stored rows differ from the source's."""
+    backfills.backfill_changed(warehouse, warehouse.read(options.source), options.table, options.first, options.last)
+
+
 @command(
     DATA_TABLE,
     FEED,
@@ -180,16 +188,18 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     streams.run_stream(build_job(warehouse, deliveries, options.table), options.checkpoint, options.every)
 
 
-@command(
-    Option("statement", help="Spark SQL, in which :NAME stands for a parameter"),
-    Option("--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE"),
-    gives_rows=True,
-)
+@command(_STATEMENT, _PARAMETERS, gives_rows=True)
 def sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run a SQL statement over the tables and inputs."""
     return run_sql(warehouse, options.statement, dict(options.param))
 
 
+@command(TABLE, _STATEMENT, _PARAMETERS)
+def insert(warehouse: Warehouse, options: Namespace) -> None:
+    """Append the rows of a VALUES or SELECT statement, matching columns by position."""
+    insert_sql(warehouse, options.table, options.statement, dict(options.param))
+
+
 @command(
     Option("script", help="script or module that defines main(warehouse, arguments)"),
     Option("arguments", nargs=REMAINDER, help="everything after the script is passed to it"),

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from typing import NoReturn
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from daytally.cli import jobs, reports, tables
 from daytally.cli.commands import Command
 from daytally.errors import DaytallyError, InvalidArgument
+from daytally.operators.staging import staging_scope
 from daytally.session import build_session, read_settings
 from daytally.tables.warehouse import Warehouse
 
@@ -35,10 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options = _build_parser().parse_args(arguments)
         settings = read_settings(os.environ.get("SPARK_CONF"), options.conf)
         with nullcontext(spark) if spark else build_session(f"daytally {options.command.name}", settings) as session:
-            warehouse = Warehouse(session, options.warehouse, options.inputs)
-            rows = options.command.run(warehouse, options)
-            if rows is not None:
-                _deliver(rows, warehouse, options)
+            _run_command(Warehouse(session, options.warehouse, options.inputs), options)
     except DaytallyError as failure:
         log.error("%s", failure)
         return 1
@@ -48,7 +46,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _deliver(rows: DataFrame, warehouse: Warehouse, options: argparse.Namespace) -> None:
+@staging_scope()
+def _run_command(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    rows = options.command.run(warehouse, options)
+    if rows is None:
+        return
     if options.save_as:
         warehouse.table(options.save_as).replace(rows)
     elif options.append_to:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from daytally.cli.commands import PRODUCTS, SOME_DATES, TABLE, Option, command, day, reads
 from daytally.functions.dates import parse_time
+from daytally.lineage import export
 from daytally.operators import compaction
 from daytally.operators.differences import compare_versions
 from daytally.operators.row_changes import merge_change_log
@@ -152,3 +153,11 @@ def repair(warehouse: Warehouse, options: Namespace) -> None:
 def archive(warehouse: Warehouse, options: Namespace) -> None:
     """Move old dates to an archive table."""
     upkeep.archive_before(warehouse, options.table, options.to, options.before)
+
+
+@command(Option("--to", required=True, metavar="FOLDER", help="another warehouse, which receives the four tables"))
+def export_metadata(warehouse: Warehouse, options: Namespace) -> None:
+    """Export all tables' commits and files for expiry-plan, storage-audit and the other metadata reports."""
+    destination = Warehouse(warehouse.spark, options.to)
+    for name, rows in export.export_metadata(warehouse)._asdict().items():
+        destination.table(name).replace(rows)

@@ -1,13 +1,14 @@
 """Folders on any file system that Spark can write to, and the shared scratch space."""
 
 import json
+import secrets
 import tempfile
-import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from daytally.errors import InvalidArgument
+from daytally.session import is_local
 
 
 class Folder:
@@ -20,16 +21,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def __contains__(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(name))
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path())
 
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path())
 
-    def remove_if_empty(self) -> None:
-        if not self._file_system.listStatus(self._hadoop_path()):
-            self._file_system.delete(self._hadoop_path(), False)
-
     def move_to(self, destination: "Folder") -> None:
         """Rename the folder. The destination must be new, and its parent must exist."""
         if not self._file_system.rename(self._hadoop_path(), destination._hadoop_path()):
@@ -55,7 +55,7 @@ class Folder:
 
     def add_record(self, name: str, record: dict) -> None:
         """Make a record appear whole or not at all. Raises FileExistsError if the name is taken."""
-        draft, final = self._hadoop_path(f".{uuid.uuid4().hex}.draft"), self._hadoop_path(name)
+        draft, final = self._hadoop_path(f".{secrets.token_hex(8)}.draft"), self._hadoop_path(name)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -70,13 +70,21 @@ class Folder:
         return self._hadoop_path().getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def _hadoop_path(self, name: str = ""):
-        return self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+
+
+class NewFolder(Folder):
+    """A folder with a fresh, random name. As it holds only what this run wrote, it can safely be discarded."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{secrets.token_hex(8)}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path(), True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
@@ -84,8 +92,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise InvalidArgument("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="daytally-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+    return NewFolder(Folder(spark, root), purpose)

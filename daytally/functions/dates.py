@@ -5,6 +5,7 @@ padded or not (`2025-5-1`), and *valid* if it is also written exactly YYYY-MM-DD
 """
 
 import re
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta, timezone
 
@@ -15,7 +16,6 @@ from pyspark.sql.types import TimestampType
 from daytally.errors import InvalidArgument
 
 EPOCH = date(1970, 1, 1)
-_SECONDS_PER_DAY = 86_400
 _READABLE_DATE = r"(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 
 
@@ -66,7 +66,7 @@ def readable_day(column: str) -> Column:
 
 def is_valid_date(column: str = "date") -> Column:
     """Whether a text column holds a valid date; never null."""
-    return (F.octet_length(column) == 10) & readable_day(column).isNotNull()
+    return _spells(F.col(column), F.col(column).try_cast("date"))
 
 
 def with_valid_date(rows: DataFrame) -> DataFrame:
@@ -74,14 +74,33 @@ def with_valid_date(rows: DataFrame) -> DataFrame:
     return rows.filter(is_valid_date())
 
 
+def per_valid_date(rows: DataFrame, *aggregates: Column, also_by: Sequence[str | Column] = ()) -> DataFrame:
+    """Aggregate by `date` and any further keys, keep the valid dates, and add each as a date in `day`.
+
+    Checking each group rather than each row halves the time of a plain sum.
+    """
+    day = F.min(F.col("date").try_cast("date")).alias("day")
+    return rows.groupBy("date", *also_by).agg(day, *aggregates).filter(_spells(F.col("date"), F.col("day")))
+
+
+def utc_time(rows: DataFrame, column: str) -> Column:
+    """A timestamp column as zoneless UTC. A column of any other type is left as it is."""
+    if isinstance(rows.schema[column].dataType, TimestampType):
+        return F.timestamp_add("MICROSECOND", F.unix_micros(column), time_literal(EPOCH.isoformat()))
+    return F.col(column)
+
+
 def utc_day(rows: DataFrame, column: str) -> Column:
     """The UTC calendar day of a timestamp column, with or without a zone."""
-    if isinstance(rows.schema[column].dataType, TimestampType):
-        return F.date_from_unix_date(F.floor(F.unix_seconds(column) / _SECONDS_PER_DAY).cast("int"))
-    return F.col(column).cast("date")
+    return utc_time(rows, column).cast("date")
 
 
 def calendar(spark: SparkSession, first: str, last: str) -> DataFrame:
     """One row per day from `first` to `last`, both included, in the text column `date`."""
     days = spark.range(len(date_range(first, last)), numPartitions=1)
     return days.select(F.date_add(F.lit(pad_date(first)), F.col("id").cast("int")).cast("string").alias("date"))
+
+
+def _spells(text: Column, day: Column) -> Column:
+    """Whether `text` is exactly how a `day` of the years 1 to 9999 is written. Spark's cast alone is lenient."""
+    return F.coalesce(F.year(day).between(1, 9999) & (day.cast("string") == text), F.lit(False))

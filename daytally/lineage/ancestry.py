@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from daytally.errors import BrokenLineage
 from daytally.lineage import blocks
-from daytally.operators.joins import join_lookup
-from daytally.operators.staging import stage, stage_and_count
+from daytally.operators.joins import Lookup, join_lookup, size_in_memory
+from daytally.operators.staging import stage, stage_and_observe
 
 # Send the block code along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(blocks)
@@ -31,20 +31,20 @@ def sum_over_ancestors(snapshots: DataFrame, amounts: Sequence[str]) -> DataFram
     """Replace each amount by its sum over the snapshot and all its ancestors."""
     partial = _in_blocks(snapshots, lambda block: blocks.with_sums(block, amounts, over_ancestors=True))
     gates = partial.select(*SNAPSHOT_KEY, "exit_id", *amounts).join(_sum_by_exit(partial, []), SNAPSHOT_KEY, "semi")
-    gates = _repeat_until_rooted(gates, lambda open_gates: _jump(open_gates, open_gates, amounts))
+    gates = _repeat_until_rooted(gates, lambda open_gates: _jump(open_gates.rows, open_gates, amounts))
     return _jump(partial, gates, amounts).select(snapshots.columns)
 
 
 def sum_over_descendants(snapshots: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Replace each amount by its sum over the snapshot and all its descendants."""
 
-    def pass_upwards(open_gates: DataFrame) -> DataFrame:
-        return _add(_jump(open_gates, open_gates, []), _sum_by_exit(open_gates, amounts), amounts)
+    def pass_upwards(open_gates: Lookup) -> DataFrame:
+        return _add(_jump(open_gates.rows, open_gates, []), _sum_by_exit(open_gates.rows, amounts), amounts)
 
     placed = _in_blocks(snapshots, lambda block: block)
     gates = placed.select(*SNAPSHOT_KEY, "exit_id").join(_sum_by_exit(placed, amounts), SNAPSHOT_KEY)
     inflows = _repeat_until_rooted(gates, pass_upwards)
-    fed = _add(placed, inflows, amounts)
+    fed = _add(placed, inflows.rows, amounts)
     return (
         fed.groupBy("block_id")
         .applyInArrow(lambda block: blocks.with_sums(block, amounts, over_ancestors=False), fed.schema.toNullable())
@@ -60,22 +60,23 @@ def _in_blocks(snapshots: DataFrame, prepare: Callable[[blocks.Block], blocks.Bl
     return stage(ordered.mapInArrow(lambda batches: (blocks.with_exits(prepare(batch)) for batch in batches), schema))
 
 
-def _repeat_until_rooted(gates: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _repeat_until_rooted(gates: DataFrame, step: Callable[[Lookup], DataFrame]) -> Lookup:
     """Apply a doubling step until no gate has an exit. In a forest, every step finishes some gate."""
     open_before = None
     while True:
-        gates, open_now = stage_and_count(gates, F.col("exit_id").isNotNull())
-        if not open_now:
-            return gates
-        if open_now == open_before:
+        gates, seen = stage_and_observe(gates, open=F.count("exit_id"), size_bytes=size_in_memory(gates))
+        measured = Lookup(gates, seen["size_bytes"])
+        if not seen["open"]:
+            return measured
+        if seen["open"] == open_before:
             raise BrokenLineage("Snapshots name each other as ancestors")
-        gates, open_before = step(gates), open_now
+        gates, open_before = step(measured), seen["open"]
 
 
-def _jump(rows: DataFrame, gates: DataFrame, amounts: Sequence[str]) -> DataFrame:
+def _jump(rows: DataFrame, gates: Lookup, amounts: Sequence[str]) -> DataFrame:
     """Follow each row's exit: add that gate's amounts and take over its exit."""
     above = F.struct("exit_id", *amounts).alias("above")
-    lookup = gates.select("table_name", F.col("snapshot_id").alias("exit_id"), above)
+    lookup = Lookup(gates.rows.select("table_name", F.col("snapshot_id").alias("exit_id"), above), gates.size_bytes)
     sums = {name: F.col(name) + F.zeroifnull(f"above.{name}") for name in amounts}
     joined = join_lookup(rows, lookup, ["table_name", "exit_id"])
     return joined.withColumns({**sums, "exit_id": F.col("above.exit_id")}).drop("above")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import time_literal
 from daytally.lineage.ancestry import sum_over_ancestors, sum_over_descendants
 from daytally.lineage.snapshots import PRESENT_STATUSES, flag_current
-from daytally.operators.joins import join_lookup
+from daytally.operators.joins import join_lookup, stage_lookup
 from daytally.operators.staging import stage
 
 # The children of one snapshot are numbered in this many groups, each by its own window.
@@ -29,7 +29,7 @@ def plan_expiry(
     """The files seen by no current snapshot and none committed from `keep_since` on. Nothing is removed."""
     is_kept = F.col("is_current") | (F.col("committed_at") >= time_literal(keep_since))
     spans = _number_kept(flag_current(snapshots, snapshot_log).withColumn("is_kept", is_kept).drop("is_current"))
-    files = _sweep(_span_bounds(join_lookup(file_entries, spans, ["snapshot_id"])))
+    files = _sweep(_span_bounds(join_lookup(file_entries, stage_lookup(spans), ["snapshot_id"])))
     return files.filter(~F.col("is_seen")).select("file_path", "file_size_in_bytes")
 
 
@@ -38,14 +38,14 @@ def _number_kept(snapshots: DataFrame) -> DataFrame:
     widths = sum_over_descendants(snapshots.withColumn("width", F.col("is_kept").cast("bigint")), ["width"])
     needed = stage(widths.filter(F.col("width") > 0).drop("is_kept"))
     spans = sum_over_ancestors(_with_sibling_offsets(needed), ["start"])
-    return stage(spans.select("snapshot_id", "start", (F.col("start") + F.col("width")).alias("stop")))
+    return spans.select("snapshot_id", "start", (F.col("start") + F.col("width")).alias("stop"))
 
 
 def _with_sibling_offsets(snapshots: DataFrame) -> DataFrame:
     """Add `start`: the total width of the siblings numbered earlier. All roots count as one family."""
     families = snapshots.select("table_name", *(F.col("snapshot_id").alias(name) for name in ("parent_id", "family")))
     group = F.struct("family", F.pmod(F.hash("snapshot_id"), F.lit(_SIBLING_GROUPS)).alias("part"))
-    grouped = join_lookup(snapshots, families, ["table_name", "parent_id"]).withColumn("group", group)
+    grouped = join_lookup(snapshots, stage_lookup(families), ["table_name", "parent_id"]).withColumn("group", group)
     group_offsets = (
         grouped.groupBy("group")
         .agg(F.sum("width").alias("width"))

@@ -1,0 +1,103 @@
+"""A warehouse's own commits and files, in the four tables that the other modules here analyse."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from daytally.functions.dates import utc_time
+from daytally.functions.paths import plain_path
+from daytally.functions.statistics import row_count
+from daytally.operators.joins import join_lookup, stage_lookup
+from daytally.operators.staging import stage
+from daytally.tables.loads import LOAD_COLUMN
+from daytally.tables.table import COMMITS_FOLDER, DATA_FOLDER
+from daytally.tables.warehouse import Warehouse
+
+_COMMIT_SCHEMA = (
+    "entry bigint, version bigint, parent_version bigint, mode string, committed_at timestamp_ntz, slices array<string>"
+)
+# The two groups are a data file's table and slice.
+_DATA_FILE = rf"/(\w+)/{DATA_FOLDER}/({LOAD_COLUMN}=.*)/[^/]+$"
+_IDS_PER_TABLE = 10**9
+
+
+class Metadata(NamedTuple):
+    """An id is the table's place in the list of tables, followed by nine digits of version or entry."""
+
+    table_snapshots: DataFrame
+    snapshot_log: DataFrame
+    file_entries: DataFrame
+    stored_files: DataFrame
+
+
+def export_metadata(warehouse: Warehouse) -> Metadata:
+    """Describe all tables from one scan of their commits and one of their files' footers.
+
+    Commits name folders rather than files, so a file that is no longer stored has no entry either.
+    """
+    tables = warehouse.table_names()
+    commits, files = _read_commits(warehouse, tables), _read_files(warehouse, tables)
+    versions = commits.filter(F.col("operation") != "rollback")
+    entries = join_lookup(files, stage_lookup(_slice_events(versions)), ["table_name", "slice"], "inner")
+    return Metadata(
+        versions.select("snapshot_id", "table_name", "parent_id", "committed_at", "operation"),
+        commits.select("entry_id", "table_name", "snapshot_id", F.col("committed_at").alias("made_current_at")),
+        entries.select(
+            "file_path",
+            F.inline("events"),
+            F.nullif(F.regexp_extract("slice", "/date=([0-9-]+)$", 1), F.lit("")).alias("partition_date"),
+            "record_count",
+            F.col("size_bytes").alias("file_size_in_bytes"),
+        ),
+        files.select("file_path", "size_bytes", utc_time(files, "modified_at").alias("modified_at")),
+    )
+
+
+def _read_commits(warehouse: Warehouse, tables: list[str]) -> DataFrame:
+    folders = [(warehouse.folder / table / COMMITS_FOLDER).path for table in tables]
+    table_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+
+    def with_table_number(column: str) -> Column:
+        return F.array_position(F.lit(tables), table_name) * _IDS_PER_TABLE + F.col(column)
+
+    return stage(
+        warehouse.spark.read.json(folders, _COMMIT_SCHEMA, mode="FAILFAST").select(
+            table_name.alias("table_name"),
+            with_table_number("entry").alias("entry_id"),
+            with_table_number("version").alias("snapshot_id"),
+            with_table_number("parent_version").alias("parent_id"),
+            F.col("mode").alias("operation"),
+            "committed_at",
+            "slices",
+        )
+    )
+
+
+def _read_files(warehouse: Warehouse, tables: list[str]) -> DataFrame:
+    """Every finished data file, published or not."""
+    folders = [warehouse.folder / table / DATA_FOLDER for table in tables]
+    no_columns = warehouse.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+    files = no_columns.parquet(*(folder.path for folder in folders if folder.exists())).groupBy(
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+    path = plain_path("url")
+    place = {"table_name": F.regexp_extract(path, _DATA_FILE, 1), "slice": F.regexp_extract(path, _DATA_FILE, 2)}
+    return stage(files.agg(row_count("record_count")).withColumns({"file_path": path, **place}).drop("url"))
+
+
+def _slice_events(versions: DataFrame) -> DataFrame:
+    """Per slice, the version that added it and any that deleted it; only a rollback lets that happen twice."""
+    parents = versions.select(F.col("snapshot_id").alias("parent_id"), F.col("slices").alias("earlier"))
+    compared = versions.join(parents, "parent_id", "left").withColumn("earlier", F.coalesce("earlier", F.array()))
+
+    def events(status: str, slices: Column) -> DataFrame:
+        event = F.struct("snapshot_id", F.lit(status).alias("status"))
+        return compared.select("table_name", F.explode(slices).alias("slice"), event.alias("event"))
+
+    added = events("added", F.array_except("slices", "earlier"))
+    deleted = events("deleted", F.array_except("earlier", "slices"))
+    return added.union(deleted).groupBy("table_name", "slice").agg(F.collect_list("event").alias("events"))

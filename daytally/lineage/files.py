@@ -9,8 +9,7 @@ from daytally.functions.dates import time_literal
 from daytally.functions.statistics import row_count
 from daytally.lineage.snapshots import PRESENT_STATUSES, flag_lineage
 from daytally.operators.compaction import TARGET_FILE_BYTES
-from daytally.operators.joins import join_lookup
-from daytally.operators.staging import stage
+from daytally.operators.joins import join_lookup, stage_lookup
 
 # A file is small below this share of the target size.
 _SMALL_SHARE = 0.75
@@ -18,11 +17,11 @@ _SMALL_SHARE = 0.75
 
 def find_live_files(snapshots: DataFrame, snapshot_log: DataFrame, file_entries: DataFrame) -> DataFrame:
     """The files that a table's current lineage has added or inherited, and never deleted."""
-    lineage = stage(
+    lineage = stage_lookup(
         flag_lineage(snapshots, snapshot_log).filter("is_current_ancestor").select("snapshot_id", "table_name")
     )
     entries, file_key = join_lookup(file_entries, lineage, ["snapshot_id"], "inner"), ["table_name", "file_path"]
-    deleted = stage(entries.filter(F.col("status") == "deleted").select(file_key).distinct())
+    deleted = stage_lookup(entries.filter(F.col("status") == "deleted").select(file_key).distinct())
     live = join_lookup(entries.filter(F.col("status").isin(PRESENT_STATUSES)), deleted, file_key, "anti")
     return live.select("file_path", "snapshot_id", "table_name", "partition_date", "record_count", "file_size_in_bytes")
 

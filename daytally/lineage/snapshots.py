@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.lineage.ancestry import SNAPSHOT_KEY, sum_over_ancestors, sum_over_descendants
-from daytally.operators.joins import join_lookup
-from daytally.operators.staging import stage
+from daytally.operators.joins import join_lookup, stage_lookup
 
 PRESENT_STATUSES = ["added", "existing"]
 
@@ -28,7 +27,7 @@ def flag_lineage(snapshots: DataFrame, snapshot_log: DataFrame) -> DataFrame:
 
 def trace_history(snapshots: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     """Every log entry with its snapshot's parent, and whether the current state still descends from it."""
-    entries = join_lookup(snapshot_log, stage(flag_lineage(snapshots, snapshot_log)), SNAPSHOT_KEY)
+    entries = join_lookup(snapshot_log, stage_lookup(flag_lineage(snapshots, snapshot_log)), SNAPSHOT_KEY)
     return entries.fillna({"is_current_ancestor": False}).select(
         "entry_id", "table_name", "made_current_at", "snapshot_id", "parent_id", "is_current_ancestor"
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import calendar, pad_date, parse_date, with_valid_date
+from daytally.functions.dates import calendar, pad_date, parse_date, per_valid_date, with_valid_date
 from daytally.functions.statistics import is_finite, row_count
 
 # A slope below this size is floating-point noise.
@@ -31,9 +31,7 @@ def forecast_daily_totals(records: DataFrame, first_day: str, days: int = 14) ->
     """
     weekday, day = F.weekday(F.col("date").try_cast("date")).alias("weekday"), days_after(first_day).alias("day")
     totals = (
-        dated_before(records, first_day)
-        .groupBy("date")
-        .agg(F.sum("value").alias("total"))
+        per_valid_date(records.filter(F.col("date") < pad_date(first_day)), F.sum("value").alias("total"))
         .filter((F.col("total") > 0) & is_finite(F.col("total")))
         .select(weekday, day, F.log("total").alias("level"))
     )

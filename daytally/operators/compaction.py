@@ -17,10 +17,13 @@ from daytally.tables.table import Table
 MIB = 1024 * 1024
 TARGET_FILE_BYTES = 512 * MIB
 
+# One old file feeds at most this many new ones, which keeps the shuffle's blocks few and large.
+_MAX_FAN_OUT = 64
+
 
 @dataclass
 class _SmallFiles:
-    """The slices of one partition whose files average under half the target size."""
+    """The slices of one partition whose files are small on average."""
 
     slices: list[Slice] = field(default_factory=list)
     count: int = 0
@@ -28,16 +31,20 @@ class _SmallFiles:
 
 
 def compact(
-    table: Table, partitions: Collection[Partition] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    table: Table,
+    partitions: Collection[Partition] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    small_bytes: int | None = None,
 ) -> int:
     """Merge small files within some partitions or all. Returns how many files were displaced.
 
-    Well-filled slices are left alone, and so are partitions that would not end up with fewer files.
+    A slice is left alone if its files average `small_bytes` or more, by default half the target size.
+    So is a partition that would not end up with fewer files.
     """
     if target_bytes <= 0:
         raise InvalidArgument("The target file size must be positive")
     snapshot = table.snapshot()
-    small = _find_small_files(snapshot, partitions, target_bytes)
+    small = _find_small_files(snapshot, partitions, small_bytes or target_bytes // 2)
     planned = {partition: math.ceil(files.size_bytes / target_bytes) for partition, files in small.items()}
     planned = {partition: count for partition, count in planned.items() if count < small[partition].count}
     if planned:
@@ -47,14 +54,14 @@ def compact(
 
 
 def _find_small_files(
-    snapshot: Snapshot, partitions: Collection[Partition] | None, target_bytes: int
+    snapshot: Snapshot, partitions: Collection[Partition] | None, small_bytes: int
 ) -> dict[Partition, _SmallFiles]:
     """Executors list the files; at most one row per slice is collected."""
     small = defaultdict(_SmallFiles)
     if slices := snapshot.slices_in(partitions):
         sizes = snapshot.file_sizes(slices).groupBy(snapshot.slice_columns).agg(F.count("*"), F.sum("size_bytes"))
         for *place, count, size_bytes in sizes.collect():
-            if size_bytes / count < target_bytes / 2:
+            if size_bytes / count < small_bytes:
                 piece = Slice(*place)
                 files = small[piece.partition]
                 files.slices.append(piece)
@@ -69,8 +76,8 @@ def _one_task_per_file(snapshot: Snapshot, slices: list[Slice], planned: dict[Pa
     A row's position in its file decides where it goes. That spreads exact copies too, and a repeated
     task deals the same way.
     """
-    position = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    rows = snapshot.read_located(slices).withColumn("_position", position)
+    origin = {"_file": F.hash("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    rows = snapshot.read_located(slices).withColumns(origin)
     shares, task_count = [], 0
     for partition, count in planned.items():
         shares.append((partition, task_count, count))
@@ -81,5 +88,6 @@ def _one_task_per_file(snapshot: Snapshot, slices: list[Slice], planned: dict[Pa
         rows = rows.join(one_row_per_partition, F.col(snapshot.partitioning.column).eqNullSafe(F.col("_partition")))
     else:
         rows = rows.withColumns({"_first_task": F.lit(0), "_tasks": F.lit(task_count)})
-    task = (F.col("_first_task") + F.pmod("_position", "_tasks")).cast("int")
+    position = F.col("_file") + F.col("_row") % F.least("_tasks", F.lit(_MAX_FAN_OUT))
+    task = (F.col("_first_task") + F.pmod(position, "_tasks")).cast("int")
     return rows.repartitionById(task_count, task).to(snapshot.schema)

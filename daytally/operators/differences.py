@@ -1,4 +1,4 @@
-"""Comparing two versions of a table."""
+"""Comparing two sets of rows, such as two versions of a table, or a table and its source."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,3 +22,15 @@ def compare_versions(table: Table, before: int, after: int) -> DataFrame:
         .agg(F.count_if(~F.col("_is_new")).alias("copies_before"), F.count_if("_is_new").alias("copies_after"))
         .filter(F.col("copies_before") != F.col("copies_after"))
     )
+
+
+def find_differing_dates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The dates on which two sets of records differ, be it only in how many copies of a row they hold.
+
+    Row hashes are added up for one side and subtracted for the other, so no row is shuffled. A
+    difference goes unnoticed only if 64-bit hashes happen to cancel.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*left.columns, *(F.isnull(name) for name in left.columns)).cast("decimal(28, 0)")
+    signed = left.select("date", row_hash.alias("hash")).union(right.to(left.schema).select("date", -row_hash))
+    return signed.groupBy("date").agg(F.sum("hash").alias("balance")).filter(F.col("balance") != 0).select("date")

@@ -1,48 +1,86 @@
-"""Looking up one row per key, however unevenly the keys are spread."""
+"""Looking up one row per key, however large the lookup is and however unevenly the keys are spread."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from daytally.operators.staging import stage
+from daytally.operators.staging import stage_and_observe
+from daytally.sources.literals import literal_rows
 
+BROADCAST_LIMIT_SETTING = "spark.daytally.maxBroadcastBytes"
+
+_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _BUCKETS_PER_TASK = 16
+_LANES_PER_TASK = 4
+
+
+class Lookup(NamedTuple):
+    """The smaller side of a join, with the measured number of bytes that it takes in memory.
+
+    Spark's own estimate is the size of compressed files, which may be a small fraction of that.
+    """
+
+    rows: DataFrame
+    size_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
+def size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate of the rows' bytes: eight per row and per column, and the length of every text."""
+    row_bytes = F.lit(8 + 8 * len(rows.columns))
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType | BooleanType | DatetimeType):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def stage_lookup(rows: DataFrame) -> Lookup:
+    """Compute and measure a lookup once, however often it is joined."""
+    staged, seen = stage_and_observe(rows, size_bytes=size_in_memory(rows))
+    return Lookup(staged, seen["size_bytes"])
+
+
+def join_lookup(rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key; `how` is left, inner, semi or anti.
 
-    A lookup that is small enough is broadcast. Otherwise both sides are shuffled, and every key that
-    would overfill a task, null included, is salted over as many lanes as its share of the rows needs.
+    A lookup that is small enough is broadcast, and `rows` stay in their tasks. Otherwise both sides are
+    shuffled, and every key that would overfill a task, null included, is salted over several lanes.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    if lookup.fits_broadcast:
+        return rows.join(F.broadcast(lookup.rows), list(keys), how)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys hash alike only if they have the same type.
-    lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    rows, lookup = rows.withColumn("_bucket", bucket), lookup.withColumn("_bucket", bucket)
-    crowded = F.broadcast(_crowded_buckets(rows, tasks))
+    other = lookup.rows.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).alias("_bucket")
+    crowded = _crowded_buckets(rows, bucket, tasks)
+    if not crowded:
+        return rows.join(other.hint("merge"), list(keys), how)
+
+    lane_counts = F.broadcast(literal_rows(rows.sparkSession, crowded, "_bucket bigint, _lanes int"))
     lanes = F.coalesce("_lanes", F.lit(1))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return side.select("*", bucket).join(lane_counts, "_bucket", "left").select(*side.columns, lane.alias("_lane"))
+
     # The input partition tells exact copies apart, and it stays the same when a task is repeated.
-    salted = rows.join(crowded, "_bucket", "left").withColumn("_lane", F.spark_partition_id() % lanes)
-    copied = lookup.join(crowded, "_bucket", "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.drop("_bucket", "_lanes").join(copied.drop("_bucket", "_lanes"), [*keys, "_lane"], how).drop("_lane")
+    salted = with_lane(rows, F.spark_partition_id() % lanes)
+    copied = with_lane(other, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _crowded_buckets(rows: DataFrame, tasks: int) -> DataFrame:
-    """The buckets with more than one task's share of the rows. There are fewer than `tasks` of them.
+def _crowded_buckets(rows: DataFrame, bucket: Column, tasks: int) -> list[Row]:
+    """The buckets with more than one task's share of the rows, and their lanes. They number under `tasks`.
 
     Counting hash buckets instead of keys keeps this pass small even if nearly all keys differ.
     """
-    counts = rows.groupBy("_bucket").count()
+    counts = rows.groupBy(bucket).count()
     task_shares = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
-    return stage(counts.filter(task_shares > 1).select("_bucket", F.ceil(4 * task_shares).cast("int").alias("_lanes")))
+    return counts.filter(task_shares > 1).select("_bucket", F.ceil(task_shares * _LANES_PER_TASK)).collect()

@@ -2,21 +2,26 @@
 
 Each change first finds the slices that it affects, reading only the columns that decide this, and
 then rewrites just those. It is published as one version, so a stopped change leaves no trace.
+
+Stored rows are already grouped by partition. As long as the join does not move them, each task
+rewrites the files that it has read, and nothing of the table is shuffled.
 """
 
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.joins import join_lookup
-from daytally.operators.staging import stage, stage_and_count
+from daytally.operators.joins import Lookup, join_lookup, size_in_memory, stage_lookup
+from daytally.operators.staging import stage_and_observe, staging_scope
+from daytally.tables.loads import rebalanced
 from daytally.tables.partitioning import Partition
-from daytally.tables.snapshot import Snapshot
+from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
 
+# Shuffling this many rows costs about as much as writing and reading one more file.
+_ROWS_WORTH_A_FILE = 25_000
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The last insert, update or delete of each id, by `changed_at` and then `change_id`.
@@ -37,49 +42,53 @@ def merge_change_log(table: Table, changes: DataFrame) -> None:
     apply_changes(table, latest_changes(changes))
 
 
+@staging_scope()
 def apply_changes(table: Table, changes: DataFrame) -> None:
     """Apply at most one change per id: all its stored rows go, and unless `op` is delete, one comes."""
-    is_upsert = F.col("op") != "delete"
-    changes, upsert_count = stage_and_count(changes, is_upsert)
-    snapshot, ids = table.snapshot(), changes.select("id")
+    snapshot, is_upsert = table.snapshot(), F.col("op") != "delete"
+    changes, seen = stage_and_observe(
+        changes, upserts=F.count_if(is_upsert), id_bytes=size_in_memory(changes.select("id"))
+    )
+    ids = Lookup(changes.select("id"), seen["id_bytes"])
     affected = snapshot.slices_holding(join_lookup(snapshot.read_located(), ids, ["id"], "semi"))
-    if affected or upsert_count:
-        kept = join_lookup(snapshot.read(affected), ids, ["id"], "anti")
-        table.rewrite(affected, kept.unionByName(changes.filter(is_upsert).select(kept.columns)), "merge")
+    if affected or seen["upserts"]:
+        _swap_rows(table, affected, ids, changes.filter(is_upsert).select(snapshot.schema.names), "merge")
 
 
+@staging_scope()
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert `rows`, which are unique in the non-null `keys`, in place of stored rows with those keys."""
-    if not table.exists:
+    if not (table.exists and table.snapshot().row_count):
         table.append(rows)
         return
-    rows, snapshot = stage(rows), table.snapshot()
-    affected = snapshot.slices_in(_partitions_decided_by(snapshot, rows.select(*keys)))
-    kept = join_lookup(snapshot.read(affected), rows.select(*keys), keys, "anti")
-    table.rewrite(affected, kept.unionByName(rows), "upsert")
+    rows, seen = stage_and_observe(rows, key_bytes=size_in_memory(rows.select(*keys)))
+    snapshot, displaced = table.snapshot(), Lookup(rows.select(*keys), seen["key_bytes"])
+    _swap_rows(table, _slices_that_may_hold(snapshot, displaced.rows), displaced, rows, "upsert")
 
 
+@staging_scope()
 def delete_unmatched(table: Table, listed: DataFrame, key: str) -> int:
     """Delete the rows whose non-null `key` is missing from `listed`. Returns their number."""
     snapshot = table.snapshot()
-    lookup = listed.select(key).distinct().withColumn("_listed", F.lit(True))
+    lookup = stage_lookup(listed.select(key).distinct().withColumn("_listed", F.lit(True)))
     stays = F.col(key).isNull() | F.col("_listed").isNotNull()
     affected = snapshot.slices_holding(join_lookup(snapshot.read_located(), lookup, [key]).filter(~stays))
     if not affected:
         return 0
     kept = join_lookup(snapshot.read(affected), lookup, [key]).filter(stays).drop("_listed")
-    return table.rewrite(affected, kept, "delete")
+    return table.rewrite(affected, kept, "delete", rebalance=not lookup.fits_broadcast)
 
 
+@staging_scope()
 def update_column(table: Table, values: DataFrame, key: str, column: str) -> None:
     """Set `column` from `values`, which has one row per `key`. Rows without a non-null value keep theirs."""
     snapshot = table.snapshot()
-    lookup = values.select(key, F.col(column).alias("_new"))
+    lookup = stage_lookup(values.select(key, F.col(column).alias("_new")))
     updated = F.coalesce("_new", column)
     outdated = join_lookup(snapshot.read_located(), lookup, [key]).filter(~updated.eqNullSafe(F.col(column)))
     if affected := snapshot.slices_holding(outdated):
         rows = join_lookup(snapshot.read(affected), lookup, [key]).withColumn(column, updated).drop("_new")
-        table.rewrite(affected, rows, "update")
+        table.rewrite(affected, rows, "update", rebalance=not lookup.fits_broadcast)
 
 
 def remove_repeats(table: Table, partitions: Collection[Partition] | None = None) -> int:
@@ -89,21 +98,38 @@ def remove_repeats(table: Table, partitions: Collection[Partition] | None = None
     return table.rewrite(slices, snapshot.read(slices).distinct(), "remove_repeats") if slices else 0
 
 
-def unseen_rows(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-    """The distinct `rows` that are not stored yet, where null equals null.
+@staging_scope()
+def append_unseen(table: Table, rows: DataFrame) -> int:
+    """Append the distinct `rows` that are not stored yet, where null equals null. Returns their number.
 
-    A copy can only lie in the partition of its original, so no other partition is read.
+    A copy can only lie in the partition of its original, so no other partition is read. If the hashes
+    of `rows` can be broadcast, only the stored rows with one of those hashes are shuffled and compared.
     """
+    snapshot = table.snapshot()
     if not snapshot.row_count:
-        return rows.distinct()
-    stored = snapshot.read(snapshot.slices_in(_partitions_decided_by(snapshot, rows)))
-    same = reduce(and_, (F.col(f"new.`{name}`").eqNullSafe(F.col(f"stored.`{name}`")) for name in rows.columns))
-    return rows.distinct().alias("new").join(stored.alias("stored"), same, "anti")
+        return table.append(rows.distinct())
+    stored, row_hash = snapshot.read(_slices_that_may_hold(snapshot, rows)), F.xxhash64(*snapshot.schema.names)
+    hashes = stage_lookup(rows.to(snapshot.schema).select(row_hash.alias("_hash")).distinct())
+    if hashes.fits_broadcast:
+        stored = join_lookup(stored.withColumn("_hash", row_hash), hashes, ["_hash"], "semi").drop("_hash")
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    compared = both.groupBy(rows.columns).agg(F.bool_or("_stored").alias("_stored"))
+    return table.append(compared.filter(~F.col("_stored")).drop("_stored"))
+
+
+def _swap_rows(table: Table, slices: Collection[Slice], keys: Lookup, new_rows: DataFrame, mode: str) -> None:
+    """Rewrite some slices without the rows that have one of `keys`, and add `new_rows`."""
+    snapshot = table.snapshot()
+    kept = join_lookup(snapshot.read(slices), keys, keys.rows.columns, "anti")
+    in_place = keys.fits_broadcast and snapshot.row_count > _ROWS_WORTH_A_FILE * len(snapshot.slice_paths)
+    if in_place:
+        new_rows = rebalanced(new_rows, snapshot.partitioning)
+    table.rewrite(slices, kept.unionByName(new_rows), mode, rebalance=not in_place)
 
 
-def _partitions_decided_by(snapshot: Snapshot, rows: DataFrame) -> list[Partition] | None:
-    """The partitions that `rows` belong in, or None if their columns do not tell."""
+def _slices_that_may_hold(snapshot: Snapshot, rows: DataFrame) -> list[Slice]:
+    """The slices of the partitions that `rows` belong in, or all slices if their columns do not tell."""
     partitioning = snapshot.partitioning
-    if not partitioning or (partitioning.day_of or partitioning.column) not in rows.columns:
-        return None
-    return [row[0] for row in partitioning.assign(rows).select(partitioning.column).distinct().collect()]
+    if not partitioning or partitioning.source_column not in rows.columns:
+        return snapshot.slices_in(None)
+    return snapshot.slices_in(row[0] for row in rows.select(partitioning.value(rows)).distinct().collect())

@@ -1,24 +1,39 @@
 """Keeping intermediate results in shared storage."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from daytally.folders import scratch_folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from the checkpoint folder.
+    """Compute `rows` once and read them back from a new folder under `spark.checkpoint.dir`.
 
     The result survives the loss of executors and has no lineage. As Parquet, it can also be read by
-    column, and Spark knows its true size when it chooses a join.
+    column. It is kept until the enclosing `staging_scope` ends, or for good if there is none.
     """
-    path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "stage")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def stage_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Stage `rows`, and count those that meet `condition` in the same pass."""
+def stage_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Stage `rows`, and compute some aggregates over them in the same pass."""
     seen = Observation()
-    staged = stage(rows.observe(seen, F.count_if(condition).alias("matches")))
-    return staged, seen.get["matches"]
+    staged = stage(rows.observe(seen, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return staged, seen.get
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what was staged inside the block, or the decorated function, when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

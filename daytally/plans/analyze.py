@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import parse_date, utc_day, utc_now, with_valid_date
+from daytally.functions.dates import parse_date, per_valid_date, utc_day, utc_now
 from daytally.functions.statistics import STATISTICS, statistics
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.schemas import require_columns
@@ -37,8 +37,7 @@ def result_table_of(table: str) -> str:
 def daily_results(rows: DataFrame, *further: Column) -> DataFrame:
     """One row per date with the statistics, any further aggregates and the run's UTC `analysis_time`."""
     require_columns(rows, _NEEDED_COLUMNS)
-    analysis_time = F.lit(utc_now().isoformat(sep=" ", timespec="seconds"))
-    return rows.groupBy("date").agg(*statistics(), *further).withColumn("analysis_time", analysis_time)
+    return _with_analysis_time(rows.groupBy("date").agg(*statistics(), *further))
 
 
 def results_by_timestamp(rows: DataFrame, mapping: ColumnMapping) -> DataFrame:
@@ -52,19 +51,28 @@ def results_by_timestamp(rows: DataFrame, mapping: ColumnMapping) -> DataFrame:
     return daily_results(dated).withColumn("date", F.col("date").cast("string"))
 
 
-def analyze_date(warehouse: Warehouse, table: str, date: str, output: str | None = None) -> dict | None:
+def analyze_date(
+    warehouse: Warehouse, table: str, date: str, output: str | None = None, *, keep_days: bool = False
+) -> dict | None:
     """Make one date's statistics the only row of the result table, and return them.
 
     A date without rows is no failure: the job warns, keeps the earlier result and returns None.
     That check, the logged figures and the stored row all come from one pass over the date.
+
+    With `keep_days` the results of other dates stay, and a date without rows loses its own.
     """
     parse_date(date)
     figures = Observation()
     result = daily_results(warehouse.read(table, [date])).observe(
         figures, *(F.max(name).alias(name) for name in STATISTICS)
     )
-    if not warehouse.table(output or result_table_of(table), BY_DATE).replace(result, unless_empty=True):
-        log.warning("%s has no rows for %s; the earlier result stays", table, date)
+    results = warehouse.table(output or result_table_of(table), BY_DATE)
+    if keep_days:
+        stored = replace_results(results, result, [date])
+    else:
+        stored = results.replace(result, unless_empty=True, rebalance=False)
+    if not stored:
+        log.warning("%s has no rows for %s", table, date)
         return None
     log.info("%s on %s: count=%s sum=%s mean=%s", table, date, *(figures.get[name] for name in STATISTICS))
     return figures.get
@@ -74,7 +82,8 @@ def analyze_all_dates(warehouse: Warehouse, table: str, output: str | None = Non
     """Replace the output table with the statistics of every valid date of a table or input."""
     rows = warehouse.read(table)
     require_columns(rows, _NEEDED_COLUMNS)
-    warehouse.table(output or result_table_of(table), BY_DATE).replace(daily_results(with_valid_date(rows)))
+    results = _with_analysis_time(per_valid_date(rows, *statistics()).drop("day"))
+    warehouse.table(output or result_table_of(table), BY_DATE).replace(results, rebalance=False)
 
 
 def reanalyze_dates(warehouse: Warehouse, table: str, dates: Collection[str], output: str | None = None) -> int:
@@ -103,4 +112,8 @@ def analyze_sources(warehouse: Warehouse, mappings: Mapping[str, ColumnMapping])
     """
     results = {table: results_by_timestamp(warehouse.read(table), mapping) for table, mapping in mappings.items()}
     for table, result in results.items():
-        warehouse.table(result_table_of(table)).replace(result)
+        warehouse.table(result_table_of(table)).replace(result, rebalance=False)
+
+
+def _with_analysis_time(results: DataFrame) -> DataFrame:
+    return results.withColumn("analysis_time", F.lit(utc_now().isoformat(sep=" ", timespec="seconds")))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import calendar, date_range
+from daytally.operators.differences import find_differing_dates
 from daytally.plans.analyze import reanalyze_dates
-from daytally.plans.extract import reload_dates
+from daytally.plans.extract import records_of, reload_dates
 from daytally.tables.warehouse import Warehouse
 
 
@@ -36,3 +37,17 @@ def backfill_missed(
     missed = find_missed_days(requests, first, last)
     backfill_dates(warehouse, source, table, missed)
     return missed
+
+
+def backfill_changed(warehouse: Warehouse, source: DataFrame, table: str, first: str, last: str) -> list[str]:
+    """Reload and reanalyse the days of the range whose stored rows differ from the source's, and return them.
+
+    This catches late rows, corrections at the source and loads that were appended twice. If the job stops
+    between its two writes, the rows are right but their results are not; `analyze_all_dates` mends that.
+    """
+    dates = date_range(first, last)
+    differing = find_differing_dates(records_of(source, dates), warehouse.read(table, dates))
+    changed = sorted(day.date for day in differing.collect())
+    if changed:
+        backfill_dates(warehouse, source, table, changed)
+    return changed

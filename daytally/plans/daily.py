@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from daytally.errors import RunFailed
 from daytally.functions.dates import date_range, pad_date, parse_date
 from daytally.functions.statistics import STATISTICS
-from daytally.operators.compaction import compact
-from daytally.plans.analyze import analyze_date, reanalyze_dates, result_table_of
+from daytally.operators.compaction import MIB, compact
+from daytally.plans.analyze import analyze_date, result_table_of
 from daytally.plans.extract import extract_date, reload_dates
 from daytally.plans.runs import Task, read_attempts, run_tasks
 from daytally.tables.warehouse import Warehouse
@@ -22,6 +22,9 @@ METRICS_SCHEMA = (
     " record_count bigint, total_value double, avg_value double, result_date string"
 )
 
+# The extract has just sized its files. Writing the day a second time pays only if they came out tiny.
+_TINY_FILE_BYTES = MIB
+
 
 def daily_tasks(source: DataFrame, table: str, date: str, keep_days: bool = False) -> dict[str, Task]:
     """The three tasks of one date.
@@ -29,6 +32,8 @@ def daily_tasks(source: DataFrame, table: str, date: str, keep_days: bool = Fals
     By default the date replaces the whole data table and, if it has rows, the whole result table.
     With `keep_days` the date is zero-padded and replaces only itself in both, so earlier days stay
     and runs can be repeated in any order.
+
+    The tasks log `METRICS_SCHEMA`, in which `result_date` is the latest date in the result table.
     """
     parse_date(date)
     day = pad_date(date) if keep_days else date
@@ -41,12 +46,10 @@ def daily_tasks(source: DataFrame, table: str, date: str, keep_days: bool = Fals
         return {"table_rows": warehouse.table(table).snapshot().row_count}
 
     def process(warehouse: Warehouse) -> dict:
-        return {"compacted_files": compact(warehouse.table(table), [day])}
+        return {"compacted_files": compact(warehouse.table(table), [day], small_bytes=_TINY_FILE_BYTES)}
 
     def analyze(warehouse: Warehouse) -> dict:
-        if keep_days:
-            return {"result_date": day if reanalyze_dates(warehouse, table, [day]) else None}
-        figures = analyze_date(warehouse, table, day) or {}
+        figures = analyze_date(warehouse, table, day, keep_days=keep_days) or {}
         results = warehouse.table(result_table_of(table))
         return {**figures, "result_date": max(results.snapshot().partitions, default=None) if results.exists else None}
 

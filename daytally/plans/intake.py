@@ -1,13 +1,11 @@
 """Loads that stamp, check or convert each row, and set bad rows aside in a quarantine table."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_valid_date, readable_day, time_literal, utc_day, utc_now
 from daytally.functions.statistics import row_count
-from daytally.operators.staging import stage
+from daytally.operators.staging import stage, staging_scope
 from daytally.plans.analyze import daily_results, result_table_of
 from daytally.sources.inputs import RECORD_COLUMNS, RECORD_SCHEMA
 from daytally.sources.line_formats import LineFormat
@@ -30,9 +28,11 @@ def line_quarantine_of(table: str) -> str:
 
 def insert_stamped(warehouse: Warehouse, rows: DataFrame, table: str) -> int:
     """Append rows with the current UTC time as `created_at`. The clock is read once, so all land in one day."""
-    return warehouse.table(table, BY_CREATED_DAY).append(rows.withColumn("created_at", time_literal(utc_now())))
+    stamped = rows.withColumn("created_at", time_literal(utc_now()))
+    return warehouse.table(table, BY_CREATED_DAY).append(stamped, rebalance=False)
 
 
+@staging_scope()
 def load_files(
     warehouse: Warehouse, folder: str, line_format: LineFormat, table: str, delivery: str | None = None
 ) -> None:
@@ -40,6 +40,7 @@ def load_files(
     load_lines(warehouse, read_lines(warehouse.spark, folder, line_format.suffix), line_format, table, delivery)
 
 
+@staging_scope()
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, line_format: LineFormat, table: str, delivery: str | None = None
 ) -> None:
@@ -57,11 +58,15 @@ def load_lines(
             *_ORIGIN, "record.*", F.when(rejected, F.col("raw_line")).alias("raw_line"), "reason"
         )
     )
-    target, delivery = warehouse.table(table, BY_DATE), f"{delivery or uuid.uuid4().hex}{line_format.suffix}"
+    target = warehouse.table(table, BY_DATE)
     origin = [name for name in _ORIGIN if not target.exists or name in target.snapshot().schema.names]
-    target.append_once(checked.filter(~rejected).select(*RECORD_COLUMNS, *origin), delivery)
-    quarantine = warehouse.table(line_quarantine_of(table))
-    quarantine.append_once(checked.filter(rejected).select(*_ORIGIN, "raw_line", "reason"), delivery)
+    records = checked.filter(~rejected).select(*RECORD_COLUMNS, *origin)
+    bad_lines = checked.filter(rejected).select(*_ORIGIN, "raw_line", "reason")
+    for destination, rows in ((target, records), (warehouse.table(line_quarantine_of(table)), bad_lines)):
+        if delivery:
+            destination.append_once(rows, f"{delivery}{line_format.suffix}")
+        else:
+            destination.append(rows)
 
 
 def load_validated(warehouse: Warehouse, source: DataFrame, table: str) -> None:

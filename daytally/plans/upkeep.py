@@ -50,5 +50,5 @@ def archive_before(warehouse: Warehouse, table: str, archive: str, cutoff: str)
     mark = f"copied_from:{table.lower()}"
     uncopied = set(due) - {Slice(*piece) for piece in target.marks.get(mark, [])}
     if uncopied or not target.exists:
-        target.append(snapshot.read(uncopied), {mark: due})
+        target.append(snapshot.read(uncopied), {mark: due}, rebalance=False)
     return live.rewrite(due, None, "archive") if due else 0

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from daytally.errors import InvalidArgument
 from daytally.session import using_settings
+from daytally.tables.schemas import match_by_position
 from daytally.tables.warehouse import Warehouse
 
 Job = Callable[[Warehouse, list[str]], object]
@@ -27,6 +28,12 @@ def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, objec
         return warehouse.spark.sql(statement, args=dict(parameters or {}))
 
 
+def insert_sql(warehouse: Warehouse, table: str, statement: str, parameters: Mapping[str, object] | None = None) -> int:
+    """Append what would follow `INSERT INTO <table>`: the rows of a VALUES or SELECT. Returns their number."""
+    target = warehouse.table(table)
+    return target.append(match_by_position(run_sql(warehouse, statement, parameters), target.snapshot().schema))
+
+
 def run_job(
     warehouse: Warehouse, job: Job | str, arguments: Sequence[str] = (), settings: Mapping[str, str] | None = None
 ) -> object:

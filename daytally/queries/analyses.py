@@ -145,9 +145,9 @@ PRODUCT_SUMMARIES_SQL = f"""
 def product_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store one row per product with its listed name and its statistics across all dates."""
     warehouse = new_warehouse(spark, sf_dir)
-    summaries = warehouse.table("product_summaries")
-    summaries.replace(summarize_products(warehouse.read("product_feed"), warehouse.read("product_names")))
-    return summaries.read()
+    summaries = summarize_products(warehouse.read("product_feed"), warehouse.read("product_names"))
+    warehouse.table("product_summaries").replace(summaries, rebalance=False)
+    return warehouse.read("product_summaries")
 
 
 TOP_PRODUCTS_SQL = f"""
@@ -164,7 +164,7 @@ def top_products_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_distinct_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a sketch per date, then estimate distinct products per date, month and overall from those."""
     sketches = new_warehouse(spark, sf_dir).table("product_sketches")
-    sketches.replace(sketch_daily_products(_feed(spark, sf_dir)))
+    sketches.replace(sketch_daily_products(_feed(spark, sf_dir)), rebalance=False)
     return estimate_distinct_products(sketches.read())
 
 

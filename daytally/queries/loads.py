@@ -7,9 +7,10 @@ from daytally.functions.dates import with_valid_date
 from daytally.functions.statistics import STATISTICS, row_count
 from daytally.plans.analyze import analyze_all_dates
 from daytally.plans.arrivals import load_new_arrivals
-from daytally.plans.backfill import backfill, backfill_missed
+from daytally.plans.backfill import backfill, backfill_changed, backfill_missed
 from daytally.plans.extract import reload_dates
 from daytally.plans.intake import line_quarantine_of, load_lines, load_validated, migrate_to_dates, quarantine_of
+from daytally.plans.user_code import insert_sql
 from daytally.queries.common import (
     DATED_FEED_SQL,
     RESULTS,
@@ -24,10 +25,10 @@ from daytally.queries.common import (
     store_dated_records,
     store_timed_records,
 )
-from daytally.sources.inputs import RECORD_COLUMNS, RECORD_SCHEMA
+from daytally.sources.inputs import RECORD_COLUMNS, RECORD_SCHEMA, TIMED_SCHEMA
 from daytally.sources.line_formats import CSV, JSON_LINES, LineFormat
 from daytally.sources.literals import literal_rows
-from daytally.tables.partitioning import BY_DATE
+from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE
 
 RECORDS_WITH_CREATED_DAY_SQL = """
     SELECT *, (created_at::DATE - DATE '1970-01-01')::INT AS created_day FROM timed_records"""
@@ -40,6 +41,19 @@ def timed_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(TIMED_TABLE).snapshot().read_with_partition()
 
 
+ARRIVALS_WITH_DAY_SQL = """
+    SELECT id, name, value, received_at AS created_at, (received_at::DATE - DATE '1970-01-01')::INT AS created_day
+    FROM product_feed"""
+
+
+def sql_insert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill the day-partitioned table by a user's SELECT, whose columns count by position as in SQL's INSERT."""
+    warehouse = new_warehouse(spark, sf_dir)
+    warehouse.create_table(TIMED_TABLE, TIMED_SCHEMA, BY_CREATED_DAY)
+    insert_sql(warehouse, TIMED_TABLE, "SELECT id, name, value, received_at FROM product_feed")
+    return warehouse.table(TIMED_TABLE).snapshot().read_with_partition()
+
+
 RECORDS_IN_TIME_RANGE_SQL = """
     SELECT * FROM timed_records WHERE created_at >= '2025-04-30 18:00:00' AND created_at < '2025-05-08'"""
 
@@ -179,6 +193,20 @@ def backfill_missed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+RESULTS_AFTER_SELECTIVE_RELOAD_SQL = f"""
+    SELECT date, {STATISTICS_SQL}, bool_or(received_at >= '2025-05-15') AS reloaded FROM {DATED_FEED_SQL}
+    WHERE received_at < '2025-05-15' OR date BETWEEN '2025-03-01' AND '2025-05-31' GROUP BY date"""
+
+
+def backfill_changed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare a table that was loaded in mid-May with the source, and reload only the dates that differ."""
+    warehouse = new_warehouse(spark, sf_dir)
+    store_dated_records(warehouse, received_before("2025-05-15"))
+    analyze_all_dates(warehouse, TABLE)
+    changed = backfill_changed(warehouse, warehouse.read("product_feed"), TABLE, "2025-03-01", "2025-05-31")
+    return warehouse.read(RESULTS).select("date", *STATISTICS, F.col("date").isin(changed).alias("reloaded"))
+
+
 RESULTS_WITH_LATE_ROWS_SQL = f"""
     SELECT date, {STATISTICS_SQL}, count(*) FILTER (received_at >= '2025-05-15') AS new_rows
     FROM {DATED_FEED_SQL} GROUP BY date"""

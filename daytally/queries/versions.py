@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import with_valid_date
+from daytally.functions.dates import date_range, utc_now, with_valid_date
 from daytally.functions.statistics import row_count, statistics
+from daytally.lineage.expiry import plan_expiry
+from daytally.lineage.export import export_metadata
 from daytally.operators.compaction import MIB, compact
 from daytally.operators.differences import compare_versions
 from daytally.plans.extract import extract_date, reload_dates
@@ -119,6 +121,26 @@ def table_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+RECLAIMABLE_ROWS_SQL = f"""
+    SELECT date, count(*) AS row_count FROM {DATED_FEED_SQL}
+    WHERE received_at < '2025-05-02' AND date BETWEEN '2025-04-24' AND '2025-05-01' GROUP BY date"""
+
+
+def reclaimable_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After a reload of eight dates, total the files that only the earlier version still needs."""
+    warehouse = new_warehouse(spark, sf_dir)
+    store_dated_records(warehouse, received_before("2025-05-02"))
+    reload_dates(warehouse, warehouse.read("product_feed"), TABLE, date_range("2025-04-24", "2025-05-01"))
+    snapshots, snapshot_log, entries, _ = export_metadata(warehouse)
+    removable = plan_expiry(snapshots, snapshot_log, entries, keep_since=utc_now())
+    files = entries.filter(F.col("status") == "added").join(removable, "file_path", "semi")
+    return files.groupBy(F.col("partition_date").alias("date")).agg(
+        F.sum("record_count").alias("row_count"),
+        row_count("file_count"),
+        F.sum("file_size_in_bytes").alias("total_bytes"),
+    )
+
+
 FIGURES_BY_DATE_SQL = f"SELECT date, count(*) AS row_count, {STATISTICS_SQL} FROM {DATED_FEED_SQL} GROUP BY date"
 
 

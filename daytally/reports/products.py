@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import with_valid_date
+from daytally.functions.dates import per_valid_date
 from daytally.functions.statistics import STATISTICS, row_count
 
 # Totals are ranked at this precision, so that the order of summing cannot decide a tie.
@@ -21,12 +21,8 @@ def summarize_products(records: DataFrame, product_list: DataFrame) -> DataFrame
 
     Names are joined after aggregating, when even the busiest product is a single row.
     """
-    product_days = (
-        with_valid_date(records)
-        .filter(F.col("id").isNotNull())
-        .groupBy("id", F.col("date").try_cast("date").alias("day"))
-        .agg(row_count(), F.sum("value").alias("total"), F.count("value").alias("values"))
-    )
+    sums = row_count(), F.sum("value").alias("total"), F.count("value").alias("values")
+    product_days = per_valid_date(records.filter(F.col("id").isNotNull()), *sums, also_by=["id"])
     products = product_days.groupBy("id").agg(
         F.min("day").cast("string").alias("first_date"),
         F.max("day").cast("string").alias("last_date"),
@@ -45,12 +41,8 @@ def rank_products(records: DataFrame, places: int = 10) -> DataFrame:
     Spark applies the limit on `place` before the shuffle as well, so a date's window receives only
     each task's leaders, however many products the date has.
     """
-    totals = (
-        with_valid_date(records)
-        .filter(F.col("id").isNotNull() & F.col("value").isNotNull())
-        .groupBy("date", "id")
-        .agg(row_count(), F.sum("value").alias("total_value"))
-    )
+    valued = records.filter(F.col("id").isNotNull() & F.col("value").isNotNull())
+    totals = per_valid_date(valued, row_count(), F.sum("value").alias("total_value"), also_by=["id"])
     ranking = Window.partitionBy("date").orderBy(F.round("total_value", _RANKING_DECIMALS).desc(), "id")
     ranked = totals.select("date", F.row_number().over(ranking).alias("place"), "id", "row_count", "total_value")
     return ranked.filter(F.col("place") <= places)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import readable_day, with_valid_date
+from daytally.functions.dates import per_valid_date, readable_day
 from daytally.functions.statistics import STATISTICS, row_count, statistics
-from daytally.operators.joins import join_lookup
+from daytally.operators.joins import join_lookup, stage_lookup
 
 
 def answer_analysis_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -15,17 +15,16 @@ def answer_analysis_requests(requests: DataFrame, records: DataFrame) -> DataFra
     """
     requests = requests.filter(F.col("job") == "analyze").select("request_id", "date_arg")
     is_readable = readable_day("date_arg").isNotNull()
-    dates = requests.filter(is_readable).select(F.col("date_arg").alias("date")).distinct()
-    answers = join_lookup(records, dates, ["date"], "semi").groupBy("date").agg(*statistics())
+    answers = records.groupBy("date").agg(*statistics())
     status = F.when(~is_readable, "bad_date").when(F.col("date").isNull(), "no_data").otherwise("ok")
-    return requests.join(answers, F.col("date_arg") == F.col("date"), "left").select(
+    return requests.join(answers, is_readable & (F.col("date_arg") == F.col("date")), "left").select(
         "request_id", "date_arg", status.alias("status"), *STATISTICS
     )
 
 
 def reconcile_loads(feed: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid date, the rows that came after its last extract: never_loaded, stale or complete."""
-    last_extracts = (
+    last_extracts = stage_lookup(
         requests.filter(F.col("job") == "extract")
         .groupBy(F.col("date_arg").alias("date"))
         .agg(F.max("requested_at").alias("loaded_at"))
@@ -36,14 +35,12 @@ def reconcile_loads(feed: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("missing_rows") > 0, "stale")
         .otherwise("complete")
     )
-    return (
-        join_lookup(with_valid_date(feed), last_extracts, ["date"])
-        .groupBy("date", "loaded_at")
-        .agg(
-            row_count("source_rows"),
-            F.count_if(~is_missing).alias("loaded_rows"),
-            F.count_if(is_missing).alias("missing_rows"),
-            F.sum(F.when(is_missing, F.col("value"))).alias("missing_value"),
-        )
-        .withColumn("status", status)
+    dates = per_valid_date(
+        join_lookup(feed, last_extracts, ["date"]),
+        row_count("source_rows"),
+        F.count_if(~is_missing).alias("loaded_rows"),
+        F.count_if(is_missing).alias("missing_rows"),
+        F.sum(F.when(is_missing, F.col("value"))).alias("missing_value"),
+        also_by=["loaded_at"],
     )
+    return dates.drop("day").withColumn("status", status)

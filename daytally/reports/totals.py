@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import with_valid_date
+from daytally.functions.dates import per_valid_date
 from daytally.functions.statistics import row_count, statistics, summed_count
 
 
@@ -23,15 +23,12 @@ def roll_up_periods(records: DataFrame) -> DataFrame:
 
     Means come from sums and counts, so every value weighs the same.
     """
-    days = (
-        with_valid_date(records)
-        .groupBy("date")
-        .agg(F.count("id").alias("record_count"), F.sum("value").alias("total"), F.count("value").alias("values"))
+    days = per_valid_date(
+        records, F.count("id").alias("record_count"), F.sum("value").alias("total"), F.count("value").alias("values")
     )
-    day = F.col("date").cast("date")
     starts = {
-        "week": F.trunc(day, "week").cast("string"),
-        "month": F.trunc(day, "month").cast("string"),
+        "week": F.trunc("day", "week").cast("string"),
+        "month": F.trunc("day", "month").cast("string"),
         "all": F.lit("all"),
     }
     periods = [F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()]
@@ -49,8 +46,7 @@ def roll_up_periods(records: DataFrame) -> DataFrame:
 
 def trend_by_day(records: DataFrame) -> DataFrame:
     """Each date's total beside that of the day before, of the trailing week and of the month so far."""
-    totals = with_valid_date(records).groupBy("date").agg(F.sum("value").alias("total_value"))
-    day = F.col("date").cast("date")
+    totals, day = per_valid_date(records, F.sum("value").alias("total_value")), F.col("day")
     # Each month is a window of its own, into which the last six days of the month before are copied.
     months = F.array_distinct(F.array(F.trunc(day, "month"), F.trunc(F.date_add(day, 6), "month")))
     in_own_month = F.col("month") == F.trunc(day, "month")

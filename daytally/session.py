@@ -25,6 +25,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def read_settings(dictionary: str | None = None, pairs: Iterable[str] = ()) -> dict[str, str]:
     """Gather session settings from a dictionary literal and from `key=value` pairs, which win.
 

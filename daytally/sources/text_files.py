@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytally.operators.joins import join_lookup
+from daytally.functions.paths import plain_path
+from daytally.operators.joins import join_lookup, stage_lookup
 from daytally.operators.staging import stage
 
 _SPLIT = ["file_name", "split_start"]
@@ -18,7 +19,7 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """
     positioned = stage(
         spark.read.text(folder, pathGlobFilter=f"*{suffix}").select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            plain_path("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("raw_line"),
@@ -26,6 +27,6 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     )
     splits = positioned.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = stage(splits.select(*_SPLIT, (last_line_no - F.col("last_position")).alias("offset")))
+    offsets = stage_lookup(splits.select(*_SPLIT, (last_line_no - F.col("last_position")).alias("offset")))
     line_no = F.col("position") + F.col("offset")
     return join_lookup(positioned, offsets, _SPLIT).select("file_name", line_no.alias("line_no"), "raw_line")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_valid_date, with_valid_date
 from daytally.functions.statistics import row_count, statistics
-from daytally.operators.row_changes import apply_changes, latest_changes, unseen_rows, upsert
+from daytally.operators.row_changes import append_unseen, apply_changes, latest_changes, upsert
 from daytally.plans.intake import quarantine_of, with_date_fault
 from daytally.session import using_settings
 from daytally.sources.inputs import RECORD_COLUMNS
@@ -26,14 +26,17 @@ _LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State that grows only with the calendar needs few partitions, and each costs a checkpoint file per batch.
+_SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
 
 class StreamJob(NamedTuple):
     """A stream, what to do with the new or changed rows of each batch, and the settings that it needs."""
 
     rows: DataFrame
-    store: Callable[[DataFrame, int], None]
+    store: Callable[[DataFrame, int], object]
     settings: Mapping[str, str] | None = None
 
 
@@ -70,12 +73,7 @@ def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> Strea
     The table itself is the memory of what has been seen; streaming state would be a second copy of it.
     """
     _ensure_table(warehouse, table, records, BY_CREATED_DAY)
-
-    def store(batch: DataFrame, _: int) -> None:
-        target = warehouse.table(table)
-        target.append(unseen_rows(target.snapshot(), batch))
-
-    return StreamJob(records, store)
+    return StreamJob(records, lambda batch, _: append_unseen(warehouse.table(table), batch))
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> StreamJob:
@@ -102,7 +100,7 @@ def follow_hours(warehouse: Warehouse, records: DataFrame, output: str) -> Strea
 
 def _keep_current(warehouse: Warehouse, aggregates: DataFrame, output: str, key: str) -> StreamJob:
     _ensure_table(warehouse, output, aggregates)
-    return StreamJob(aggregates, lambda batch, _: upsert(warehouse.table(output), batch, [key]))
+    return StreamJob(aggregates, lambda batch, _: upsert(warehouse.table(output), batch, [key]), _SMALL_STATE_SETTINGS)
 
 
 def _ensure_table(warehouse: Warehouse, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:

@@ -1,22 +1,21 @@
 """Writing rows into new folders, where no reader looks until a commit names them."""
 
-import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from daytally.folders import Folder
+from daytally.folders import Folder, NewFolder
 from daytally.functions.statistics import row_count
-from daytally.session import using_settings
+from daytally.session import is_local, using_settings
 from daytally.tables.partitioning import Partitioning
 
 LOAD_COLUMN = "_load"
 
-# Rebalancing, which splits a heavy partition over many tasks and packs light ones together, needs
-# adaptive execution.
-_WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
-# Even a light partition costs a file, so a small load is still shared among the cores.
-_PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# How much a task reads and writes, unless the session says otherwise. Parquet is about three times as
+# compact as shuffled rows, so a cluster gets files of about 128 MiB. On a single machine files are
+# cheap to open, and it matters more that a heavy date keeps all cores busy.
+_CLUSTER_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "384m"}
+_LOCAL_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
 # The commit, not a _SUCCESS file, tells that a load is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -28,43 +27,63 @@ class Load(NamedTuple):
     rows: int = 0
 
 
+def rebalanced(rows: DataFrame, partitioning: Partitioning | None, *further: str) -> DataFrame:
+    """Shuffle rows for writing: a heavy partition is split over many tasks, and light ones share a task."""
+    if not partitioning:
+        return rows.hint("rebalance", *further)
+    keyed = rows.withColumn(partitioning.column, partitioning.value(rows))
+    return keyed.hint("rebalance", partitioning.column, *further).drop(*set(keyed.columns) - set(rows.columns))
+
+
 class LoadWriter:
     """Writes the rows of one version. Each writer has folder names of its own, so attempts never collide."""
 
     def __init__(self, data: Folder, version: int, partitioning: Partitioning | None):
         self._data = data
-        self._name = f"{LOAD_COLUMN}={version}-{uuid.uuid4().hex[:12]}"
+        self._folder = NewFolder(data, f"{LOAD_COLUMN}={version}")
         self._partitioning = partitioning
 
     def write(self, rows: DataFrame, rebalance: bool = True) -> Load:
-        """Write files of about Spark's advisory size, or without `rebalance`, one per task and partition."""
-        count = self._save(rows, [], rebalance)
+        """Write evenly sized files, or without `rebalance`, one file per task and partition."""
+        count = self._save(rebalanced(rows, self._partitioning) if rebalance else rows, [])
         if count:
-            return Load(self._slices_of(self._name), count)
-        (self._data / self._name).remove_if_empty()
+            return Load(self._slices_of(self._folder.name), count)
+        self._folder.discard()
         return Load()
 
     def write_separately(self, rows: DataFrame, delivery_column: str) -> Load:
         """Write one load folder per value of `delivery_column`, all in a single Spark job."""
-        count, folder, slices = self._save(rows, [delivery_column], rebalance=True), self._data / self._name, ()
-        for number, delivery in enumerate(folder.partition_names()):
-            (folder / delivery).move_to(self._data / f"{self._name}-{number}")
-            slices += self._slices_of(f"{self._name}-{number}")
-        folder.remove_if_empty()
+        count = self._save(rebalanced(rows, self._partitioning, delivery_column), [delivery_column])
+        slices = ()
+        for number, delivery in enumerate(self._folder.partition_names()):
+            load = f"{self._folder.name}-{number}"
+            (self._folder / delivery).move_to(self._data / load)
+            slices += self._slices_of(load)
+        self._folder.discard()
         return Load(slices, count)
 
-    def _save(self, rows: DataFrame, columns: list[str], rebalance: bool) -> int:
+    def _save(self, rows: DataFrame, columns: list[str]) -> int:
         if self._partitioning:
             rows, columns = self._partitioning.assign(rows), [*columns, self._partitioning.column]
-        folder, written = self._data / self._name, Observation()
-        with using_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if columns else _WRITE_SETTINGS):
-            if rebalance:
-                rows = rows.hint("rebalance", *columns)
-            # Counting in the stage that writes takes each row once, even if tasks are repeated.
-            rows.observe(written, row_count()).write.options(**_NO_MARKER).partitionBy(columns).parquet(folder.path)
+        # Counting in the stage that writes takes each row once, even if tasks are repeated.
+        written = Observation()
+        writer = rows.observe(written, row_count()).write.options(**_NO_MARKER).partitionBy(columns)
+        with using_settings(rows.sparkSession, _write_settings(rows.sparkSession, partitioned=bool(columns))):
+            writer.parquet(self._folder.path)
         return written.get["row_count"]
 
     def _slices_of(self, load: str) -> tuple[str, ...]:
         if not self._partitioning:
             return (load,)
         return tuple(f"{load}/{partition}" for partition in (self._data / load).partition_names())
+
+
+def _write_settings(spark: SparkSession, partitioned: bool) -> dict[str, str]:
+    sizes = _LOCAL_SIZES if is_local(spark) else _CLUSTER_SIZES
+    settings = {key: spark.conf.get(key, size) for key, size in sizes.items()}
+    # Rebalancing needs adaptive execution, and filters reach only timestamps that are stored as numbers.
+    settings |= {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    if partitioned:
+        # Even a light partition costs a file, so a small load is still shared among the cores.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1b"
+    return settings

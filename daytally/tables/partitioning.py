@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
@@ -30,6 +30,11 @@ class Partitioning:
     def data_type(self) -> DataType:
         return IntegerType() if self.day_of else StringType()
 
+    @property
+    def source_column(self) -> str:
+        """The stored column that decides a row's partition."""
+        return self.day_of or self.column
+
     def check(self, schema: StructType) -> None:
         """Refuse a schema that cannot be partitioned this way."""
         types = {field.name: field.dataType.simpleString() for field in schema}
@@ -39,13 +44,17 @@ class Partitioning:
         elif types.get(self.day_of) not in ("timestamp", "timestamp_ntz") or self.column in types:
             raise SchemaMismatch(f"Partitioning needs a timestamp column {self.day_of} and no column {self.column}")
 
+    def value(self, rows: DataFrame) -> Column:
+        """The partition of each row."""
+        return F.unix_date(utc_day(rows, self.day_of)) if self.day_of else F.col(self.column)
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Give the rows their partition column."""
-        if self.day_of:
-            return rows.withColumn(self.column, F.unix_date(utc_day(rows, self.day_of)))
-        value = F.col(self.column)
-        refusal = F.raise_error(f"An empty {self.column} cannot be stored: it would be read back as null")
-        return rows.withColumn(self.column, F.when(value == "", refusal).otherwise(value))
+        """Give rows that are about to be written their partition column."""
+        value = self.value(rows)
+        if not self.day_of:
+            refusal = F.raise_error(f"An empty {self.column} cannot be stored: it would be read back as null")
+            value = F.when(value == "", refusal).otherwise(value)
+        return rows.withColumn(self.column, value)
 
     def partition_for(self, date: str) -> Partition:
         """The partition that holds a calendar day."""

@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from daytally.errors import SchemaMismatch
+from daytally.functions.dates import utc_time
 
 # For each column type, the narrower types that it also takes. SQL reads a literal like 10.5 as a decimal.
 _NARROWER_TYPES = {
@@ -32,6 +33,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def match_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Name columns after their place in `schema`. Timestamps with a zone enter zoneless columns as UTC."""
+    if len(rows.columns) != len(schema):
+        raise SchemaMismatch(f"The table has {len(schema)} columns, but the rows have {len(rows.columns)}")
+    rows = rows.toDF(*schema.names)
+    zoneless = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
+    return rows.withColumns({name: utc_time(rows, name) for name in zoneless})
+
+
 def _fits(given: DataType, wanted: DataType) -> bool:
     narrower = {"void", *_NARROWER_TYPES.get(wanted.typeName(), ())}
     return given.simpleString() == wanted.simpleString() or given.typeName() in narrower

@@ -18,6 +18,9 @@ from daytally.tables.snapshot import Slice, Snapshot
 
 log = logging.getLogger(__name__)
 
+DATA_FOLDER = "data"
+COMMITS_FOLDER = "commits"
+
 _HISTORY_SCHEMA = (
     "entry int, version int, mode string, parent_version int,"
     " added_rows bigint, removed_rows bigint, total_rows bigint, committed_at timestamp_ntz"
@@ -30,13 +33,16 @@ class Table:
     If someone else has written since, the next write raises ConcurrentWrite, so a job never
     publishes rows that it derived from an outdated version. `partitioning` applies when a write
     creates or replaces the table; without it, the stored one is kept.
+
+    Writes shuffle their rows into evenly sized files. Rows that come in large runs of one partition
+    do not need that, which callers say with `rebalance=False`.
     """
 
     def __init__(self, name: str, folder: Folder, partitioning: Partitioning | None = None):
         self.name = name
         self.spark = folder.spark
-        self._data = folder / "data"
-        self._log = CommitLog(folder / "commits")
+        self._data = folder / DATA_FOLDER
+        self._log = CommitLog(folder / COMMITS_FOLDER)
         self._head = self._log.latest()
         self._partitioning = partitioning or self._head.partitioning
 
@@ -73,19 +79,19 @@ class Table:
             raise WriteRefused(f"Table {self.name} already exists")
         self._publish(self._blank(StructType.fromDDL(schema)).child(0, "create"))
 
-    def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
+    def replace(self, rows: DataFrame, *, unless_empty: bool = False, rebalance: bool = True) -> int:
         """Create the table or replace all of it, schema included. Returns the number of rows."""
         self._refuse_if_append_only("replace_table")
         base = self._blank(rows.schema)
-        load = self._write(base, rows)
+        load = self._write(base, rows, rebalance)
         if load.rows or not unless_empty:
             self._publish(replace(self._child(base, "replace_table", load), removed_rows=self._head.total_rows))
         return load.rows
 
-    def append(self, rows: DataFrame, marks: dict | None = None) -> int:
+    def append(self, rows: DataFrame, marks: dict | None = None, *, rebalance: bool = True) -> int:
         """Add rows, creating the table if need be. Returns their number."""
         base = self._head_or_blank(rows)
-        load = self._write(base, rows)
+        load = self._write(base, rows, rebalance)
         self._publish(self._child(base, "append", load), marks)
         return load.rows
 
@@ -128,14 +134,15 @@ class Table:
         self._publish(self._child(base, "replace_days", load, Snapshot(self._data, base).slices_in(days)), marks)
         return load.rows
 
-    def rewrite(self, slices: Collection[Slice], rows: DataFrame | None, mode: str) -> int:
+    def rewrite(self, slices: Collection[Slice], rows: DataFrame | None, mode: str, *, rebalance: bool = True) -> int:
         """Swap some slices for `rows`, which may fall in any partition, or for nothing.
 
         `mode` names the step in the history. Returns by how many rows the table shrank.
         """
         self._refuse_if_append_only(mode)
         base = self._existing_head()
-        self._publish(self._child(base, mode, Load() if rows is None else self._write(base, rows), slices))
+        load = Load() if rows is None else self._write(base, rows, rebalance)
+        self._publish(self._child(base, mode, load, slices))
         return base.total_rows - self._head.total_rows
 
     def repack(self, slices: Collection[Slice], rows: DataFrame) -> None:

@@ -47,18 +47,23 @@ class Warehouse:
         return table
 
     def read(self, name: str, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows of the table `name`, or else of that input; with `dates`, only those of these dates."""
-        table = self.table(name)
-        if table.exists:
+        """The rows of the table `name`, or else of that input; with `dates`, only those of these dates.
+
+        A name with dots, such as `lake.sales.feed`, is looked up in the session's own catalogs.
+        """
+        if "." in name:
+            rows = self.spark.read.table(name)
+        elif (table := self.table(name)).exists:
             return table.read() if dates is None else table.snapshot().read_dates(dates)
-        if not (self.inputs and (Folder(self.spark, self.inputs) / f"{name}.parquet").exists()):
+        elif self.inputs and f"{name}.parquet" in Folder(self.spark, self.inputs):
+            rows = read_input(self.spark, self.inputs, name)
+        else:
             raise NotFound(f"There is no table or input {name}")
-        rows = read_input(self.spark, self.inputs, name)
         return rows if dates is None else rows.filter(F.col("date").isin(*dates))
 
     def describe(self, name: str) -> DataFrame:
         """A table's columns and types, telling which column decides the partition."""
         snapshot = self.table(name).snapshot()
-        deciding = snapshot.partitioning and (snapshot.partitioning.day_of or snapshot.partitioning.column)
+        deciding = snapshot.partitioning and snapshot.partitioning.source_column
         columns = [(field.name, field.dataType.simpleString(), field.name == deciding) for field in snapshot.schema]
         return literal_rows(self.spark, columns, "column_name string, data_type string, decides_partition boolean")

@@ -10,10 +10,11 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.joins import BROADCAST_LIMIT_SETTING
 from daytally.operators.staging import stage
 from daytally.tables.table import Table
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally import BY_DATE
-from daytally.operators.joins import fits_broadcast, join_lookup
+from daytally.operators.joins import join_lookup, stage_lookup
 from daytally.plans.analyze import daily_results
 from daytally.plans.extract import records_of
 from daytally.queries import analyses
@@ -27,21 +27,24 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     lookup = spark.range(0, 30_000, 2).selectExpr("nullif(id, 0)::int AS id", "-id AS found")
     expected = rows.join(lookup, "id", how).collect()
     with using_settings(spark, NO_BROADCAST):
-        assert_rows(join_lookup(rows, lookup, ["id"], how), expected)
+        assert_rows(join_lookup(rows, stage_lookup(lookup), ["id"], how), expected)
 
 
 @pytest.mark.parametrize("hot_key", [4, None])
 def test_hot_key_is_spread_over_tasks(spark, hot_key):
     settings = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with using_settings(spark, settings):
-        joined = join_lookup(lopsided(spark, hot_key), spark.range(30_000), ["id"])
+        joined = join_lookup(lopsided(spark, hot_key), stage_lookup(spark.range(30_000)), ["id"])
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 30_000 and max(loads) < 3 * 30_000 / 32
 
 
-def test_lookup_is_broadcast_only_within_the_threshold(spark):
-    assert fits_broadcast(spark.range(1000))
-    assert not fits_broadcast(spark.range(10**9))
+def test_lookup_is_broadcast_by_its_size_in_memory_however_well_it_compresses(spark):
+    keys = spark.range(20_000)
+    assert "BroadcastHashJoin" in plan_of(join_lookup(keys, stage_lookup(keys), ["id"]))
+    long_names = stage_lookup(keys.withColumn("name", F.repeat(F.lit("x"), 3000)))
+    assert long_names.size_bytes == 20_000 * 3024
+    assert "Broadcast" not in plan_of(join_lookup(keys, long_names, ["id"]))
 
 
 def test_heavy_date_is_written_by_many_tasks_and_a_light_one_by_one(spark, warehouse):
