@@ -5,7 +5,6 @@ padded or not (`2025-5-1`), and *valid* if it is also written exactly YYYY-MM-DD
 """
 
 import re
-from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta, timezone
 
@@ -58,15 +57,27 @@ def time_literal(moment: str | datetime) -> Column:
     return F.lit(parse_time(moment).isoformat()).cast("timestamp_ntz")
 
 
+def is_valid_date(column: str = "date") -> Column:
+    """Whether a text column holds a valid date; never null.
+
+    Spark's cast checks the calendar, but it also takes unpadded parts, blanks and a trailing time. Ten
+    bytes with both hyphens in place and a final digit rule those out, far faster than a pattern would.
+    """
+    text = F.col(column)
+    fifth, eighth, last = (text.cast("binary").substr(position, 1) for position in (5, 8, 10))
+    has_shape = (F.octet_length(text) == 10) & (fifth == b"-") & (eighth == b"-") & last.between(b"0", b"9")
+    return text.try_cast("date").isNotNull() & has_shape & (text >= "0001")
+
+
 def readable_day(column: str) -> Column:
     """The day that a text column names, or null where it is not readable."""
     text = F.col(column)
     return F.when(text.rlike(rf"\A{_READABLE_DATE}\z"), text.try_cast("date"))
 
 
-def is_valid_date(column: str = "date") -> Column:
-    """Whether a text column holds a valid date; never null."""
-    return _spells(F.col(column), F.col(column).try_cast("date"))
+def padded_date(column: str = "date") -> Column:
+    """A text column's date as YYYY-MM-DD, or null where it is not readable."""
+    return F.when(is_valid_date(column), F.col(column)).otherwise(readable_day(column).cast("string"))
 
 
 def with_valid_date(rows: DataFrame) -> DataFrame:
@@ -74,13 +85,18 @@ def with_valid_date(rows: DataFrame) -> DataFrame:
     return rows.filter(is_valid_date())
 
 
-def per_valid_date(rows: DataFrame, *aggregates: Column, also_by: Sequence[str | Column] = ()) -> DataFrame:
-    """Aggregate by `date` and any further keys, keep the valid dates, and add each as a date in `day`.
+def with_valid_day(rows: DataFrame) -> DataFrame:
+    """The rows with a valid date, which is added as the date `day`. That groups and sorts faster than text."""
+    return with_valid_date(rows).withColumn("day", F.col("date").try_cast("date"))
+
+
+def per_valid_date(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by `date`, keep the valid dates, and add each as the date `day`.
 
-    Checking each group rather than each row halves the time of a plain sum.
+    The check depends on the group's count, so that Spark makes it once per date and not once per row.
     """
-    day = F.min(F.col("date").try_cast("date")).alias("day")
-    return rows.groupBy("date", *also_by).agg(day, *aggregates).filter(_spells(F.col("date"), F.col("day")))
+    day = F.when((F.count("*") > 0) & is_valid_date(), F.col("date").try_cast("date"))
+    return rows.groupBy("date").agg(day.alias("day"), *aggregates).filter(F.col("day").isNotNull())
 
 
 def utc_time(rows: DataFrame, column: str) -> Column:
@@ -99,8 +115,3 @@ def calendar(spark: SparkSession, first: str, last: str) -> DataFrame:
     """One row per day from `first` to `last`, both included, in the text column `date`."""
     days = spark.range(len(date_range(first, last)), numPartitions=1)
     return days.select(F.date_add(F.lit(pad_date(first)), F.col("id").cast("int")).cast("string").alias("date"))
-
-
-def _spells(text: Column, day: Column) -> Column:
-    """Whether `text` is exactly how a `day` of the years 1 to 9999 is written. Spark's cast alone is lenient."""
-    return F.coalesce(F.year(day).between(1, 9999) & (day.cast("string") == text), F.lit(False))

@@ -15,6 +15,24 @@ def statistics() -> list[Column]:
     ]
 
 
+def partial_statistics() -> list[Column]:
+    """The figures of some of the rows in a form that can be added up, with `value_count` in place of the mean."""
+    return [
+        F.count("id").alias("record_count"),
+        F.sum("value").alias("total_value"),
+        F.count("value").alias("value_count"),
+    ]
+
+
+def combined_statistics() -> list[Column]:
+    """The `statistics` of all the rows behind some `partial_statistics`. Every value weighs the same."""
+    return [
+        summed_count("record_count"),
+        F.sum("total_value").alias("total_value"),
+        F.try_divide(F.sum("total_value"), F.sum("value_count")).alias("avg_value"),
+    ]
+
+
 def row_count(name: str = "row_count") -> Column:
     """The count of all rows, null ids included."""
     return F.count("*").alias(name)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import per_valid_date
-from daytally.functions.statistics import STATISTICS, row_count
+from daytally.functions.dates import with_valid_day
+from daytally.functions.statistics import STATISTICS, combined_statistics, partial_statistics, row_count
 
 # Totals are ranked at this precision, so that the order of summing cannot decide a tie.
 _RANKING_DECIMALS = 6
@@ -19,17 +19,26 @@ def listed_names(product_list: DataFrame) -> DataFrame:
 def summarize_products(records: DataFrame, product_list: DataFrame) -> DataFrame:
     """Each product's listed name, span of dates and statistics.
 
-    Names are joined after aggregating, when even the busiest product is a single row.
+    Days are noted as the bits of one number per 64 days, so a task sends on a product once or twice
+    rather than once per date. Names are joined afterwards, when even the busiest product is one row.
     """
-    sums = row_count(), F.sum("value").alias("total"), F.count("value").alias("values")
-    product_days = per_valid_date(records.filter(F.col("id").isNotNull()), *sums, also_by=["id"])
-    products = product_days.groupBy("id").agg(
-        F.min("day").cast("string").alias("first_date"),
-        F.max("day").cast("string").alias("last_date"),
-        row_count("day_count"),
-        F.sum("row_count").alias("record_count"),
-        F.sum("total").alias("total_value"),
-        F.try_divide(F.sum("total"), F.sum("values")).alias("avg_value"),
+    day_number = F.unix_date("day")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day_number, F.lit(64)))
+    stretches = (
+        with_valid_day(records.filter(F.col("id").isNotNull()))
+        .groupBy("id", F.floor(day_number / 64))
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.bit_or(day_bit).alias("day_bits"),
+            *partial_statistics(),
+        )
+    )
+    products = stretches.groupBy("id").agg(
+        F.min("first_day").cast("string").alias("first_date"),
+        F.max("last_day").cast("string").alias("last_date"),
+        F.sum(F.bit_count("day_bits")).alias("day_count"),
+        *combined_statistics(),
     )
     named = products.join(listed_names(product_list), "id", "left")
     return named.select("id", "name", "first_date", "last_date", "day_count", *STATISTICS)
@@ -41,8 +50,8 @@ def rank_products(records: DataFrame, places: int = 10) -> DataFrame:
     Spark applies the limit on `place` before the shuffle as well, so a date's window receives only
     each task's leaders, however many products the date has.
     """
-    valued = records.filter(F.col("id").isNotNull() & F.col("value").isNotNull())
-    totals = per_valid_date(valued, row_count(), F.sum("value").alias("total_value"), also_by=["id"])
-    ranking = Window.partitionBy("date").orderBy(F.round("total_value", _RANKING_DECIMALS).desc(), "id")
-    ranked = totals.select("date", F.row_number().over(ranking).alias("place"), "id", "row_count", "total_value")
-    return ranked.filter(F.col("place") <= places)
+    valued = with_valid_day(records.filter(F.col("id").isNotNull() & F.col("value").isNotNull()))
+    totals = valued.groupBy("day", "id").agg(row_count(), F.sum("value").alias("total_value"))
+    ranking = Window.partitionBy("day").orderBy(F.round("total_value", _RANKING_DECIMALS).desc(), "id")
+    leaders = totals.withColumn("place", F.row_number().over(ranking)).filter(F.col("place") <= places)
+    return leaders.select(F.col("day").cast("string").alias("date"), "place", "id", "row_count", "total_value")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import calendar, is_valid_date, pad_date, per_valid_date, utc_day
+from daytally.functions.dates import calendar, is_valid_date, pad_date, utc_day, with_valid_day
 from daytally.functions.statistics import row_count
 
 _USUAL_DAYS = 7
@@ -64,12 +64,8 @@ def profile_dates(records: DataFrame) -> DataFrame:
 
 def measure_delays(feed: DataFrame) -> DataFrame:
     """Rows and value by the days between date and arrival, with the share of rows that is in by then."""
-    arrival_day = utc_day(feed, "received_at").alias("arrival_day")
-    delays = (
-        per_valid_date(feed, row_count(), F.sum("value").alias("total_value"), also_by=[arrival_day])
-        .groupBy(F.datediff("arrival_day", "day").alias("delay_days"))
-        .agg(F.sum("row_count").alias("row_count"), F.sum("total_value").alias("total_value"))
-    )
+    delay = F.datediff(utc_day(feed, "received_at"), "day").alias("delay_days")
+    delays = with_valid_day(feed).groupBy(delay).agg(row_count(), F.sum("value").alias("total_value"))
     # The window holds one row per distinct delay.
     so_far = Window.orderBy("delay_days")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -37,10 +37,10 @@ def reconcile_loads(feed: DataFrame, requests: DataFrame) -> DataFrame:
     )
     dates = per_valid_date(
         join_lookup(feed, last_extracts, ["date"]),
+        F.max("loaded_at").alias("loaded_at"),
         row_count("source_rows"),
         F.count_if(~is_missing).alias("loaded_rows"),
         F.count_if(is_missing).alias("missing_rows"),
         F.sum(F.when(is_missing, F.col("value"))).alias("missing_value"),
-        also_by=["loaded_at"],
     )
     return dates.drop("day").withColumn("status", status)

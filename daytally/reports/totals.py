@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import per_valid_date
-from daytally.functions.statistics import row_count, statistics, summed_count
+from daytally.functions.statistics import combined_statistics, partial_statistics, row_count, statistics
 
 
 def overall_statistics(records: DataFrame) -> DataFrame:
@@ -19,13 +19,8 @@ def with_total_period(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def roll_up_periods(records: DataFrame) -> DataFrame:
-    """The statistics per Monday-to-Sunday week, per month and for everything.
-
-    Means come from sums and counts, so every value weighs the same.
-    """
-    days = per_valid_date(
-        records, F.count("id").alias("record_count"), F.sum("value").alias("total"), F.count("value").alias("values")
-    )
+    """The statistics per Monday-to-Sunday week, per month and for everything."""
+    days = per_valid_date(records, *partial_statistics())
     starts = {
         "week": F.trunc("day", "week").cast("string"),
         "month": F.trunc("day", "month").cast("string"),
@@ -35,12 +30,7 @@ def roll_up_periods(records: DataFrame) -> DataFrame:
     return (
         with_total_period(days.select("*", F.inline(F.array(*periods))), "period", "period_start")
         .groupBy("period", "period_start")
-        .agg(
-            F.count("date").alias("day_count"),
-            summed_count("record_count"),
-            F.sum("total").alias("total_value"),
-            F.try_divide(F.sum("total"), F.sum("values")).alias("avg_value"),
-        )
+        .agg(F.count("date").alias("day_count"), *combined_statistics())
     )
 
 

@@ -1,6 +1,7 @@
 """Date arguments and date columns obey the same rules, in any time zone."""
 
 from datetime import date, datetime
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,13 +33,33 @@ def test_readable_arguments_are_padded():
 def test_columns_are_judged_like_arguments(spark):
     texts = literal_rows(spark, [(text,) for text in [*VALID, *UNPADDED, *UNREADABLE]], "date string")
     assert_rows(
-        texts.select("date", dates.is_valid_date(), dates.readable_day("date").cast("string")),
+        texts.select("date", dates.is_valid_date(), dates.padded_date()),
         [(text, True, text) for text in VALID]
         + [(text, False, padded) for text, padded in UNPADDED.items()]
         + [(text, False, None) for text in UNREADABLE],
     )
 
 
+def test_no_near_miss_passes_for_a_valid_date(spark):
+    def padded(text):
+        try:
+            return dates.pad_date(text)
+        except InvalidArgument:
+            return None
+
+    # Made up for the test: a leap day with up to three characters swapped for ones that a lenient cast may accept.
+    texts = {
+        "".join(dict(zip(places, swapped, strict=True)).get(place, kept) for place, kept in enumerate("2004-02-29"))
+        for places in combinations(range(10), 3)
+        for swapped in product("02-+ T\x7f\u00e9", repeat=3)
+    }
+    judged = literal_rows(spark, [(text,) for text in texts], "date string")
+    assert_rows(
+        judged.select("date", dates.is_valid_date(), dates.padded_date()),
+        [(text, padded(text) == text, padded(text)) for text in texts],
+    )
+
+
 def test_range_includes_both_ends_and_cannot_run_backwards(spark):
     days = ["2024-02-28", "2024-02-29", "2024-03-01"]
     assert dates.date_range("2024-2-28", "2024-03-01") == days
