@@ -83,6 +83,11 @@ class NewFolder(Folder):
     def discard(self) -> None:
         self._file_system.delete(self._hadoop_path(), True)
 
+    def discard_part(self, name: str) -> None:
+        """Discard one of the folder's own entries, if it has one of that name."""
+        if name in self.names():
+            self._file_system.delete(self._hadoop_path(name), True)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.

@@ -2,14 +2,15 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
-from daytally.sources.literals import literal_rows
+from daytally.session import using_settings
 from daytally.tables.partitioning import Partition
 from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
@@ -17,8 +18,10 @@ from daytally.tables.table import Table
 MIB = 1024 * 1024
 TARGET_FILE_BYTES = 512 * MIB
 
-# One old file feeds at most this many new ones, which keeps the shuffle's blocks few and large.
-_MAX_FAN_OUT = 64
+# Planning a job slows down with every scan in it.
+_SCANS_PER_JOB = 32
+# With this many shuffle partitions per table partition, few of those share a task by chance.
+_HASH_SPREAD = 4
 
 
 @dataclass
@@ -39,23 +42,27 @@ def compact(
     """Merge small files within some partitions or all. Returns how many files were displaced.
 
     A slice is left alone if its files average `small_bytes` or more, by default half the target size.
-    So is a partition that would not end up with fewer files.
+    So is a partition that would not end up with fewer files. A large table is published in several
+    steps, each of whole partitions, so a stopped compaction keeps what it has finished.
     """
     if target_bytes <= 0:
         raise InvalidArgument("The target file size must be positive")
-    snapshot = table.snapshot()
-    small = _find_small_files(snapshot, partitions, small_bytes or target_bytes // 2)
-    planned = {partition: math.ceil(files.size_bytes / target_bytes) for partition, files in small.items()}
-    planned = {partition: count for partition, count in planned.items() if count < small[partition].count}
-    if planned:
-        slices = [piece for partition in planned for piece in small[partition].slices]
-        table.repack(slices, _one_task_per_file(snapshot, slices, planned))
-    return sum(small[partition].count for partition in planned)
+    small = _find_small_files(table.snapshot(), partitions, small_bytes or target_bytes // 2)
+    due = [files for files in small if math.ceil(files.size_bytes / target_bytes) < files.count]
+    light = [files for files in due if files.size_bytes <= target_bytes]
+    heavy = [files for files in due if files.size_bytes > target_bytes]
+    if len(light) > 1:
+        _gather(table, light)
+    else:
+        heavy += light
+    for start in range(0, len(heavy), _SCANS_PER_JOB):
+        _pack(table, heavy[start : start + _SCANS_PER_JOB], target_bytes)
+    return sum(files.count for files in due)
 
 
 def _find_small_files(
     snapshot: Snapshot, partitions: Collection[Partition] | None, small_bytes: int
-) -> dict[Partition, _SmallFiles]:
+) -> list[_SmallFiles]:
     """Executors list the files; at most one row per slice is collected."""
     small = defaultdict(_SmallFiles)
     if slices := snapshot.slices_in(partitions):
@@ -67,27 +74,30 @@ def _find_small_files(
                 files.slices.append(piece)
                 files.count += count
                 files.size_bytes += size_bytes
-    return small
-
+    return list(small.values())
 
-def _one_task_per_file(snapshot: Snapshot, slices: list[Slice], planned: dict[Partition, int]) -> DataFrame:
-    """Deal each partition's rows out evenly over its planned files.
 
-    A row's position in its file decides where it goes. That spreads exact copies too, and a repeated
-    task deals the same way.
-    """
-    origin = {"_file": F.hash("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
-    rows = snapshot.read_located(slices).withColumns(origin)
-    shares, task_count = [], 0
-    for partition, count in planned.items():
-        shares.append((partition, task_count, count))
-        task_count += count
-    if snapshot.partitioning:
-        schema = f"_partition {snapshot.partitioning.data_type.simpleString()}, _first_task int, _tasks int"
-        one_row_per_partition = F.broadcast(literal_rows(snapshot.spark, shares, schema))
-        rows = rows.join(one_row_per_partition, F.col(snapshot.partitioning.column).eqNullSafe(F.col("_partition")))
-    else:
-        rows = rows.withColumns({"_first_task": F.lit(0), "_tasks": F.lit(task_count)})
-    position = F.col("_file") + F.col("_row") % F.least("_tasks", F.lit(_MAX_FAN_OUT))
-    task = (F.col("_first_task") + F.pmod(position, "_tasks")).cast("int")
-    return rows.repartitionById(task_count, task).to(snapshot.schema)
+def _pack(table: Table, partitions: Sequence[_SmallFiles], target_bytes: int) -> None:
+    """Compact without a shuffle: each partition has a scan of its own, whose tasks read one new file's worth."""
+    snapshot = table.snapshot()
+    rows = reduce(DataFrame.union, (snapshot.read(files.slices) for files in partitions))
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with using_settings(table.spark, packing):
+        table.repack(_slices_of(partitions), rows)
+
+
+def _gather(table: Table, partitions: Sequence[_SmallFiles]) -> None:
+    """Compact any number of partitions that each fit in one file, with a single scan and shuffle."""
+    snapshot, slices = table.snapshot(), _slices_of(partitions)
+    rows = snapshot.read(slices)
+    spread = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(len(partitions) * _HASH_SPREAD)}
+    with using_settings(table.spark, spread):
+        table.repack(slices, rows.repartition(snapshot.partitioning.value(rows)))
+
+
+def _slices_of(partitions: Sequence[_SmallFiles]) -> list[Slice]:
+    return [piece for files in partitions for piece in files.slices]

@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.copies import read_possible_copies
 from daytally.tables.table import Table
 
 
 def compare_versions(table: Table, before: int, after: int) -> DataFrame:
     """Each distinct row whose number of copies differs, with `copies_before` and `copies_after`.
 
-    Partitions that both versions share are not read. The rest meets in a single aggregation, in which
-    null equals null and a row with very many copies is counted before the shuffle.
+    Only slices that the versions do not share can hold a difference; the shared ones are just searched
+    for further copies. All these rows meet in a single aggregation, in which null equals null and a row
+    with very many copies is counted before the shuffle.
     """
+
+    def seen(rows: DataFrame, by_old: bool, by_new: bool) -> DataFrame:
+        return rows.withColumns({"_old": F.lit(by_old), "_new": F.lit(by_new)})
+
     old, new = table.snapshot(before), table.snapshot(after)
-    changed = old.changed_partitions(new)
-    old_rows = old.read(old.slices_in(changed)).withColumn("_is_new", F.lit(False))
-    new_rows = new.read(new.slices_in(changed)).withColumn("_is_new", F.lit(True))
-    rows = new_rows.unionByName(old_rows, allowMissingColumns=True)
+    shared = old.slice_paths.keys() & new.slice_paths.keys()
+    removed = seen(old.read(old.slice_paths.keys() - shared), by_old=True, by_new=False)
+    added = seen(new.read(new.slice_paths.keys() - shared), by_old=False, by_new=True)
+    changed = added.unionByName(removed, allowMissingColumns=True)
+    unchanged = seen(read_possible_copies(new, shared, changed), by_old=True, by_new=True)
+    rows = changed.unionByName(unchanged, allowMissingColumns=True)
     return (
-        rows.groupBy(rows.drop("_is_new").columns)
-        .agg(F.count_if(~F.col("_is_new")).alias("copies_before"), F.count_if("_is_new").alias("copies_after"))
+        rows.groupBy(rows.drop("_old", "_new").columns)
+        .agg(F.count_if("_old").alias("copies_before"), F.count_if("_new").alias("copies_after"))
         .filter(F.col("copies_before") != F.col("copies_after"))
     )
 

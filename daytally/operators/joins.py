@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
@@ -28,8 +28,12 @@ class Lookup(NamedTuple):
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a lookup may take in memory and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def size_in_memory(rows: DataFrame) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from daytally.operators.joins import Lookup, join_lookup, size_in_memory, stage_lookup
 from daytally.operators.staging import stage_and_observe, staging_scope
 from daytally.tables.loads import rebalanced
-from daytally.tables.partitioning import Partition
 from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
 
@@ -91,32 +90,6 @@ def update_column(table: Table, values: DataFrame, key: str, column: str) -> Non
         table.rewrite(affected, rows, "update", rebalance=not lookup.fits_broadcast)
 
 
-def remove_repeats(table: Table, partitions: Collection[Partition] | None = None) -> int:
-    """Keep one of each set of wholly equal rows, in some partitions or all. Returns how many went."""
-    snapshot = table.snapshot()
-    slices = snapshot.slices_in(partitions)
-    return table.rewrite(slices, snapshot.read(slices).distinct(), "remove_repeats") if slices else 0
-
-
-@staging_scope()
-def append_unseen(table: Table, rows: DataFrame) -> int:
-    """Append the distinct `rows` that are not stored yet, where null equals null. Returns their number.
-
-    A copy can only lie in the partition of its original, so no other partition is read. If the hashes
-    of `rows` can be broadcast, only the stored rows with one of those hashes are shuffled and compared.
-    """
-    snapshot = table.snapshot()
-    if not snapshot.row_count:
-        return table.append(rows.distinct())
-    stored, row_hash = snapshot.read(_slices_that_may_hold(snapshot, rows)), F.xxhash64(*snapshot.schema.names)
-    hashes = stage_lookup(rows.to(snapshot.schema).select(row_hash.alias("_hash")).distinct())
-    if hashes.fits_broadcast:
-        stored = join_lookup(stored.withColumn("_hash", row_hash), hashes, ["_hash"], "semi").drop("_hash")
-    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-    compared = both.groupBy(rows.columns).agg(F.bool_or("_stored").alias("_stored"))
-    return table.append(compared.filter(~F.col("_stored")).drop("_stored"))
-
-
 def _swap_rows(table: Table, slices: Collection[Slice], keys: Lookup, new_rows: DataFrame, mode: str) -> None:
     """Rewrite some slices without the rows that have one of `keys`, and add `new_rows`."""
     snapshot = table.snapshot()

@@ -34,10 +34,15 @@ def result_table_of(table: str) -> str:
     return f"{table}_analysis"
 
 
+def with_analysis_time(results: DataFrame) -> DataFrame:
+    """Stamp results with the UTC time of this call, as YYYY-MM-DD HH:MM:SS."""
+    return results.withColumn("analysis_time", F.lit(utc_now().isoformat(sep=" ", timespec="seconds")))
+
+
 def daily_results(rows: DataFrame, *further: Column) -> DataFrame:
     """One row per date with the statistics, any further aggregates and the run's UTC `analysis_time`."""
     require_columns(rows, _NEEDED_COLUMNS)
-    return _with_analysis_time(rows.groupBy("date").agg(*statistics(), *further))
+    return with_analysis_time(rows.groupBy("date").agg(*statistics(), *further))
 
 
 def results_by_timestamp(rows: DataFrame, mapping: ColumnMapping) -> DataFrame:
@@ -82,7 +87,7 @@ def analyze_all_dates(warehouse: Warehouse, table: str, output: str | None = Non
     """Replace the output table with the statistics of every valid date of a table or input."""
     rows = warehouse.read(table)
     require_columns(rows, _NEEDED_COLUMNS)
-    results = _with_analysis_time(per_valid_date(rows, *statistics()).drop("day"))
+    results = with_analysis_time(per_valid_date(rows, *statistics()).drop("day"))
     warehouse.table(output or result_table_of(table), BY_DATE).replace(results, rebalance=False)
 
 
@@ -92,8 +97,8 @@ def reanalyze_dates(warehouse: Warehouse, table: str, dates: Collection[str], ou
     return replace_results(warehouse.table(output or result_table_of(table), BY_DATE), results, dates)
 
 
-def replace_results(table: Table, results: DataFrame, dates: Collection[str], marks: dict | None = None) -> int:
-    """Replace some dates of a result table that several jobs share.
+def replace_results(table: Table, results: DataFrame, dates: Collection[str], **options) -> int:
+    """Replace some dates of a result table that several jobs share, with the `options` of `replace_days`.
 
     Some jobs store a figure of their own. The table gains such a column, and others leave it null.
     """
@@ -101,7 +106,7 @@ def replace_results(table: Table, results: DataFrame, dates: Collection[str], ma
         for name, data_type in results.drop(*table.snapshot().schema.names).dtypes:
             table.add_column(name, data_type)
         results = results.to(table.snapshot().schema)
-    return table.replace_days(results, dates, marks)
+    return table.replace_days(results, dates, **options)
 
 
 def analyze_sources(warehouse: Warehouse, mappings: Mapping[str, ColumnMapping]) -> None:
@@ -113,7 +118,3 @@ def analyze_sources(warehouse: Warehouse, mappings: Mapping[str, ColumnMapping])
     results = {table: results_by_timestamp(warehouse.read(table), mapping) for table, mapping in mappings.items()}
     for table, result in results.items():
         warehouse.table(result_table_of(table)).replace(result, rebalance=False)
-
-
-def _with_analysis_time(results: DataFrame) -> DataFrame:
-    return results.withColumn("analysis_time", F.lit(utc_now().isoformat(sep=" ", timespec="seconds")))

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from daytally.errors import WriteRefused
 from daytally.functions.dates import time_literal, with_valid_date
-from daytally.plans.analyze import daily_results, replace_results, result_table_of
+from daytally.plans.refresh import refresh_results
 from daytally.sources.inputs import RECORD_COLUMNS
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
 _LOADED_BEFORE = "loaded_before"
-_ANALYSED_VERSION = "analysed_version"
 
 
 def load_new_arrivals(warehouse: Warehouse, source: DataFrame, table: str, until: str | datetime | None = None) -> None:
@@ -23,12 +22,9 @@ def load_new_arrivals(warehouse: Warehouse, source: DataFrame, table: str, until
     The source must be complete before `until`, or without it, up to its latest `received_at`. Each
     table remembers its progress in the same commit as its rows, so a run that stops between the two
     writes is finished by the next one.
-
-    A result's `new_rows` counts the rows added by the run that last refreshed it; the first load sets 0.
     """
-    data = warehouse.table(table, BY_DATE)
-    _append_arrivals(data, source, until)
-    _refresh_changed_dates(data, warehouse.table(result_table_of(table), BY_DATE))
+    _append_arrivals(warehouse.table(table, BY_DATE), source, until)
+    refresh_results(warehouse, table)
 
 
 def _append_arrivals(data: Table, source: DataFrame, until: str | datetime | None) -> None:
@@ -46,15 +42,3 @@ def _append_arrivals(data: Table, source: DataFrame, until: str | datetime | Non
         data.append(arrived.select(*RECORD_COLUMNS), {_LOADED_BEFORE: (latest + timedelta.resolution).isoformat()})
     elif not data.exists:
         data.append(source.select(*RECORD_COLUMNS).filter(F.lit(False)))
-
-
-def _refresh_changed_dates(data: Table, results: Table) -> None:
-    current, analysed_version = data.snapshot(), results.marks.get(_ANALYSED_VERSION)
-    if analysed_version == current.version:
-        return
-    is_first = analysed_version is None
-    dates = current.partitions if is_first else current.changed_partitions(data.snapshot(analysed_version))
-    rows = current.read_with_version(current.slices_in(dates))
-    is_new = (F.col("version") == current.version) & (current.mode == "append" and not is_first)
-    refreshed = daily_results(rows, F.count_if(is_new).alias("new_rows"))
-    replace_results(results, refreshed, dates, {_ANALYSED_VERSION: current.version})

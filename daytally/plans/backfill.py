@@ -43,7 +43,7 @@ def backfill_changed(warehouse: Warehouse, source: DataFrame, table: str, first:
     """Reload and reanalyse the days of the range whose stored rows differ from the source's, and return them.
 
     This catches late rows, corrections at the source and loads that were appended twice. If the job stops
-    between its two writes, the rows are right but their results are not; `analyze_all_dates` mends that.
+    between its two writes, the rows are right but their results are not; `refresh_results` mends that.
     """
     dates = date_range(first, last)
     differing = find_differing_dates(records_of(source, dates), warehouse.read(table, dates))

@@ -1,16 +1,20 @@
 """Loads that stamp, check or convert each row, and set bad rows aside in a quarantine table."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import is_valid_date, readable_day, time_literal, utc_day, utc_now
+from daytally.functions.dates import is_valid_date, padded_date, time_literal, utc_day, utc_now
 from daytally.functions.statistics import row_count
-from daytally.operators.staging import stage, staging_scope
+from daytally.operators.staging import staging_scope
 from daytally.plans.analyze import daily_results, result_table_of
 from daytally.sources.inputs import RECORD_COLUMNS, RECORD_SCHEMA
 from daytally.sources.line_formats import LineFormat
 from daytally.sources.text_files import read_lines
+from daytally.tables.loads import ASIDE_COLUMN
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE
+from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
 _ORIGIN = ("file_name", "line_no")
@@ -40,7 +44,6 @@ def load_files(
     load_lines(warehouse, read_lines(warehouse.spark, folder, line_format.suffix), line_format, table, delivery)
 
 
-@staging_scope()
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, line_format: LineFormat, table: str, delivery: str | None = None
 ) -> None:
@@ -49,37 +52,26 @@ def load_lines(
     A new table also keeps each record's file and line. A named `delivery` is taken only once, so
     repeating a stopped load completes it without doubling anything.
     """
-    parsed = line_format.parse(lines.filter(F.col("file_name").endswith(line_format.suffix)), RECORD_SCHEMA)
-    reason = F.when(~F.col("well_formed"), "malformed").when(~is_valid_date("record.date"), "bad_date")
-    rejected = F.col("reason").isNotNull()
-    # Parsing is the dear part, so it is done once for both destinations.
-    checked = stage(
-        parsed.withColumn("reason", reason).select(
-            *_ORIGIN, "record.*", F.when(rejected, F.col("raw_line")).alias("raw_line"), "reason"
-        )
-    )
-    target = warehouse.table(table, BY_DATE)
-    origin = [name for name in _ORIGIN if not target.exists or name in target.snapshot().schema.names]
-    records = checked.filter(~rejected).select(*RECORD_COLUMNS, *origin)
-    bad_lines = checked.filter(rejected).select(*_ORIGIN, "raw_line", "reason")
-    for destination, rows in ((target, records), (warehouse.table(line_quarantine_of(table)), bad_lines)):
+
+    def append(destination: Table, rows: DataFrame, **options) -> None:
         if delivery:
-            destination.append_once(rows, f"{delivery}{line_format.suffix}")
+            destination.append_once(rows, f"{delivery}{line_format.suffix}", **options)
         else:
-            destination.append(rows)
+            destination.append(rows, **options)
+
+    target, quarantine = warehouse.table(table, BY_DATE), warehouse.table(line_quarantine_of(table))
+    origin = [name for name in _ORIGIN if not target.exists or name in target.snapshot().schema.names]
+    parsed = line_format.parse(lines.filter(F.col("file_name").endswith(line_format.suffix)), RECORD_SCHEMA)
+    date = F.when(F.col("well_formed") & is_valid_date(), F.col("date"))
+    reason = F.when(F.col("well_formed"), "bad_date").otherwise("malformed").alias("reason")
+    sifted = _sift(parsed.select("*", "record.*"), date, F.struct(*_ORIGIN, "raw_line", reason))
+    set_aside = partial(append, quarantine, rebalance=False)
+    append(target, sifted.select(*RECORD_COLUMNS, *origin, ASIDE_COLUMN), set_aside=set_aside)
 
 
 def load_validated(warehouse: Warehouse, source: DataFrame, table: str) -> None:
     """Replace the table with the whole source under zero-padded dates, and its quarantine with the rest."""
-    records, day = source.select(*RECORD_COLUMNS), readable_day("date")
-    padded = F.when(F.octet_length("date") == 10, F.col("date")).otherwise(day.cast("string"))
-    warehouse.table(table, BY_DATE).replace(records.filter(day.isNotNull()).withColumn("date", padded))
-    warehouse.table(quarantine_of(table)).replace(with_date_fault(records.filter(day.isNull())))
-
-
-def with_date_fault(records: DataFrame) -> DataFrame:
-    """Give records that were rejected for their date the `reason`: missing_date or bad_date."""
-    return records.withColumn("reason", F.when(F.col("date") != "", "bad_date").otherwise("missing_date"))
+    _replace_both(warehouse, table, sift_records(source, padded_date()))
 
 
 def migrate_to_dates(warehouse: Warehouse, timed: DataFrame, table: str) -> None:
@@ -87,9 +79,25 @@ def migrate_to_dates(warehouse: Warehouse, timed: DataFrame, table: str) -> None
 
     Rows without a timestamp replace the table's quarantine.
     """
-    date = utc_day(timed, "created_at").cast("string").alias("date")
-    records = timed.select("id", "name", "value", date)
-    target = warehouse.table(table, BY_DATE)
-    target.replace(records.filter(F.col("created_at").isNotNull()))
-    warehouse.table(quarantine_of(table)).replace(with_date_fault(records.filter(F.col("created_at").isNull())))
-    warehouse.table(result_table_of(table), BY_DATE).replace(daily_results(target.read(), row_count()))
+    records = timed.withColumn("date", utc_day(timed, "created_at").cast("string"))
+    _replace_both(warehouse, table, sift_records(records, F.col("date")))
+    results = daily_results(warehouse.read(table), row_count())
+    warehouse.table(result_table_of(table), BY_DATE).replace(results, rebalance=False)
+
+
+def sift_records(records: DataFrame, checked_date: Column) -> DataFrame:
+    """Prepare records for a load with `set_aside`, under their `checked_date`.
+
+    Where that is null, the record is set aside as it came, with the `reason` missing_date or bad_date.
+    """
+    reason = F.when(F.col("date") != "", "bad_date").otherwise("missing_date").alias("reason")
+    return _sift(records.select(*RECORD_COLUMNS), checked_date, F.struct(*RECORD_COLUMNS, reason))
+
+
+def _sift(rows: DataFrame, checked_date: Column, kept_if_rejected: Column) -> DataFrame:
+    return rows.withColumns({"date": checked_date, ASIDE_COLUMN: F.when(checked_date.isNull(), kept_if_rejected)})
+
+
+def _replace_both(warehouse: Warehouse, table: str, sifted: DataFrame) -> None:
+    quarantine = warehouse.table(quarantine_of(table))
+    warehouse.table(table, BY_DATE).replace(sifted, set_aside=partial(quarantine.replace, rebalance=False))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from daytally.errors import InvalidArgument
 from daytally.functions.dates import parse_date
-from daytally.operators.row_changes import delete_unmatched, remove_repeats, update_column
+from daytally.operators.copies import remove_repeats
+from daytally.operators.row_changes import delete_unmatched, update_column
 from daytally.plans.analyze import reanalyze_dates
+from daytally.plans.refresh import refresh_results
 from daytally.reports.products import listed_names
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.snapshot import Slice
@@ -30,7 +32,10 @@ def repair_duplicates(warehouse: Warehouse, table: str, dates: Collection[str] |
     if data.snapshot().partitioning != BY_DATE:
         raise InvalidArgument(f"Table {table} is not partitioned by date")
     removed = remove_repeats(data, dates)
-    reanalyze_dates(warehouse, table, data.snapshot().partitions if dates is None else dates)
+    if dates is None:
+        refresh_results(warehouse, table)
+    else:
+        reanalyze_dates(warehouse, table, dates)
     return removed
 
 

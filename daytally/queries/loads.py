@@ -218,4 +218,4 @@ def late_rows_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     feed = warehouse.read("product_feed")
     for until in ("2025-05-15", None, None):
         load_new_arrivals(reopen(warehouse), feed, TABLE, until)
-    return warehouse.read(RESULTS).drop("analysis_time")
+    return warehouse.read(RESULTS).select("date", *STATISTICS, "new_rows")

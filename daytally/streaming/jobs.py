@@ -6,6 +6,7 @@ other jobs only write what a replay would write again. None uses a watermark, so
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_valid_date, with_valid_date
 from daytally.functions.statistics import row_count, statistics
-from daytally.operators.row_changes import append_unseen, apply_changes, latest_changes, upsert
-from daytally.plans.intake import quarantine_of, with_date_fault
+from daytally.operators.compaction import MIB, compact
+from daytally.operators.copies import append_unseen
+from daytally.operators.row_changes import apply_changes, latest_changes, upsert
+from daytally.plans.intake import quarantine_of, sift_records
 from daytally.session import using_settings
-from daytally.sources.inputs import RECORD_COLUMNS
+from daytally.tables.loads import ASIDE_COLUMN
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE, Partitioning
+from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
 # State that grows with the data is kept off the heap, and can be rebuilt from its log in the checkpoint.
@@ -30,6 +34,9 @@ _LARGE_STATE_SETTINGS = {
 }
 # State that grows only with the calendar needs few partitions, and each costs a checkpoint file per batch.
 _SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+# Every batch leaves a small file in each day that it has late rows for. These are merged now and then.
+_BATCHES_PER_COMPACTION = 50
+_SMALL_FILE_BYTES = 32 * MIB
 
 
 class StreamJob(NamedTuple):
@@ -54,17 +61,17 @@ def run_stream(job: StreamJob, checkpoint: str, every: str | None = None) -> Non
 
 def load_records(warehouse: Warehouse, feed: DataFrame, table: str) -> StreamJob:
     """Append each validly dated record to the table and each other one to its quarantine, exactly once."""
-    records = feed.select(*RECORD_COLUMNS)
-    _ensure_table(warehouse, table, records, BY_DATE)
-    _ensure_table(warehouse, quarantine_of(table), with_date_fault(records))
+    sifted = sift_records(feed, F.when(is_valid_date(), F.col("date")))
+    _ensure_table(warehouse, table, sifted.drop(ASIDE_COLUMN), BY_DATE)
+    _ensure_table(warehouse, quarantine_of(table), sifted.select(f"{ASIDE_COLUMN}.*"))
 
-    def store(batch: DataFrame, number: int) -> None:
+    def append(target: Table, batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        warehouse.table(table).append_once(with_valid_date(batch), stream_id, number)
-        rejected = with_date_fault(batch.filter(~is_valid_date()))
-        warehouse.table(quarantine_of(table)).append_once(rejected, stream_id, number)
+        quarantine = warehouse.table(quarantine_of(table))
+        set_aside = partial(quarantine.append_once, delivery=stream_id, sequence=number, rebalance=False)
+        target.append_once(batch, stream_id, number, set_aside=set_aside)
 
-    return StreamJob(records, store)
+    return StreamJob(sifted, _into_table(warehouse, table, append))
 
 
 def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> StreamJob:
@@ -73,7 +80,7 @@ def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> Strea
     The table itself is the memory of what has been seen; streaming state would be a second copy of it.
     """
     _ensure_table(warehouse, table, records, BY_CREATED_DAY)
-    return StreamJob(records, lambda batch, _: append_unseen(warehouse.table(table), batch))
+    return StreamJob(records, _into_table(warehouse, table, lambda target, batch, _: append_unseen(target, batch)))
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> StreamJob:
@@ -82,8 +89,8 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> Strea
     Spark's state keeps the newest change of each id, deletes included, and a batch applies that one.
     So a change that arrives late can neither undo a newer one nor revive a deleted record.
     """
-    newest = latest_changes(changes)
-    return StreamJob(newest, lambda batch, _: apply_changes(warehouse.table(table), batch), _LARGE_STATE_SETTINGS)
+    store = _into_table(warehouse, table, lambda target, batch, _: apply_changes(target, batch))
+    return StreamJob(latest_changes(changes), store, _LARGE_STATE_SETTINGS)
 
 
 def follow_dates(warehouse: Warehouse, feed: DataFrame, output: str) -> StreamJob:
@@ -98,6 +105,20 @@ def follow_hours(warehouse: Warehouse, records: DataFrame, output: str) -> Strea
     return _keep_current(warehouse, hours.agg(row_count(), *statistics()), output, "hour_start")
 
 
+def _into_table(
+    warehouse: Warehouse, table: str, write: Callable[[Table, DataFrame, int], object]
+) -> Callable[[DataFrame, int], None]:
+    """Write each batch to the table as it then is, and compact between batches, when no write can collide."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        target = warehouse.table(table)
+        write(target, batch, number)
+        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+            compact(target, small_bytes=_SMALL_FILE_BYTES)
+
+    return store
+
+
 def _keep_current(warehouse: Warehouse, aggregates: DataFrame, output: str, key: str) -> StreamJob:
     _ensure_table(warehouse, output, aggregates)
     return StreamJob(aggregates, lambda batch, _: upsert(warehouse.table(output), batch, [key]), _SMALL_STATE_SETTINGS)

@@ -3,7 +3,7 @@
 Spark writes each load into a new folder. A small record then names the folders that make up the
 table. Readers therefore never see half a load, and earlier versions stay readable:
 
-    <warehouse>/<table>/data/_load=<version>-<token>/date=2025-05-01/part-....parquet
+    <warehouse>/<table>/data/_load=<version>-<mode>-<token>/date=2025-05-01/part-....parquet
     <warehouse>/<table>/commits/0000000001.json
 
 What one load wrote into one partition is a *slice*. Slices never change; a write adds new ones and

@@ -1,23 +1,33 @@
 """Writing rows into new folders, where no reader looks until a commit names them."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from daytally.folders import Folder, NewFolder
-from daytally.functions.statistics import row_count
 from daytally.session import is_local, using_settings
+from daytally.tables.commits import Commit
 from daytally.tables.partitioning import Partitioning
 
 LOAD_COLUMN = "_load"
+ASIDE_COLUMN = "_aside"
+
+SetAside = Callable[[DataFrame], object]
+"""Stores the rows that a load has rejected. It is called once, before the load is published."""
 
 # How much a task reads and writes, unless the session says otherwise. Parquet is about three times as
 # compact as shuffled rows, so a cluster gets files of about 128 MiB. On a single machine files are
 # cheap to open, and it matters more that a heavy date keeps all cores busy.
 _CLUSTER_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "384m"}
 _LOCAL_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
+# A task that meets no more partitions than this writes its rows as they come, without sorting them first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # The commit, not a _SUCCESS file, tells that a load is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Table properties whose names start like this are options of Spark's Parquet writer.
+_WRITER_PROPERTIES = ("compression", "maxRecordsPerFile", "parquet.")
 
 
 class Load(NamedTuple):
@@ -36,24 +46,34 @@ def rebalanced(rows: DataFrame, partitioning: Partitioning | None, *further: str
 
 
 class LoadWriter:
-    """Writes the rows of one version. Each writer has folder names of its own, so attempts never collide."""
+    """Writes one load in the layout of `base`. Each writer has folder names of its own, so attempts never collide."""
 
-    def __init__(self, data: Folder, version: int, partitioning: Partitioning | None):
+    def __init__(self, data: Folder, base: Commit, version: int, mode: str):
         self._data = data
-        self._folder = NewFolder(data, f"{LOAD_COLUMN}={version}")
-        self._partitioning = partitioning
+        self._folder = NewFolder(data, f"{LOAD_COLUMN}={version}-{mode}")
+        self._partitioning = base.partitioning
+        self._options = {key: value for key, value in base.properties.items() if key.startswith(_WRITER_PROPERTIES)}
 
     def write(self, rows: DataFrame, rebalance: bool = True) -> Load:
         """Write evenly sized files, or without `rebalance`, one file per task and partition."""
-        count = self._save(rebalanced(rows, self._partitioning) if rebalance else rows, [])
-        if count:
-            return Load(self._slices_of(self._folder.name), count)
-        self._folder.discard()
-        return Load()
+        return self._finish(self._save(rebalanced(rows, self._partitioning) if rebalance else rows))
+
+    def write_sifted(self, rows: DataFrame, set_aside: SetAside) -> Load:
+        """Write the rows that have a partition, and give `set_aside` the fields of the others' `ASIDE_COLUMN`.
+
+        Both kinds are written in the same pass, so the source is read and checked only once.
+        """
+        count = self._save(rebalanced(rows, self._partitioning), counted=self._partitioning.column)
+        unplaced, rejected = self._partitioning.null_folder, rows.select(ASIDE_COLUMN).filter(F.lit(False))
+        if unplaced in self._folder:
+            rejected = rows.sparkSession.read.schema(rejected.schema).parquet((self._folder / unplaced).path)
+        set_aside(rejected.select(f"{ASIDE_COLUMN}.*"))
+        self._folder.discard_part(unplaced)
+        return self._finish(count)
 
     def write_separately(self, rows: DataFrame, delivery_column: str) -> Load:
         """Write one load folder per value of `delivery_column`, all in a single Spark job."""
-        count = self._save(rebalanced(rows, self._partitioning, delivery_column), [delivery_column])
+        count = self._save(rebalanced(rows, self._partitioning, delivery_column), delivery_column)
         slices = ()
         for number, delivery in enumerate(self._folder.partition_names()):
             load = f"{self._folder.name}-{number}"
@@ -62,15 +82,21 @@ class LoadWriter:
         self._folder.discard()
         return Load(slices, count)
 
-    def _save(self, rows: DataFrame, columns: list[str]) -> int:
+    def _save(self, rows: DataFrame, *folders: str, counted: str = "*") -> int:
         if self._partitioning:
-            rows, columns = self._partitioning.assign(rows), [*columns, self._partitioning.column]
+            rows, folders = self._partitioning.assign(rows), (*folders, self._partitioning.column)
         # Counting in the stage that writes takes each row once, even if tasks are repeated.
         written = Observation()
-        writer = rows.observe(written, row_count()).write.options(**_NO_MARKER).partitionBy(columns)
-        with using_settings(rows.sparkSession, _write_settings(rows.sparkSession, partitioned=bool(columns))):
-            writer.parquet(self._folder.path)
-        return written.get["row_count"]
+        writer = rows.observe(written, F.count(counted).alias("rows")).write.options(**_NO_MARKER, **self._options)
+        with using_settings(rows.sparkSession, _write_settings(rows.sparkSession, partitioned=bool(folders))):
+            writer.partitionBy(*folders).parquet(self._folder.path)
+        return written.get["rows"]
+
+    def _finish(self, count: int) -> Load:
+        if count:
+            return Load(self._slices_of(self._folder.name), count)
+        self._folder.discard()
+        return Load()
 
     def _slices_of(self, load: str) -> tuple[str, ...]:
         if not self._partitioning:
@@ -79,8 +105,8 @@ class LoadWriter:
 
 
 def _write_settings(spark: SparkSession, partitioned: bool) -> dict[str, str]:
-    sizes = _LOCAL_SIZES if is_local(spark) else _CLUSTER_SIZES
-    settings = {key: spark.conf.get(key, size) for key, size in sizes.items()}
+    defaults = (_LOCAL_SIZES if is_local(spark) else _CLUSTER_SIZES) | _OPEN_FILES
+    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
     # Rebalancing needs adaptive execution, and filters reach only timestamps that are stored as numbers.
     settings |= {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
     if partitioned:

@@ -35,6 +35,11 @@ class Partitioning:
         """The stored column that decides a row's partition."""
         return self.day_of or self.column
 
+    @property
+    def null_folder(self) -> str:
+        """The name that Spark gives the folder of rows whose partition is null."""
+        return f"{self.column}={_NULL_FOLDER}"
+
     def check(self, schema: StructType) -> None:
         """Refuse a schema that cannot be partitioned this way."""
         types = {field.name: field.dataType.simpleString() for field in schema}

@@ -29,6 +29,11 @@ class Slice(NamedTuple):
     load: str
     partition: Partition = None
 
+    @property
+    def mode(self) -> str:
+        """The kind of write that made the slice, as the history names it."""
+        return self.load.split("-")[1]
+
 
 class Snapshot:
     """A table as one commit left it. Later writes never change what it shows."""
@@ -36,7 +41,6 @@ class Snapshot:
     def __init__(self, data: Folder, commit: Commit):
         self.spark = data.spark
         self.version = commit.version
-        self.mode = commit.mode
         self.row_count = commit.total_rows
         self.schema = StructType.fromJson(commit.schema)
         self.partitioning = commit.partitioning
@@ -59,6 +63,12 @@ class Snapshot:
         """The partitions whose files differ between two versions; all others hold the same rows."""
         return {piece.partition for piece in self.slice_paths.keys() ^ other.slice_paths.keys()}
 
+    def count_rows(self, slices: Collection[Slice]) -> int:
+        """The number of rows in some slices. At most the files' footers are read."""
+        if self.slice_paths.keys() == set(slices):
+            return self.row_count
+        return self.read(slices).count() if slices else 0
+
     def read(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """The rows of some slices, by default all, in the table's columns."""
         return self.read_located(slices).to(self.schema)
@@ -83,10 +93,10 @@ class Snapshot:
         """All rows, with the derived day under which each is stored."""
         return self.read_located().drop(LOAD_COLUMN, "_metadata")
 
-    def read_with_version(self, slices: Collection[Slice] | None = None) -> DataFrame:
-        """Rows with the `version` that wrote each."""
+    def read_with_version(self) -> DataFrame:
+        """All rows, with the `version` that wrote each."""
         version = F.substring_index(LOAD_COLUMN, "-", 1).cast("int")
-        return self.read_located(slices).select(*self.schema.names, version.alias("version"))
+        return self.read_located().select(*self.schema.names, version.alias("version"))
 
     def read_located(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """Rows together with their `slice_columns` and Spark's hidden `_metadata` column."""

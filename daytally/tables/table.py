@@ -1,7 +1,7 @@
 """Writing to a table. Every method either publishes one commit or leaves the table as it was."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from daytally.errors import NotFound, SchemaMismatch, WriteRefused
 from daytally.folders import Folder
 from daytally.tables.commits import Commit, CommitLog
-from daytally.tables.loads import Load, LoadWriter
+from daytally.tables.loads import ASIDE_COLUMN, Load, LoadWriter, SetAside
 from daytally.tables.partitioning import Partition, Partitioning
 from daytally.tables.schemas import conform
 from daytally.tables.snapshot import Slice, Snapshot
@@ -36,6 +36,9 @@ class Table:
 
     Writes shuffle their rows into evenly sized files. Rows that come in large runs of one partition
     do not need that, which callers say with `rebalance=False`.
+
+    With `set_aside`, rows whose partition is null are not stored. They carry what is to be kept of them
+    in the struct `ASIDE_COLUMN`, and that function receives it.
     """
 
     def __init__(self, name: str, folder: Folder, partitioning: Partitioning | None = None):
@@ -55,6 +58,11 @@ class Table:
         """What earlier writes asked the table to remember. Replacing the table forgets it."""
         return dict(self._head.marks)
 
+    @property
+    def properties(self) -> dict[str, str]:
+        """The settings and notes that are stored with the table. They outlast its replacement."""
+        return dict(self._head.properties)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current version, or an earlier one by number."""
         head = self._existing_head()
@@ -73,27 +81,28 @@ class Table:
             .withColumn("is_current_ancestor", F.array_contains(in_ancestry, True))
         )
 
-    def create(self, schema: str) -> None:
+    def create(self, schema: str, properties: Mapping[str, str] | None = None) -> None:
         """Make the table, empty, as version 0. `schema` is a DDL column list; every column may be null."""
         if self.exists:
             raise WriteRefused(f"Table {self.name} already exists")
-        self._publish(self._blank(StructType.fromDDL(schema)).child(0, "create"))
+        self._publish(self._blank(StructType.fromDDL(schema)).child(0, "create", properties=dict(properties or {})))
 
-    def replace(self, rows: DataFrame, *, unless_empty: bool = False, rebalance: bool = True) -> int:
+    def replace(
+        self, rows: DataFrame, *, unless_empty: bool = False, rebalance: bool = True, set_aside: SetAside | None = None
+    ) -> int:
         """Create the table or replace all of it, schema included. Returns the number of rows."""
         self._refuse_if_append_only("replace_table")
-        base = self._blank(rows.schema)
-        load = self._write(base, rows, rebalance)
-        if load.rows or not unless_empty:
-            self._publish(replace(self._child(base, "replace_table", load), removed_rows=self._head.total_rows))
-        return load.rows
-
-    def append(self, rows: DataFrame, marks: dict | None = None, *, rebalance: bool = True) -> int:
+        commit = self._write(self._blank(rows.schema), "replace_table", rows, rebalance, set_aside)
+        if commit.added_rows or not unless_empty:
+            self._publish(replace(commit, removed_rows=self._head.total_rows))
+        return commit.added_rows
+
+    def append(
+        self, rows: DataFrame, marks: dict | None = None, *, rebalance: bool = True, set_aside: SetAside | None = None
+    ) -> int:
         """Add rows, creating the table if need be. Returns their number."""
-        base = self._head_or_blank(rows)
-        load = self._write(base, rows, rebalance)
-        self._publish(self._child(base, "append", load), marks)
-        return load.rows
+        self._publish(self._write(self._head_or_blank(rows), "append", rows, rebalance, set_aside), marks)
+        return self._head.added_rows
 
     def append_separately(self, rows: DataFrame, delivery_column: str) -> int:
         """Append many deliveries in one pass, each in files of its own, as separate loads would leave them.
@@ -102,12 +111,12 @@ class Table:
         """
         base = self._head_or_blank(rows.drop(delivery_column))
         schema = StructType.fromJson(base.schema).add(rows.schema[delivery_column])
-        load = self._writer(base).write_separately(conform(rows, schema), delivery_column)
-        self._publish(self._child(base, "append", load))
+        load = self._writer(base, "append").write_separately(conform(rows, schema), delivery_column)
+        self._publish(self._with_load(base, "append", load))
         return load.rows
 
-    def append_once(self, rows: DataFrame, delivery: str, sequence: int = 0) -> bool:
-        """Append a delivery unless the table already holds it. Returns whether it was new.
+    def append_once(self, rows: DataFrame, delivery: str, sequence: int = 0, **options) -> bool:
+        """Append a delivery, with the `options` of `append`, unless the table holds it. Returns whether it was new.
 
         Deliveries that share a name, such as the batches of a stream, need a rising `sequence`.
         """
@@ -115,40 +124,42 @@ class Table:
         if self.marks.get(mark, -1) >= sequence:
             log.info("%s already holds delivery %s/%d", self.name, delivery, sequence)
             return False
-        self.append(rows, {mark: sequence})
+        self.append(rows, {mark: sequence}, **options)
         return True
 
-    def replace_days(self, rows: DataFrame, days: Collection[Partition], marks: dict | None = None) -> int:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[Partition], marks: dict | None = None, mode: str = "replace_days"
+    ) -> int:
         """Make `rows` the whole content of the partitions `days`. Returns the number of rows.
 
         A day that gets no rows is emptied, other days' files stay untouched, and rows for other
         days are refused.
         """
-        self._refuse_if_append_only("replace_days")
+        self._refuse_if_append_only(mode)
         base = self._head_or_blank(rows)
         if base.partitioning is None or base.partitioning != self._partitioning:
             raise WriteRefused(f"Table {self.name} is not partitioned the way this load expects")
-        load = self._write(base, rows)
-        if strays := Snapshot(self._data, replace(base, slices=list(load.slices))).partitions - set(days):
+        before, commit = Snapshot(self._data, base), self._write(base, mode, rows)
+        if strays := before.changed_partitions(Snapshot(self._data, commit)) - set(days):
             raise WriteRefused(f"The load holds rows outside its target days: {sorted(strays, key=str)}")
-        self._publish(self._child(base, "replace_days", load, Snapshot(self._data, base).slices_in(days)), marks)
-        return load.rows
+        self._publish(self._without(commit, before, before.slices_in(days)), marks)
+        return commit.added_rows
 
     def rewrite(self, slices: Collection[Slice], rows: DataFrame | None, mode: str, *, rebalance: bool = True) -> int:
         """Swap some slices for `rows`, which may fall in any partition, or for nothing.
 
-        `mode` names the step in the history. Returns by how many rows the table shrank.
+        `mode` is one word that names the step in the history. Returns by how many rows the table shrank.
         """
         self._refuse_if_append_only(mode)
         base = self._existing_head()
-        load = Load() if rows is None else self._write(base, rows, rebalance)
-        self._publish(self._child(base, mode, load, slices))
+        commit = self._with_load(base, mode, Load()) if rows is None else self._write(base, mode, rows, rebalance)
+        self._publish(self._without(commit, self.snapshot(), slices))
         return base.total_rows - self._head.total_rows
 
     def repack(self, slices: Collection[Slice], rows: DataFrame) -> None:
         """Swap some slices for the same rows, written as one file per task and partition."""
-        base = self._existing_head()
-        commit = self._child(base, "compact", self._write(base, rows, rebalance=False), slices)
+        written = self._write(self._existing_head(), "compact", rows, rebalance=False)
+        commit = self._without(written, self.snapshot(), slices)
         if commit.added_rows != commit.removed_rows:
             raise WriteRefused(f"Repacking turned {commit.removed_rows} rows into {commit.added_rows}")
         self._publish(commit)
@@ -165,6 +176,15 @@ class Table:
         """Protect stored rows: while set, the table refuses every write that could remove any."""
         self._publish(self._existing_head().child(self._next_version, "set_append_only", append_only=append_only))
 
+    def set_properties(self, changes: Mapping[str, str | None]) -> None:
+        """Store properties with the table; None removes one.
+
+        `compression`, `maxRecordsPerFile` and `parquet.*` steer how all later loads write their files.
+        Any other property is only kept.
+        """
+        properties = {key: value for key, value in {**self.properties, **changes}.items() if value is not None}
+        self._publish(self._existing_head().child(self._next_version, "set_properties", properties=properties))
+
     def rollback(self, version: int) -> None:
         """Make an earlier version current again, with its schema and marks. No data file is touched."""
         self._refuse_if_append_only("rollback")
@@ -184,28 +204,38 @@ class Table:
         return self._head if self.exists else self._blank(rows.schema)
 
     def _blank(self, schema: StructType) -> Commit:
+        stored = StructType([field for field in schema.toNullable() if field.name != ASIDE_COLUMN])
         if self._partitioning:
-            self._partitioning.check(schema)
-        return Commit(schema=schema.toNullable().jsonValue(), partitioning=self._partitioning)
+            self._partitioning.check(stored)
+        return Commit(schema=stored.jsonValue(), partitioning=self._partitioning, properties=self.properties)
 
     def _refuse_if_append_only(self, mode: str) -> None:
         if self._head.append_only:
             raise WriteRefused(f"Table {self.name} is append-only and refuses {mode}")
 
-    def _write(self, base: Commit, rows: DataFrame, rebalance: bool = True) -> Load:
-        return self._writer(base).write(conform(rows, StructType.fromJson(base.schema)), rebalance)
-
-    def _writer(self, base: Commit) -> LoadWriter:
-        return LoadWriter(self._data, self._next_version, base.partitioning)
-
-    def _child(self, base: Commit, mode: str, load: Load, displaced: Collection[Slice] = ()) -> Commit:
-        """The version that holds `load` and all of `base` but the displaced slices."""
-        before = Snapshot(self._data, base)
-        kept = sorted(before.slice_paths[piece] for piece in before.slice_paths.keys() - set(displaced))
-        removed_rows = 0
-        if displaced:
-            removed_rows = before.read(displaced).count() if kept else base.total_rows
-        return base.child(self._next_version, mode, load.rows, removed_rows, slices=[*kept, *load.slices])
+    def _write(
+        self, base: Commit, mode: str, rows: DataFrame, rebalance: bool = True, set_aside: SetAside | None = None
+    ) -> Commit:
+        """Write `rows`, and return the unpublished version that adds them to `base`."""
+        writer, schema = self._writer(base, mode), StructType.fromJson(base.schema)
+        if set_aside:
+            load = writer.write_sifted(conform(rows, schema.add(rows.schema[ASIDE_COLUMN])), set_aside)
+        else:
+            load = writer.write(conform(rows, schema), rebalance)
+        return self._with_load(base, mode, load)
+
+    def _writer(self, base: Commit, mode: str) -> LoadWriter:
+        return LoadWriter(self._data, base, self._next_version, mode)
+
+    def _with_load(self, base: Commit, mode: str, load: Load) -> Commit:
+        return base.child(self._next_version, mode, load.rows, slices=[*base.slices, *load.slices])
+
+    def _without(self, commit: Commit, before: Snapshot, displaced: Collection[Slice]) -> Commit:
+        """The same version, less some slices of the one before."""
+        paths = {before.slice_paths[piece] for piece in displaced}
+        removed_rows = before.count_rows(displaced)
+        slices = [path for path in commit.slices if path not in paths]
+        return replace(commit, slices=slices, removed_rows=removed_rows, total_rows=commit.total_rows - removed_rows)
 
     def _publish(self, commit: Commit, marks: dict | None = None) -> None:
         self._head = self._log.publish(replace(commit, marks={**commit.marks, **(marks or {})}), self._head)

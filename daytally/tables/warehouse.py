@@ -1,7 +1,7 @@
 """Finding tables by name."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +40,16 @@ class Warehouse:
             raise InvalidArgument(f"{name!r} is not a table name: use a letter, then letters, digits or underscores")
         return Table(name, self.folder / name.lower(), partitioning)
 
-    def create_table(self, name: str, schema: str, partitioning: Partitioning | None = None) -> Table:
+    def create_table(
+        self,
+        name: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> Table:
         """Make an empty table from a DDL column list."""
         table = self.table(name, partitioning)
-        table.create(schema)
+        table.create(schema, properties)
         return table
 
     def read(self, name: str, dates: Collection[str] | None = None) -> DataFrame:
