@@ -42,6 +42,17 @@ def day(flag: str, meaning: str) -> Option:
     return Option(flag, required=True, type=pad_date, metavar="DATE", help=meaning)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """An argument of the form NAME=VALUE."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def assignments(flag: str, meaning: str) -> Option:
+    """An option that may be given any number of times, each with a NAME=VALUE."""
+    return Option(flag, action="append", default=[], type=assignment, metavar="NAME=VALUE", help=meaning)
+
+
 def _date_as_typed(text: str) -> str:
     parse_date(text)
     return text

@@ -14,15 +14,19 @@ from daytally.cli.commands import (
     REQUESTS,
     TABLE,
     Option,
+    assignment,
+    assignments,
     command,
     reads,
 )
+from daytally.errors import RunFailed
 from daytally.functions.dates import pad_date, parse_time, utc_now
 from daytally.plans import analyze as analysis
 from daytally.plans import backfill as backfills
 from daytally.plans import daily, intake
 from daytally.plans.arrivals import load_new_arrivals
 from daytally.plans.extract import extract_date, extract_or_append, reload_dates
+from daytally.plans.refresh import refresh_results
 from daytally.plans.runs import read_attempts
 from daytally.plans.user_code import insert_sql, run_job, run_sql
 from daytally.sources.inputs import INPUT_SCHEMAS
@@ -42,18 +46,13 @@ _STREAMS = {
 _OUTPUT = Option("--output", metavar="TABLE", help="the result table (default: <table>_analysis)")
 
 
-def _parameter(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
-
-
 def _mapping(text: str) -> tuple[str, analysis.ColumnMapping]:
-    source, columns = _parameter(text)
+    source, columns = assignment(text)
     return source, analysis.ColumnMapping(*columns.split(","))
 
 
 _STATEMENT = Option("statement", help="Spark SQL, in which :NAME stands for a parameter")
-_PARAMETERS = Option("--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
+_PARAMETERS = assignments("--param", "the text that a parameter stands for")
 
 
 @command(
@@ -87,6 +86,12 @@ def analyze_table(warehouse: Warehouse, options: Namespace) -> None:
     analysis.analyze_all_dates(warehouse, options.table, options.output)
 
 
+@command(DATA_TABLE)
+def refresh(warehouse: Warehouse, options: Namespace) -> None:
+    """Update the results of just the dates that have changed since the last refresh."""
+    refresh_results(warehouse, options.table)
+
+
 @command(Option("mappings", nargs="+", type=_mapping, metavar="SOURCE=ID,VALUE,TIMESTAMP"))
 def analyze_sources(warehouse: Warehouse, options: Namespace) -> None:
     """Analyse differently shaped sources by day, each into <source>_analysis."""
@@ -100,18 +105,22 @@ def analyze_sources(warehouse: Warehouse, options: Namespace) -> None:
     KEEP_DAYS,
     Option("--run-id", help="name of the run; giving that of a stopped run resumes it"),
     Option("--retries", type=int, default=1, help="further attempts per task, counted across restarts (default: 1)"),
+    Option("--retry-delay", type=float, default=0, metavar="SECONDS", help="pause before a retry (default: none)"),
 )
 def run(warehouse: Warehouse, options: Namespace) -> None:
     """Extract, compact and analyse one date."""
-    choices = {"keep_days": options.keep_days, "run_id": options.run_id, "retries": options.retries}
+    choices = {name: getattr(options, name) for name in ("keep_days", "run_id", "retries", "retry_delay")}
     daily.run_day(warehouse, warehouse.read(options.source), options.table, options.date, **choices)
 
 
 @command(FIRST, LAST, DATA_TABLE, FEED, KEEP_DAYS, gives_rows=True)
 def run_days(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Do one run per day of a range and report each run's outcome and metrics."""
+    """Do one run per day of a range and report their metrics. If a day fails, the others are still run."""
     source = warehouse.read(options.source)
-    return daily.run_days(warehouse, source, options.table, options.first, options.last, options.keep_days).sort("date")
+    runs = daily.run_days(warehouse, source, options.table, options.first, options.last, options.keep_days).sort("date")
+    if failed := [row.date for row in runs.filter(~runs.succeeded).collect()]:
+        raise RunFailed(f"The runs for {', '.join(failed)} failed")
+    return runs
 
 
 @command(Option("run_ids", nargs="+", metavar="RUN_ID"), gives_rows=True)

@@ -3,21 +3,24 @@
 from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daytally.cli.commands import PRODUCTS, SOME_DATES, TABLE, Option, command, day, reads
+from daytally.cli.commands import PRODUCTS, SOME_DATES, TABLE, Option, assignment, assignments, command, day, reads
 from daytally.functions.dates import parse_time
 from daytally.lineage import export
 from daytally.operators import compaction
 from daytally.operators.differences import compare_versions
-from daytally.operators.row_changes import merge_change_log
+from daytally.operators.row_changes import delete_where, merge_change_log, update_where
 from daytally.plans import upkeep
 from daytally.plans.intake import insert_stamped
 from daytally.sources.literals import literal_rows
+from daytally.tables.loads import MIB
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE
 from daytally.tables.warehouse import Warehouse
 
 _PARTITIONINGS = {"date": BY_DATE, "created-day": BY_CREATED_DAY}
 _SMALLEST_TARGET_MIB = 64
+_WHERE = Option("--where", required=True, metavar="CONDITION", help="a SQL condition on the table's columns")
 
 
 def _target_mib(text: str) -> int:
@@ -30,10 +33,12 @@ def _target_mib(text: str) -> int:
     TABLE,
     Option("--schema", required=True, help="such as 'id bigint, name string'"),
     Option("--partition-by", choices=_PARTITIONINGS),
+    assignments("--property", "a table property, such as compression=zstd"),
 )
 def create(warehouse: Warehouse, options: Namespace) -> None:
     """Create an empty table."""
-    warehouse.create_table(options.table, options.schema, _PARTITIONINGS.get(options.partition_by))
+    partitioning = _PARTITIONINGS.get(options.partition_by)
+    warehouse.create_table(options.table, options.schema, partitioning, dict(options.property))
 
 
 @command(
@@ -68,6 +73,15 @@ def append_only(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.table(options.table).set_append_only(options.state == "on")
 
 
+@command(TABLE, assignments("--set", "a property to store; an empty value removes it"), gives_rows=True)
+def properties(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List a table's properties, after changing some if asked to."""
+    table = warehouse.table(options.table)
+    if options.set:
+        table.set_properties({name: value or None for name, value in options.set})
+    return literal_rows(warehouse.spark, sorted(table.properties.items()), "name string, value string")
+
+
 @command(gives_rows=True)
 def tables(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """List the warehouse's tables."""
@@ -104,6 +118,19 @@ def files(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.table(options.table).snapshot().files()
 
 
+@command(TABLE, gives_rows=True)
+def partitions(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Total a table's rows, files and bytes per partition."""
+    totals = warehouse.table(options.table).snapshot().partition_totals()
+    return totals.sort(totals.columns[0])
+
+
+@command(TABLE)
+def verify(warehouse: Warehouse, options: Namespace) -> None:
+    """Fail if a table's files cannot be opened or do not hold the committed number of rows."""
+    warehouse.table(options.table).snapshot().verify()
+
+
 @command(TABLE, Option("before", type=int), Option("after", type=int), gives_rows=True)
 def diff(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """List the rows in which two versions differ."""
@@ -121,8 +148,8 @@ def compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite small data files into large ones."""
     table = warehouse.table(options.table)
     layout = table.snapshot().partitioning
-    partitions = [layout.partition_for(date) for date in options.dates] if layout and options.dates else None
-    compaction.compact(table, partitions, options.target_mib * compaction.MIB)
+    chosen = [layout.partition_for(date) for date in options.dates] if layout and options.dates else None
+    compaction.compact(table, chosen, options.target_mib * MIB)
 
 
 @command(TABLE, reads("--changes", "record_changes"))
@@ -131,6 +158,19 @@ def merge(warehouse: Warehouse, options: Namespace) -> None:
     merge_change_log(warehouse.table(options.table), warehouse.read(options.changes))
 
 
+@command(TABLE, _WHERE)
+def delete(warehouse: Warehouse, options: Namespace) -> None:
+    """Delete the rows that meet a condition."""
+    delete_where(warehouse.table(options.table), F.expr(options.where))
+
+
+@command(TABLE, Option("assignments", nargs="+", type=assignment, metavar="COLUMN=EXPRESSION"), _WHERE)
+def update(warehouse: Warehouse, options: Namespace) -> None:
+    """Set columns of the rows that meet a condition."""
+    values = {column.strip(): F.expr(expression) for column, expression in options.assignments}
+    update_where(warehouse.table(options.table), values, F.expr(options.where))
+
+
 @command(TABLE, PRODUCTS)
 def delete_unlisted(warehouse: Warehouse, options: Namespace) -> None:
     """Delete the rows of products that are not on the product list."""

@@ -25,6 +25,10 @@ class ConcurrentWrite(DaytallyError):
     """Another writer changed the table first. Open the table again and repeat the job."""
 
 
+class DamagedTable(DaytallyError):
+    """Data files were removed or added behind the table's back."""
+
+
 class RunFailed(DaytallyError):
     """A task of a run has used up its attempts."""
 

@@ -7,14 +7,15 @@ Stored rows are already grouped by partition. As long as the join does not move
 rewrites the files that it has read, and nothing of the table is shuffled.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.operators.joins import Lookup, join_lookup, size_in_memory, stage_lookup
 from daytally.operators.staging import stage_and_observe, staging_scope
 from daytally.tables.loads import rebalanced
+from daytally.tables.schemas import require_columns
 from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
 
@@ -65,6 +66,29 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     _swap_rows(table, _slices_that_may_hold(snapshot, displaced.rows), displaced, rows, "upsert")
 
 
+def delete_where(table: Table, condition: Column) -> int:
+    """Delete the rows for which `condition` is true, as SQL's DELETE does. Returns their number."""
+    snapshot = table.snapshot()
+    affected = snapshot.slices_holding(snapshot.read_located().filter(condition))
+    if not affected:
+        return 0
+    kept = snapshot.read(affected).filter(~condition.eqNullSafe(True))
+    return table.rewrite(affected, kept, "delete", rebalance=False)
+
+
+def update_where(table: Table, assignments: Mapping[str, Column], condition: Column) -> None:
+    """Set columns of the rows for which `condition` is true, as SQL's UPDATE does.
+
+    All assignments see a row's old values. A row whose partition changes moves there.
+    """
+    snapshot = table.snapshot()
+    require_columns(snapshot.read(), assignments)
+    if affected := snapshot.slices_holding(snapshot.read_located().filter(condition)):
+        updated = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
+        moves_rows = bool(snapshot.partitioning) and snapshot.partitioning.source_column in assignments
+        table.rewrite(affected, snapshot.read(affected).withColumns(updated), "update", rebalance=moves_rows)
+
+
 @staging_scope()
 def delete_unmatched(table: Table, listed: DataFrame, key: str) -> int:
     """Delete the rows whose non-null `key` is missing from `listed`. Returns their number."""

@@ -30,8 +30,8 @@ class ColumnMapping(NamedTuple):
 
 
 def result_table_of(table: str) -> str:
-    """The name of the table that keeps a table's daily results."""
-    return f"{table}_analysis"
+    """The name of the table that keeps the daily results of a table, which may be one of another catalog."""
+    return f"{table.replace('.', '_')}_analysis"
 
 
 def with_analysis_time(results: DataFrame) -> DataFrame:

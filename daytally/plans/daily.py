@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from daytally.errors import RunFailed
 from daytally.functions.dates import date_range, pad_date, parse_date
 from daytally.functions.statistics import STATISTICS
-from daytally.operators.compaction import MIB, compact
+from daytally.operators.compaction import compact
 from daytally.plans.analyze import analyze_date, result_table_of
 from daytally.plans.extract import extract_date, reload_dates
 from daytally.plans.runs import Task, read_attempts, run_tasks
+from daytally.tables.loads import MIB
 from daytally.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,12 +66,13 @@ def run_day(
     keep_days: bool = False,
     run_id: str | None = None,
     retries: int = 1,
+    retry_delay: float = 0,
 ) -> str:
     """Do the daily run for one date and return its id. Passing the id of a stopped run resumes it."""
     tasks = daily_tasks(source, table, date, keep_days)
     run_id = run_id or _new_run_id(date)
     log.info("Daily run %s", run_id)
-    run_tasks(warehouse, run_id, tasks, retries)
+    run_tasks(warehouse, run_id, tasks, retries, retry_delay)
     return run_id
 
 

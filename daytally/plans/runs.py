@@ -1,6 +1,7 @@
 """Running a job's tasks in order, with a log that lets a restarted run go on where it stopped."""
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import quote
 
@@ -18,11 +19,13 @@ Task = Callable[[Warehouse], dict]
 """One step of a run. It must be safe to repeat, and it returns the metrics to log."""
 
 
-def run_tasks(warehouse: Warehouse, run_id: str, tasks: Mapping[str, Task], retries: int = 1) -> None:
+def run_tasks(
+    warehouse: Warehouse, run_id: str, tasks: Mapping[str, Task], retries: int = 1, retry_delay: float = 0
+) -> None:
     """Run tasks in order. One that fails more than `retries` times fails the run and stops the rest.
 
-    Calling this again with the same `run_id` skips the tasks that have succeeded. Attempts count
-    across such restarts, also those whose process was killed.
+    A retry starts `retry_delay` seconds after the failure. Calling this again with the same `run_id` skips
+    the tasks that have succeeded. Attempts count across such restarts, also those whose process was killed.
     """
     folder = _run_folder(warehouse, run_id)
     logged = [name.rsplit(".", 3)[:3] for name in folder.names()]
@@ -33,6 +36,8 @@ def run_tasks(warehouse: Warehouse, run_id: str, tasks: Mapping[str, Task], retr
             continue
         last_failure = None
         for attempt in range(events.count("started") + 1, retries + 2):
+            if last_failure:
+                time.sleep(retry_delay)
             record = {"run_id": run_id, "task": name, "attempt": attempt}
             _log_event(folder, record, "started")
             try:

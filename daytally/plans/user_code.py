@@ -7,20 +7,29 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
 from daytally.session import using_settings
 from daytally.tables.schemas import match_by_position
+from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
 Job = Callable[[Warehouse, list[str]], object]
 
+_METADATA_VIEWS: dict[str, Callable[[Table], DataFrame]] = {
+    "history": Table.history,
+    "snapshots": lambda table: table.history().filter(F.col("mode") != "rollback").drop("entry"),
+    "files": lambda table: table.snapshot().files(),
+    "partitions": lambda table: table.snapshot().partition_totals(),
+}
+
 
 def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run Spark SQL in which tables and inputs go by their names and `:name` stands for a parameter.
 
-    Spark binds the parameters as values, so they are never read as SQL. `<table>__history` and
-    `<table>__files` show a table's commits and data files.
+    Spark binds the parameters as values, so they are never read as SQL. `<table>__history`,
+    `__snapshots`, `__files` and `__partitions` describe a table, and `<table>__v3` is its version 3.
     """
     with ExitStack() as views:
         for name, rows in _mentioned_tables(warehouse, statement):
@@ -57,9 +66,10 @@ def _mentioned_tables(warehouse: Warehouse, statement: str) -> Iterator[tuple[st
         name, _, aspect = word.rpartition("__")
         if word in inputs or (word in stored and warehouse.table(word).exists):
             yield word, warehouse.read(inputs.get(word, word))
-        elif aspect in ("history", "files") and name in stored:
-            table = warehouse.table(name)
-            yield word, table.history() if aspect == "history" else table.snapshot().files()
+        elif name in stored and aspect in _METADATA_VIEWS:
+            yield word, _METADATA_VIEWS[aspect](warehouse.table(name))
+        elif name in stored and re.fullmatch("v[0-9]+", aspect):
+            yield word, warehouse.table(name).snapshot(int(aspect[1:])).read()
 
 
 @contextmanager

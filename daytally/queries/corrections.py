@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import time_literal
 from daytally.functions.statistics import STATISTICS, row_count
-from daytally.operators.row_changes import merge_change_log
+from daytally.operators.row_changes import delete_where, merge_change_log, update_where
+from daytally.plans.extract import reload_dates
+from daytally.plans.refresh import refresh_results
 from daytally.plans.upkeep import apply_listed_names, archive_before, delete_unlisted, repair_duplicates
 from daytally.queries.common import (
     DATED_FEED_SQL,
     RESULTS,
     STATISTICS_SQL,
     TABLE,
+    dated_records,
     figures_by_date,
     new_warehouse,
+    received_before,
+    reopen,
     store_dated_records,
     store_timed_records,
 )
@@ -33,6 +39,28 @@ def merge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+RECORDS_WITHOUT_NEGATIVES_SQL = f"""
+    SELECT id, name, value, date FROM {DATED_FEED_SQL} WHERE (date >= '2025-05-01' AND value < 0) IS NOT TRUE"""
+
+
+def delete_rows_where(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delete the negative values from May on. Earlier dates are neither read nor rewritten."""
+    table = store_dated_records(new_warehouse(spark, sf_dir))
+    delete_where(table, (F.col("date") >= "2025-05-01") & (F.col("value") < 0))
+    return table.read()
+
+
+RECORDS_WITHOUT_UNSET_CLOCKS_SQL = """
+    SELECT id, name, value, CASE WHEN created_at >= '1970-01-02' THEN created_at END AS created_at FROM timed_records"""
+
+
+def update_rows_where(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn the creation times that came from an unset clock into null, which moves those rows out of their days."""
+    table = store_timed_records(new_warehouse(spark, sf_dir))
+    update_where(table, {"created_at": F.lit(None)}, F.col("created_at") < time_literal("1970-01-02"))
+    return table.read()
+
+
 LISTED_RECORDS_SQL = f"""
     SELECT id, name, value, date FROM {DATED_FEED_SQL} WHERE id IS NULL OR id IN (SELECT id FROM product_names)"""
 
@@ -91,3 +119,20 @@ def archive_old_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     archived = figures_by_date(warehouse.read(archive)).withColumn("location", F.lit("archive"))
     live = figures_by_date(warehouse.read(TABLE)).withColumn("location", F.lit("live"))
     return archived.union(live).select("date", "location", "row_count", *STATISTICS)
+
+
+REFRESHED_RESULTS_SQL = f"""
+    SELECT date, {STATISTICS_SQL}, date = '2025-03-31' OR bool_or(received_at >= '2025-05-15') AS refreshed
+    FROM {DATED_FEED_SQL} WHERE date >= '2025-03-08' GROUP BY date"""
+
+
+def refresh_changed_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After an append, a reload and a delete, bring the results up to date without being told what changed."""
+    warehouse, early = new_warehouse(spark, sf_dir), received_before("2025-05-15")
+    table = store_dated_records(warehouse, early)
+    refresh_results(warehouse, TABLE)
+    table.append(dated_records(warehouse, ~early))
+    delete_where(table, F.col("date") < "2025-03-08")
+    reload_dates(warehouse, warehouse.read("product_feed"), TABLE, ["2025-03-31"])
+    refreshed = refresh_results(reopen(warehouse), TABLE)
+    return warehouse.read(RESULTS).select("date", *STATISTICS, F.col("date").isin(refreshed).alias("refreshed"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import with_valid_date
-from daytally.functions.statistics import STATISTICS, row_count
+from daytally.functions.statistics import STATISTICS, row_count, statistics
 from daytally.plans.analyze import analyze_all_dates
 from daytally.plans.arrivals import load_new_arrivals
 from daytally.plans.backfill import backfill, backfill_changed, backfill_missed
@@ -54,6 +54,16 @@ def sql_insert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(TIMED_TABLE).snapshot().read_with_partition()
 
 
+RECORDS_OF_ONE_DATE_SQL = "SELECT id, name, value, date FROM product_feed WHERE date = '2025-05-01'"
+
+
+def read_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read one date of a table of many dates, found by name. No other date's folder is opened."""
+    warehouse = new_warehouse(spark, sf_dir)
+    store_dated_records(warehouse)
+    return reopen(warehouse).read(TABLE, ["2025-05-01"])
+
+
 RECORDS_IN_TIME_RANGE_SQL = """
     SELECT * FROM timed_records WHERE created_at >= '2025-04-30 18:00:00' AND created_at < '2025-05-08'"""
 
@@ -113,6 +123,23 @@ def add_column_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(TABLE)
 
 
+FIGURES_BY_COMPRESSION_SQL = f"""
+    SELECT date, CASE WHEN received_at < '2025-05-02' THEN 'zstd' ELSE 'snappy' END AS compression,
+        count(*) AS row_count, {STATISTICS_SQL}
+    FROM {DATED_FEED_SQL} GROUP BY ALL"""
+
+
+def table_properties_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change a table's compression between two loads, and analyse each date's rows by how they are stored."""
+    warehouse, early = new_warehouse(spark, sf_dir), received_before("2025-05-02")
+    warehouse.create_table(TABLE, RECORD_SCHEMA, BY_DATE, {"compression": "zstd"})
+    store_dated_records(warehouse, early).set_properties({"compression": "snappy"})
+    table = reopen(warehouse).table(TABLE)
+    table.append(dated_records(warehouse, ~early))
+    compression = F.split_part("_metadata.file_path", F.lit("."), F.lit(-2)).alias("compression")
+    return table.snapshot().read_located().groupBy("date", compression).agg(row_count(), *statistics())
+
+
 def csv_feed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the delivered CSV lines, and show for each whether it was accepted or quarantined."""
     return _load_delivered_lines(spark, sf_dir, CSV)

@@ -9,9 +9,10 @@ from daytally.functions.dates import date_range, utc_now, with_valid_date
 from daytally.functions.statistics import row_count, statistics
 from daytally.lineage.expiry import plan_expiry
 from daytally.lineage.export import export_metadata
-from daytally.operators.compaction import MIB, compact
+from daytally.operators.compaction import compact
 from daytally.operators.differences import compare_versions
 from daytally.plans.extract import extract_date, reload_dates
+from daytally.plans.user_code import run_sql
 from daytally.queries.common import (
     DATED_FEED_SQL,
     STATISTICS_SQL,
@@ -23,6 +24,7 @@ from daytally.queries.common import (
     reopen,
     store_dated_records,
 )
+from daytally.tables.loads import MIB
 from daytally.tables.partitioning import BY_DATE
 
 LOAD_HISTORY_SQL = f"""
@@ -115,10 +117,27 @@ def table_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, sf_dir)
     store_dated_records(warehouse)
     reload_dates(warehouse, warehouse.read("product_feed"), TABLE, ["2025-05-01"])
-    files = warehouse.table(TABLE).snapshot().files()
-    return files.groupBy("date").agg(
-        F.sum("row_count").alias("row_count"), row_count("file_count"), F.sum("size_bytes").alias("total_bytes")
-    )
+    return warehouse.table(TABLE).snapshot().partition_totals()
+
+
+SURVIVING_ROWS_SQL = f"""
+    WITH feed AS (SELECT received_at < '2025-05-02' AS early, date = '2025-05-01' AS reloaded FROM {DATED_FEED_SQL})
+    SELECT 1 AS version, 'replace_table' AS mode, count(*) AS added_rows,
+        count(*) FILTER (NOT reloaded) AS current_rows FROM feed WHERE early
+    UNION ALL SELECT 2, 'append', count(*), count(*) FILTER (NOT reloaded) FROM feed WHERE NOT early
+    UNION ALL SELECT 3, 'replace_days', count(*), count(*) FROM feed WHERE reloaded"""
+
+
+def sql_table_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ask in SQL, of a table's snapshots and files, how many rows of each load are still current."""
+    warehouse, early = new_warehouse(spark, sf_dir), received_before("2025-05-02")
+    store_dated_records(warehouse, early).append(dated_records(warehouse, ~early))
+    reload_dates(warehouse, warehouse.read("product_feed"), TABLE, ["2025-05-01"])
+    statement = f"""
+        SELECT version, mode, added_rows, coalesce(sum(row_count), 0) AS current_rows
+        FROM {TABLE}__snapshots LEFT JOIN {TABLE}__files USING (version)
+        GROUP BY version, mode, added_rows"""
+    return run_sql(warehouse, statement)
 
 
 RECLAIMABLE_ROWS_SQL = f"""

@@ -11,11 +11,13 @@ from daytally.operators.joins import join_lookup, stage_lookup
 def answer_analysis_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Answer every analyze request from one pass over the records, as bad_date, no_data or ok.
 
-    As in the single job, a readable argument selects the rows whose date equals it as exact text.
+    As in the single job, a readable argument selects the rows whose date equals it as exact text. Dates
+    before the first or after the last of those are not read.
     """
     requests = requests.filter(F.col("job") == "analyze").select("request_id", "date_arg")
     is_readable = readable_day("date_arg").isNotNull()
-    answers = records.groupBy("date").agg(*statistics())
+    first, last = requests.filter(is_readable).agg(F.min("date_arg"), F.max("date_arg")).first()
+    answers = records.filter(F.col("date").between(first, last)).groupBy("date").agg(*statistics())
     status = F.when(~is_readable, "bad_date").when(F.col("date").isNull(), "no_data").otherwise("ok")
     return requests.join(answers, is_readable & (F.col("date_arg") == F.col("date")), "left").select(
         "request_id", "date_arg", status.alias("status"), *STATISTICS

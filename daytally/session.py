@@ -5,7 +5,7 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files or other sources behind `rows`, before any filter. No job is run."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def read_settings(dictionary: str | None = None, pairs: Iterable[str] = ()) -> dict[str, str]:
     """Gather session settings from a dictionary literal and from `key=value` pairs, which win.
 

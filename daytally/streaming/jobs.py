@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_valid_date, with_valid_date
 from daytally.functions.statistics import row_count, statistics
-from daytally.operators.compaction import MIB, compact
+from daytally.operators.compaction import compact
 from daytally.operators.copies import append_unseen
 from daytally.operators.row_changes import apply_changes, latest_changes, upsert
 from daytally.plans.intake import quarantine_of, sift_records
 from daytally.session import using_settings
-from daytally.tables.loads import ASIDE_COLUMN
+from daytally.tables.loads import ASIDE_COLUMN, MIB
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE, Partitioning
 from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse

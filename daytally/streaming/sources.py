@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.folders import scratch_folder
+from daytally.session import using_settings
 
 
 def read_deliveries(
@@ -27,7 +28,8 @@ def replay(rows: DataFrame, batches_per_stint: tuple[int, ...] = (2, 1)) -> Iter
     folder, batches = scratch_folder(rows.sparkSession, "replay"), sum(batches_per_stint)
     waiting, released = folder / "waiting", folder / "released"
     dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
-    dealt.write.partitionBy("batch").parquet(waiting.path)
+    with using_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        dealt.write.partitionBy("batch").parquet(waiting.path)
     deliveries = waiting.partition_names()
     files_per_batch = math.ceil(sum(len((waiting / name).names()) for name in deliveries) / batches)
     released.create()

@@ -3,27 +3,31 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daytally.folders import Folder, NewFolder
-from daytally.session import is_local, using_settings
+from daytally.session import source_bytes, using_settings
 from daytally.tables.commits import Commit
 from daytally.tables.partitioning import Partitioning
 
+MIB = 1024 * 1024
 LOAD_COLUMN = "_load"
 ASIDE_COLUMN = "_aside"
 
 SetAside = Callable[[DataFrame], object]
 """Stores the rows that a load has rejected. It is called once, before the load is published."""
 
-# How much a task reads and writes, unless the session says otherwise. Parquet is about three times as
-# compact as shuffled rows, so a cluster gets files of about 128 MiB. On a single machine files are
-# cheap to open, and it matters more that a heavy date keeps all cores busy.
-_CLUSTER_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "384m"}
-_LOCAL_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
+# How many shuffled bytes a task writes, unless the session says otherwise. Parquet is about three times
+# as compact, so a large load gets files of about 128 MiB. A smaller one is cut finer, by a share of its
+# source, so that a heavy date still keeps all cores busy.
+_MIN_TASK_BYTES = 16 * MIB
+_MAX_TASK_BYTES = 384 * MIB
+_SOURCE_SHARES = 16
+# A task reads at most about this many files, however small they are.
+_FILES_PER_TASK = 64
 # A task that meets no more partitions than this writes its rows as they come, without sorting them first.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_OPEN_FILES = 16
 # The commit, not a _SUCCESS file, tells that a load is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Table properties whose names start like this are options of Spark's Parquet writer.
@@ -88,7 +92,7 @@ class LoadWriter:
         # Counting in the stage that writes takes each row once, even if tasks are repeated.
         written = Observation()
         writer = rows.observe(written, F.count(counted).alias("rows")).write.options(**_NO_MARKER, **self._options)
-        with using_settings(rows.sparkSession, _write_settings(rows.sparkSession, partitioned=bool(folders))):
+        with using_settings(rows.sparkSession, _write_settings(rows, partitioned=bool(folders))):
             writer.partitionBy(*folders).parquet(self._folder.path)
         return written.get["rows"]
 
@@ -104,9 +108,14 @@ class LoadWriter:
         return tuple(f"{load}/{partition}" for partition in (self._data / load).partition_names())
 
 
-def _write_settings(spark: SparkSession, partitioned: bool) -> dict[str, str]:
-    defaults = (_LOCAL_SIZES if is_local(spark) else _CLUSTER_SIZES) | _OPEN_FILES
-    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+def _write_settings(rows: DataFrame, partitioned: bool) -> dict[str, str]:
+    task_bytes = min(max(source_bytes(rows) // _SOURCE_SHARES, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    defaults = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": task_bytes // _FILES_PER_TASK,
+        "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES,
+    }
+    settings = {key: rows.sparkSession.conf.get(key, str(default)) for key, default in defaults.items()}
     # Rebalancing needs adaptive execution, and filters reach only timestamps that are stored as numbers.
     settings |= {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
     if partitioned:

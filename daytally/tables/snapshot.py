@@ -2,17 +2,16 @@
 
 from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daytally.errors import InvalidArgument
+from daytally.errors import DamagedTable, InvalidArgument
 from daytally.folders import Folder
 from daytally.functions.dates import EPOCH, parse_time, time_literal
-from daytally.functions.statistics import row_count
+from daytally.functions.statistics import row_count, summed_count
 from daytally.session import using_settings
 from daytally.sources.literals import literal_rows
 from daytally.tables.commits import Commit
@@ -49,6 +48,7 @@ class Snapshot:
         self.slice_paths = {self._slice_at(path): path for path in commit.slices}
         self.partitions = {piece.partition for piece in self.slice_paths}
         self._data = data
+        self._scans: dict[frozenset[Slice], DataFrame] = {}
 
     def slices_in(self, partitions: Iterable[Partition] | None) -> list[Slice]:
         """The slices of some partitions, or all slices for None."""
@@ -95,36 +95,45 @@ class Snapshot:
 
     def read_with_version(self) -> DataFrame:
         """All rows, with the `version` that wrote each."""
-        version = F.substring_index(LOAD_COLUMN, "-", 1).cast("int")
-        return self.read_located().select(*self.schema.names, version.alias("version"))
+        return self.read_located().select(*self.schema.names, _writing_version())
 
     def read_located(self, slices: Collection[Slice] | None = None) -> DataFrame:
-        """Rows together with their `slice_columns` and Spark's hidden `_metadata` column."""
-        if slices is None or self.slice_paths.keys() == set(slices):
-            return self._whole_scan
-        return self._scan("parquet", self.schema, slices)
+        """Rows together with their `slice_columns` and Spark's hidden `_metadata` column.
+
+        The files of a set of slices are listed only the first time that it is read.
+        """
+        chosen = frozenset(self.slice_paths if slices is None else slices)
+        if chosen not in self._scans:
+            self._scans[chosen] = self._scan("parquet", self.schema, chosen)
+        return self._scans[chosen]
 
     def files(self) -> DataFrame:
-        """One row per data file: `file_path`, its partition, `row_count` and `size_bytes`.
+        """One row per data file: `file_path`, its partition, the `version` that wrote it, `row_count`, `size_bytes`.
 
         The scan selects no stored column, so it reads only the files' footers.
         """
         return (
             self.read_located()
-            .groupBy(F.col("_metadata.file_path").alias("file_path"), *self.partition_columns)
+            .groupBy(F.col("_metadata.file_path").alias("file_path"), *self.partition_columns, _writing_version())
             .agg(row_count(), F.max("_metadata.file_size").alias("size_bytes"))
         )
 
+    def partition_totals(self) -> DataFrame:
+        """The `files` totalled per partition: `row_count`, `file_count` and `total_bytes`."""
+        totals = summed_count("row_count"), row_count("file_count"), summed_count("size_bytes").alias("total_bytes")
+        return self.files().groupBy(*self.partition_columns).agg(*totals)
+
+    def verify(self) -> None:
+        """Fail unless every file can be opened and together they hold as many rows as were committed."""
+        if (stored := self._scan("parquet", self.schema, self.slice_paths).count()) != self.row_count:
+            raise DamagedTable(f"Version {self.version} was committed with {self.row_count} rows but holds {stored}")
+
     def file_sizes(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """One row per data file: its `slice_columns` and `size_bytes`. No file is opened."""
         chosen = self.slice_paths if slices is None else slices
         files = self._scan("binaryFile", StructType.fromDDL(_BINARY_FILE_SCHEMA), chosen)
         return files.select(*self.slice_columns, F.col("length").alias("size_bytes"))
 
-    @cached_property
-    def _whole_scan(self) -> DataFrame:
-        return self._scan("parquet", self.schema, self.slice_paths)
-
     def _scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
         """A single file scan, however many loads the slices come from, so that Spark can prune it."""
         schema = StructType(list(columns)).add(LOAD_COLUMN, "string")
@@ -132,7 +141,7 @@ class Snapshot:
             schema.add(self.partitioning.column, self.partitioning.data_type)
         if not slices:
             return literal_rows(self.spark, [], f"{schema.toDDL()}, {_FILE_METADATA}")
-        paths = [f"{self._data.path}/{self.slice_paths[piece]}" for piece in slices]
+        paths = sorted(f"{self._data.path}/{self.slice_paths[piece]}" for piece in slices)
         # Spark would otherwise start one listing task per folder, and starting costs more than listing.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with using_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
@@ -142,3 +151,7 @@ class Snapshot:
         load_folder, _, partition_folder = path.partition("/")
         partition = self.partitioning.partition_of(partition_folder) if self.partitioning else None
         return Slice(load_folder.removeprefix(f"{LOAD_COLUMN}="), partition)
+
+
+def _writing_version() -> Column:
+    return F.substring_index(LOAD_COLUMN, "-", 1).cast("int").alias("version")

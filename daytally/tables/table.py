@@ -47,6 +47,7 @@ class Table:
         self._data = folder / DATA_FOLDER
         self._log = CommitLog(folder / COMMITS_FOLDER)
         self._head = self._log.latest()
+        self._current: Snapshot | None = None
         self._partitioning = partitioning or self._head.partitioning
 
     @property
@@ -61,12 +62,15 @@ class Table:
     @property
     def properties(self) -> dict[str, str]:
         """The settings and notes that are stored with the table. They outlast its replacement."""
-        return dict(self._head.properties)
+        return dict(self._existing_head().properties)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current version, or an earlier one by number."""
         head = self._existing_head()
-        return Snapshot(self._data, head if version is None else self._log.find(version, head))
+        if version is not None:
+            return Snapshot(self._data, self._log.find(version, head))
+        self._current = self._current or Snapshot(self._data, head)
+        return self._current
 
     def read(self) -> DataFrame:
         return self.snapshot().read()
@@ -183,7 +187,7 @@ class Table:
         Any other property is only kept.
         """
         properties = {key: value for key, value in {**self.properties, **changes}.items() if value is not None}
-        self._publish(self._existing_head().child(self._next_version, "set_properties", properties=properties))
+        self._publish(self._head.child(self._next_version, "set_properties", properties=properties))
 
     def rollback(self, version: int) -> None:
         """Make an earlier version current again, with its schema and marks. No data file is touched."""
@@ -207,7 +211,7 @@ class Table:
         stored = StructType([field for field in schema.toNullable() if field.name != ASIDE_COLUMN])
         if self._partitioning:
             self._partitioning.check(stored)
-        return Commit(schema=stored.jsonValue(), partitioning=self._partitioning, properties=self.properties)
+        return Commit(schema=stored.jsonValue(), partitioning=self._partitioning, properties=self._head.properties)
 
     def _refuse_if_append_only(self, mode: str) -> None:
         if self._head.append_only:
@@ -239,4 +243,5 @@ class Table:
 
     def _publish(self, commit: Commit, marks: dict | None = None) -> None:
         self._head = self._log.publish(replace(commit, marks={**commit.marks, **(marks or {})}), self._head)
+        self._current = None
         log.info("%s: %s made version %d with %d rows", self.name, commit.mode, commit.version, commit.total_rows)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -50,6 +51,16 @@ def file_paths(table: Table, condition: str = "true") -> set[str]:
     return {file.file_path for file in table.snapshot().files().filter(condition).collect()}
 
 
+def local_path(url: str) -> Path:
+    return Path(unquote(urlparse(url).path))
+
+
+def spoil(urls: Iterable[str]) -> None:
+    """Overwrite data files, so that a job fails if it opens one. The damage is made up for the test."""
+    for url in urls:
+        local_path(url).write_text("no longer Parquet")
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pytest
 
+from daytally import Warehouse
 from daytally.cli import reports
 from daytally.cli.main import COMMANDS, main
-from tests.support import assert_rows
+from daytally.sources.inputs import RECORD_SCHEMA
+from tests.support import assert_rows, local_path
 
 REPORT_ARGUMENTS = {
     "volumes": "--first 2025-03-01 --last 2025-05-31",
@@ -125,6 +127,39 @@ def test_table_made_and_filled_by_hand(cli, warehouse, capsys):
     assert "|notes " in capsys.readouterr().out
 
 
+def test_table_corrected_by_hand(cli, warehouse, capsys):
+    assert not cli(
+        f"create --table sales --schema '{RECORD_SCHEMA}' --partition-by date --property owner=shop --property tier=1",
+        "properties --table sales --set compression=zstd --set tier=",
+        "insert --table sales \"VALUES (1, 'mug', 2, '2025-05-01'), (2, 'cup', -1, '2025-05-01')\"",
+        "delete --table sales --where 'value < 0'",
+        "update --table sales 'value = value * 100' --where 'id = 1'",
+        "refresh --table sales",
+        "verify --table sales",
+        "partitions --table sales",
+    )
+    assert warehouse.table("sales").properties == {"owner": "shop", "compression": "zstd"}
+    assert_rows(warehouse.read("sales_analysis").select("record_count", "total_value"), [(1, 200.0)])
+    assert "|2025-05-01|1 " in capsys.readouterr().out
+
+
+def test_range_of_runs_fails_if_a_day_does(cli, caplog):
+    assert cli("run-days --first 2025-05-01 --last 2025-05-02 --source product_names") == 1
+    assert "The runs for 2025-05-01, 2025-05-02 failed" in caplog.text
+
+
+def test_exported_metadata_tells_which_files_can_go(cli, warehouse, tmp_path):
+    exported = Warehouse(warehouse.spark, str(tmp_path / "exported"))
+    assert not cli(
+        "extract --date 2025-04-30",
+        "extract --date 2025-05-01",
+        f"export-metadata --to {exported.folder.path}",
+        f"expiry-plan --warehouse {exported.folder.path} --keep-since 9999-01-01 --save-as removable",
+    )
+    replaced = warehouse.table("product_values").snapshot(1).read().inputFiles()
+    assert {local_path(row.file_path) for row in exported.read("removable").collect()} == set(map(local_path, replaced))
+
+
 def test_other_loads(cli, warehouse, sample_inputs, tmp_path):
     inbox, arriving = tmp_path / "inbox", tmp_path / "arriving"
     inbox.mkdir()

@@ -1,12 +1,14 @@
 """Extract, analyze, the daily run, and what happens when they fail."""
 
 import logging
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from daytally import BY_DATE
 from daytally.errors import InvalidArgument, NotFound, RunFailed, SchemaMismatch
+from daytally.plans import runs
 from daytally.plans.analyze import ColumnMapping, analyze_all_dates, analyze_date, analyze_sources
 from daytally.plans.daily import run_day, run_days
 from daytally.plans.extract import extract_date, extract_or_append
@@ -134,6 +136,14 @@ def test_task_is_retried_once_and_then_stops_the_run(warehouse):
     )
 
 
+def test_only_a_retry_waits(warehouse, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(runs, "time", SimpleNamespace(sleep=pauses.append))
+    with pytest.raises(RunFailed):
+        run_tasks(warehouse, "nightly", {"first": Scripted(), "second": Scripted(OSError(), OSError())}, 1, 300)
+    assert pauses == [300]
+
+
 def test_killed_run_resumes_at_the_unfinished_task(warehouse):
     run_id, tasks = "scheduled/2025-05-01T00:00+00:00", {"load.all": Scripted(), "sum": Scripted(KeyboardInterrupt())}
     with pytest.raises(KeyboardInterrupt):

@@ -6,8 +6,9 @@ import pytest
 
 from daytally.errors import InvalidArgument
 from daytally.folders import Folder, scratch_folder
-from daytally.operators.staging import stage
-from daytally.session import read_settings, using_settings
+from daytally.operators.staging import stage, staging_scope
+from daytally.session import read_settings, source_bytes, using_settings
+from tests.support import local_path
 
 
 def test_pairs_override_the_dictionary():
@@ -33,6 +34,19 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = stage(spark.range(5))
+    with staging_scope():
+        inside = stage(outside).inputFiles()
+    assert outside.count() == 5 and not any(local_path(file).exists() for file in inside)
+
+
+def test_source_size_is_that_of_the_files_whatever_is_done_to_them(spark):
+    rows = stage(spark.range(1000))
+    size = sum(local_path(file).stat().st_size for file in rows.inputFiles())
+    assert source_bytes(rows.filter("id = 1")) == size and source_bytes(rows.join(rows, "id")) == 2 * size
+
+
 def test_cluster_without_checkpoint_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InvalidArgument, match="spark.checkpoint.dir"):

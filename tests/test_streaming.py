@@ -57,6 +57,25 @@ def test_batches_of_another_stream_are_not_taken_for_replays(warehouse, feed, tm
     assert_rows(warehouse.read("target"), [row, row])
 
 
+def test_stream_merges_its_small_files_and_still_knows_its_batches(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(jobs, "_BATCHES_PER_COMPACTION", 2)
+    row, file_counts = (1, "mug", 1.0, "2025-05-01"), []
+    for crash in (False, False, True):
+        file_counts.append(len(deliver(jobs.load_records, "product_feed", (*row, LATE), crash=crash).inputFiles()))
+    assert file_counts == [1, 1, 2]
+    assert_rows(warehouse.read("target"), [row] * 3)
+
+
+def test_batch_that_was_stored_but_not_checkpointed_is_skipped(warehouse, deliver, monkeypatch):
+    good, bad = (1, "mug", 1.0, "2025-05-01"), (2, "mug", 1.0, "soon")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(jobs, "_BATCHES_PER_COMPACTION", 1)
+        patch.setattr(jobs, "compact", lambda *_, **__: 1 / 0)
+        deliver(jobs.load_records, "product_feed", (*good, EARLY), (*bad, EARLY))
+    assert_rows(deliver(jobs.load_records, "product_feed", (*good, LATE)), [good, good])
+    assert_rows(warehouse.read("target_quarantine"), [(*bad, "bad_date")])
+
+
 def test_replayed_batch_is_not_counted_twice(deliver):
     first_batch = [(1, "a", 1.0, "2025-05-01", LATE), (2, "b", 5.0, "2025-05-02", LATE)]
     assert deliver(jobs.follow_dates, "product_feed", *first_batch).count() == 2

@@ -2,17 +2,16 @@
 
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from daytally import BY_CREATED_DAY, BY_DATE, Warehouse
-from daytally.errors import ConcurrentWrite, InvalidArgument, NotFound, SchemaMismatch, WriteRefused
+from daytally.errors import ConcurrentWrite, DamagedTable, InvalidArgument, NotFound, SchemaMismatch, WriteRefused
 from daytally.queries.common import reopen
 from daytally.sources.inputs import RECORD_SCHEMA, TIMED_SCHEMA
-from tests.support import assert_rows, failing, file_paths
+from tests.support import assert_rows, failing, file_paths, local_path
 
 MAY_1 = (1, "mug", 1.5, "2025-05-01")
 MAY_2 = (2, "", None, "2025-05-02")
@@ -179,7 +178,31 @@ def test_file_listing_gives_true_sizes_of_current_files(table, records):
     files = table.snapshot().files()
     assert_rows(files.select("date", "row_count"), [("2025-05-01", 2), ("2025-05-02", 1)])
     for file in files.collect():
-        assert Path(unquote(urlparse(file.file_path).path)).stat().st_size == file.size_bytes
+        assert local_path(file.file_path).stat().st_size == file.size_bytes
+
+
+def test_partition_totals_add_up_the_files(warehouse, table, records):
+    table.append(records(MAY_1))
+    totals = table.snapshot().partition_totals()
+    assert_rows(totals.drop("total_bytes"), [("2025-05-01", 2, 2), ("2025-05-02", 1, 1)])
+    assert_rows(warehouse.create_table("plain", "id int").snapshot().partition_totals(), [(0, 0, 0)])
+
+
+def test_verification_notices_a_lost_file(table):
+    table.snapshot().verify()
+    local_path(file_paths(table).pop()).unlink()
+    with pytest.raises(DamagedTable, match="2 rows but holds 1"):
+        table.snapshot().verify()
+
+
+def test_properties_outlast_replacement_and_steer_later_loads(warehouse, records):
+    table = warehouse.create_table("sales", RECORD_SCHEMA, BY_DATE, {"compression": "gzip", "path": "only a note"})
+    table.replace(records(MAY_1, MAY_1))
+    table.set_properties({"compression": None, "maxRecordsPerFile": "1"})
+    table = reopen(warehouse).table("sales")
+    table.append(records(MAY_2, MAY_2))
+    assert table.properties == {"path": "only a note", "maxRecordsPerFile": "1"}
+    assert [path.split(".")[-2] for path in sorted(file_paths(table))] == ["gz", "snappy", "snappy"]
 
 
 def test_time_range_opens_only_its_days(warehouse, timed):

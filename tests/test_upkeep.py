@@ -7,14 +7,18 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from daytally import BY_CREATED_DAY, BY_DATE
-from daytally.errors import WriteRefused
+from daytally.errors import SchemaMismatch, WriteRefused
+from daytally.operators import compaction, copies
 from daytally.operators.compaction import compact
 from daytally.operators.differences import compare_versions
-from daytally.operators.row_changes import merge_change_log, upsert
+from daytally.operators.joins import BROADCAST_LIMIT_SETTING
+from daytally.operators.row_changes import delete_where, merge_change_log, update_where, upsert
 from daytally.plans.upkeep import apply_listed_names, archive_before, delete_unlisted, repair_duplicates
+from daytally.session import using_settings
 from daytally.sources.inputs import INPUT_SCHEMAS
 from daytally.sources.literals import literal_rows
-from tests.support import assert_rows, failing, file_paths
+from daytally.tables.table import Table
+from tests.support import assert_rows, failing, file_paths, plan_of, spoil
 
 MUG = (1, "mug", 1.0, "2025-05-01")
 NAMELESS = (2, None, 2.0, "2025-05-02")
@@ -70,19 +74,69 @@ def test_delete_rewrites_only_where_it_finds_rows(spark, warehouse, table):
 
 
 def test_update_rewrites_only_where_a_name_changes(spark, warehouse, table):
+    listed = product_list(spark, (1, "mug"), (2, ""), (2, "b"), (2, "a"), (None, "x"))
     for _ in range(2):
-        apply_listed_names(warehouse, "sales", product_list(spark, (1, "mug"), (2, ""), (2, "b"), (2, "a"), (None, "x")))
+        apply_listed_names(warehouse, "sales", listed)
     assert_rows(
         warehouse.table("sales").snapshot().read_with_version(),
         [(*MUG, 1), (*MUG, 1), (2, "a", 2.0, "2025-05-02", 2), (*ANONYMOUS, 1)],
     )
 
 
+def test_conditional_delete_keeps_rows_for_which_the_condition_is_null(table, records):
+    valueless = (3, "cup", None, "2025-05-01")
+    table.replace_days(records(MUG, MUG, valueless), ["2025-05-01"])
+    assert [delete_where(table, F.col("value") < 2) for _ in range(2)] == [2, 0]
+    assert_rows(table.snapshot().read_with_version(), [(*valueless, 3), (*NAMELESS, 1), (*ANONYMOUS, 1)])
+
+
+def test_conditional_changes_open_no_date_that_the_condition_rules_out(table):
+    spoil(file_paths(table, "date = '2025-05-03'"))
+    update_where(table, {"name": F.upper("name")}, F.expr("date = '2025-05-01' AND id = 1"))
+    assert delete_where(table, F.expr("date <= '2025-05-02' AND name = 'MUG'")) == 2
+
+
+def test_conditional_update_sees_old_values_and_moves_rows(table):
+    assignments = {"id": F.lit(9), "value": F.col("id") * 10, "date": F.lit("2025-05-03")}
+    update_where(table, assignments, F.col("id") == 2)
+    assert table.snapshot().partitions == {"2025-05-01", "2025-05-03"}
+    assert_rows(table.snapshot().read_dates(["2025-05-03"]), [ANONYMOUS, (9, None, 20.0, "2025-05-03")])
+    for misfit in ({"price": F.lit(1)}, {"id": F.lit(1.5)}):
+        with pytest.raises(SchemaMismatch):
+            update_where(table, misfit, F.lit(True))
+
+
 def test_second_repair_removes_nothing(warehouse, table):
     assert [repair_duplicates(warehouse, "sales", ["2025-05-01"]) for _ in range(2)] == [1, 0]
     assert_rows(warehouse.read("sales_analysis").drop("analysis_time"), [("2025-05-01", 1, 1.0, 1.0)])
 
 
+@pytest.mark.parametrize(("rows_worth_a_job", "commits"), [(100, 1), (1, 3)], ids=["small table", "large table"])
+def test_repair_opens_only_dates_that_changed_since_the_last(table, records, monkeypatch, rows_worth_a_job, commits):
+    monkeypatch.setattr(copies, "_ROWS_WORTH_A_JOB", rows_worth_a_job)
+    assert copies.remove_repeats(table) == 1
+    assert table.snapshot().version == 1 + commits
+    assert_rows(table.read(), [MUG, NAMELESS, ANONYMOUS])
+    spoil(file_paths(table, "date < '2025-05-03'"))
+    table.append(records(ANONYMOUS, ANONYMOUS))
+    assert [copies.remove_repeats(table) for _ in range(2)] == [2, 0]
+
+
+@pytest.mark.parametrize(("hashes", "candidates"), [(4, 4), (1, 11), (0, 20)])
+def test_copies_are_found_however_few_hashes_may_be_broadcast(spark, warehouse, timed, hashes, candidates):
+    busy_day, other_day = datetime(2025, 5, 1), datetime(2025, 5, 2)
+    stored = [(number, None, 0.0, moment) for number in range(10) for moment in (None, busy_day, other_day)]
+    table = warehouse.table("timed", BY_CREATED_DAY)
+    table.append(timed(*stored))
+    repeated = timed((0, None, -0.0, None), *((number, None, 0.0, busy_day) for number in range(3)))
+    unseen = [(0, "", 0.0, None), (10, None, 0.0, busy_day)]
+    with using_settings(spark, {BROADCAST_LIMIT_SETTING: str(16 * hashes)}):
+        snapshot = table.snapshot()
+        assert copies.read_possible_copies(snapshot, snapshot.slices_in(None), repeated).count() == candidates
+        assert copies.append_unseen(table, repeated.union(timed(*unseen, *unseen))) == 2
+    assert_rows(table.read(), stored + unseen)
+
+
 def test_stopped_archiving_is_finished_and_late_rows_join_the_archive(warehouse, table, records):
     untouched, late = file_paths(table, "date > '2025-05-01'"), (7, "late", 7.0, "2025-05-01")
     table.set_append_only()
@@ -103,6 +157,13 @@ def test_difference_reads_only_changed_dates(table, records):
     assert_rows(compare_versions(table, 1, 1), [])
 
 
+def test_difference_spans_an_added_column(table, records):
+    table.add_column("note", "string")
+    table.append(records(MUG, NAMELESS).withColumn("note", F.when(F.col("id") == 2, "late")))
+    assert_rows(compare_versions(table, 1, 3), [(*MUG, None, 2, 3), (*NAMELESS, "late", 0, 1)])
+    assert_rows(compare_versions(table, 3, 1), [(*MUG, None, 3, 2), (*NAMELESS, "late", 1, 0)])
+
+
 def test_compaction_leaves_compact_and_unnamed_dates_alone(table, records):
     table.append(records(MUG, NAMELESS))
     rows, untouched = table.read().collect(), file_paths(table, "date > '2025-05-01'")
@@ -124,6 +185,23 @@ def test_compaction_fills_several_files_evenly(spark, warehouse, partitioning):
     assert table.read().exceptAll(rows).isEmpty() and table.snapshot().row_count == 200_000
 
 
+def test_heavy_dates_are_compacted_without_a_shuffle_and_in_steps(spark, warehouse, monkeypatch):
+    rows = spark.range(180_000).selectExpr("xxhash64(id) AS id", "concat('2025-05-0', id % 3 + 1) AS date")
+    table, plans, repack = warehouse.table("large", BY_DATE), [], Table.repack
+    table.append_separately(rows.withColumn("delivery", F.pmod("id", F.lit(6))), "delivery")
+
+    def watched(self, slices, packed):
+        plans.append(plan_of(packed))
+        repack(self, slices, packed)
+
+    monkeypatch.setattr(Table, "repack", watched)
+    monkeypatch.setattr(compaction, "_SCANS_PER_JOB", 2)
+    assert compact(table, target_bytes=280_000) == 18
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert_rows(table.snapshot().partition_totals().select("row_count", "file_count"), [(60_000, 2)] * 3)
+    assert table.read().exceptAll(rows).isEmpty()
+
+
 def test_repacking_that_loses_rows_is_not_published(warehouse, table):
     with pytest.raises(WriteRefused):
         table.repack(table.snapshot().slices_in(None), table.read().distinct())

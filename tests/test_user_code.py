@@ -1,11 +1,16 @@
 """Users' own SQL and jobs."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from daytally import BY_DATE, Warehouse
-from daytally.errors import InvalidArgument
-from daytally.plans.user_code import run_job, run_sql
+from daytally import BY_CREATED_DAY, BY_DATE, Warehouse
+from daytally.errors import InvalidArgument, SchemaMismatch
+from daytally.functions.dates import utc_now
+from daytally.plans.analyze import analyze_date
+from daytally.plans.user_code import insert_sql, run_job, run_sql
+from daytally.sources.inputs import TIMED_SCHEMA
 from tests.odd_inputs import write_inputs
 from tests.support import assert_rows, plan_of
 
@@ -34,6 +39,35 @@ def test_history_and_files_can_be_queried(warehouse):
     assert_rows(run_sql(warehouse, statement), [("replace_table", 2)])
 
 
+def test_snapshots_partitions_and_earlier_versions_can_be_queried(warehouse, records):
+    table = warehouse.table("sales")
+    table.append(records((3, "cup", 2.0, "2025-05-01")))
+    table.rollback(1)
+    views = ["sales__history", "sales__snapshots", "sales__partitions", "sales__v2", "sales"]
+    statement = f"SELECT {', '.join(f'(SELECT count(*) FROM {view})' for view in views)}"
+    assert_rows(run_sql(warehouse, statement), [(3, 2, 2, 3, 2)])
+
+
+def test_inserted_values_count_by_position_and_the_clock_is_utc(warehouse):
+    warehouse.create_table("timed", TIMED_SCHEMA, BY_CREATED_DAY)
+    values = "VALUES (1, 'mug', 10.5, current_timestamp()), (2, :name, 20.5, current_timestamp())"
+    assert insert_sql(warehouse, "timed", values, {"name": "it's"}) == 2
+    with pytest.raises(SchemaMismatch):
+        insert_sql(warehouse, "timed", "VALUES (3, 'too short')")
+    assert_rows(warehouse.read("timed").drop("created_at"), [(1, "mug", 10.5), (2, "it's", 20.5)])
+    (stamp,) = {row.created_at for row in warehouse.read("timed").collect()}
+    assert timedelta(0) <= utc_now() - stamp < timedelta(minutes=5)
+
+
+def test_table_of_another_catalog_can_be_analysed(spark, warehouse):
+    warehouse.read("sales").createGlobalTempView("elsewhere")
+    try:
+        analyze_date(warehouse, "global_temp.elsewhere", "2025-05-02")
+    finally:
+        spark.catalog.dropGlobalTempView("elsewhere")
+    assert_rows(warehouse.read("global_temp_elsewhere_analysis").select("date", "total_value"), [("2025-05-02", 4.0)])
+
+
 def test_views_of_the_session_are_left_as_they_were(spark, warehouse):
     spark.range(7).createTempView("sales")
     try:
