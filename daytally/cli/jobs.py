@@ -188,13 +188,18 @@ def migrate(warehouse: Warehouse, options: Namespace) -> None:
     TABLE,
     Option("--checkpoint", required=True, help="shared folder in which the stream keeps its progress"),
     Option("--every", metavar="INTERVAL", help="keep running, such as '5 minutes' (default: stop once caught up)"),
+    Option("--one-batch", action="store_true", help="stop after the next batch"),
     Option("--files-per-batch", type=int, default=1000),
 )
 def stream(warehouse: Warehouse, options: Namespace) -> None:
     """Keep a table current from files as they arrive."""
     build_job, schema = _STREAMS[options.kind]
     deliveries = read_deliveries(warehouse.spark, options.folder, schema, options.files_per_batch)
-    streams.run_stream(build_job(warehouse, deliveries, options.table), options.checkpoint, options.every)
+    stream_job = build_job(warehouse, deliveries, options.table)
+    if options.one_batch:
+        streams.run_one_batch(stream_job, options.checkpoint)
+    else:
+        streams.run_stream(stream_job, options.checkpoint, options.every)
 
 
 @command(_STATEMENT, _PARAMETERS, gives_rows=True)

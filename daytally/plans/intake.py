@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_valid_date, padded_date, time_literal, utc_day, utc_now
 from daytally.functions.statistics import row_count
-from daytally.operators.staging import staging_scope
 from daytally.plans.analyze import daily_results, result_table_of
 from daytally.sources.inputs import RECORD_COLUMNS, RECORD_SCHEMA
 from daytally.sources.line_formats import LineFormat
-from daytally.sources.text_files import read_lines
+from daytally.sources.text_files import numbered_lines
 from daytally.tables.loads import ASIDE_COLUMN
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE
 from daytally.tables.table import Table
@@ -36,12 +35,12 @@ def insert_stamped(warehouse: Warehouse, rows: DataFrame, table: str) -> int:
     return warehouse.table(table, BY_CREATED_DAY).append(stamped, rebalance=False)
 
 
-@staging_scope()
 def load_files(
     warehouse: Warehouse, folder: str, line_format: LineFormat, table: str, delivery: str | None = None
 ) -> None:
     """Append the records of a folder's CSV or JSON-lines files; see `load_lines`."""
-    load_lines(warehouse, read_lines(warehouse.spark, folder, line_format.suffix), line_format, table, delivery)
+    with numbered_lines(warehouse.spark, folder, line_format.suffix) as lines:
+        load_lines(warehouse, lines, line_format, table, delivery)
 
 
 def load_lines(

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by replaying an input in three batches with a stop and restart after two."""
+"""The streaming jobs, fed by replaying an input in several batches with a stop and restart after the first."""
 
 from collections.abc import Callable
 
@@ -19,17 +19,18 @@ from daytally.queries.common import (
     store_timed_records,
 )
 from daytally.streaming import jobs
-from daytally.streaming.sources import replay
+from daytally.streaming.sources import replay_input
 from daytally.tables.warehouse import Warehouse
 
 
 def _replay_through(
-    job: Callable[[Warehouse, DataFrame, str], jobs.StreamJob], warehouse: Warehouse, rows: DataFrame, table: str
+    job: Callable[[Warehouse, DataFrame, str], jobs.StreamJob], warehouse: Warehouse, source: str, table: str
 ) -> DataFrame:
-    """Run a job over replayed rows, restarting it from its checkpoint, and read its table back."""
+    """Run a job over a replayed input, restarting it from its checkpoint, and read its table back."""
+    stream = replay_input(warehouse.spark, warehouse.inputs, source)
     checkpoint = scratch_folder(warehouse.spark, "stream").path
-    for stream in replay(rows):
-        jobs.run_stream(job(reopen(warehouse), stream, table), checkpoint)
+    jobs.run_one_batch(job(warehouse, stream, table), checkpoint)
+    jobs.run_stream(job(reopen(warehouse), stream, table), checkpoint)
     return warehouse.read(table)
 
 
@@ -39,7 +40,7 @@ RECORDS_BY_DESTINATION_SQL = f"SELECT id, name, value, date, {VALID_DATE_SQL} AS
 def stream_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed into the data table and its quarantine, and show where each row went."""
     warehouse = new_warehouse(spark, sf_dir)
-    loaded = _replay_through(jobs.load_records, warehouse, warehouse.read("product_feed"), TABLE)
+    loaded = _replay_through(jobs.load_records, warehouse, "product_feed", TABLE)
     rejected = warehouse.read(quarantine_of(TABLE)).drop("reason")
     return loaded.withColumn("loaded", F.lit(True)).unionByName(rejected.withColumn("loaded", F.lit(False)))
 
@@ -50,8 +51,7 @@ RESULTS_WITH_LAST_ARRIVAL_SQL = f"""
 
 def stream_daily_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each date's statistics current while the feed streams in."""
-    warehouse = new_warehouse(spark, sf_dir)
-    return _replay_through(jobs.follow_dates, warehouse, warehouse.read("product_feed").drop("name"), RESULTS)
+    return _replay_through(jobs.follow_dates, new_warehouse(spark, sf_dir), "product_feed", RESULTS)
 
 
 STATISTICS_BY_HOUR_SQL = f"""
@@ -61,8 +61,7 @@ STATISTICS_BY_HOUR_SQL = f"""
 
 def stream_hourly_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the statistics of each hour of creation current while records arrive out of order."""
-    warehouse = new_warehouse(spark, sf_dir)
-    return _replay_through(jobs.follow_hours, warehouse, warehouse.read("timed_records").drop("name"), "by_hour")
+    return _replay_through(jobs.follow_hours, new_warehouse(spark, sf_dir), "timed_records", "hourly_statistics")
 
 
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM timed_records"
@@ -70,12 +69,11 @@ DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM timed_records"
 
 def stream_dedup_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream timed records, some delivered more than once, and store each distinct one once."""
-    warehouse = new_warehouse(spark, sf_dir)
-    return _replay_through(jobs.load_distinct, warehouse, warehouse.read("timed_records"), TIMED_TABLE)
+    return _replay_through(jobs.load_distinct, new_warehouse(spark, sf_dir), "timed_records", TIMED_TABLE)
 
 
 def stream_merge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change log batch by batch and out of order; the table ends as after one merge of it all."""
     warehouse = new_warehouse(spark, sf_dir)
     store_timed_records(warehouse)
-    return _replay_through(jobs.merge_changes, warehouse, warehouse.read("record_changes"), TIMED_TABLE)
+    return _replay_through(jobs.merge_changes, warehouse, "record_changes", TIMED_TABLE)

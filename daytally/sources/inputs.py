@@ -30,7 +30,12 @@ INPUT_SCHEMAS = {
 }
 
 
+def input_path(folder: str, name: str) -> str:
+    """Where an input lies, as one file or as a directory of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the file or directory `<folder>/<name>.parquet`, with its declared schema if it has one."""
+    """Read an input, with its declared schema if it has one."""
     reader = spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(input_path(folder, name))

@@ -1,32 +1,43 @@
 """Delivered text files as numbered lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.paths import plain_path
 from daytally.operators.joins import join_lookup, stage_lookup
-from daytally.operators.staging import stage
+from daytally.operators.staging import staging_scope
+from daytally.session import using_settings
 
 _SPLIT = ["file_name", "split_start"]
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+@contextmanager
+def numbered_lines(spark: SparkSession, folder: str, suffix: str) -> Iterator[DataFrame]:
     """`file_name`, `line_no` (from 1) and `raw_line` of every line in the folder's files ending in `suffix`.
 
     Spark cuts a large file into splits that different tasks read. A line's number is its position in
-    its split plus the lines of the earlier splits, so no file has to pass through one task. The
-    positions are staged because a second scan could cut the files differently.
+    its split plus the lines of the earlier splits, so no file has to pass through one task. A first scan
+    counts those. The lines must be read inside the block, where Spark cuts the files the same way again.
     """
-    positioned = stage(
-        spark.read.text(folder, pathGlobFilter=f"*{suffix}").select(
+    with using_settings(spark, _current_cuts(spark)), staging_scope():
+        positioned = spark.read.text(folder, pathGlobFilter=f"*{suffix}").select(
             plain_path("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("raw_line"),
         )
-    )
-    splits = positioned.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = stage_lookup(splits.select(*_SPLIT, (last_line_no - F.col("last_position")).alias("offset")))
-    line_no = F.col("position") + F.col("offset")
-    return join_lookup(positioned, offsets, _SPLIT).select("file_name", line_no.alias("line_no"), "raw_line")
+        splits = positioned.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+        offsets = stage_lookup(splits.select(*_SPLIT, (last_line_no - F.col("last_position")).alias("offset")))
+        line_no = F.col("position") + F.col("offset")
+        yield join_lookup(positioned, offsets, _SPLIT).select("file_name", line_no.alias("line_no"), "raw_line")
+
+
+def _current_cuts(spark: SparkSession) -> dict[str, str]:
+    """The settings that would otherwise change between two scans, with a write or with the number of executors."""
+    open_cost, fewest_tasks = "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum"
+    parallelism = str(spark.sparkContext.defaultParallelism)
+    return {open_cost: spark.conf.get(open_cost), fewest_tasks: spark.conf.get(fewest_tasks, parallelism)}

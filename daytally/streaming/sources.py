@@ -1,14 +1,12 @@
 """Parquet files as a stream."""
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.folders import scratch_folder
-from daytally.session import using_settings
+from daytally.sources.inputs import input_path, read_input
 
 
 def read_deliveries(
@@ -19,22 +17,17 @@ def read_deliveries(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay(rows: DataFrame, batches_per_stint: tuple[int, ...] = (2, 1)) -> Iterator[DataFrame]:
-    """Send stored rows through a streaming job, in stints between which the job is stopped.
+def replay_input(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
+    """The rows that an input already holds, as a stream of about `batches` batches.
 
-    The rows are dealt out over the batches in turn, so every batch is out of order. Each stint releases
-    more batches to the same stream and yields it; the caller runs the job until it has caught up.
+    A batch is made of whole files. An input with enough files is read in place; one with fewer is first
+    copied to the scratch space in smaller files.
     """
-    folder, batches = scratch_folder(rows.sparkSession, "replay"), sum(batches_per_stint)
-    waiting, released = folder / "waiting", folder / "released"
-    dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
-    with using_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
-        dealt.write.partitionBy("batch").parquet(waiting.path)
-    deliveries = waiting.partition_names()
-    files_per_batch = math.ceil(sum(len((waiting / name).names()) for name in deliveries) / batches)
-    released.create()
-    for count in batches_per_stint:
-        for name in deliveries[:count]:
-            (waiting / name).move_to(released / name)
-        deliveries = deliveries[count:]
-        yield read_deliveries(rows.sparkSession, released.path, rows.schema, max(files_per_batch, 1))
+    rows, path = read_input(spark, folder, name), input_path(folder, name)
+    file_count = len(rows.inputFiles())
+    if file_count < batches:
+        path = scratch_folder(spark, "replay").path
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    files_per_batch = max(round(file_count / batches), 1)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -26,7 +26,8 @@ _MAX_TASK_BYTES = 384 * MIB
 _SOURCE_SHARES = 16
 # A task reads at most about this many files, however small they are.
 _FILES_PER_TASK = 64
-# A task that meets no more partitions than this writes its rows as they come, without sorting them first.
+# Spark sorts a task's rows by partition before writing them. If the rows come in runs already, or are so many
+# that the sort would spill, it is cheaper to keep up to this many files open instead.
 _OPEN_FILES = 16
 # The commit, not a _SUCCESS file, tells that a load is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -60,14 +61,14 @@ class LoadWriter:
 
     def write(self, rows: DataFrame, rebalance: bool = True) -> Load:
         """Write evenly sized files, or without `rebalance`, one file per task and partition."""
-        return self._finish(self._save(rebalanced(rows, self._partitioning) if rebalance else rows))
+        return self._finish(self._save(rows, rebalance=rebalance))
 
     def write_sifted(self, rows: DataFrame, set_aside: SetAside) -> Load:
         """Write the rows that have a partition, and give `set_aside` the fields of the others' `ASIDE_COLUMN`.
 
         Both kinds are written in the same pass, so the source is read and checked only once.
         """
-        count = self._save(rebalanced(rows, self._partitioning), counted=self._partitioning.column)
+        count = self._save(rows, counted=self._partitioning.column)
         unplaced, rejected = self._partitioning.null_folder, rows.select(ASIDE_COLUMN).filter(F.lit(False))
         if unplaced in self._folder:
             rejected = rows.sparkSession.read.schema(rejected.schema).parquet((self._folder / unplaced).path)
@@ -77,7 +78,7 @@ class LoadWriter:
 
     def write_separately(self, rows: DataFrame, delivery_column: str) -> Load:
         """Write one load folder per value of `delivery_column`, all in a single Spark job."""
-        count = self._save(rebalanced(rows, self._partitioning, delivery_column), delivery_column)
+        count = self._save(rows, delivery_column)
         slices = ()
         for number, delivery in enumerate(self._folder.partition_names()):
             load = f"{self._folder.name}-{number}"
@@ -86,13 +87,16 @@ class LoadWriter:
         self._folder.discard()
         return Load(slices, count)
 
-    def _save(self, rows: DataFrame, *folders: str, counted: str = "*") -> int:
+    def _save(self, rows: DataFrame, *folders: str, rebalance: bool = True, counted: str = "*") -> int:
+        settings = _write_settings(rows, partitioned=bool(folders or self._partitioning), in_runs=not rebalance)
+        if rebalance:
+            rows = rebalanced(rows, self._partitioning, *folders)
         if self._partitioning:
             rows, folders = self._partitioning.assign(rows), (*folders, self._partitioning.column)
         # Counting in the stage that writes takes each row once, even if tasks are repeated.
         written = Observation()
         writer = rows.observe(written, F.count(counted).alias("rows")).write.options(**_NO_MARKER, **self._options)
-        with using_settings(rows.sparkSession, _write_settings(rows, partitioned=bool(folders))):
+        with using_settings(rows.sparkSession, settings):
             writer.partitionBy(*folders).parquet(self._folder.path)
         return written.get["rows"]
 
@@ -108,12 +112,12 @@ class LoadWriter:
         return tuple(f"{load}/{partition}" for partition in (self._data / load).partition_names())
 
 
-def _write_settings(rows: DataFrame, partitioned: bool) -> dict[str, str]:
+def _write_settings(rows: DataFrame, partitioned: bool, in_runs: bool) -> dict[str, str]:
     task_bytes = min(max(source_bytes(rows) // _SOURCE_SHARES, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     defaults = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
         "spark.sql.files.openCostInBytes": task_bytes // _FILES_PER_TASK,
-        "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES,
+        "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES if in_runs or task_bytes > _MIN_TASK_BYTES else 0,
     }
     settings = {key: rows.sparkSession.conf.get(key, str(default)) for key, default in defaults.items()}
     # Rebalancing needs adaptive execution, and filters reach only timestamps that are stored as numbers.

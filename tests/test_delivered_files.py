@@ -2,6 +2,8 @@
 
 import random
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
@@ -13,10 +15,10 @@ from daytally.queries.loads import csv_feed_load, json_feed_load
 from daytally.session import using_settings
 from daytally.sources.inputs import RECORD_SCHEMA
 from daytally.sources.line_formats import CSV, JSON_LINES, parse_csv
-from daytally.sources.text_files import read_lines
+from daytally.sources.text_files import numbered_lines
 from tests.line_rules import ODD_CSV_LINES, ODD_JSON_LINES, expected_line
 from tests.odd_inputs import write_inputs
-from tests.support import assert_rows
+from tests.support import NO_BROADCAST, assert_rows, connect
 
 
 @pytest.fixture
@@ -28,13 +30,37 @@ def inbox(tmp_path):
     return str(folder)
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):
     files = {"large 100%+.csv": [f"line {number}" * (number % 4) for number in range(3000)], "small.csv": ["", "a"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = read_lines(spark, str(tmp_path), ".csv")
-    assert_rows(numbered, [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)])
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    small_splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    with using_settings(spark, small_splits | settings), numbered_lines(spark, str(tmp_path), ".csv") as numbered:
+        assert_rows(numbered, expected)
+
+
+@pytest.mark.parametrize("line_format", [CSV, JSON_LINES], ids=["csv", "json"])
+def test_sample_files_are_loaded_from_a_folder_with_their_line_numbers(warehouse, sample_inputs, tmp_path, line_format):
+    lines = connect(sample_inputs).sql("SELECT file_name, line_no, raw_line FROM feed_lines ORDER BY ALL").fetchall()
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    for name, numbered in groupby(lines, itemgetter(0)):
+        (folder / name).write_text("".join(f"{text}\n" for *_, text in numbered), encoding="utf-8")
+    load_files(warehouse, str(folder), line_format, "sales")
+
+    first = 2 if line_format is CSV else 1
+    expected = [expected_line(*line) for line in lines if line[0].endswith(line_format.suffix) and line[1] >= first]
+    assert_rows(warehouse.read("sales"), [(*line[3:], *line[:2]) for line in expected if line[2]])
+    rejected = warehouse.read("sales_bad_lines").select("file_name", "line_no")
+    assert_rows(rejected, [line[:2] for line in expected if not line[2]])
+
+
+def test_large_file_keeps_its_line_numbers_through_a_load(warehouse, tmp_path):
+    (tmp_path / "large.csv").write_text("".join(f"{number},{'x' * 99},1,2025-05-01\n" for number in range(1, 80_001)))
+    load_files(warehouse, str(tmp_path), CSV, "sales")
+    assert warehouse.read("sales").filter("id = line_no").count() == 79_999
 
 
 def test_named_deliveries_are_loaded_once_and_bad_lines_keep_their_place(warehouse, inbox):

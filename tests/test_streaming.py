@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from daytally import BY_CREATED_DAY
 from daytally.sources.inputs import INPUT_SCHEMAS
 from daytally.streaming import jobs
-from daytally.streaming.sources import read_deliveries, replay
+from daytally.streaming.sources import read_deliveries, replay_input
 from daytally.tables.commits import CommitLog
 from tests.odd_inputs import write_inputs
 from tests.support import assert_rows
@@ -49,10 +49,10 @@ def test_load_that_dies_between_table_and_quarantine_stores_each_row_once(wareho
     assert_rows(warehouse.read("target_quarantine"), [(*bad, "missing_date")])
 
 
-def test_batches_of_another_stream_are_not_taken_for_replays(warehouse, feed, tmp_path):
+def test_batches_of_another_stream_are_not_taken_for_replays(warehouse, tmp_path):
     row = (1, "mug", 1.0, "2025-05-01")
+    stream = replay_input(warehouse.spark, write_inputs(tmp_path, {"product_feed": [(*row, EARLY)]}), "product_feed")
     for checkpoint in ("first", "second"):
-        (stream,) = replay(feed((*row, EARLY)), batches_per_stint=(1,))
         jobs.run_stream(jobs.load_records(warehouse, stream, "target"), str(tmp_path / checkpoint))
     assert_rows(warehouse.read("target"), [row, row])
 
@@ -101,10 +101,21 @@ def test_older_change_neither_undoes_a_newer_one_nor_revives_a_record(warehouse,
     assert_rows(stored, [(2, "new", 2.0, LATE), (3, "old", 0.0, EARLY)])
 
 
-def test_replay_releases_its_batches_stint_by_stint(spark, tmp_path):
-    sizes, progress = [], []
-    for stream in replay(spark.range(600, numPartitions=2)):
-        counting = jobs.StreamJob(stream, lambda batch, _: sizes.append(batch.count()))
-        jobs.run_stream(counting, str(tmp_path))
-        progress.append(list(sizes))
-    assert progress == [[200, 200], [200, 200, 200]]
+@pytest.mark.parametrize("files", [1, 6])
+def test_replay_stops_after_one_batch_and_goes_on_from_there(spark, tmp_path, files):
+    spark.range(600, numPartitions=files).write.parquet(str(tmp_path / "numbers.parquet"))
+    batches, checkpoint = [], str(tmp_path / "checkpoint")
+    stream = replay_input(spark, str(tmp_path), "numbers").select("id", "_metadata.file_path")
+    collecting = jobs.StreamJob(stream, lambda batch, _: batches.append(batch.collect()))
+    jobs.run_one_batch(collecting, checkpoint)
+    assert list(map(len, batches)) == [200]
+    jobs.run_stream(collecting, checkpoint)
+    assert list(map(len, batches)) == [200, 200, 200]
+    assert sorted(row.id for batch in batches for row in batch) == list(range(600))
+    assert {"numbers.parquet" in row.file_path for batch in batches for row in batch} == {files == 6}
+
+
+def test_failure_of_a_single_batch_reaches_the_caller(spark, tmp_path):
+    stream = replay_input(spark, write_inputs(tmp_path, {"product_names": [(1, "mug")]}), "product_names")
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        jobs.run_one_batch(jobs.StreamJob(stream, lambda *_: 1 / 0), str(tmp_path / "checkpoint"))
