@@ -34,6 +34,7 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ROWS_PER_STATE_PARTITION = 1_000_000
 # State that grows only with the calendar needs few partitions, and each costs a checkpoint file per batch.
 _SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 # Every batch leaves a small file in each day that it has late rows for. These are merged now and then.
@@ -97,9 +98,16 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> Strea
 
     Spark's state keeps the newest change of each id, deletes included, and a batch applies that one.
     So a change that arrives late can neither undo a newer one nor revive a deleted record.
+
+    The first run fixes the number of state partitions, each of which costs time in every batch. It is that
+    of the session's shuffles, unless neither the cores nor the table's rows call for so many.
     """
+    spark, stored_rows = warehouse.spark, warehouse.table(table).snapshot().row_count
+    useful = max(spark.sparkContext.defaultParallelism, stored_rows // _ROWS_PER_STATE_PARTITION)
+    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {**_LARGE_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     store = _into_table(warehouse, table, lambda target, batch, _: apply_changes(target, batch))
-    return StreamJob(latest_changes(changes), store, _LARGE_STATE_SETTINGS)
+    return StreamJob(latest_changes(changes), store, settings)
 
 
 def follow_dates(warehouse: Warehouse, feed: DataFrame, output: str) -> StreamJob:
