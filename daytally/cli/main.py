@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from typing import NoReturn
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from daytally.cli import jobs, reports, tables
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         settings = read_settings(os.environ.get("SPARK_CONF"), options.conf)
         with nullcontext(spark) if spark else build_session(f"daytally {options.command.name}", settings) as session:
             _run_command(Warehouse(session, options.warehouse, options.inputs), options)
-    except DaytallyError as failure:
+    except (DaytallyError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
     except Exception:

@@ -7,7 +7,8 @@ Spark joins resolve those by pointer doubling, which halves the length of every
 ordering only keeps the gates few; the sums do not depend on it.
 
 Both functions take `table_name`, a unique `snapshot_id`, `parent_id`, `committed_at` and non-null
-bigint amounts. A chain ends at a parent that is null, absent or of another table.
+bigint amounts. A chain ends at a parent that is null, absent or of another table. One that never ends
+raises BrokenLineage; see `rings` for what to do then.
 """
 
 from collections.abc import Callable, Sequence

@@ -10,18 +10,19 @@ Block = pa.RecordBatch | pa.Table
 
 
 def parent_rows(block: Block) -> np.ndarray:
-    """For each snapshot the row of its parent, or -1 if the block holds none in the same table."""
+    """For each snapshot the row of its parent, or -1 if the block holds none in the same table.
+
+    Links that lead into a ring are treated as if they left the block.
+    """
     rows = pc.index_in(block["parent_id"], value_set=block["snapshot_id"])
     same_table = pc.equal(block["table_name"].take(rows), block["table_name"])
-    return pc.if_else(same_table, rows, -1).fill_null(-1).to_numpy()
+    parents = pc.if_else(same_table, rows, -1).fill_null(-1).to_numpy()
+    return np.where(parents[_topmost_rows(parents)] < 0, parents, -1)
 
 
 def with_exits(block: Block) -> Block:
     """Add `block_id`, and `exit_id`: the parent at which each snapshot's chain leaves the block."""
-    parents = parent_rows(block)
-    topmost = np.arange(block.num_rows)
-    for rows, ancestors in _doubling_jumps(parents):
-        topmost[rows] = topmost[ancestors]
+    topmost = _topmost_rows(parent_rows(block))
     block = block.append_column("block_id", pa.repeat(block["snapshot_id"][0], block.num_rows))
     return block.append_column("exit_id", block["parent_id"].take(topmost))
 
@@ -39,12 +40,19 @@ def with_sums(block: Block, amounts: Sequence[str], over_ancestors: bool) -> Blo
     return block
 
 
+def _topmost_rows(parents: np.ndarray) -> np.ndarray:
+    """The row at which each chain ends, or some row of the ring that it runs into."""
+    topmost = np.arange(len(parents))
+    for rows, ancestors in _doubling_jumps(parents):
+        topmost[rows] = topmost[ancestors]
+    return topmost
+
+
 def _doubling_jumps(parents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows that have an ancestor 1, 2, 4, ... links up, with the rows of those ancestors."""
-    for _ in range(len(parents).bit_length() + 1):
+    for _ in range(len(parents).bit_length()):
         rows = np.flatnonzero(parents >= 0)
         if not rows.size:
             return
         yield rows, parents[rows]
         parents = np.where(parents >= 0, parents[parents], -1)
-    raise ValueError("Snapshots name each other as ancestors")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import time_literal
 from daytally.lineage.ancestry import sum_over_ancestors, sum_over_descendants
+from daytally.lineage.rings import across_rings
 from daytally.lineage.snapshots import PRESENT_STATUSES, flag_current
 from daytally.operators.joins import join_lookup, stage_lookup
 from daytally.operators.staging import stage
@@ -28,17 +29,18 @@ def plan_expiry(
 ) -> DataFrame:
     """The files seen by no current snapshot and none committed from `keep_since` on. Nothing is removed."""
     is_kept = F.col("is_current") | (F.col("committed_at") >= time_literal(keep_since))
-    spans = _number_kept(flag_current(snapshots, snapshot_log).withColumn("is_kept", is_kept).drop("is_current"))
+    own_spans = {"start": F.lit(0).cast("bigint"), "width": is_kept.cast("bigint")}
+    unnumbered = flag_current(snapshots, snapshot_log).withColumns(own_spans).drop("is_current")
+    numbered = across_rings(lambda forest, _: _number_kept(forest), unnumbered, list(own_spans))
+    spans = numbered.select("snapshot_id", "start", (F.col("start") + F.col("width")).alias("stop"))
     files = _sweep(_span_bounds(join_lookup(file_entries, stage_lookup(spans), ["snapshot_id"])))
     return files.filter(~F.col("is_seen")).select("file_path", "file_size_in_bytes")
 
 
 def _number_kept(snapshots: DataFrame) -> DataFrame:
-    """The span, from `start` up to but excluding `stop`, of each snapshot that is or leads to a kept one."""
-    widths = sum_over_descendants(snapshots.withColumn("width", F.col("is_kept").cast("bigint")), ["width"])
-    needed = stage(widths.filter(F.col("width") > 0).drop("is_kept"))
-    spans = sum_over_ancestors(_with_sibling_offsets(needed), ["start"])
-    return spans.select("snapshot_id", "start", (F.col("start") + F.col("width")).alias("stop"))
+    """The `start` and `width` of the span of each snapshot that is kept, as a width of 1 says, or leads to one."""
+    needed = stage(sum_over_descendants(snapshots, ["width"]).filter(F.col("width") > 0))
+    return sum_over_ancestors(_with_sibling_offsets(needed), ["start"])
 
 
 def _with_sibling_offsets(snapshots: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.lineage.ancestry import SNAPSHOT_KEY, sum_over_ancestors, sum_over_descendants
+from daytally.lineage.rings import across_rings
 from daytally.operators.joins import join_lookup, stage_lookup
 
 PRESENT_STATUSES = ["added", "existing"]
@@ -20,7 +21,7 @@ def flag_current(snapshots: DataFrame, snapshot_log: DataFrame) -> DataFrame:
 def flag_lineage(snapshots: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     """Every snapshot with `is_current_ancestor`: whether it or a descendant is its table's current one."""
     counted = flag_current(snapshots, snapshot_log).withColumn("is_current", F.col("is_current").cast("bigint"))
-    return sum_over_descendants(counted, ["is_current"]).select(
+    return across_rings(sum_over_descendants, counted, ["is_current"]).select(
         *SNAPSHOT_KEY, "parent_id", (F.col("is_current") > 0).alias("is_current_ancestor")
     )
 
@@ -47,7 +48,7 @@ def total_snapshots(snapshots: DataFrame, file_entries: DataFrame) -> DataFrame:
     own = file_entries.groupBy("snapshot_id").agg(*(figure.alias(name) for name, figure in figures.items()))
     changes = snapshots.join(own, "snapshot_id", "left").fillna(0, list(figures))
     running = ["depth", "total_files", "total_records"]
-    return sum_over_ancestors(changes.withColumn("depth", F.lit(1).cast("bigint")), running).select(
+    return across_rings(sum_over_ancestors, changes.withColumn("depth", F.lit(1).cast("bigint")), running).select(
         "snapshot_id",
         "table_name",
         "operation",

@@ -17,7 +17,7 @@ def _ancestry_sql(condition: str) -> str:
     return f"""
         WITH RECURSIVE ancestry AS (
             SELECT snapshot_id AS origin, table_name, snapshot_id, parent_id FROM table_snapshots WHERE {condition}
-            UNION ALL
+            UNION
             SELECT origin, parent.table_name, parent.snapshot_id, parent.parent_id
             FROM ancestry child JOIN table_snapshots parent
                 ON parent.snapshot_id = child.parent_id AND parent.table_name = child.table_name)"""

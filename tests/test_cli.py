@@ -67,6 +67,8 @@ def test_run_in_a_process_of_its_own_leaves_tables_for_the_next(warehouse, sampl
         "backfill --first 2025-05-02 --last 2025-05-01",
         "compact --table absent --target-mib 1",
         "sql 'SELECT nothing FROM nowhere'",
+        "sql 'create table lost (id int) using parquet'",
+        "sql ' SHOW TABLES'",
     ],
 )
 def test_failure_gives_exit_code_one_and_no_table(cli, warehouse, line):

@@ -4,11 +4,11 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.errors import PythonException
 
 from daytally.errors import BrokenLineage
 from daytally.lineage import expiry
 from daytally.lineage.ancestry import sum_over_ancestors, sum_over_descendants
+from daytally.lineage.rings import across_rings
 from daytally.queries import metadata
 from daytally.session import using_settings
 from daytally.sources.literals import literal_rows
@@ -29,12 +29,20 @@ def forest(spark, parents: dict, order):
 
 def ancestry_of(node: int, parents: dict) -> list[int]:
     chain = []
-    while node in parents:
+    while node in parents and node not in chain:
         chain.append(node)
         node = parents[node]
     return chain
 
 
+def assert_sums(above, below, chains: dict) -> None:
+    assert_rows(above.select("snapshot_id", "amount"), [(node, sum(chain)) for node, chain in chains.items()])
+    assert_rows(
+        below.select("snapshot_id", "amount"),
+        [(node, sum(other for other, chain in chains.items() if node in chain)) for node in chains],
+    )
+
+
 @pytest.mark.parametrize(
     ("parent_of", "shuffled"),
     [
@@ -51,20 +59,45 @@ def test_sums_equal_those_of_walking_every_chain(spark, parent_of, shuffled):
     snapshots = forest(spark, parents, random.Random(3).sample(range(SIZE), SIZE) if shuffled else range(SIZE))
     with using_settings(spark, SMALL_BLOCKS):
         above, below = sum_over_ancestors(snapshots, ["amount"]), sum_over_descendants(snapshots, ["amount"])
-        assert_rows(above.select("snapshot_id", "amount"), [(node, sum(chain)) for node, chain in chains.items()])
-        assert_rows(
-            below.select("snapshot_id", "amount"),
-            [(node, sum(other for other, chain in chains.items() if node in chain)) for node in parents],
-        )
+        assert_sums(above, below, chains)
 
 
-@pytest.mark.parametrize(("length", "failure"), [(1, PythonException), (40, BrokenLineage)])
-def test_cycle_fails_instead_of_running_for_ever(spark, length, failure):
+@pytest.mark.parametrize("length", [1, 40])
+def test_cycle_fails_instead_of_running_for_ever(spark, length):
     ring = forest(spark, {node: (node - 1) % length for node in range(length)}, range(length))
-    with using_settings(spark, SMALL_BLOCKS), pytest.raises(failure, match="each other as ancestors"):
+    with using_settings(spark, SMALL_BLOCKS), pytest.raises(BrokenLineage, match="each other as ancestors"):
         sum_over_ancestors(ring, ["amount"])
 
 
+def test_sums_across_rings_count_every_snapshot_once(spark, caplog):
+    parents = {node: node - 1 for node in range(SIZE)} | {10: 10, 20: 21, 30: 77, 100: 50, 120: None, 150: 152}
+    chains, snapshots = {node: ancestry_of(node, parents) for node in parents}, forest(spark, parents, range(SIZE))
+    with using_settings(spark, SMALL_BLOCKS):
+        above = across_rings(sum_over_ancestors, snapshots, ["amount"])
+        below = across_rings(sum_over_descendants, snapshots, ["amount"])
+        assert_sums(above, below, chains)
+    assert "counting each such ring once" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (metadata.warehouse_history, metadata.TABLE_HISTORIES_SQL),
+        (metadata.snapshot_expiry_plan, metadata.REMOVABLE_FILES_SQL),
+    ],
+    ids=["history", "expiry"],
+)
+def test_reports_follow_links_through_rings(spark, tmp_path, caplog, query, sql):
+    tables = odd_metadata(seed=5)
+    # The damage is made up for the test: every ninth snapshot gets a later one as its parent.
+    snapshots = tables["table_snapshots"]
+    for place in range(0, len(snapshots) - 4, 9):
+        snapshots[place] = (*snapshots[place][:2], snapshots[place + 4][0], *snapshots[place][3:])
+    inputs = write_inputs(tmp_path, tables)
+    assert_matches_sql(query(spark, inputs), sql, inputs)
+    assert "ring" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
