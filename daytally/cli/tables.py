@@ -14,8 +14,8 @@ from daytally.operators.row_changes import delete_where, merge_change_log, updat
 from daytally.plans import upkeep
 from daytally.plans.intake import insert_stamped
 from daytally.sources.literals import literal_rows
-from daytally.tables.loads import MIB
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE
+from daytally.tables.task_sizes import MIB
 from daytally.tables.warehouse import Warehouse
 
 _PARTITIONINGS = {"date": BY_DATE, "created-day": BY_CREATED_DAY}

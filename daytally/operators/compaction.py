@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
 from daytally.session import using_settings
-from daytally.tables.loads import MIB
 from daytally.tables.partitioning import Partition
 from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
+from daytally.tables.task_sizes import MIB
 
 TARGET_FILE_BYTES = 512 * MIB
 

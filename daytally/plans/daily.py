@@ -13,7 +13,7 @@ from daytally.operators.compaction import compact
 from daytally.plans.analyze import analyze_date, result_table_of
 from daytally.plans.extract import extract_date, reload_dates
 from daytally.plans.runs import Task, read_attempts, run_tasks
-from daytally.tables.loads import MIB
+from daytally.tables.task_sizes import MIB
 from daytally.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

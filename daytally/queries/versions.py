@@ -24,8 +24,8 @@ from daytally.queries.common import (
     reopen,
     store_dated_records,
 )
-from daytally.tables.loads import MIB
 from daytally.tables.partitioning import BY_DATE
+from daytally.tables.task_sizes import MIB
 
 LOAD_HISTORY_SQL = f"""
     WITH counts AS (

@@ -38,6 +38,6 @@ def numbered_lines(spark: SparkSession, folder: str, suffix: str) -> Iterator[Da
 
 def _current_cuts(spark: SparkSession) -> dict[str, str]:
     """The settings that would otherwise change between two scans, with a write or with the number of executors."""
-    open_cost, fewest_tasks = "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum"
-    parallelism = str(spark.sparkContext.defaultParallelism)
-    return {open_cost: spark.conf.get(open_cost), fewest_tasks: spark.conf.get(fewest_tasks, parallelism)}
+    sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    fewest_tasks, parallelism = "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key) for key in sizes} | {fewest_tasks: spark.conf.get(fewest_tasks, parallelism)}

@@ -21,9 +21,10 @@ from daytally.operators.copies import append_unseen
 from daytally.operators.row_changes import apply_changes, latest_changes, upsert
 from daytally.plans.intake import quarantine_of, sift_records
 from daytally.session import using_settings
-from daytally.tables.loads import ASIDE_COLUMN, MIB
+from daytally.tables.loads import ASIDE_COLUMN
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE, Partitioning
 from daytally.tables.table import Table
+from daytally.tables.task_sizes import MIB
 from daytally.tables.warehouse import Warehouse
 
 # State that grows with the data is kept off the heap, and can be rebuilt from its log in the checkpoint.

@@ -7,28 +7,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daytally.folders import Folder, NewFolder
-from daytally.session import source_bytes, using_settings
+from daytally.session import using_settings
 from daytally.tables.commits import Commit
 from daytally.tables.partitioning import Partitioning
+from daytally.tables.task_sizes import write_settings
 
-MIB = 1024 * 1024
 LOAD_COLUMN = "_load"
 ASIDE_COLUMN = "_aside"
 
 SetAside = Callable[[DataFrame], object]
 """Stores the rows that a load has rejected. It is called once, before the load is published."""
 
-# How many shuffled bytes a task writes, unless the session says otherwise. Parquet is about three times
-# as compact, so a large load gets files of about 128 MiB. A smaller one is cut finer, by a share of its
-# source, so that a heavy date still keeps all cores busy.
-_MIN_TASK_BYTES = 16 * MIB
-_MAX_TASK_BYTES = 384 * MIB
-_SOURCE_SHARES = 16
-# A task reads at most about this many files, however small they are.
-_FILES_PER_TASK = 64
-# Spark sorts a task's rows by partition before writing them. If the rows come in runs already, or are so many
-# that the sort would spill, it is cheaper to keep up to this many files open instead.
-_OPEN_FILES = 16
 # The commit, not a _SUCCESS file, tells that a load is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Table properties whose names start like this are options of Spark's Parquet writer.
@@ -88,7 +77,7 @@ class LoadWriter:
         return Load(slices, count)
 
     def _save(self, rows: DataFrame, *folders: str, rebalance: bool = True, counted: str = "*") -> int:
-        settings = _write_settings(rows, partitioned=bool(folders or self._partitioning), in_runs=not rebalance)
+        settings = write_settings(rows, partitioned=bool(folders or self._partitioning), rebalanced=rebalance)
         if rebalance:
             rows = rebalanced(rows, self._partitioning, *folders)
         if self._partitioning:
@@ -110,19 +99,3 @@ class LoadWriter:
         if not self._partitioning:
             return (load,)
         return tuple(f"{load}/{partition}" for partition in (self._data / load).partition_names())
-
-
-def _write_settings(rows: DataFrame, partitioned: bool, in_runs: bool) -> dict[str, str]:
-    task_bytes = min(max(source_bytes(rows) // _SOURCE_SHARES, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    defaults = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
-        "spark.sql.files.openCostInBytes": task_bytes // _FILES_PER_TASK,
-        "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES if in_runs or task_bytes > _MIN_TASK_BYTES else 0,
-    }
-    settings = {key: rows.sparkSession.conf.get(key, str(default)) for key, default in defaults.items()}
-    # Rebalancing needs adaptive execution, and filters reach only timestamps that are stored as numbers.
-    settings |= {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    if partitioned:
-        # Even a light partition costs a file, so a small load is still shared among the cores.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1b"
-    return settings

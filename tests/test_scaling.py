@@ -12,6 +12,7 @@ from daytally.plans.extract import records_of
 from daytally.queries import analyses
 from daytally.session import using_settings
 from daytally.sources.inputs import read_input
+from daytally.tables import task_sizes
 from tests.support import NO_BROADCAST, assert_rows, plan_of
 
 
@@ -57,6 +58,14 @@ def test_heavy_date_is_written_by_many_tasks_and_a_light_one_by_one(spark, wareh
     assert files["2025-05-01"] >= 8 and files["2025-05-02"] == 1
 
 
+@pytest.mark.parametrize(("source_mib", "task_mib"), [(1, 8), (3200, 100), (10**8, 384)])
+def test_tasks_grow_with_the_source_up_to_full_files(spark, monkeypatch, source_mib, task_mib):
+    monkeypatch.setattr(task_sizes, "source_bytes", lambda _: source_mib * task_sizes.MIB)
+    settings = task_sizes.write_settings(spark.range(1), partitioned=True, rebalanced=True)
+    assert int(settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == task_mib * task_sizes.MIB
+    assert int(settings["spark.sql.files.maxPartitionBytes"]) == task_mib * task_sizes.MIB // 3
+
+
 def test_extract_pushes_its_date_into_the_scan(spark, sample_inputs):
     plan = plan_of(records_of(read_input(spark, sample_inputs, "product_feed"), ["2025-05-01"]))
     assert "EqualTo(date,2025-05-01)" in plan and "received_at" not in plan
