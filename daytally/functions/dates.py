@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DataType, TimestampType
 
 from daytally.errors import InvalidArgument
 
@@ -18,11 +18,18 @@ EPOCH = date(1970, 1, 1)
 _READABLE_DATE = r"(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 
 
-def parse_date(text: str) -> date:
-    """The day that a date argument names. Raises InvalidArgument unless it is readable."""
+def try_parse_date(text: str | None) -> date | None:
+    """The day that a text names, or None unless it is readable."""
     if match := re.fullmatch(_READABLE_DATE, text or ""):
         with suppress(ValueError):
             return date(*map(int, match.groups()))
+    return None
+
+
+def parse_date(text: str) -> date:
+    """The day that a date argument names. Raises InvalidArgument unless it is readable."""
+    if day := try_parse_date(text):
+        return day
     raise InvalidArgument(f"{text!r} is not a calendar day written as year-month-day")
 
 
@@ -52,9 +59,9 @@ def utc_now() -> datetime:
     return parse_time(datetime.now(timezone.utc))
 
 
-def time_literal(moment: str | datetime) -> Column:
-    """A `timestamp_ntz` constant; `lit(datetime)` would pass through the machine's zone."""
-    return F.lit(parse_time(moment).isoformat()).cast("timestamp_ntz")
+def time_literal(moment: str | datetime, data_type: DataType | str = "timestamp_ntz") -> Column:
+    """A UTC constant of either timestamp type; `lit(datetime)` would pass through the machine's zone."""
+    return F.lit(f"{parse_time(moment).isoformat()}Z").cast(data_type)
 
 
 def is_valid_date(column: str = "date") -> Column:

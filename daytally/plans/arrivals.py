@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import WriteRefused
-from daytally.functions.dates import time_literal, with_valid_date
+from daytally.functions.dates import time_literal, utc_time, with_valid_date
 from daytally.plans.refresh import refresh_results
 from daytally.sources.inputs import RECORD_COLUMNS
 from daytally.tables.partitioning import BY_DATE
+from daytally.tables.schemas import require_columns
 from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
@@ -23,22 +24,23 @@ def load_new_arrivals(warehouse: Warehouse, source: DataFrame, table: str, until
     table remembers its progress in the same commit as its rows, so a run that stops between the two
     writes is finished by the next one.
     """
+    require_columns(source, [*RECORD_COLUMNS, "received_at"])
     _append_arrivals(warehouse.table(table, BY_DATE), source, until)
     refresh_results(warehouse, table)
 
 
 def _append_arrivals(data: Table, source: DataFrame, until: str | datetime | None) -> None:
-    received_at = F.col("received_at")
+    received_at, kind = F.col("received_at"), source.schema["received_at"].dataType
     if _LOADED_BEFORE in data.marks:
-        source = source.filter(received_at >= time_literal(data.marks[_LOADED_BEFORE]))
+        source = source.filter(received_at >= time_literal(data.marks[_LOADED_BEFORE], kind))
     elif data.exists and data.snapshot().row_count:
         raise WriteRefused(f"Table {data.name} was not loaded by arrival time, so its rows would come again")
     if until is not None:
-        source = source.filter(received_at < time_literal(until))
+        source = source.filter(received_at < time_literal(until, kind))
 
-    latest = source.agg(F.max(received_at)).first()[0]
+    latest = source.agg(F.max(utc_time(source, "received_at"))).first()[0]
     if latest is not None:
-        arrived = with_valid_date(source.filter(received_at <= time_literal(latest)))
+        arrived = with_valid_date(source.filter(received_at <= time_literal(latest, kind)))
         data.append(arrived.select(*RECORD_COLUMNS), {_LOADED_BEFORE: (latest + timedelta.resolution).isoformat()})
     elif not data.exists:
         data.append(source.select(*RECORD_COLUMNS).filter(F.lit(False)))

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from daytally.errors import InvalidArgument
-from daytally.functions.dates import parse_date
+from daytally.functions.dates import parse_date, try_parse_date
 from daytally.operators.copies import remove_repeats
 from daytally.operators.row_changes import delete_unmatched, update_column
 from daytally.plans.analyze import reanalyze_dates
@@ -44,14 +44,14 @@ def archive_before(warehouse: Warehouse, table: str, archive: str, cutoff: str)
 
     Rows are copied first and dropped afterwards. The archive notes which slices it has copied, so a
     job that stopped in between is finished by running it again. Late rows for an archived date join
-    those already there.
+    those already there. Rows without a readable date stay.
     """
     cutoff_day = parse_date(cutoff)
     live, target = warehouse.table(table), warehouse.table(archive, BY_DATE)
     snapshot = live.snapshot()
     if snapshot.partitioning != BY_DATE or archive.lower() == table.lower():
         raise InvalidArgument("Archiving needs a table partitioned by date and an archive of another name")
-    due = snapshot.slices_in(date for date in snapshot.partitions if date and parse_date(date) < cutoff_day)
+    due = snapshot.slices_in(date for date in snapshot.partitions if (try_parse_date(date) or cutoff_day) < cutoff_day)
     mark = f"copied_from:{table.lower()}"
     uncopied = set(due) - {Slice(*piece) for piece in target.marks.get(mark, [])}
     if uncopied or not target.exists:

@@ -86,8 +86,9 @@ class Snapshot:
         first_day = (parse_time(start).date() - EPOCH).days
         last_day = ((parse_time(end) - timedelta.resolution).date() - EPOCH).days
         days = [day for day in self.partitions if day is not None and first_day <= day <= last_day]
-        moment = F.col(self.partitioning.day_of)
-        return self.read(self.slices_in(days)).filter((moment >= time_literal(start)) & (moment < time_literal(end)))
+        moment, kind = F.col(self.partitioning.day_of), self.schema[self.partitioning.day_of].dataType
+        in_range = (moment >= time_literal(start, kind)) & (moment < time_literal(end, kind))
+        return self.read(self.slices_in(days)).filter(in_range)
 
     def read_with_partition(self) -> DataFrame:
         """All rows, with the derived day under which each is stored."""

@@ -214,3 +214,10 @@ def test_time_range_opens_only_its_days(warehouse, timed):
     in_range = table.snapshot().read_between("1969-12-31 23:59:59", "1970-01-02")
     assert_rows(in_range, rows[1:3])
     assert {Path(file).parent.name for file in in_range.inputFiles()} == {"created_day=-1", "created_day=0"}
+
+
+def test_time_range_of_a_zoned_timestamp_is_utc(spark, warehouse):
+    table = warehouse.table("timed", BY_CREATED_DAY)
+    rows = spark.sql("VALUES (1, timestamp'2025-05-01 01:00:00Z'), (2, timestamp'2025-05-01 08:00:00Z')")
+    table.append(rows.toDF("id", "created_at"))
+    assert_rows(table.snapshot().read_between("2025-05-01", "2025-05-01 02:00").select("id"), [(1,)])

@@ -149,6 +149,13 @@ def test_stopped_archiving_is_finished_and_late_rows_join_the_archive(warehouse,
     assert file_paths(warehouse.table("sales")) == untouched
 
 
+def test_archiving_takes_unpadded_dates_and_leaves_unreadable_ones(warehouse, table, records):
+    unpadded, *unreadable = ((1, "mug", 1.0, date) for date in ("2025-4-9", "1 April", None))
+    table.replace(records(unpadded, *unreadable))
+    assert archive_before(warehouse, "sales", "old_sales", "2025-04-10") == 1
+    assert_rows(warehouse.read("sales"), unreadable)
+
+
 def test_difference_reads_only_changed_dates(table, records):
     table.append(records(MUG))
     difference = compare_versions(table, 2, 1)
