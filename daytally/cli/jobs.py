@@ -32,6 +32,7 @@ from daytally.plans.user_code import insert_sql, run_job, run_sql
 from daytally.sources.inputs import INPUT_SCHEMAS
 from daytally.sources.line_formats import CSV, JSON_LINES
 from daytally.streaming import jobs as streams
+from daytally.streaming.running import run_one_batch, run_stream
 from daytally.streaming.sources import read_deliveries
 from daytally.tables.warehouse import Warehouse
 
@@ -215,9 +216,9 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     deliveries = read_deliveries(warehouse.spark, options.folder, schema, options.files_per_batch)
     stream_job = build_job(warehouse, deliveries, options.table)
     if options.one_batch:
-        streams.run_one_batch(stream_job, options.checkpoint)
+        run_one_batch(stream_job, options.checkpoint)
     else:
-        streams.run_stream(stream_job, options.checkpoint, options.every)
+        run_stream(stream_job, options.checkpoint, options.every)
 
 
 @command(_STATEMENT, _PARAMETERS, gives_rows=True)

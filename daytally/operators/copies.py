@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import utc_time
 from daytally.operators.joins import broadcast_limit
 from daytally.tables.partitioning import Partition
 from daytally.tables.snapshot import Slice, Snapshot
@@ -45,22 +46,27 @@ def append_unseen(table: Table, rows: DataFrame) -> int:
 def read_possible_copies(snapshot: Snapshot, slices: Collection[Slice], rows: DataFrame) -> DataFrame:
     """From some slices, every copy of one of `rows`, and few other rows. No stored row is shuffled.
 
-    A copy can only lie in the partition of its original, so no other partition is read. The partitions
-    that get the fewest of `rows`, such as old days with some late ones, are also filtered by the hashes
-    of those rows, for as many as can be broadcast. The others are returned whole.
+    A copy can only lie in the partition of its original, so no other partition is read. Rows are then
+    grouped by partition and, where that is a timestamp's day, by hour. The groups that get the fewest of
+    `rows`, such as earlier hours with some late ones, are filtered by the hashes of those rows, for as
+    many as can be broadcast. Only the other groups are returned whole.
     """
     if not slices:
         return snapshot.read(slices)
-    rows = rows.to(snapshot.schema)
-    partition = snapshot.partitioning.value(rows) if snapshot.partitioning else F.lit(None)
-    sparse, dense, room = set(), set(), broadcast_limit(snapshot.spark) // _BYTES_PER_HASH
-    for value, count in sorted(rows.groupBy(partition).count().collect(), key=lambda row: row["count"]):
+    rows, layout = rows.to(snapshot.schema), snapshot.partitioning
+    partition = layout.value(rows) if layout else F.lit(None).cast("int")
+    hour = F.hour(utc_time(rows, layout.day_of)) if layout and layout.day_of else F.lit(0)
+    group, row_hash = F.xxhash64(partition, hour), F.xxhash64(*rows.columns)
+    sparse, dense, room = [], [], broadcast_limit(snapshot.spark) // _BYTES_PER_HASH
+    for *place, count in sorted(rows.groupBy(partition, group).count().collect(), key=lambda row: row["count"]):
         room -= count
-        (sparse if room >= 0 else dense).add(value)
+        (sparse if room >= 0 else dense).append(place)
 
-    is_sparse = F.when(partition.isNull(), None in sparse).otherwise(partition.isin(sparse - {None}))
-    row_hash = F.xxhash64(*rows.columns)
-    hashes = F.broadcast(rows.filter(is_sparse).select(row_hash.alias("_hash")))
-    filtered = snapshot.read([piece for piece in slices if piece.partition in sparse])
-    whole = snapshot.read([piece for piece in slices if piece.partition in dense])
-    return filtered.join(hashes, row_hash == F.col("_hash"), "semi").union(whole)
+    def read_partitions_of(places: list) -> DataFrame:
+        partitions = {value for value, _ in places}
+        return snapshot.read([piece for piece in slices if piece.partition in partitions])
+
+    is_dense = group.isin([key for _, key in dense])
+    hashes = F.broadcast(rows.filter(~is_dense).select(row_hash.alias("_hash")))
+    filtered = read_partitions_of(sparse).filter(~is_dense).join(hashes, row_hash == F.col("_hash"), "semi")
+    return filtered.union(read_partitions_of(dense).filter(is_dense))

@@ -19,18 +19,19 @@ from daytally.queries.common import (
     store_timed_records,
 )
 from daytally.streaming import jobs
+from daytally.streaming.running import StreamJob, run_one_batch, run_stream
 from daytally.streaming.sources import replay_input
 from daytally.tables.warehouse import Warehouse
 
 
 def _replay_through(
-    job: Callable[[Warehouse, DataFrame, str], jobs.StreamJob], warehouse: Warehouse, source: str, table: str
+    job: Callable[[Warehouse, DataFrame, str], StreamJob], warehouse: Warehouse, source: str, table: str
 ) -> DataFrame:
     """Run a job over a replayed input, restarting it from its checkpoint, and read its table back."""
     stream = replay_input(warehouse.spark, warehouse.inputs, source)
     checkpoint = scratch_folder(warehouse.spark, "stream").path
-    jobs.run_one_batch(job(warehouse, stream, table), checkpoint)
-    jobs.run_stream(job(reopen(warehouse), stream, table), checkpoint)
+    run_one_batch(job(warehouse, stream, table), checkpoint)
+    run_stream(job(reopen(warehouse), stream, table), checkpoint)
     return warehouse.read(table)
 
 

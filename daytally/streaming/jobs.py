@@ -5,14 +5,11 @@ Spark replays the last batch. Loads recognise it by the batch number kept in the
 other jobs only write what a replay would write again. None uses a watermark, so no row is too late.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from daytally.functions.dates import is_valid_date, with_valid_date
 from daytally.functions.statistics import row_count, statistics
@@ -20,7 +17,7 @@ from daytally.operators.compaction import compact
 from daytally.operators.copies import append_unseen
 from daytally.operators.row_changes import apply_changes, latest_changes, upsert
 from daytally.plans.intake import quarantine_of, sift_records
-from daytally.session import using_settings
+from daytally.streaming.running import StreamJob
 from daytally.tables.loads import ASIDE_COLUMN
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE, Partitioning
 from daytally.tables.table import Table
@@ -41,33 +38,6 @@ _SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 # Every batch leaves a small file in each day that it has late rows for. These are merged now and then.
 _BATCHES_PER_COMPACTION = 50
 _SMALL_FILE_BYTES = 32 * MIB
-# Spark starts the first batch at once and then sleeps for this interval, during which it can be stopped cleanly.
-_LONG_INTERVAL = "36500 days"
-_POLL_SECONDS = 0.05
-
-
-class StreamJob(NamedTuple):
-    """A stream, what to do with the new or changed rows of each batch, and the settings that it needs."""
-
-    rows: DataFrame
-    store: Callable[[DataFrame, int], object]
-    settings: Mapping[str, str] | None = None
-
-
-def run_stream(job: StreamJob, checkpoint: str, every: str | None = None) -> None:
-    """Run a job from where `checkpoint` left it: until it has caught up, or for good at the interval `every`."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _running(job, checkpoint, trigger) as query:
-        query.awaitTermination()
-
-
-def run_one_batch(job: StreamJob, checkpoint: str) -> None:
-    """Run the next batch of a job and stop, however much is still waiting."""
-    with _running(job, checkpoint, {"processingTime": _LONG_INTERVAL}) as query:
-        while query.isActive and not query.lastProgress:
-            query.awaitTermination(_POLL_SECONDS)
-        if failure := query.exception():
-            raise failure
 
 
 def load_records(warehouse: Warehouse, feed: DataFrame, table: str) -> StreamJob:
@@ -123,17 +93,6 @@ def follow_hours(warehouse: Warehouse, records: DataFrame, output: str) -> Strea
     return _keep_current(warehouse, hours.agg(row_count(), *statistics()), output, "hour_start")
 
 
-@contextmanager
-def _running(job: StreamJob, checkpoint: str, trigger: Mapping[str, object]) -> Iterator[StreamingQuery]:
-    writer = job.rows.writeStream.outputMode("update").foreachBatch(job.store).trigger(**trigger)
-    with using_settings(job.rows.sparkSession, job.settings or {}):
-        query = writer.start(checkpointLocation=checkpoint)
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
 def _into_table(
     warehouse: Warehouse, table: str, write: Callable[[Table, DataFrame, int], object]
 ) -> Callable[[DataFrame, int], None]:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from daytally import BY_CREATED_DAY
 from daytally.sources.inputs import INPUT_SCHEMAS
 from daytally.streaming import jobs
+from daytally.streaming.running import StreamJob, run_one_batch, run_stream
 from daytally.streaming.sources import read_deliveries, replay_input
 from daytally.tables.commits import CommitLog
 from tests.odd_inputs import write_inputs
@@ -35,8 +36,8 @@ def deliver(warehouse, tmp_path, monkeypatch):
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                 patch.setattr(CommitLog, "publish", publish_and_die)
-                jobs.run_stream(job(warehouse, stream, "target"), checkpoint)
-        jobs.run_stream(job(warehouse, stream, "target"), checkpoint)
+                run_stream(job(warehouse, stream, "target"), checkpoint)
+        run_stream(job(warehouse, stream, "target"), checkpoint)
         return warehouse.read("target")
 
     return deliver
@@ -53,7 +54,7 @@ def test_batches_of_another_stream_are_not_taken_for_replays(warehouse, tmp_path
     row = (1, "mug", 1.0, "2025-05-01")
     stream = replay_input(warehouse.spark, write_inputs(tmp_path, {"product_feed": [(*row, EARLY)]}), "product_feed")
     for checkpoint in ("first", "second"):
-        jobs.run_stream(jobs.load_records(warehouse, stream, "target"), str(tmp_path / checkpoint))
+        run_stream(jobs.load_records(warehouse, stream, "target"), str(tmp_path / checkpoint))
     assert_rows(warehouse.read("target"), [row, row])
 
 
@@ -106,10 +107,10 @@ def test_replay_stops_after_one_batch_and_goes_on_from_there(spark, tmp_path, fi
     spark.range(600, numPartitions=files).write.parquet(str(tmp_path / "numbers.parquet"))
     batches, checkpoint = [], str(tmp_path / "checkpoint")
     stream = replay_input(spark, str(tmp_path), "numbers").select("id", "_metadata.file_path")
-    collecting = jobs.StreamJob(stream, lambda batch, _: batches.append(batch.collect()))
-    jobs.run_one_batch(collecting, checkpoint)
+    collecting = StreamJob(stream, lambda batch, _: batches.append(batch.collect()))
+    run_one_batch(collecting, checkpoint)
     assert list(map(len, batches)) == [200]
-    jobs.run_stream(collecting, checkpoint)
+    run_stream(collecting, checkpoint)
     assert list(map(len, batches)) == [200, 200, 200]
     assert sorted(row.id for batch in batches for row in batch) == list(range(600))
     assert {"numbers.parquet" in row.file_path for batch in batches for row in batch} == {files == 6}
@@ -118,4 +119,4 @@ def test_replay_stops_after_one_batch_and_goes_on_from_there(spark, tmp_path, fi
 def test_failure_of_a_single_batch_reaches_the_caller(spark, tmp_path):
     stream = replay_input(spark, write_inputs(tmp_path, {"product_names": [(1, "mug")]}), "product_names")
     with pytest.raises(StreamingQueryException, match="division by zero"):
-        jobs.run_one_batch(jobs.StreamJob(stream, lambda *_: 1 / 0), str(tmp_path / "checkpoint"))
+        run_one_batch(StreamJob(stream, lambda *_: 1 / 0), str(tmp_path / "checkpoint"))

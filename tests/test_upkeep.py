@@ -137,6 +137,16 @@ def test_copies_are_found_however_few_hashes_may_be_broadcast(spark, warehouse,
     assert_rows(table.read(), stored + unseen)
 
 
+def test_busy_hour_is_compared_whole_but_not_the_rest_of_its_day(spark, warehouse, timed):
+    stored = [(number, None, 0.0, datetime(2025, 5, 1, hour)) for hour in range(24) for number in range(5)]
+    table = warehouse.table("timed", BY_CREATED_DAY)
+    table.append(timed(*stored))
+    snapshot, late, latest = table.snapshot(), stored[0], stored[-3:]
+    with using_settings(spark, {BROADCAST_LIMIT_SETTING: "16"}):
+        candidates = copies.read_possible_copies(snapshot, snapshot.slices_in(None), timed(late, *latest))
+        assert_rows(candidates, [late, *stored[-5:]])
+
+
 def test_stopped_archiving_is_finished_and_late_rows_join_the_archive(warehouse, table, records):
     untouched, late = file_paths(table, "date > '2025-05-01'"), (7, "late", 7.0, "2025-05-01")
     table.set_append_only()
