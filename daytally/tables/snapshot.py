@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,10 +65,19 @@ class Snapshot:
         return {piece.partition for piece in self.slice_paths.keys() ^ other.slice_paths.keys()}
 
     def count_rows(self, slices: Collection[Slice]) -> int:
-        """The number of rows in some slices. At most the files' footers are read."""
-        if self.slice_paths.keys() == set(slices):
+        """The number of rows in some slices. At most the files' footers are read.
+
+        If those are unreadable, the other slices are counted instead, so a damaged date can still be reloaded.
+        """
+        others = self.slice_paths.keys() - set(slices)
+        if not others:
             return self.row_count
-        return self.read(slices).count() if slices else 0
+        try:
+            return self.read(slices).count() if slices else 0
+        except Py4JJavaError as failure:
+            if "FAILED_READ_FILE" not in str(failure):
+                raise
+            return self.row_count - self.read(others).count()
 
     def read(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """The rows of some slices, by default all, in the table's columns."""

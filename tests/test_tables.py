@@ -11,7 +11,7 @@ from daytally import BY_CREATED_DAY, BY_DATE, Warehouse
 from daytally.errors import ConcurrentWrite, DamagedTable, InvalidArgument, NotFound, SchemaMismatch, WriteRefused
 from daytally.queries.common import reopen
 from daytally.sources.inputs import RECORD_SCHEMA, TIMED_SCHEMA
-from tests.support import assert_rows, failing, file_paths, local_path
+from tests.support import assert_rows, failing, file_paths, local_path, spoil
 
 MAY_1 = (1, "mug", 1.5, "2025-05-01")
 MAY_2 = (2, "", None, "2025-05-02")
@@ -195,6 +195,13 @@ def test_verification_notices_a_lost_file(table):
         table.snapshot().verify()
 
 
+def test_damaged_date_is_mended_by_reloading_it(table, records):
+    spoil(file_paths(table, "date = '2025-05-01'"))
+    table.replace_days(records(MAY_1, MAY_1), ["2025-05-01"])
+    table.snapshot().verify()
+    assert_rows(table.read(), [MAY_1, MAY_1, MAY_2])
+
+
 def test_properties_outlast_replacement_and_steer_later_loads(warehouse, records):
     table = warehouse.create_table("sales", RECORD_SCHEMA, BY_DATE, {"compression": "gzip", "path": "only a note"})
     table.replace(records(MAY_1, MAY_1))
