@@ -83,6 +83,10 @@ class NewFolder(Folder):
     def discard(self) -> None:
         self._file_system.delete(self._hadoop_path(), True)
 
+    def discard_at_exit(self) -> None:
+        """Discard the folder, which must exist by now, when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path())
+
     def discard_part(self, name: str) -> None:
         """Discard one of the folder's own entries, if it has one of that name."""
         if name in self.names():

@@ -1,12 +1,21 @@
 """Keeping intermediate results in shared storage."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from daytally.folders import scratch_folder
+from daytally.session import using_settings
+
+_WRITE_SETTINGS = {
+    # Once the rows are stored, nothing needs the shuffle files that led to them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a join's heavy keys even if the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -15,13 +24,9 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from a new folder under `spark.checkpoint.dir`.
 
     The result survives the loss of executors and has no lineage. As Parquet, it can also be read by
-    column. It is kept until the enclosing `staging_scope` ends, or for good if there is none.
+    column. It is kept until the enclosing `staging_scope` ends, or else until the application does.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.discard)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _stage_until(rows, _cleanup.get())
 
 
 def stage_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -37,3 +42,29 @@ def staging_scope() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+def staged_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage what the decorated function returns, and remove whatever it staged on the way there."""
+
+    @wraps(function)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_cleanup = _cleanup.get()
+        with staging_scope():
+            return _stage_until(function(*args, **kwargs), callers_cleanup)
+
+    return run
+
+
+def _stage_until(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    try:
+        with using_settings(spark, _WRITE_SETTINGS):
+            rows.write.parquet(folder.path)
+    finally:
+        if cleanup:
+            cleanup.callback(folder.discard)
+        else:
+            folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -4,6 +4,7 @@ import ast
 import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package even if it is not installed.
+
+    On a cluster the package is installed on the executors or submitted with `--py-files`.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if is_local(spark) and package.is_dir() and package.name not in (Path(file).name for file in context.listFiles):
+        context.addFile(str(package), recursive=True)
 
 
 def source_bytes(rows: DataFrame) -> int:
