@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,26 +68,38 @@ def texts_without_similar_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, sf_dir))
 
 
-BASE_QUALITY_MEASURES_SQL = r"""
-    WITH split AS (
-        SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text,
-            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-            [line FOR line IN string_split(coalesce(text, ''), chr(10))
-                IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
-        FROM documents),
-    windows AS (
-        SELECT row, unnest(range(1, len(words) - 3)) AS start,
-            unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS content
-        FROM split),
-    repeated AS (SELECT row, start FROM windows QUALIFY count(*) OVER (PARTITION BY row, content) > 1),
-    covered AS (SELECT row, count(DISTINCT start + step) AS n FROM repeated, range(5) steps(step) GROUP BY row)
-    SELECT doc_id, len(words) AS n_words,
-        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+_LOWER_TEXT_SQL = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+_NOT_SPACE_SQL = r"[^\x20\x09-\x0D]"
+_ALPHANUMERIC_SQL = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+
+
+def _runs_sql(rows: str, text: str, word_char: str, width: int) -> str:
+    """A subquery with each word's `row`, its `start` from 1, and the `run` of up to `width` words from there."""
+    words = f"regexp_extract_all({text}, '{word_char}+')"
+    return f"""(
+        SELECT row, start,
+            list(word) OVER (PARTITION BY row ORDER BY start ROWS BETWEEN 0 PRECEDING AND {width - 1} FOLLOWING) AS run
+        FROM (SELECT row, unnest({words}) AS word, generate_subscripts({words}, 1) AS start FROM {rows}))"""
+
+
+_TEXTS_SQL = "texts AS MATERIALIZED (SELECT row_number() OVER () AS row, doc_id, concat(text) AS text FROM documents)"
+
+BASE_QUALITY_MEASURES_SQL = f"""
+    WITH {_TEXTS_SQL},
+    repeated AS (
+        SELECT row, start FROM {_runs_sql("texts", "text", _NOT_SPACE_SQL, 5)}
+        QUALIFY count(*) OVER (PARTITION BY row, run) > 1),
+    covered AS (SELECT row, count(DISTINCT start + step) AS words FROM repeated, range(5) steps(step) GROUP BY row),
+    doubled AS (
+        SELECT row, count(*) - count(DISTINCT line) AS lines
+        FROM (SELECT row, unnest(string_split(text, chr(10))) AS line FROM texts)
+        WHERE regexp_matches(line, '{_NOT_SPACE_SQL}') GROUP BY row)
+    SELECT doc_id, len(regexp_extract_all(text, '{_NOT_SPACE_SQL}+')) AS n_words,
+        len(regexp_extract_all(text, '{_NOT_SPACE_SQL}')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        coalesce(n, 0) AS n_repeat_words,
-        len(words) < 10 OR 100 * coalesce(n, 0) > 20 * len(words) AS base_failed
-    FROM split LEFT JOIN covered USING (row)"""
+        coalesce(lines, 0) AS n_dup_lines, coalesce(words, 0) AS n_repeat_words,
+        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+    FROM texts LEFT JOIN covered USING (row) LEFT JOIN doubled USING (row)"""
 
 
 def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,25 +117,21 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-_LOWER_TEXT_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_ALPHANUMERIC_WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
-
 BENCHMARK_OVERLAP_SQL = f"""
-    WITH texts AS (SELECT row_number() OVER () AS row, doc_id, {_ALPHANUMERIC_WORDS_SQL} AS words FROM documents),
-    items AS (SELECT item_id, {_ALPHANUMERIC_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+    WITH {_TEXTS_SQL},
+    items AS MATERIALIZED (SELECT row_number() OVER () AS row, item_id, text FROM benchmark),
     windows AS (
-        SELECT item_id, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS content
-        FROM items WHERE size > 0),
-    stretches AS (
-        SELECT row, size, unnest(range(1, len(words) - size + 2)) AS start,
-            unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS content
-        FROM texts, (SELECT DISTINCT size FROM items WHERE size > 0)),
+        SELECT item_id, run FROM {_runs_sql("items", _LOWER_TEXT_SQL, _ALPHANUMERIC_SQL, 10)} JOIN items USING (row)
+        WHERE len(run) = 10 OR start = 1),
+    runs AS {_runs_sql("texts", _LOWER_TEXT_SQL, _ALPHANUMERIC_SQL, 10)},
+    lengths AS (SELECT row, count(*) AS words FROM runs GROUP BY row),
     hits AS (
-        SELECT row, item_id, unnest(range(start, start + size)) AS word FROM stretches JOIN windows USING (content))
-    SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+        SELECT row, item_id, unnest(range(start, start + len(windows.run))) AS word
+        FROM runs JOIN windows ON runs.run[1] = windows.run[1] AND runs.run[:len(windows.run)] = windows.run)
+    SELECT doc_id, coalesce(words, 0) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
         count(word) > 0 AS contaminated
-    FROM texts LEFT JOIN hits USING (row) GROUP BY row, doc_id, len(words)"""
+    FROM texts LEFT JOIN lengths USING (row) LEFT JOIN hits USING (row) GROUP BY row, doc_id, words"""
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,22 +148,19 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-NEAR_DUPLICATE_GROUPS_SQL = rf"""
-    WITH RECURSIVE texts AS (
-        SELECT row_number() OVER () AS row, doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
-        FROM documents),
-    sets AS (
-        SELECT row, doc_id, list_distinct(
-            [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0]
-        ) AS shingles FROM texts),
-    members AS (SELECT row, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE {_TEXTS_SQL},
+    shingles AS (
+        SELECT row, run, count(*) OVER (PARTITION BY row) AS size
+        FROM {_runs_sql("texts", _LOWER_TEXT_SQL, _NOT_SPACE_SQL, 3)} WHERE len(run) = 3 OR start = 1 GROUP BY row, run),
     links AS (
-        SELECT one.row, other.row AS other_row FROM members one JOIN members other USING (shingle)
+        SELECT one.row, other.row AS other_row FROM shingles one JOIN shingles other USING (run)
         GROUP BY one.row, other.row, one.size, other.size
         HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))),
-    reached(row, id) AS (SELECT row, doc_id FROM sets UNION SELECT other_row, id FROM reached JOIN links USING (row))
-    SELECT doc_id, len(shingles) AS n_shingles, min(id) AS component_id, doc_id IS NOT DISTINCT FROM min(id) AS kept
-    FROM sets JOIN reached USING (row) GROUP BY row, doc_id, len(shingles)"""
+    reached(row, id) AS (SELECT row, doc_id FROM texts UNION SELECT other_row, id FROM reached JOIN links USING (row))
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, min(id) AS component_id, doc_id IS NOT DISTINCT FROM min(id) AS kept
+    FROM texts JOIN reached USING (row) LEFT JOIN (SELECT DISTINCT row, size FROM shingles) USING (row)
+    GROUP BY row, doc_id, size"""
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
