@@ -8,7 +8,13 @@ def within_distance(first: str, second: str, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and substitutions turn one string into the other."""
     if abs(len(first) - len(second)) > limit:
         return False
-    return _anchored_edits(first, second) <= limit or edit_distance(first, second) <= limit
+    # Rewriting the gaps is one way of editing. That bound is tightened gap by gap, and mostly settles the matter.
+    gaps = _gaps_between_anchors(first, second)
+    edits = sum(max(map(len, gap)) for gap in gaps)
+    for gap in gaps:
+        if edits > limit:
+            edits -= max(map(len, gap)) - edit_distance(*gap)
+    return edits <= limit or edit_distance(first, second) <= limit
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -28,14 +34,14 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _anchored_edits(first: str, second: str) -> int:
-    """An upper bound in about linear time: match short pieces in order, and rewrite whatever lies between."""
-    edits = done_first = done_second = 0
+def _gaps_between_anchors(first: str, second: str) -> list[tuple[str, str]]:
+    """Match short pieces in order, in about linear time, and give what lies between them in either string."""
+    gaps, done_first, done_second = [], 0, 0
     for start in range(0, len(first) - _ANCHOR_CHARS + 1, _ANCHOR_CHARS):
-        skipped = start - done_first
         anchor = first[start : start + _ANCHOR_CHARS]
-        found = second.find(anchor, done_second, done_second + 2 * skipped + _ANCHOR_REACH)
+        found = second.find(anchor, done_second, done_second + 2 * (start - done_first) + _ANCHOR_REACH)
         if found >= 0:
-            edits += max(skipped, found - done_second)
+            if start > done_first or found > done_second:
+                gaps.append((first[done_first:start], second[done_second:found]))
             done_first, done_second = start + _ANCHOR_CHARS, found + _ANCHOR_CHARS
-    return edits + max(len(first) - done_first, len(second) - done_second)
+    return [*gaps, (first[done_first:], second[done_second:])]

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from daytally.errors import InvalidArgument
 from daytally.llm.arrays import matrix_to_lists, mix, random_keys, run_bounds, run_numbers, sorted_distinct
 from daytally.llm.batches import Columns, flat_map_texts
+from daytally.llm.collisions import colliding_keys
 from daytally.llm.edit_distance import within_distance
 from daytally.llm.linking import MEETING_SIZE, NO_BUCKET, link_similar
-from daytally.llm.rows import DOCUMENT_KEY, document_key
+from daytally.llm.rows import DOCUMENT_KEY, document_key, fetch_texts
 from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, describe_occurrences, place
 from daytally.llm.words import Stretches, Words
-from daytally.operators.staging import stage, staged_result
+from daytally.operators.staging import stage, stage_and_observe, staged_result
 
+_FINGERPRINT_SCHEMA = f"{OCCURRENCE_SCHEMA}, simhash array<long>"
 _BLOCKS = 8
 _USUAL_VOTERS = 11
 # With fewer voters, a block would pair up all lines that have the same few common words.
@@ -89,10 +91,19 @@ def fingerprint_lines(texts: pa.Array) -> Columns:
     return {**describe_occurrences(words, lines), "simhash": matrix_to_lists(_simhashes(words, lines))}
 
 
+@staged_result
+def _contested_lines(keyed: DataFrame) -> DataFrame:
+    """The occurrences of those lines that have their digest or a block in common with another occurrence."""
+    fingerprints = flat_map_texts(keyed, fingerprint_lines, _FINGERPRINT_SCHEMA, carry=DOCUMENT_KEY)
+    occurrences, seen = stage_and_observe(fingerprints, lines=F.count("*"))
+    high, low = DIGEST
+    contested = colliding_keys(occurrences, high, F.array_append("simhash", F.col(low)), seen["lines"] * (_BLOCKS + 1))
+    return occurrences.join(contested, high, "semi")
+
+
 @staged_result
 def _later_lines(keyed: DataFrame, similarity: LineSimilarity, meeting_size: int) -> DataFrame:
-    schema = f"{OCCURRENCE_SCHEMA}, simhash array<long>"
-    occurrences = stage(flat_map_texts(keyed, fingerprint_lines, schema, carry=DOCUMENT_KEY))
+    occurrences = _contested_lines(keyed)
     distinct_lines = stage(
         occurrences.groupBy(*DIGEST)
         .agg(F.min(place()).alias("first"), F.count("*").alias("copies"), F.first("simhash").alias("sketch"))
@@ -104,8 +115,8 @@ def _later_lines(keyed: DataFrame, similarity: LineSimilarity, meeting_size: int
     def fetch_lines(wanted: DataFrame) -> DataFrame:
         by_document = wanted.select("node", "first.*").groupBy(*DOCUMENT_KEY)
         requests = by_document.agg(F.collect_list(F.struct("node", "start", "end")).alias("lines"))
-        once = keyed.join(requests, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
-        return flat_map_texts(once, _normal_forms, "node long, content string, content_bytes long", ["text", "lines"])
+        texts = fetch_texts(keyed, wanted.select("first.*")).join(requests, DOCUMENT_KEY)
+        return flat_map_texts(texts, _normal_forms, "node long, content string, content_bytes long", ["text", "lines"])
 
     items = distinct_lines.select("node", "first", "sketch", F.col("sketch").alias("buckets"))
     components = link_similar(items, fetch_lines, similarity, meeting_size)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.joins import stage_lookup
 from daytally.operators.staging import stage
 from daytally.sources.literals import literal_rows
 
@@ -24,6 +25,16 @@ def document_key(rank: str = "doc_id") -> list[Column]:
     ]
 
 
+def fetch_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `keyed` for each document key in `wanted`, and perhaps others, ready to be joined on that key.
+
+    As long as the wanted hashes are measured to be few enough to broadcast, only their texts are shuffled.
+    """
+    hashes = stage_lookup(wanted.select("doc_hash").distinct())
+    narrowed = keyed.join(hashes.hinted(), "doc_hash", "semi") if hashes.fits_broadcast else keyed
+    return narrowed.dropDuplicates(DOCUMENT_KEY)
+
+
 def boxed(rows: DataFrame, *beside: Column | str) -> DataFrame:
     """Put all columns into the struct `row`, where their names cannot clash with those of working columns."""
     return rows.select(F.struct("*").alias("row"), *beside)

@@ -68,12 +68,14 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: the sum over its eight-byte limbs, each scrambled with its place."""
-        limb_counts = (self.ends - self.starts + 7) >> 3
-        offsets = np.repeat(self.starts, limb_counts) + 8 * ranges(0, limb_counts)
-        bytes_left = (np.repeat(self.ends, limb_counts) - offsets).view(np.uint64)
-        limbs = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=1)[offsets]
-        limbs <<= 64 - 8 * np.minimum(bytes_left, 8)
-        return run_sums(mix(limbs + bytes_left * GOLDEN), bounds_of(limb_counts))
+        lengths = self.ends - self.starts
+        hashes = self._limb_hashes(self.starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        limb_counts = (lengths[longer] - 1) >> 3
+        owners, steps = np.repeat(longer, limb_counts), 8 * ranges(1, limb_counts)
+        further = self._limb_hashes(self.starts[owners] + steps, lengths[owners] - steps)
+        hashes[longer] += run_sums(further, bounds_of(limb_counts))
+        return hashes
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and a 64-bit hash of every run of `width` words within one text."""
@@ -121,5 +123,10 @@ class Words:
         """How many bytes of a `byte_class` without white space each text has."""
         return np.diff(np.searchsorted(np.flatnonzero(self._is_in(wanted)), self._text_starts))
 
+    def _limb_hashes(self, offsets: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        limbs = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=1)[offsets]
+        limbs <<= (64 - 8 * np.minimum(bytes_left, 8)).view(np.uint64)
+        return mix(limbs + bytes_left.view(np.uint64) * GOLDEN)
+
     def _is_in(self, table: bytes) -> np.ndarray:
         return np.frombuffer(self._buffer.translate(table), bool)
