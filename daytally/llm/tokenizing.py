@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,10 +15,15 @@ from tokenizers import Tokenizer
 from daytally.errors import InvalidArgument
 from daytally.llm.arrays import bounds_of, ranges, run_numbers, run_sums
 from daytally.llm.batches import Columns, flat_map_texts
-from daytally.llm.words import NOT_SPACE, Words
+from daytally.llm.words import NOT_SPACE, Words, byte_class
 
 ID_TYPE = np.dtype("<u4")
 
+# Apostrophes and brackets are left out, because contractions and special tokens hold them.
+_LETTER_THEN_PUNCTUATION = byte_class(rb"[A-Za-z]"), byte_class(rb'[!"#$%&*+,./:;?]')
+# The tokenizer builds a large object for each string, so long batches fall out of the processor's cache.
+_STRINGS_PER_CALL = 32
+
 # Several texts' ids, one text after another, and how many belong to each.
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -60,9 +65,9 @@ class WordCache:
 class Encoder:
     """A tokenizer in the JSON format of the `tokenizers` library, and the id that ends every document.
 
-    Set `by_word` if the tokenizer drops white space and treats each word alike wherever it stands. A word is then
-    encoded once per worker instead of at every use, which gives the same ids many times faster. It is wrong for
-    tokenizers whose tokens include spaces.
+    Set `by_word` if the tokenizer drops white space, splits punctuation from the letters before it, and treats
+    each word alike wherever it stands. A word is then encoded once per worker instead of at every use, which gives
+    the same ids several times faster. It is wrong for tokenizers whose tokens include spaces.
     """
 
     definition: str
@@ -77,13 +82,15 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Encoded:
         """The texts' ids without special tokens, each followed by `end_id`. A null text counts as empty."""
         if self.by_word:
-            ids, counts = self._cache.encode(Words(texts, NOT_SPACE), self._encode_strings)
+            ids, counts = self._cache.encode(Words(texts, NOT_SPACE, _LETTER_THEN_PUNCTUATION), self._encode_strings)
         else:
             ids, counts = self._encode_strings(texts.fill_null("").to_pylist())
         return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
     def _encode_strings(self, strings: list[str]) -> Encoded:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        batches = (strings[start : start + _STRINGS_PER_CALL] for start in range(0, len(strings), _STRINGS_PER_CALL))
+        lists = [encoding.ids for batch in batches for encoding in encode(batch)]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), np.int64)
 
     @cached_property

@@ -43,14 +43,20 @@ class Words:
 
     The texts' UTF-8 bytes lie in one buffer, each followed by a line break. `starts` and `ends` are the
     words' offsets there, and text `i` has the words from `bounds[i]` up to `bounds[i + 1]`.
+
+    A word is a run of `word_bytes`. With `cut_between`, it also ends where a byte of the first class is
+    followed by one of the second.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes):
+    def __init__(self, texts: pa.Array, word_bytes: bytes, cut_between: tuple[bytes, bytes] | None = None):
         self.texts: list[bytes] = texts.fill_null("").cast(pa.binary()).to_pylist()
         self._text_starts = bounds_of([len(text) + 1 for text in self.texts])
         # The padding lets eight bytes be read at any place in a word.
         self._buffer = b"\n".join([*self.texts, b" " * 8])
         edges = np.flatnonzero(np.diff(self._is_in(word_bytes), prepend=False))
+        if cut_between:
+            cuts = np.flatnonzero(self._is_in(cut_between[0])[:-1] & self._is_in(cut_between[1])[1:]) + 1
+            edges = np.sort(np.concatenate([edges, np.repeat(cuts, 2)]), kind="stable")
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self._text_starts)
         self.counts = np.diff(self.bounds)
