@@ -1,6 +1,9 @@
 """Comparing rows, running DuckDB, and provoking failures."""
 
 import math
+import os
+import subprocess
+import sys
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
@@ -61,6 +64,13 @@ def spoil(urls: Iterable[str]) -> None:
         local_path(url).write_text("no longer Parquet")
 
 
+def run_command_line(arguments: Sequence[str], folder: Path, **variables: str) -> subprocess.CompletedProcess:
+    """Run the command line in a process of its own, which can import all that this one can."""
+    python_path = os.pathsep.join([str(Path(__file__).parents[1]), *filter(None, [os.environ.get("PYTHONPATH")])])
+    command, environment = [sys.executable, "-m", "daytally", *arguments], {**os.environ, "PYTHONPATH": python_path}
+    return subprocess.run(command, env=environment | variables, cwd=folder, capture_output=True, text=True, timeout=300)
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")

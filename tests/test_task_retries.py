@@ -1,49 +1,15 @@
 """Loads whose tasks die midway and are repeated by Spark, as after the loss of an executor.
 
-The shared session does not repeat tasks, so the test runs `main` below as a job in a session that does.
+The shared session does not repeat tasks, so the test runs a job in a session that does.
 """
 
-import os
-import subprocess
-import sys
-from pathlib import Path
-
-from pyspark import TaskContext
-
-from daytally import BY_DATE
-from daytally.plans.daily import run_day
-from daytally.plans.intake import load_validated
-from tests.support import assert_rows
-
-ROWS_PER_DATE = 60_000
-
-
-def main(warehouse, _):
-    def dying_once(batches):
-        for number, batch in enumerate(batches):
-            if number == 2 and TaskContext.get().attemptNumber() == 0:
-                raise OSError("task lost")
-            yield batch
-
-    date = "element_at(array('2025-05-01', '2025-05-02', 'soon'), (id % 3 + 1)::int) AS date"
-    rows = warehouse.spark.range(3 * ROWS_PER_DATE, numPartitions=2)
-    rows = rows.selectExpr("id", "'mug' AS name", "0.5::double AS value", date)
-    source = rows.mapInArrow(dying_once, rows.schema)
-    warehouse.table("unshuffled", BY_DATE).append(source, rebalance=False)
-    load_validated(warehouse, source, "validated")
-    run_day(warehouse, source, "daily", "2025-05-01", retries=0)
+from tests.dying_job import ROWS_PER_DATE
+from tests.support import assert_rows, run_command_line
 
 
 def test_repeated_tasks_neither_double_rows_nor_miscount_them(warehouse, tmp_path):
     options = ["--warehouse", warehouse.folder.path, "--conf", "spark.master=local[2,2]"]
-    finished = subprocess.run(
-        [sys.executable, "-m", "daytally", "job", *options, __name__],
-        env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])},
-        cwd=tmp_path,
-        capture_output=True,
-        text=True,
-        timeout=300,
-    )
+    finished = run_command_line(["job", *options, "tests.dying_job"], tmp_path)
     assert finished.returncode == 0 and "task lost" in finished.stderr, finished.stderr
     for name, dates in {"unshuffled": 3, "validated": 2, "validated_quarantine": 1, "daily": 1}.items():
         snapshot = warehouse.table(name).snapshot()
