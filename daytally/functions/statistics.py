@@ -10,8 +10,8 @@ def statistics() -> list[Column]:
     """The count of non-null ids, and the sum and mean of the non-null values whatever their id."""
     return [
         F.count("id").alias("record_count"),
-        F.sum("value").alias("total_value"),
-        F.avg("value").alias("avg_value"),
+        F.sum(_value()).alias("total_value"),
+        F.avg(_value()).alias("avg_value"),
     ]
 
 
@@ -19,7 +19,7 @@ def partial_statistics() -> list[Column]:
     """The figures of some of the rows in a form that can be added up, with `value_count` in place of the mean."""
     return [
         F.count("id").alias("record_count"),
-        F.sum("value").alias("total_value"),
+        F.sum(_value()).alias("total_value"),
         F.count("value").alias("value_count"),
     ]
 
@@ -46,3 +46,8 @@ def summed_count(column: str) -> Column:
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark sorts above infinity."""
     return F.abs(value) < float("inf")
+
+
+def _value() -> Column:
+    """Sums and means are doubles, also where a source has integers or decimals."""
+    return F.col("value").cast("double")
