@@ -27,14 +27,6 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path())
 
-    def create(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path())
-
-    def move_to(self, destination: "Folder") -> None:
-        """Rename the folder. The destination must be new, and its parent must exist."""
-        if not self._file_system.rename(self._hadoop_path(), destination._hadoop_path()):
-            raise OSError(f"Could not move {self.path} to {destination.path}")
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, hidden ones aside; none if it is missing."""
         if not self.exists():
@@ -42,6 +34,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path()))
         return sorted(name for name in names if not name.startswith("."))
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern, hidden ones too."""
+        return sorted(entry.getPath().getName() for entry in self._file_system.globStatus(self._hadoop_path(pattern)))
+
     def partition_names(self) -> list[str]:
         """The names of the `column=value` folders that a partitioned write has left here."""
         return [name for name in self.names() if "=" in name]

@@ -1,9 +1,26 @@
-"""File names as Spark reports them."""
+"""Files by the names under which Spark reports them."""
 
-from pyspark.sql import Column
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.session import share_library
+
 
 def plain_path(column: str) -> Column:
     """A path or file name from the `_metadata` column without its URL escapes. A plus sign is not one."""
     return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+
+
+def footer_row_count(spark: SparkSession, url_column: str) -> Column:
+    """The number of rows that each Parquet file's footer states. Executors read it through Arrow's file systems."""
+    share_library(spark)
+    return F.arrow_udf(_read_row_counts, "long")(url_column)
+
+
+def _read_row_counts(urls: pa.Array) -> pa.Array:
+    footers = (pq.read_metadata(re.sub("^s3[an]:", "s3:", url)) for url in urls.to_pylist())
+    return pa.array([footer.num_rows for footer in footers], pa.int64())

@@ -3,101 +3,69 @@
 import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
-from daytally.session import using_settings
 from daytally.tables.partitioning import Partition
 from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
-from daytally.tables.task_sizes import MIB
-
-TARGET_FILE_BYTES = 512 * MIB
+from daytally.tables.task_sizes import TARGET_FILE_BYTES
 
 # Planning a job slows down with every scan in it.
 _SCANS_PER_JOB = 32
 # With this many shuffle partitions per table partition, few of those share a task by chance.
 _HASH_SPREAD = 4
 
-
-@dataclass
-class _SmallFiles:
-    """The slices of one partition whose files are small on average."""
-
-    slices: list[Slice] = field(default_factory=list)
-    count: int = 0
-    size_bytes: int = 0
+# The small files of one partition, and their sizes.
+_SmallFiles = dict[Slice, int]
+_Job = tuple[DataFrame, dict[str, str]]
 
 
 def compact(
-    table: Table,
-    partitions: Collection[Partition] | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
-    small_bytes: int | None = None,
+    table: Table, partitions: Collection[Partition] | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> int:
-    """Merge small files within some partitions or all. Returns how many files were displaced.
+    """Merge the small files within some partitions or all, as one new version. Returns how many were displaced.
 
-    A slice is left alone if its files average `small_bytes` or more, by default half the target size.
-    So is a partition that would not end up with fewer files. A large table is published in several
-    steps, each of whole partitions, so a stopped compaction keeps what it has finished.
+    A file is small if it has under half the target size. All other files are left alone, and so is a
+    partition that would not end up with fewer files.
     """
     if target_bytes <= 0:
         raise InvalidArgument("The target file size must be positive")
-    small = _find_small_files(table.snapshot(), partitions, small_bytes or target_bytes // 2)
-    due = [files for files in small if math.ceil(files.size_bytes / target_bytes) < files.count]
-    light = [files for files in due if files.size_bytes <= target_bytes]
-    heavy = [files for files in due if files.size_bytes > target_bytes]
-    if len(light) > 1:
-        _gather(table, light)
-    else:
-        heavy += light
-    for start in range(0, len(heavy), _SCANS_PER_JOB):
-        _pack(table, heavy[start : start + _SCANS_PER_JOB], target_bytes)
-    return sum(files.count for files in due)
-
-
-def _find_small_files(
-    snapshot: Snapshot, partitions: Collection[Partition] | None, small_bytes: int
-) -> list[_SmallFiles]:
-    """Executors list the files; at most one row per slice is collected."""
-    small = defaultdict(_SmallFiles)
-    if slices := snapshot.slices_in(partitions):
-        sizes = snapshot.file_sizes(slices).groupBy(snapshot.slice_columns).agg(F.count("*"), F.sum("size_bytes"))
-        for *place, count, size_bytes in sizes.collect():
-            if size_bytes / count < small_bytes:
-                piece = Slice(*place)
-                files = small[piece.partition]
-                files.slices.append(piece)
-                files.count += count
-                files.size_bytes += size_bytes
-    return list(small.values())
-
-
-def _pack(table: Table, partitions: Sequence[_SmallFiles], target_bytes: int) -> None:
+    snapshot, small = table.snapshot(), defaultdict(dict)
+    for file, size in snapshot.list_files(snapshot.slices_in(partitions), smaller_than=target_bytes // 2).items():
+        small[file.partition][file] = size
+    due = [files for files in small.values() if math.ceil(sum(files.values()) / target_bytes) < len(files)]
+    if due:
+        table.repack(_files_of(due), _plan_jobs(snapshot, due, target_bytes))
+    return len(_files_of(due))
+
+
+def _plan_jobs(snapshot: Snapshot, partitions: list[_SmallFiles], target_bytes: int) -> list[_Job]:
+    light = [files for files in partitions if sum(files.values()) <= target_bytes]
+    heavy = [files for files in partitions if sum(files.values()) > target_bytes]
+    jobs, packed = ([_gather(snapshot, light)], heavy) if len(light) > 1 else ([], partitions)
+    starts = range(0, len(packed), _SCANS_PER_JOB)
+    return jobs + [_pack(snapshot, packed[start : start + _SCANS_PER_JOB], target_bytes) for start in starts]
+
+
+def _pack(snapshot: Snapshot, partitions: Sequence[_SmallFiles], target_bytes: int) -> _Job:
     """Compact without a shuffle: each partition has a scan of its own, whose tasks read one new file's worth."""
-    snapshot = table.snapshot()
-    rows = reduce(DataFrame.union, (snapshot.read(files.slices) for files in partitions))
     packing = {
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
     }
-    with using_settings(table.spark, packing):
-        table.repack(_slices_of(partitions), rows)
+    return reduce(DataFrame.union, map(snapshot.read, partitions)), packing
 
 
-def _gather(table: Table, partitions: Sequence[_SmallFiles]) -> None:
+def _gather(snapshot: Snapshot, partitions: Sequence[_SmallFiles]) -> _Job:
     """Compact any number of partitions that each fit in one file, with a single scan and shuffle."""
-    snapshot, slices = table.snapshot(), _slices_of(partitions)
-    rows = snapshot.read(slices)
+    rows = snapshot.read(_files_of(partitions))
     spread = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(len(partitions) * _HASH_SPREAD)}
-    with using_settings(table.spark, spread):
-        table.repack(slices, rows.repartition(snapshot.partitioning.value(rows)))
+    return rows.repartition(snapshot.partitioning.value(rows)), spread
 
 
-def _slices_of(partitions: Sequence[_SmallFiles]) -> list[Slice]:
-    return [piece for files in partitions for piece in files.slices]
+def _files_of(partitions: Sequence[_SmallFiles]) -> list[Slice]:
+    return [file for files in partitions for file in files]

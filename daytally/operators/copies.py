@@ -1,37 +1,36 @@
 """Finding and avoiding copies of a row. Rows are copies if all their columns are equal, and null equals null."""
 
 from collections.abc import Collection
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from daytally.functions.dates import utc_time
+from daytally.functions.dates import time_literal, utc_time
 from daytally.operators.joins import broadcast_limit
 from daytally.tables.partitioning import Partition
 from daytally.tables.snapshot import Slice, Snapshot
 from daytally.tables.table import Table
 
 _REMOVE_REPEATS = "remove_repeats"
-# Partitions of this many rows keep a cluster busy one at a time.
-_ROWS_WORTH_A_JOB = 500_000_000
 _BYTES_PER_HASH = 16
+_MOST_TIME_RANGES = 64
 
 
 def remove_repeats(table: Table, partitions: Collection[Partition] | None = None) -> int:
-    """Keep one copy of each row, in some partitions or all. Returns how many rows went.
+    """Keep one copy of each row, in some partitions or all, as one new version. Returns how many rows went.
 
-    Partitions that have not changed since their last repair are skipped. Those of a large table are
-    published one by one. That keeps the progress of a stopped job, and it saves the second shuffle
-    that would sort the distinct rows back into their partitions.
+    Partitions that have not changed since their last repair are skipped.
     """
-    snapshot, removed = table.snapshot(), 0
+    snapshot = table.snapshot()
     due = {piece.partition for piece in snapshot.slices_in(partitions) if piece.mode != _REMOVE_REPEATS}
-    is_large = snapshot.row_count > _ROWS_WORTH_A_JOB * len(snapshot.partitions)
-    for group in [{partition} for partition in due] if is_large else [due]:
-        if slices := snapshot.slices_in(group):
-            distinct = snapshot.read(slices).distinct()
-            removed += table.rewrite(slices, distinct, _REMOVE_REPEATS, rebalance=len(group) > 1)
-    return removed
+    if not due:
+        return 0
+    slices = snapshot.slices_in(due)
+    return table.rewrite(slices, snapshot.read(slices).distinct(), _REMOVE_REPEATS, rebalance=len(due) > 1)
 
 
 def append_unseen(table: Table, rows: DataFrame) -> int:
@@ -49,24 +48,39 @@ def read_possible_copies(snapshot: Snapshot, slices: Collection[Slice], rows: Da
     A copy can only lie in the partition of its original, so no other partition is read. Rows are then
     grouped by partition and, where that is a timestamp's day, by hour. The groups that get the fewest of
     `rows`, such as earlier hours with some late ones, are filtered by the hashes of those rows, for as
-    many as can be broadcast. Only the other groups are returned whole.
+    many as can be broadcast. Only the other groups are returned whole. The times that `rows` span are pushed
+    into the scan, where they skip most pages of the sorted files.
     """
     if not slices:
         return snapshot.read(slices)
     rows, layout = rows.to(snapshot.schema), snapshot.partitioning
     partition = layout.value(rows) if layout else F.lit(None).cast("int")
-    hour = F.hour(utc_time(rows, layout.day_of)) if layout and layout.day_of else F.lit(0)
-    group, row_hash = F.xxhash64(partition, hour), F.xxhash64(*rows.columns)
+    moment = utc_time(rows, layout.day_of) if layout and layout.day_of else F.lit(None).cast("timestamp_ntz")
+    group, row_hash = F.xxhash64(partition, F.hour(moment)), F.xxhash64(*rows.columns)
+    groups = rows.groupBy(partition.alias("partition"), group.alias("key")).agg(
+        F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last")
+    )
     sparse, dense, room = [], [], broadcast_limit(snapshot.spark) // _BYTES_PER_HASH
-    for *place, count in sorted(rows.groupBy(partition, group).count().collect(), key=lambda row: row["count"]):
-        room -= count
-        (sparse if room >= 0 else dense).append(place)
+    for found in sorted(groups.collect(), key=lambda found: found.rows):
+        room -= found.rows
+        (sparse if room >= 0 else dense).append(found)
 
-    def read_partitions_of(places: list) -> DataFrame:
-        partitions = {value for value, _ in places}
-        return snapshot.read([piece for piece in slices if piece.partition in partitions])
+    def read_partitions_of(chosen: list[Row]) -> DataFrame:
+        partitions = {found.partition for found in chosen}
+        stored = snapshot.read([piece for piece in slices if piece.partition in partitions])
+        return stored.filter(_during(snapshot.schema[layout.day_of], chosen)) if layout and layout.day_of else stored
 
-    is_dense = group.isin([key for _, key in dense])
+    is_dense = group.isin([found.key for found in dense])
     hashes = F.broadcast(rows.filter(~is_dense).select(row_hash.alias("_hash")))
     filtered = read_partitions_of(sparse).filter(~is_dense).join(hashes, row_hash == F.col("_hash"), "semi")
     return filtered.union(read_partitions_of(dense).filter(is_dense))
+
+
+def _during(column: StructField, groups: list[Row]) -> Column:
+    """Whether a time lies between some group's `first` and `last`. Of many gaps, only the widest are left out."""
+    spans = sorted((found.first, found.last) for found in groups if found.first)
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place][0] - spans[place - 1][1], reverse=True)
+    bounds = sorted({0, *by_gap[: _MOST_TIME_RANGES - 1], len(spans)})
+    moment, literal = F.col(column.name), partial(time_literal, data_type=column.dataType)
+    ranges = (moment.between(literal(spans[start][0]), literal(spans[end - 1][1])) for start, end in pairwise(bounds))
+    return reduce(or_, ranges, moment.isNull())

@@ -30,6 +30,10 @@ class Lookup(NamedTuple):
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked to be broadcast if they fit and never otherwise."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes a lookup may take in memory and still be broadcast."""

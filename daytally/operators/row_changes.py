@@ -1,6 +1,6 @@
 """Merging, updating and deleting stored rows.
 
-Each change first finds the slices that it affects, reading only the columns that decide this, and
+Each change first finds the files that it affects, reading only the columns that decide this, and
 then rewrites just those. It is published as one version, so a stopped change leaves no trace.
 
 Stored rows are already grouped by partition. As long as the join does not move them, each task
@@ -23,6 +23,11 @@ from daytally.tables.table import Table
 _ROWS_WORTH_A_FILE = 25_000
 
 
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that name an id."""
+    return changes.filter(F.col("id").isNotNull() & F.col("op").isin("insert", "update", "delete"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The last insert, update or delete of each id, by `changed_at` and then `change_id`.
 
@@ -30,7 +35,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """
     content = F.struct(*(name for name in changes.columns if name != "id"))
     return (
-        changes.filter(F.col("id").isNotNull() & F.col("op").isin("insert", "update", "delete"))
+        effective_changes(changes)
         .groupBy("id")
         .agg(F.max_by(content, F.struct("changed_at", "change_id")).alias("latest"))
         .select("id", "latest.*")
@@ -45,14 +50,19 @@ def merge_change_log(table: Table, changes: DataFrame) -> None:
 @staging_scope()
 def apply_changes(table: Table, changes: DataFrame) -> None:
     """Apply at most one change per id: all its stored rows go, and unless `op` is delete, one comes."""
-    snapshot, is_upsert = table.snapshot(), F.col("op") != "delete"
-    changes, seen = stage_and_observe(
-        changes, upserts=F.count_if(is_upsert), id_bytes=size_in_memory(changes.select("id"))
-    )
-    ids = Lookup(changes.select("id"), seen["id_bytes"])
-    affected = snapshot.slices_holding(join_lookup(snapshot.read_located(), ids, ["id"], "semi"))
-    if affected or seen["upserts"]:
-        _swap_rows(table, affected, ids, changes.filter(is_upsert).select(snapshot.schema.names), "merge")
+    is_upsert = F.col("op") != "delete"
+    changes, seen = stage_and_observe(changes, id_bytes=size_in_memory(changes.select("id")))
+    new_rows = changes.filter(is_upsert).select(table.snapshot().schema.names)
+    replace_by_key(table, Lookup(changes.select("id"), seen["id_bytes"]), new_rows, "merge")
+
+
+def replace_by_key(table: Table, keys: Lookup, new_rows: DataFrame, mode: str) -> None:
+    """Remove all stored rows that have one of the distinct `keys`, and add `new_rows`."""
+    snapshot = table.snapshot()
+    located = _keys_by_file(snapshot, keys, *keys.rows.columns)
+    affected = snapshot.files_holding(located.join(keys.hinted(), keys.rows.columns, "semi"))
+    if affected or not new_rows.isEmpty():
+        _swap_rows(table, affected, keys, new_rows, mode)
 
 
 @staging_scope()
@@ -69,7 +79,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 def delete_where(table: Table, condition: Column) -> int:
     """Delete the rows for which `condition` is true, as SQL's DELETE does. Returns their number."""
     snapshot = table.snapshot()
-    affected = snapshot.slices_holding(snapshot.read_located().filter(condition))
+    affected = snapshot.files_holding(snapshot.read_located().filter(condition))
     if not affected:
         return 0
     kept = snapshot.read(affected).filter(~condition.eqNullSafe(True))
@@ -83,7 +93,7 @@ def update_where(table: Table, assignments: Mapping[str, Column], condition: Col
     """
     snapshot = table.snapshot()
     require_columns(snapshot.read(), assignments)
-    if affected := snapshot.slices_holding(snapshot.read_located().filter(condition)):
+    if affected := snapshot.files_holding(snapshot.read_located().filter(condition)):
         updated = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
         moves_rows = bool(snapshot.partitioning) and snapshot.partitioning.source_column in assignments
         table.rewrite(affected, snapshot.read(affected).withColumns(updated), "update", rebalance=moves_rows)
@@ -95,7 +105,8 @@ def delete_unmatched(table: Table, listed: DataFrame, key: str) -> int:
     snapshot = table.snapshot()
     lookup = stage_lookup(listed.select(key).distinct().withColumn("_listed", F.lit(True)))
     stays = F.col(key).isNull() | F.col("_listed").isNotNull()
-    affected = snapshot.slices_holding(join_lookup(snapshot.read_located(), lookup, [key]).filter(~stays))
+    located = _keys_by_file(snapshot, lookup, key).join(lookup.hinted(), key, "left")
+    affected = snapshot.files_with(located, ~stays, F.col("_copies"))
     if not affected:
         return 0
     kept = join_lookup(snapshot.read(affected), lookup, [key]).filter(stays).drop("_listed")
@@ -108,14 +119,31 @@ def update_column(table: Table, values: DataFrame, key: str, column: str) -> Non
     snapshot = table.snapshot()
     lookup = stage_lookup(values.select(key, F.col(column).alias("_new")))
     updated = F.coalesce("_new", column)
-    outdated = join_lookup(snapshot.read_located(), lookup, [key]).filter(~updated.eqNullSafe(F.col(column)))
-    if affected := snapshot.slices_holding(outdated):
+    located = _keys_by_file(snapshot, lookup, key, _hash_of(F.col(column)).alias("_old_hash"))
+    new_hash = _hash_of(F.col("_new").try_cast(snapshot.schema[column].dataType))
+    is_outdated = F.col("_new").isNotNull() & (new_hash != F.col("_old_hash"))
+    if affected := snapshot.files_with(located.join(lookup.hinted(), key, "left"), is_outdated, F.col("_copies")):
         rows = join_lookup(snapshot.read(affected), lookup, [key]).withColumn(column, updated).drop("_new")
         table.rewrite(affected, rows, "update", rebalance=not lookup.fits_broadcast)
 
 
+def _keys_by_file(snapshot: Snapshot, lookup: Lookup, *columns: Column | str) -> DataFrame:
+    """The file and the deciding `columns` of all stored rows, with the `_copies` that each result row stands for.
+
+    If the join with `lookup` has to shuffle them, they are counted first. A hot key then leaves one row per file.
+    """
+    located = snapshot.read_located().select(*snapshot.file_columns, *columns)
+    if lookup.fits_broadcast:
+        return located.withColumn("_copies", F.lit(1))
+    return located.groupBy(located.columns).agg(F.count("*").alias("_copies"))
+
+
+def _hash_of(value: Column) -> Column:
+    return F.xxhash64(value, value.isNull())
+
+
 def _swap_rows(table: Table, slices: Collection[Slice], keys: Lookup, new_rows: DataFrame, mode: str) -> None:
-    """Rewrite some slices without the rows that have one of `keys`, and add `new_rows`."""
+    """Rewrite some slices or files without the rows that have one of `keys`, and add `new_rows`."""
     snapshot = table.snapshot()
     kept = join_lookup(snapshot.read(slices), keys, keys.rows.columns, "anti")
     in_place = keys.fits_broadcast and snapshot.row_count > _ROWS_WORTH_A_FILE * len(snapshot.slice_paths)

@@ -38,7 +38,8 @@ def refresh_results(warehouse: Warehouse, table: str) -> set[str]:
     if analysed_version == current.version and not unsound:
         return set()
 
-    is_new = F.col(LOAD_COLUMN).isin({piece.load for piece in gained if piece.mode == "append" and not is_first})
+    appended = {piece.load for piece in gained if piece.mode == "append" and not is_first}
+    is_new = F.col(LOAD_COLUMN).isin(appended - {piece.load for piece in analysed})
     unread = current.read_located(gained.union(current.slices_in(unsound)))
     parts = unread.groupBy("date").agg(*partial_statistics(), F.count_if(is_new).alias("new_rows"))
     if grown:

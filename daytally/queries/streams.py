@@ -1,6 +1,7 @@
 """The streaming jobs, fed by replaying an input in several batches with a stop and restart after the first."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,4 +78,5 @@ def stream_merge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change log batch by batch and out of order; the table ends as after one merge of it all."""
     warehouse = new_warehouse(spark, sf_dir)
     store_timed_records(warehouse)
-    return _replay_through(jobs.merge_changes, warehouse, "record_changes", TIMED_TABLE)
+    merge = partial(jobs.merge_changes, state_partitions=spark.sparkContext.defaultParallelism)
+    return _replay_through(merge, warehouse, "record_changes", TIMED_TABLE)

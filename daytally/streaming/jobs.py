@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.errors import NotFound
 from daytally.functions.dates import is_valid_date, with_valid_date
 from daytally.functions.statistics import row_count, statistics
 from daytally.operators.compaction import compact
@@ -21,7 +22,6 @@ from daytally.streaming.running import StreamJob
 from daytally.tables.loads import ASIDE_COLUMN
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE, Partitioning
 from daytally.tables.table import Table
-from daytally.tables.task_sizes import MIB
 from daytally.tables.warehouse import Warehouse
 
 # State that grows with the data is kept off the heap, and can be rebuilt from its log in the checkpoint.
@@ -32,12 +32,10 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_ROWS_PER_STATE_PARTITION = 1_000_000
 # State that grows only with the calendar needs few partitions, and each costs a checkpoint file per batch.
 _SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 # Every batch leaves a small file in each day that it has late rows for. These are merged now and then.
 _BATCHES_PER_COMPACTION = 50
-_SMALL_FILE_BYTES = 32 * MIB
 
 
 def load_records(warehouse: Warehouse, feed: DataFrame, table: str) -> StreamJob:
@@ -64,18 +62,20 @@ def load_distinct(warehouse: Warehouse, records: DataFrame, table: str) -> Strea
     return StreamJob(records, _into_table(warehouse, table, lambda target, batch, _: append_unseen(target, batch)))
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame, table: str) -> StreamJob:
+def merge_changes(
+    warehouse: Warehouse, changes: DataFrame, table: str, state_partitions: int | None = None
+) -> StreamJob:
     """Merge a stream of inserts, updates and deletes into an existing table.
 
     Spark's state keeps the newest change of each id, deletes included, and a batch applies that one.
     So a change that arrives late can neither undo a newer one nor revive a deleted record.
 
-    The first run fixes the number of state partitions, each of which costs time in every batch. It is that
-    of the session's shuffles, unless neither the cores nor the table's rows call for so many.
+    The first run fixes `state_partitions` for good, by default at the session's shuffle partitions. Allow about
+    one per million ids that will ever change; each costs time in every batch.
     """
-    spark, stored_rows = warehouse.spark, warehouse.table(table).snapshot().row_count
-    useful = max(spark.sparkContext.defaultParallelism, stored_rows // _ROWS_PER_STATE_PARTITION)
-    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if not warehouse.table(table).exists:
+        raise NotFound(f"There is no table {table}")
+    partitions = state_partitions or warehouse.spark.conf.get("spark.sql.shuffle.partitions")
     settings = {**_LARGE_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     store = _into_table(warehouse, table, lambda target, batch, _: apply_changes(target, batch))
     return StreamJob(latest_changes(changes), store, settings)
@@ -102,7 +102,7 @@ def _into_table(
         target = warehouse.table(table)
         write(target, batch, number)
         if (number + 1) % _BATCHES_PER_COMPACTION == 0:
-            compact(target, small_bytes=_SMALL_FILE_BYTES)
+            compact(target)
 
     return store
 

@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.folders import scratch_folder
@@ -17,17 +18,26 @@ def read_deliveries(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay_input(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
-    """The rows that an input already holds, as a stream of about `batches` batches.
+def replay_input(
+    spark: SparkSession, folder: str, name: str, fewest_batches: int = 3, batch_bytes: int = 8 * 1024**3
+) -> DataFrame:
+    """An input's rows as a stream of about `fewest_batches` or more batches, none much above `batch_bytes`.
 
-    A batch is made of whole files. An input with enough files is read in place; one with fewer is first
-    copied to the scratch space in smaller files.
+    A batch is made of whole files. If the input's files are too large for that, they are first copied to the
+    scratch space as smaller ones. Otherwise they are read in place.
     """
     rows, path = read_input(spark, folder, name), input_path(folder, name)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        path = scratch_folder(spark, "replay").path
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    files_per_batch = max(round(file_count / batches), 1)
+    files = _measure_files(spark, path)
+    if files.number < fewest_batches or files.largest > batch_bytes:
+        pieces = max(fewest_batches, math.ceil(files.total / batch_bytes))
+        copy = scratch_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(copy.path)
+        copy.discard_at_exit()
+        path, files = copy.path, _measure_files(spark, copy.path)
+    files_per_batch = max(min(round(files.number / fewest_batches), batch_bytes // files.largest), 1)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _measure_files(spark: SparkSession, path: str) -> Row:
+    sizes = F.zeroifnull(F.sum("length")).alias("total"), F.max("length").alias("largest")
+    return spark.read.format("binaryFile").load(path).agg(F.count("*").alias("number"), *sizes).first()

@@ -7,5 +7,6 @@ table. Readers therefore never see half a load, and earlier versions stay readab
     <warehouse>/<table>/commits/0000000001.json
 
 What one load wrote into one partition is a *slice*. Slices never change; a write adds new ones and
-leaves displaced ones out of the next record.
+leaves displaced ones out of the next record. If it displaces only some files of a slice, the record
+names each remaining file as a slice of its own.
 """

@@ -67,26 +67,28 @@ class LoadWriter:
 
     def write_separately(self, rows: DataFrame, delivery_column: str) -> Load:
         """Write one load folder per value of `delivery_column`, all in a single Spark job."""
-        count = self._save(rows, delivery_column)
-        slices = ()
-        for number, delivery in enumerate(self._folder.partition_names()):
-            load = f"{self._folder.name}-{number}"
-            (self._folder / delivery).move_to(self._data / load)
-            slices += self._slices_of(load)
-        self._folder.discard()
-        return Load(slices, count)
-
-    def _save(self, rows: DataFrame, *folders: str, rebalance: bool = True, counted: str = "*") -> int:
+        prefix = f"{self._folder.name}-"
+        name = F.concat(F.lit(prefix.removeprefix(f"{LOAD_COLUMN}=")), F.hex(F.xxhash64(delivery_column)))
+        count = self._save(rows.withColumn(LOAD_COLUMN, name).drop(delivery_column))
+        loads = [load for load in self._data.partition_names() if load.startswith(prefix)]
+        return Load(tuple(path for load in loads for path in self._slices_of(load)), count)
+
+    def _save(self, rows: DataFrame, *, rebalance: bool = True, counted: str = "*") -> int:
+        """Write to the writer's own folder or, if the rows have a `LOAD_COLUMN`, to the folders that it names."""
+        target, folders = (self._data, [LOAD_COLUMN]) if LOAD_COLUMN in rows.columns else (self._folder, [])
         settings = write_settings(rows, partitioned=bool(folders or self._partitioning), rebalanced=rebalance)
         if rebalance:
             rows = rebalanced(rows, self._partitioning, *folders)
         if self._partitioning:
-            rows, folders = self._partitioning.assign(rows), (*folders, self._partitioning.column)
+            rows, folders = self._partitioning.assign(rows), [*folders, self._partitioning.column]
+            if rebalance and self._partitioning.day_of:
+                # In a sorted file, a filter on the time skips most pages.
+                rows = rows.sortWithinPartitions(*folders, self._partitioning.day_of)
         # Counting in the stage that writes takes each row once, even if tasks are repeated.
         written = Observation()
         writer = rows.observe(written, F.count(counted).alias("rows")).write.options(**_NO_MARKER, **self._options)
         with using_settings(rows.sparkSession, settings):
-            writer.partitionBy(*folders).parquet(self._folder.path)
+            writer.partitionBy(*folders).parquet(target.path, mode="append")
         return written.get["rows"]
 
     def _finish(self, count: int) -> Load:

@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.errors import DamagedTable, InvalidArgument
 from daytally.folders import Folder
 from daytally.functions.dates import EPOCH, parse_time, time_literal
+from daytally.functions.paths import footer_row_count
 from daytally.functions.statistics import row_count, summed_count
 from daytally.session import using_settings
 from daytally.sources.literals import literal_rows
@@ -19,15 +20,22 @@ from daytally.tables.commits import Commit
 from daytally.tables.loads import LOAD_COLUMN
 from daytally.tables.partitioning import BY_DATE, Partition
 
+FILE_COLUMN = "_file"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_METADATA = "_metadata struct<file_path: string, file_size: bigint>"
+_FILE_METADATA = "_metadata struct<file_path: string, file_name: string>"
 
 
 class Slice(NamedTuple):
-    """What one load wrote into one partition."""
+    """What one load wrote into one partition, or one `file` of that."""
 
     load: str
     partition: Partition = None
+    file: str | None = None
+
+    @property
+    def whole(self) -> "Slice":
+        return self._replace(file=None)
 
     @property
     def mode(self) -> str:
@@ -46,19 +54,32 @@ class Snapshot:
         self.partitioning = commit.partitioning
         self.partition_columns = [commit.partitioning.column] if commit.partitioning else []
         self.slice_columns = [LOAD_COLUMN, *self.partition_columns]
+        self.file_columns = [*self.slice_columns, FILE_COLUMN]
         self.slice_paths = {self._slice_at(path): path for path in commit.slices}
         self.partitions = {piece.partition for piece in self.slice_paths}
         self._data = data
         self._scans: dict[frozenset[Slice], DataFrame] = {}
+        self._counted_files: dict[Slice, int] = {}
 
     def slices_in(self, partitions: Iterable[Partition] | None) -> list[Slice]:
         """The slices of some partitions, or all slices for None."""
         wanted = self.partitions if partitions is None else set(partitions)
         return [piece for piece in self.slice_paths if piece.partition in wanted]
 
-    def slices_holding(self, located_rows: DataFrame) -> list[Slice]:
-        """The slices that some rows of `read_located` come from. Collects at most one row per slice."""
-        return [Slice(*place) for place in located_rows.select(self.slice_columns).distinct().collect()]
+    def files_holding(self, located_rows: DataFrame) -> list[Slice]:
+        """The files that some rows of `read_located` come from. Collects one row per file."""
+        return [self._file_of(row) for row in located_rows.select(self.file_columns).distinct().collect()]
+
+    def files_with(self, located_rows: DataFrame, condition: Column, copies: Column) -> list[Slice]:
+        """The files in which `condition` holds for some row, given all rows, each standing for so many `copies`.
+
+        The same pass counts the rows of these files, so that `count_rows` need not open them again.
+        """
+        figures = F.sum(copies).alias("rows"), F.bool_or(condition).alias("due")
+        by_file = located_rows.groupBy(self.file_columns).agg(*figures)
+        counted = {self._file_of(row): row.rows for row in by_file.filter("due").collect()}
+        self._counted_files |= counted
+        return list(counted)
 
     def changed_partitions(self, other: "Snapshot") -> set[Partition]:
         """The partitions whose files differ between two versions; all others hold the same rows."""
@@ -69,15 +90,27 @@ class Snapshot:
 
         If those are unreadable, the other slices are counted instead, so a damaged date can still be reloaded.
         """
-        others = self.slice_paths.keys() - set(slices)
-        if not others:
+        if all(piece in self._counted_files for piece in slices):
+            return sum(self._counted_files[piece] for piece in slices)
+        if self.slice_paths.keys() <= set(slices):
             return self.row_count
         try:
-            return self.read(slices).count() if slices else 0
+            return self.read(slices).count()
         except Py4JJavaError as failure:
             if "FAILED_READ_FILE" not in str(failure):
                 raise
-            return self.row_count - self.read(others).count()
+            return self.row_count - self.read(self.slices_without(slices)).count()
+
+    def slices_without(self, displaced: Collection[Slice]) -> list[Slice]:
+        """What is left if some slices or files go. A slice that loses only some files falls apart into the others."""
+        gone = set(displaced)
+        broken = {piece.whole for piece in gone - self.slice_paths.keys()}
+        gone |= broken
+        return [piece for piece in (*self.slice_paths, *self.list_files(broken)) if piece not in gone]
+
+    def path_of(self, piece: Slice) -> str:
+        """Where a slice, or a file of one, lies below the table's data folder."""
+        return self.slice_paths.get(piece) or f"{self.slice_paths[piece.whole]}/{piece.file}"
 
     def read(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """The rows of some slices, by default all, in the table's columns."""
@@ -102,32 +135,30 @@ class Snapshot:
 
     def read_with_partition(self) -> DataFrame:
         """All rows, with the derived day under which each is stored."""
-        return self.read_located().drop(LOAD_COLUMN, "_metadata")
+        return self.read_located().drop(LOAD_COLUMN, FILE_COLUMN)
 
     def read_with_version(self) -> DataFrame:
         """All rows, with the `version` that wrote each."""
         return self.read_located().select(*self.schema.names, _writing_version())
 
     def read_located(self, slices: Collection[Slice] | None = None) -> DataFrame:
-        """Rows together with their `slice_columns` and Spark's hidden `_metadata` column.
+        """Rows together with their `file_columns`.
 
         The files of a set of slices are listed only the first time that it is read.
         """
         chosen = frozenset(self.slice_paths if slices is None else slices)
         if chosen not in self._scans:
-            self._scans[chosen] = self._scan("parquet", self.schema, chosen)
+            rows = self._scan("parquet", self.schema, chosen)
+            self._scans[chosen] = rows.withColumn(FILE_COLUMN, F.col("_metadata.file_name")).drop("_metadata")
         return self._scans[chosen]
 
     def files(self) -> DataFrame:
         """One row per data file: `file_path`, its partition, the `version` that wrote it, `row_count`, `size_bytes`.
 
-        The scan selects no stored column, so it reads only the files' footers.
+        Tasks read each file's footer once, so the cost does not depend on the rows.
         """
-        return (
-            self.read_located()
-            .groupBy(F.col("_metadata.file_path").alias("file_path"), *self.partition_columns, _writing_version())
-            .agg(row_count(), F.max("_metadata.file_size").alias("size_bytes"))
-        )
+        counted = footer_row_count(self.spark, "file_path").alias("row_count")
+        return self.file_sizes().select("file_path", *self.partition_columns, _writing_version(), counted, "size_bytes")
 
     def partition_totals(self) -> DataFrame:
         """The `files` totalled per partition: `row_count`, `file_count` and `total_bytes`."""
@@ -140,10 +171,19 @@ class Snapshot:
             raise DamagedTable(f"Version {self.version} was committed with {self.row_count} rows but holds {stored}")
 
     def file_sizes(self, slices: Collection[Slice] | None = None) -> DataFrame:
-        """One row per data file: its `slice_columns` and `size_bytes`. No file is opened."""
+        """One row per data file: its `file_columns`, `file_path` and `size_bytes`. No file is opened."""
         chosen = self.slice_paths if slices is None else slices
         files = self._scan("binaryFile", StructType.fromDDL(_BINARY_FILE_SCHEMA), chosen)
-        return files.select(*self.slice_columns, F.col("length").alias("size_bytes"))
+        name, size = F.col("_metadata.file_name").alias(FILE_COLUMN), F.col("length").alias("size_bytes")
+        return files.select(*self.slice_columns, name, "_metadata.file_path", size)
+
+    def list_files(self, slices: Collection[Slice], smaller_than: int | None = None) -> dict[Slice, int]:
+        """The files of some slices and their sizes, optionally only the small ones."""
+        if not slices:
+            return {}
+        files = self.file_sizes(slices).drop("file_path")
+        chosen = files if smaller_than is None else files.filter(F.col("size_bytes") < smaller_than)
+        return {self._file_of(row): row.size_bytes for row in chosen.collect()}
 
     def _scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
         """A single file scan, however many loads the slices come from, so that Spark can prune it."""
@@ -152,16 +192,19 @@ class Snapshot:
             schema.add(self.partitioning.column, self.partitioning.data_type)
         if not slices:
             return literal_rows(self.spark, [], f"{schema.toDDL()}, {_FILE_METADATA}")
-        paths = sorted(f"{self._data.path}/{self.slice_paths[piece]}" for piece in slices)
+        paths = sorted(f"{self._data.path}/{self.path_of(piece)}" for piece in slices)
         # Spark would otherwise start one listing task per folder, and starting costs more than listing.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with using_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return self.spark.read.load(paths, file_format, schema, basePath=self._data.path)
 
     def _slice_at(self, path: str) -> Slice:
-        load_folder, _, partition_folder = path.partition("/")
-        partition = self.partitioning.partition_of(partition_folder) if self.partitioning else None
-        return Slice(load_folder.removeprefix(f"{LOAD_COLUMN}="), partition)
+        load_folder, *below = path.split("/")
+        partition = self.partitioning.partition_of(below.pop(0)) if self.partitioning else None
+        return Slice(load_folder.removeprefix(f"{LOAD_COLUMN}="), partition, *below)
+
+    def _file_of(self, row: Row) -> Slice:
+        return Slice(row[LOAD_COLUMN], row[self.partitioning.column] if self.partitioning else None, row[FILE_COLUMN])
 
 
 def _writing_version() -> Column:

@@ -1,7 +1,7 @@
 """Writing to a table. Every method either publishes one commit or leaves the table as it was."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from daytally.errors import NotFound, SchemaMismatch, WriteRefused
 from daytally.folders import Folder
+from daytally.session import using_settings
 from daytally.tables.commits import Commit, CommitLog
 from daytally.tables.loads import ASIDE_COLUMN, Load, LoadWriter, SetAside
 from daytally.tables.partitioning import Partition, Partitioning
@@ -149,21 +150,36 @@ class Table:
         self._publish(self._without(commit, before, before.slices_in(days)), marks)
         return commit.added_rows
 
-    def rewrite(self, slices: Collection[Slice], rows: DataFrame | None, mode: str, *, rebalance: bool = True) -> int:
-        """Swap some slices for `rows`, which may fall in any partition, or for nothing.
+    def rewrite(
+        self,
+        slices: Collection[Slice],
+        rows: DataFrame | None,
+        mode: str,
+        marks: dict | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> int:
+        """Swap some slices or single files for `rows`, which may fall in any partition, or for nothing.
 
         `mode` is one word that names the step in the history. Returns by how many rows the table shrank.
         """
         self._refuse_if_append_only(mode)
         base = self._existing_head()
         commit = self._with_load(base, mode, Load()) if rows is None else self._write(base, mode, rows, rebalance)
-        self._publish(self._without(commit, self.snapshot(), slices))
+        self._publish(self._without(commit, self.snapshot(), slices), marks)
         return base.total_rows - self._head.total_rows
 
-    def repack(self, slices: Collection[Slice], rows: DataFrame) -> None:
-        """Swap some slices for the same rows, written as one file per task and partition."""
-        written = self._write(self._existing_head(), "compact", rows, rebalance=False)
-        commit = self._without(written, self.snapshot(), slices)
+    def repack(self, slices: Collection[Slice], jobs: Iterable[tuple[DataFrame, Mapping[str, str]]]) -> None:
+        """Swap some slices or files for the same rows, in one version however many `jobs` write them.
+
+        A job is some of the rows and the session settings for them. It writes one file per task and partition.
+        """
+        base, written = self._existing_head(), Load()
+        for rows, settings in jobs:
+            with using_settings(self.spark, settings):
+                load = self._writer(base, "compact").write(rows, rebalance=False)
+            written = Load(written.slices + load.slices, written.rows + load.rows)
+        commit = self._without(self._with_load(base, "compact", written), self.snapshot(), slices)
         if commit.added_rows != commit.removed_rows:
             raise WriteRefused(f"Repacking turned {commit.removed_rows} rows into {commit.added_rows}")
         self._publish(commit)
@@ -189,6 +205,10 @@ class Table:
         properties = {key: value for key, value in {**self.properties, **changes}.items() if value is not None}
         self._publish(self._head.child(self._next_version, "set_properties", properties=properties))
 
+    def set_marks(self, marks: dict) -> None:
+        """Remember something without writing rows."""
+        self._publish(self._existing_head().child(self._next_version, "set_marks"), marks)
+
     def rollback(self, version: int) -> None:
         """Make an earlier version current again, with its schema and marks. No data file is touched."""
         self._refuse_if_append_only("rollback")
@@ -235,10 +255,10 @@ class Table:
         return base.child(self._next_version, mode, load.rows, slices=[*base.slices, *load.slices])
 
     def _without(self, commit: Commit, before: Snapshot, displaced: Collection[Slice]) -> Commit:
-        """The same version, less some slices of the one before."""
-        paths = {before.slice_paths[piece] for piece in displaced}
-        removed_rows = before.count_rows(displaced)
-        slices = [path for path in commit.slices if path not in paths]
+        """The same version, less some slices or files of the one before."""
+        earlier, removed_rows = set(before.slice_paths.values()), before.count_rows(displaced)
+        added = [path for path in commit.slices if path not in earlier]
+        slices = [*map(before.path_of, before.slices_without(displaced)), *added]
         return replace(commit, slices=slices, removed_rows=removed_rows, total_rows=commit.total_rows - removed_rows)
 
     def _publish(self, commit: Commit, marks: dict | None = None) -> None:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from daytally.session import source_bytes
 
 MIB = 1024 * 1024
+TARGET_FILE_BYTES = 128 * MIB
 
 # Parquet is about this many times as compact as shuffled rows.
 _COMPACTNESS = 3
-# The shuffled bytes that a task writes. A large load gets files of about 128 MiB. A smaller one is cut
+# The shuffled bytes that a task writes. A large load gets files of the target size. A smaller one is cut
 # finer, by a share of its source, so that a heavy date still keeps all cores busy.
 _MIN_TASK_BYTES = 8 * MIB
-_MAX_TASK_BYTES = 128 * MIB * _COMPACTNESS
+_MAX_TASK_BYTES = TARGET_FILE_BYTES * _COMPACTNESS
 _SOURCE_SHARES = 32
 # Reading a file counts as at least this part of a task's work, however small the file is.
 _FILES_PER_TASK = 32

@@ -10,10 +10,12 @@ from daytally import BY_DATE
 from daytally.errors import InvalidArgument, NotFound, RunFailed, SchemaMismatch
 from daytally.plans import runs
 from daytally.plans.analyze import ColumnMapping, analyze_all_dates, analyze_date, analyze_sources
-from daytally.plans.daily import run_day, run_days
+from daytally.plans.daily import METRICS_SCHEMA, run_day, run_days
 from daytally.plans.extract import extract_date, extract_or_append
+from daytally.plans.refresh import refresh_results
 from daytally.plans.runs import read_attempts, run_tasks
 from daytally.queries.common import reopen
+from daytally.tables.commits import CommitLog
 from tests.support import assert_rows, failing
 
 FIVE_PRODUCTS = [(number, f"Product {number}", number * 100.0, "2025-05-01") for number in range(1, 6)]
@@ -153,3 +155,45 @@ def test_killed_run_resumes_at_the_unfinished_task(warehouse):
         attempts(warehouse, run_id),
         [("load.all", 1, True, None, 1), ("sum", 1, False, None, None), ("sum", 2, True, None, 2)],
     )
+
+
+@pytest.mark.parametrize("kind", ["int", "decimal(12, 2)"])
+def test_sums_and_means_are_doubles_whatever_the_type_of_the_values(warehouse, records, kind):
+    source = records(*((1, "mug", value, "2025-05-01") for value in (1.0, 1.0, 2.0)))
+    jobs = [
+        lambda: run_day(warehouse, source.withColumn("value", source.value.cast(kind)), "sales", "2025-05-01"),
+        lambda: analyze_all_dates(warehouse, "sales"),
+        lambda: refresh_results(warehouse, "sales"),
+    ]
+    for job in jobs:
+        job()
+        figures = results(warehouse).select("total_value", "avg_value")
+        assert {kind for _, kind in figures.dtypes} == {"double"} and figures.collect() == [(4.0, 4 / 3)]
+
+
+def test_run_leaves_a_date_of_several_megabytes_in_one_file(spark, warehouse):
+    columns = "xxhash64(id) AS id", "md5(string(id)) AS name", "rand(1) AS value", "'2025-05-01' AS date"
+    source = spark.range(600_000, numPartitions=8).selectExpr(*columns)
+    run_id = run_day(warehouse, source, "sales", "2025-05-01", keep_days=True)
+    (process,) = read_attempts(warehouse, [run_id], METRICS_SCHEMA).filter("task = 'process'").collect()
+    assert process.metrics.compacted_files > 1
+    assert_rows(warehouse.table("sales").snapshot().files().select("row_count"), [(600_000,)])
+
+
+@pytest.mark.parametrize("stopped_table", ["sales", "sales_analysis"])
+def test_run_killed_with_its_files_written_is_resumed(warehouse, source, monkeypatch, stopped_table):
+    run_day(warehouse, source, "sales", "2025-05-02")
+    before, publish = warehouse.read(stopped_table).collect(), CommitLog.publish
+
+    def die_instead(log, *arguments):
+        if log.folder.path.endswith(f"/{stopped_table}/commits"):
+            raise KeyboardInterrupt
+        return publish(log, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CommitLog, "publish", die_instead)
+        run_day(warehouse, source, "sales", "2025-05-01", run_id="nightly")
+    assert_rows(warehouse.read(stopped_table), before)
+    run_day(reopen(warehouse), source, "sales", "2025-05-01", run_id="nightly")
+    assert_rows(warehouse.read("sales"), FIVE_PRODUCTS)
+    assert_rows(results(warehouse), [FIVE_PRODUCTS_RESULT])

@@ -116,6 +116,21 @@ def test_replay_stops_after_one_batch_and_goes_on_from_there(spark, tmp_path, fi
     assert {"numbers.parquet" in row.file_path for batch in batches for row in batch} == {files == 6}
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_replayed_batches_are_bounded_however_large_the_input_is(spark, tmp_path, files):
+    numbers = spark.range(12_000, numPartitions=files).selectExpr("xxhash64(id) AS id")
+    numbers.write.parquet(str(tmp_path / "numbers.parquet"))
+    sizes, stream = [], replay_input(spark, str(tmp_path), "numbers", batch_bytes=18_000)
+    run_stream(StreamJob(stream, lambda batch, _: sizes.append(batch.count())), str(tmp_path / "checkpoint"))
+    assert sizes == [2000] * 6
+
+
+def test_state_partitions_come_from_the_caller_and_not_from_the_table(warehouse, timed, sample_inputs):
+    warehouse.table("target", BY_CREATED_DAY).append(timed())
+    changes = replay_input(warehouse.spark, sample_inputs, "record_changes")
+    assert jobs.merge_changes(warehouse, changes, "target", 500).settings["spark.sql.shuffle.partitions"] == "500"
+
+
 def test_failure_of_a_single_batch_reaches_the_caller(spark, tmp_path):
     stream = replay_input(spark, write_inputs(tmp_path, {"product_names": [(1, "mug")]}), "product_names")
     with pytest.raises(StreamingQueryException, match="division by zero"):
