@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import parse_date, per_valid_date, utc_day, utc_now
 from daytally.functions.statistics import STATISTICS, statistics
-from daytally.tables.partitioning import BY_DATE
+from daytally.tables.catalog import CatalogTable
 from daytally.tables.schemas import require_columns
 from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
@@ -71,7 +71,7 @@ def analyze_date(
     result = daily_results(warehouse.read(table, [date])).observe(
         figures, *(F.max(name).alias(name) for name in STATISTICS)
     )
-    results = warehouse.table(output or result_table_of(table), BY_DATE)
+    results = warehouse.dated_target(output or result_table_of(table))
     if keep_days:
         stored = replace_results(results, result, [date])
     else:
@@ -88,21 +88,21 @@ def analyze_all_dates(warehouse: Warehouse, table: str, output: str | None = Non
     rows = warehouse.read(table)
     require_columns(rows, _NEEDED_COLUMNS)
     results = with_analysis_time(per_valid_date(rows, *statistics()).drop("day"))
-    warehouse.table(output or result_table_of(table), BY_DATE).replace(results, rebalance=False)
+    warehouse.dated_target(output or result_table_of(table)).replace(results, rebalance=False)
 
 
 def reanalyze_dates(warehouse: Warehouse, table: str, dates: Collection[str], output: str | None = None) -> int:
     """Replace the results of just `dates`; one without rows loses its result. Returns how many were stored."""
     results = daily_results(warehouse.read(table, dates))
-    return replace_results(warehouse.table(output or result_table_of(table), BY_DATE), results, dates)
+    return replace_results(warehouse.dated_target(output or result_table_of(table)), results, dates)
 
 
-def replace_results(table: Table, results: DataFrame, dates: Collection[str], **options) -> int:
+def replace_results(table: Table | CatalogTable, results: DataFrame, dates: Collection[str], **options) -> int:
     """Replace some dates of a result table that several jobs share, with the `options` of `replace_days`.
 
-    Some jobs store a figure of their own. The table gains such a column, and others leave it null.
+    Some jobs store a figure of their own. A warehouse table gains such a column, and others leave it null.
     """
-    if table.exists:
+    if isinstance(table, Table) and table.exists:
         for name, data_type in results.drop(*table.snapshot().schema.names).dtypes:
             table.add_column(name, data_type)
         results = results.to(table.snapshot().schema)

@@ -1,12 +1,12 @@
 """Loading by arrival time, so that late rows reach their date and its result."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.errors import WriteRefused
-from daytally.functions.dates import time_literal, utc_time, with_valid_date
+from daytally.functions.dates import time_literal, with_valid_date
+from daytally.plans.arrival_marks import mark_arrivals, unloaded_arrivals
 from daytally.plans.refresh import refresh_results
 from daytally.sources.inputs import RECORD_COLUMNS
 from daytally.tables.partitioning import BY_DATE
@@ -14,15 +14,13 @@ from daytally.tables.schemas import require_columns
 from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
-_LOADED_BEFORE = "loaded_before"
-
 
 def load_new_arrivals(warehouse: Warehouse, source: DataFrame, table: str, until: str | datetime | None = None) -> None:
     """Append the validly dated rows received since the last run, and refresh the results of their dates.
 
     The source must be complete before `until`, or without it, up to its latest `received_at`. Each
     table remembers its progress in the same commit as its rows, so a run that stops between the two
-    writes is finished by the next one.
+    writes is finished by the next one. Rows that a backfill has taken in the meantime are skipped.
     """
     require_columns(source, [*RECORD_COLUMNS, "received_at"])
     _append_arrivals(warehouse.table(table, BY_DATE), source, until)
@@ -30,17 +28,9 @@ def load_new_arrivals(warehouse: Warehouse, source: DataFrame, table: str, until
 
 
 def _append_arrivals(data: Table, source: DataFrame, until: str | datetime | None) -> None:
-    received_at, kind = F.col("received_at"), source.schema["received_at"].dataType
-    if _LOADED_BEFORE in data.marks:
-        source = source.filter(received_at >= time_literal(data.marks[_LOADED_BEFORE], kind))
-    elif data.exists and data.snapshot().row_count:
-        raise WriteRefused(f"Table {data.name} was not loaded by arrival time, so its rows would come again")
+    unloaded = unloaded_arrivals(data, source.filter(F.col("received_at").isNotNull()))
     if until is not None:
-        source = source.filter(received_at < time_literal(until, kind))
-
-    latest = source.agg(F.max(utc_time(source, "received_at"))).first()[0]
-    if latest is not None:
-        arrived = with_valid_date(source.filter(received_at <= time_literal(latest, kind)))
-        data.append(arrived.select(*RECORD_COLUMNS), {_LOADED_BEFORE: (latest + timedelta.resolution).isoformat()})
-    elif not data.exists:
-        data.append(source.select(*RECORD_COLUMNS).filter(F.lit(False)))
+        unloaded = unloaded.filter(F.col("received_at") < time_literal(until, source.schema["received_at"].dataType))
+    arrived, marks = mark_arrivals(unloaded)
+    if marks or not data.exists:
+        data.append(with_valid_date(arrived).select(*RECORD_COLUMNS), marks)

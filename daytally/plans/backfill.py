@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import calendar, date_range
 from daytally.operators.differences import find_differing_dates
-from daytally.plans.analyze import reanalyze_dates
+from daytally.plans.analyze import RESULT_SCHEMA, daily_results, reanalyze_dates, replace_results, result_table_of
 from daytally.plans.extract import records_of, reload_dates
+from daytally.tables.partitioning import BY_DATE
 from daytally.tables.warehouse import Warehouse
 
+_OUTDATED = "outdated_dates"
+
 
 def backfill(warehouse: Warehouse, source: DataFrame, table: str, first: str, last: str) -> None:
     """Reload and reanalyse the dates from `first` to `last`, both included."""
@@ -42,12 +45,18 @@ def backfill_missed(
 def backfill_changed(warehouse: Warehouse, source: DataFrame, table: str, first: str, last: str) -> list[str]:
     """Reload and reanalyse the days of the range whose stored rows differ from the source's, and return them.
 
-    This catches late rows, corrections at the source and loads that were appended twice. If the job stops
-    between its two writes, the rows are right but their results are not; `refresh_results` mends that.
+    This catches late rows, corrections at the source and loads that were appended twice. The days are marked in
+    the result table until they are analysed, so a job that stops after the reload is finished by the next one.
     """
-    dates = date_range(first, last)
+    dates, results = date_range(first, last), warehouse.table(result_table_of(table), BY_DATE)
     differing = find_differing_dates(records_of(source, dates), warehouse.read(table, dates))
     changed = sorted(day.date for day in differing.collect())
+    outdated = sorted({*changed, *results.marks.get(_OUTDATED, [])})
     if changed:
-        backfill_dates(warehouse, source, table, changed)
+        if not results.exists:
+            results.create(RESULT_SCHEMA)
+        results.set_marks({_OUTDATED: outdated})
+        reload_dates(warehouse, source, table, changed)
+    if outdated:
+        replace_results(results, daily_results(warehouse.read(table, outdated)), outdated, marks={_OUTDATED: []})
     return changed

@@ -1,4 +1,4 @@
-"""Extracting dates from the source into the date-partitioned data table."""
+"""Extracting dates from the source into the date-partitioned data table, be it the warehouse's or a catalog's."""
 
 import logging
 from collections.abc import Collection
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import parse_date
+from daytally.plans.arrival_marks import is_loaded_by_arrival, mark_reload
 from daytally.sources.inputs import RECORD_COLUMNS
-from daytally.tables.partitioning import BY_DATE
 from daytally.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def records_of(source: DataFrame, dates: Collection[str]) -> DataFrame:
 def extract_date(warehouse: Warehouse, source: DataFrame, table: str, date: str) -> int:
     """Create the table, or replace all of it, with one date. Returns the number of rows."""
     parse_date(date)
-    return warehouse.table(table, BY_DATE).replace(records_of(source, [date]))
+    return warehouse.dated_target(table).replace(records_of(source, [date]))
 
 
 def extract_or_append(warehouse: Warehouse, source: DataFrame, table: str, date: str) -> int:
@@ -35,11 +35,15 @@ def extract_or_append(warehouse: Warehouse, source: DataFrame, table: str, date:
         return extract_date(warehouse, source, table, date)
     except Exception as failure:
         log.error("Could not replace %s, appending instead: %s", table, failure)
-    return warehouse.table(table, BY_DATE).append(records_of(source, [date]))
+    return warehouse.dated_target(table).append(records_of(source, [date]))
 
 
 def reload_dates(warehouse: Warehouse, source: DataFrame, table: str, dates: Collection[str]) -> int:
     """Replace just `dates` with what the source now holds for them. Returns the number of rows."""
     for date in dates:
         parse_date(date)
-    return warehouse.table(table, BY_DATE).replace_days(records_of(source, dates), dates)
+    target = warehouse.dated_target(table)
+    if is_loaded_by_arrival(target):
+        rows, marks = mark_reload(target, source.filter(F.col("date").isin(*dates)), dates)
+        return target.replace_days(rows.select(*RECORD_COLUMNS), dates, marks)
+    return target.replace_days(records_of(source, dates), dates)

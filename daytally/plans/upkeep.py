@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
 from daytally.functions.dates import parse_date, try_parse_date
@@ -13,8 +14,11 @@ from daytally.plans.refresh import refresh_results
 from daytally.reports.products import listed_names
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.snapshot import Slice
+from daytally.tables.table import Table
 from daytally.tables.warehouse import Warehouse
 
+_ARCHIVE = "archive"
+
 
 def delete_unlisted(warehouse: Warehouse, table: str, product_list: DataFrame) -> int:
     """Delete the rows of products that are not on the list; null ids stay. Returns how many went."""
@@ -43,8 +47,9 @@ def archive_before(warehouse: Warehouse, table: str, archive: str, cutoff: str)
     """Move the dates before `cutoff` to the archive table. Returns how many rows left the live table.
 
     Rows are copied first and dropped afterwards. The archive notes which slices it has copied, so a
-    job that stopped in between is finished by running it again. Late rows for an archived date join
-    those already there. Rows without a readable date stay.
+    job that stopped in between is finished by running it again. If copied slices were rewritten in
+    the meantime, their copy is withdrawn and made anew. Late rows for an archived date join those already
+    there. Rows without a readable date stay.
     """
     cutoff_day = parse_date(cutoff)
     live, target = warehouse.table(table), warehouse.table(archive, BY_DATE)
@@ -53,7 +58,18 @@ def archive_before(warehouse: Warehouse, table: str, archive: str, cutoff: str)
         raise InvalidArgument("Archiving needs a table partitioned by date and an archive of another name")
     due = snapshot.slices_in(date for date in snapshot.partitions if (try_parse_date(date) or cutoff_day) < cutoff_day)
     mark = f"copied_from:{table.lower()}"
-    uncopied = set(due) - {Slice(*piece) for piece in target.marks.get(mark, [])}
-    if uncopied or not target.exists:
-        target.append(snapshot.read(uncopied), {mark: due}, rebalance=False)
-    return live.rewrite(due, None, "archive") if due else 0
+    earlier = target.marks.get(mark, {"version": snapshot.version, "slices": []})
+    copied = {Slice(*piece) for piece in earlier["slices"]}
+    uncopied, vanished = set(due) - copied, copied - set(due)
+    note = {mark: {"version": snapshot.version, "slices": due}}
+    if vanished and not _archived_since(live, earlier["version"]):
+        stored = target.snapshot().slices_in(piece.partition for piece in vanished)
+        rest = target.snapshot().read(stored).exceptAll(live.snapshot(earlier["version"]).read(vanished))
+        target.rewrite(stored, rest.unionByName(snapshot.read(uncopied)), "recopy", note)
+    elif uncopied or not target.exists:
+        target.append(snapshot.read(uncopied), note, rebalance=False)
+    return live.rewrite(due, None, _ARCHIVE) if due else 0
+
+
+def _archived_since(live: Table, version: int) -> bool:
+    return not live.history().filter((F.col("mode") == _ARCHIVE) & (F.col("version") > version)).isEmpty()

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.folders import scratch_folder
 from daytally.functions.statistics import STATISTICS, row_count
 from daytally.plans.analyze import (
     RESULT_SCHEMA,
@@ -43,6 +44,30 @@ def extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(TABLE)
 
 
+DATE_AND_ITS_RESULT_SQL = f"""
+    SELECT 'data' AS kind, *, NULL::BIGINT AS record_count, NULL::DOUBLE AS total_value, NULL::DOUBLE AS avg_value
+    FROM ({EXTRACTED_DATE_SQL})
+    UNION ALL (
+        SELECT 'result', NULL, NULL, NULL, date, {STATISTICS_SQL} FROM product_feed
+        WHERE date IN ('2025-04-30', '2025-05-01') GROUP BY date ORDER BY date DESC LIMIT 1)"""
+
+
+def catalog_extract_analyze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract and analyse two dates into a new database of the session's catalog, and read it with plain SQL."""
+    warehouse, location = new_warehouse(spark, sf_dir), scratch_folder(spark, "database")
+    database = location.name.replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION :location", {"location": location.path})
+    data, results = f"{database}.{TABLE}", f"{database}.{RESULTS}"
+    for date in ("2025-04-30", "2025-05-01"):
+        extract_date(warehouse, warehouse.read("product_feed"), data, date)
+        analyze_date(warehouse, data, date, results)
+    return spark.sql(
+        f"""SELECT 'data' AS kind, id, name, value, date, NULL AS record_count, NULL AS total_value, NULL AS avg_value
+        FROM {data}
+        UNION ALL SELECT 'result', NULL, NULL, NULL, date, record_count, total_value, avg_value FROM {results}"""
+    )
+
+
 APPENDED_EXTRACTS_SQL = f"""
     SELECT id, name, value, date FROM product_feed WHERE date IN ('2025-04-30', '2025-05-01')
     UNION ALL {EXTRACTED_DATE_SQL}"""

@@ -10,7 +10,8 @@ from daytally.errors import InvalidArgument, NotFound
 from daytally.folders import Folder
 from daytally.sources.inputs import read_input
 from daytally.sources.literals import literal_rows
-from daytally.tables.partitioning import Partitioning
+from daytally.tables.catalog import CatalogTable
+from daytally.tables.partitioning import BY_DATE, Partitioning
 from daytally.tables.table import Table
 
 TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -40,6 +41,10 @@ class Warehouse:
             raise InvalidArgument(f"{name!r} is not a table name: use a letter, then letters, digits or underscores")
         return Table(name, self.folder / name.lower(), partitioning)
 
+    def dated_target(self, name: str) -> Table | CatalogTable:
+        """A table partitioned by date to load into: one of the warehouse or, for a name with dots, of a catalog."""
+        return CatalogTable(self.spark, name) if "." in name else self.table(name, BY_DATE)
+
     def create_table(
         self,
         name: str,

@@ -1,5 +1,6 @@
 """Merging, deleting, updating, archiving, compacting and comparing stored rows."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -111,11 +112,9 @@ def test_second_repair_removes_nothing(warehouse, table):
     assert_rows(warehouse.read("sales_analysis").drop("analysis_time"), [("2025-05-01", 1, 1.0, 1.0)])
 
 
-@pytest.mark.parametrize(("rows_worth_a_job", "commits"), [(100, 1), (1, 3)], ids=["small table", "large table"])
-def test_repair_opens_only_dates_that_changed_since_the_last(table, records, monkeypatch, rows_worth_a_job, commits):
-    monkeypatch.setattr(copies, "_ROWS_WORTH_A_JOB", rows_worth_a_job)
+def test_repair_is_one_version_and_opens_only_dates_that_changed_since_the_last(table, records):
     assert copies.remove_repeats(table) == 1
-    assert table.snapshot().version == 1 + commits
+    assert table.snapshot().version == 2
     assert_rows(table.read(), [MUG, NAMELESS, ANONYMOUS])
     spoil(file_paths(table, "date < '2025-05-03'"))
     table.append(records(ANONYMOUS, ANONYMOUS))
@@ -147,6 +146,35 @@ def test_busy_hour_is_compared_whole_but_not_the_rest_of_its_day(spark, warehous
         assert_rows(candidates, [late, *stored[-5:]])
 
 
+def test_search_for_copies_pushes_their_times_into_the_scan_of_sorted_files(warehouse, timed, monkeypatch):
+    stored = [(minute, None, 0.0, datetime(2025, 5, 1, hour, minute)) for minute in range(5) for hour in range(24)]
+    table = warehouse.table("timed", BY_CREATED_DAY)
+    table.append(timed(*stored))
+    assert [row.created_at for row in table.read().collect()] == sorted(row[3] for row in stored)
+    monkeypatch.setattr(copies, "_MOST_TIME_RANGES", 2)
+    snapshot, repeated = table.snapshot(), [stored[hour] for hour in (1, 2, 20)]
+    candidates = copies.read_possible_copies(snapshot, snapshot.slices_in(None), timed(*repeated))
+    assert_rows(candidates, repeated)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at,2025-05-01T20:00\)", plan_of(candidates))
+
+
+@pytest.mark.parametrize("archive_is_compacted", [False, True])
+def test_stopped_archiving_doubles_nothing_after_a_compaction(warehouse, table, records, archive_is_compacted):
+    archive_before(warehouse, "sales", "old_sales", "2025-05-02")
+    table, late = warehouse.table("sales"), (7, "late", 7.0, "2025-05-01")
+    table.append(records(MUG))
+    table.append(records(late))
+    table.set_append_only()
+    with pytest.raises(WriteRefused):
+        archive_before(warehouse, "sales", "old_sales", "2025-05-02")
+    table.set_append_only(False)
+    assert compact(table) == 2
+    if archive_is_compacted:
+        compact(warehouse.table("old_sales"))
+    assert [archive_before(warehouse, "sales", "old_sales", "2025-05-02") for _ in range(2)] == [2, 0]
+    assert_rows(warehouse.read("old_sales"), [MUG, MUG, MUG, late])
+
+
 def test_stopped_archiving_is_finished_and_late_rows_join_the_archive(warehouse, table, records):
     untouched, late = file_paths(table, "date > '2025-05-01'"), (7, "late", 7.0, "2025-05-01")
     table.set_append_only()
@@ -202,24 +230,35 @@ def test_compaction_fills_several_files_evenly(spark, warehouse, partitioning):
     assert table.read().exceptAll(rows).isEmpty() and table.snapshot().row_count == 200_000
 
 
-def test_heavy_dates_are_compacted_without_a_shuffle_and_in_steps(spark, warehouse, monkeypatch):
+def test_heavy_dates_are_compacted_without_a_shuffle_and_in_one_version(spark, warehouse, monkeypatch):
     rows = spark.range(180_000).selectExpr("xxhash64(id) AS id", "concat('2025-05-0', id % 3 + 1) AS date")
     table, plans, repack = warehouse.table("large", BY_DATE), [], Table.repack
     table.append_separately(rows.withColumn("delivery", F.pmod("id", F.lit(6))), "delivery")
 
-    def watched(self, slices, packed):
-        plans.append(plan_of(packed))
-        repack(self, slices, packed)
+    def watched(self, slices, jobs):
+        plans.extend(plan_of(packed) for packed, _ in jobs)
+        repack(self, slices, jobs)
 
     monkeypatch.setattr(Table, "repack", watched)
     monkeypatch.setattr(compaction, "_SCANS_PER_JOB", 2)
     assert compact(table, target_bytes=280_000) == 18
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert table.snapshot().version == 2
     assert_rows(table.snapshot().partition_totals().select("row_count", "file_count"), [(60_000, 2)] * 3)
     assert table.read().exceptAll(rows).isEmpty()
 
 
+def test_tiny_files_beside_full_ones_are_merged_and_the_full_ones_stay(spark, warehouse):
+    numbers = spark.range(120_000, numPartitions=4).union(spark.range(-10, 0, numPartitions=10))
+    rows, table = numbers.selectExpr("xxhash64(id) AS id", "'2025-05-01' AS date"), warehouse.table("mixed", BY_DATE)
+    table.append(rows, rebalance=False)
+    full = file_paths(table, "row_count > 1")
+    assert [compact(table, target_bytes=250_000) for _ in range(2)] == [10, 0]
+    assert len(full) == 4 and len(file_paths(table) - full) == 1 and full < file_paths(table)
+    assert table.read().exceptAll(rows).isEmpty() and table.read().count() == table.snapshot().row_count == 120_010
+
+
 def test_repacking_that_loses_rows_is_not_published(warehouse, table):
     with pytest.raises(WriteRefused):
-        table.repack(table.snapshot().slices_in(None), table.read().distinct())
+        table.repack(table.snapshot().slices_in(None), [(table.read().distinct(), {})])
     assert_rows(warehouse.read("sales"), [MUG, MUG, NAMELESS, ANONYMOUS])
