@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import is_valid_date, padded_date, time_literal, utc_day, utc_now
 from daytally.functions.statistics import row_count
 from daytally.plans.analyze import daily_results, result_table_of
+from daytally.session import using_settings
 from daytally.sources.inputs import RECORD_COLUMNS, RECORD_SCHEMA
 from daytally.sources.line_formats import LineFormat
 from daytally.sources.text_files import numbered_lines
@@ -60,12 +61,13 @@ def load_lines(
 
     target, quarantine = warehouse.table(table, BY_DATE), warehouse.table(line_quarantine_of(table))
     origin = [name for name in _ORIGIN if not target.exists or name in target.snapshot().schema.names]
-    parsed = line_format.parse(lines.filter(F.col("file_name").endswith(line_format.suffix)), RECORD_SCHEMA)
     date = F.when(F.col("well_formed") & is_valid_date(), F.col("date"))
     reason = F.when(F.col("well_formed"), "bad_date").otherwise("malformed").alias("reason")
-    sifted = _sift(parsed.select("*", "record.*"), date, F.struct(*_ORIGIN, "raw_line", reason))
     set_aside = partial(append, quarantine, rebalance=False)
-    append(target, sifted.select(*RECORD_COLUMNS, *origin, ASIDE_COLUMN), set_aside=set_aside)
+    with using_settings(warehouse.spark, line_format.settings):
+        parsed = line_format.parse(lines.filter(F.col("file_name").endswith(line_format.suffix)), RECORD_SCHEMA)
+        sifted = _sift(parsed.select("*", "record.*"), date, F.struct(*_ORIGIN, "raw_line", reason))
+        append(target, sifted.select(*RECORD_COLUMNS, *origin, ASIDE_COLUMN), set_aside=set_aside)
 
 
 def load_validated(warehouse: Warehouse, source: DataFrame, table: str) -> None:

@@ -9,7 +9,7 @@ something only where `well_formed` is true.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -34,7 +34,12 @@ _JSON_KINDS = {
     DoubleType(): ["VOID", "BIGINT", "DECIMAL", "DOUBLE"],
     StringType(): ["VOID", "STRING"],
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def parse_csv(lines: DataFrame, schema: str) -> DataFrame:
@@ -77,14 +82,15 @@ def parse_json(lines: DataFrame, schema: str) -> DataFrame:
 
 
 class LineFormat(NamedTuple):
-    """The ending of a format's file names, and its parser."""
+    """The ending of a format's file names, its parser, and the session settings to run that under."""
 
     suffix: str
     parse: Callable[[DataFrame, str], DataFrame]
+    settings: Mapping[str, str]
 
 
-CSV = LineFormat(".csv", parse_csv)
-JSON_LINES = LineFormat(".jsonl", parse_json)
+CSV = LineFormat(".csv", parse_csv, {})
+JSON_LINES = LineFormat(".jsonl", parse_json, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def _declared_fields(schema: str) -> list[StructField]:

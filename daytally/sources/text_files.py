@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daytally.errors import InvalidArgument
+from daytally.folders import Folder
 from daytally.functions.paths import plain_path
 from daytally.operators.joins import join_lookup, stage_lookup
 from daytally.operators.staging import staging_scope
@@ -21,7 +23,11 @@ def numbered_lines(spark: SparkSession, folder: str, suffix: str) -> Iterator[Da
     Spark cuts a large file into splits that different tasks read. A line's number is its position in
     its split plus the lines of the earlier splits, so no file has to pass through one task. A first scan
     counts those. The lines must be read inside the block, where Spark cuts the files the same way again.
+
+    Spark cannot read files whose names start with `_` or `.`, so a folder that holds any is refused.
     """
+    if hidden := Folder(spark, folder).names_like(f"[_.]*{suffix}"):
+        raise InvalidArgument(f"Rename the files {hidden} in {folder}: Spark would skip them as hidden")
     with using_settings(spark, _current_cuts(spark)), staging_scope():
         positioned = spark.read.text(folder, pathGlobFilter=f"*{suffix}").select(
             plain_path("_metadata.file_name").alias("file_name"),

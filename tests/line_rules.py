@@ -39,6 +39,7 @@ ODD_JSON_LINES = [
     *(f"{{{member}, {_DATE}}}" for member in ('"name": ""', '"ID": "x"', '"other": {"id": [1, {"a": 1, "a": 2}]}')),
     *(f"{{{member}, {_DATE}}}" for member in ('"id": "x", "id": 2', '"id": 2, "id": "x"', '"id": 2, "id": null')),
     *(f"{{{member}, {_DATE}}}" for member in ('"date": 5', '"fault": 1', '"other": NaN', '"other": [1,]', "id: 1")),
+    *(f"{{{member}, {_DATE}}}" for member in ('"name": {"a": 1, "a": 2}, "name": "x"', f'"value": 0.{"3" * 1200}')),
     *(f'{{"id": {text}, {_DATE}}}' for text in (2**63 - 1, -(2**63), 2**63, "1.0", "1e2", '"1"', "01", "true", "[1]")),
     *(f'{{"value": {text}, {_DATE}}}' for text in (3, 10**50, "1e-400", "0.100000000000000005551115123", "-1E+2")),
     *(f'{{"value": {text}, {_DATE}}}' for text in ("1e999", "NaN", "-Infinity", ".5", "1.", "+1")),

@@ -4,11 +4,12 @@ import random
 from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from daytally import BY_DATE
-from daytally.errors import SchemaMismatch
+from daytally.errors import InvalidArgument, SchemaMismatch
 from daytally.functions.dates import utc_now
 from daytally.plans.intake import insert_stamped, load_files
 from daytally.queries.loads import csv_feed_load, json_feed_load
@@ -81,6 +82,14 @@ def test_named_deliveries_are_loaded_once_and_bad_lines_keep_their_place(warehou
     )
 
 
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv"])
+def test_folder_with_a_file_that_spark_would_skip_is_refused(warehouse, inbox, name):
+    Path(inbox, name).write_text("id,name,value,date\n5,cup,1,2025-05-01\n")
+    with pytest.raises(InvalidArgument, match=name):
+        load_files(warehouse, inbox, CSV, "sales")
+    assert warehouse.table_names() == []
+
+
 def test_existing_table_keeps_its_columns(warehouse, inbox):
     warehouse.create_table("sales", RECORD_SCHEMA, BY_DATE)
     load_files(warehouse, inbox, CSV, "sales")
