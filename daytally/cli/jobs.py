@@ -19,7 +19,7 @@ from daytally.cli.commands import (
     command,
     reads,
 )
-from daytally.errors import InvalidArgument, RunFailed
+from daytally.errors import RunFailed
 from daytally.functions.dates import pad_date, parse_time, utc_now
 from daytally.plans import analyze as analysis
 from daytally.plans import backfill as backfills
@@ -44,17 +44,6 @@ _STREAMS = {
     "distinct": (streams.load_distinct, INPUT_SCHEMAS["timed_records"]),
     "merge": (streams.merge_changes, INPUT_SCHEMAS["record_changes"]),
 }
-# Spark would apply these statements to the session's own catalog. The warehouse has commands for them.
-_COMMANDS_BY_STATEMENT = {
-    "ALTER": "add-column or properties",
-    "CALL": "compact or rollback",
-    "CREATE": "create or sql --save-as",
-    "DELETE": "delete",
-    "INSERT": "insert",
-    "MERGE": "merge",
-    "SHOW": "tables, partitions or properties",
-    "UPDATE": "update",
-}
 _OUTPUT = Option("--output", metavar="TABLE", help="the result table (default: <table>_analysis)")
 
 
@@ -63,14 +52,7 @@ def _mapping(text: str) -> tuple[str, analysis.ColumnMapping]:
     return source, analysis.ColumnMapping(*columns.split(","))
 
 
-def _query(text: str) -> str:
-    for statement, commands in _COMMANDS_BY_STATEMENT.items():
-        if text.lstrip().upper().startswith(statement):
-            raise InvalidArgument(f"{statement} does not reach the warehouse's tables; use the command {commands}")
-    return text
-
-
-_STATEMENT = Option("statement", type=_query, help="a Spark SQL query, in which :NAME stands for a parameter")
+_STATEMENT = Option("statement", help="a Spark SQL query, in which :NAME stands for a parameter")
 _PARAMETERS = assignments("--param", "the text that a parameter stands for")
 
 
@@ -223,7 +205,7 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
 
 @command(_STATEMENT, _PARAMETERS, gives_rows=True)
 def sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Run a SQL statement over the tables and inputs."""
+    """Run a SQL query over the tables and inputs."""
     return run_sql(warehouse, options.statement, dict(options.param))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
+from daytally.plans.statements import parse_query, rename_tables
 from daytally.session import using_settings
 from daytally.tables.schemas import match_by_position
 from daytally.tables.table import Table
@@ -17,6 +18,7 @@ from daytally.tables.warehouse import Warehouse
 
 Job = Callable[[Warehouse, list[str]], object]
 
+_VERSION = re.compile("v[0-9]+")
 _METADATA_VIEWS: dict[str, Callable[[Table], DataFrame]] = {
     "history": Table.history,
     "snapshots": lambda table: table.history().filter(F.col("mode") != "rollback").drop("entry"),
@@ -26,11 +28,19 @@ _METADATA_VIEWS: dict[str, Callable[[Table], DataFrame]] = {
 
 
 def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run Spark SQL in which tables and inputs go by their names and `:name` stands for a parameter.
+    """Run a Spark SQL query in which tables and inputs go by their names and `:name` stands for a parameter.
 
-    Spark binds the parameters as values, so they are never read as SQL. `<table>__history`,
-    `__snapshots`, `__files` and `__partitions` describe a table, and `<table>__v3` is its version 3.
+    Spark binds the parameters as values, so they are never read as SQL. `<table>.history`, `.snapshots`,
+    `.files` and `.partitions` describe a table, and `<table>.v3` is its version 3; `__` may stand for the dot.
+    Statements that define or change anything are refused.
     """
+    stored = set(warehouse.folder.names())
+
+    def view_name(table: str, aspect: str) -> str | None:
+        is_known = table in stored and (aspect in _METADATA_VIEWS or _VERSION.fullmatch(aspect))
+        return f"{table}__{aspect}" if is_known else None
+
+    statement = rename_tables(statement, parse_query(warehouse.spark, statement), view_name)
     with ExitStack() as views:
         for name, rows in _mentioned_tables(warehouse, statement):
             views.enter_context(_temporary_view(name, rows))
@@ -68,7 +78,7 @@ def _mentioned_tables(warehouse: Warehouse, statement: str) -> Iterator[tuple[st
             yield word, warehouse.read(inputs.get(word, word))
         elif name in stored and aspect in _METADATA_VIEWS:
             yield word, _METADATA_VIEWS[aspect](warehouse.table(name))
-        elif name in stored and re.fullmatch("v[0-9]+", aspect):
+        elif name in stored and _VERSION.fullmatch(aspect):
             yield word, warehouse.table(name).snapshot(int(aspect[1:])).read()
 
 
@@ -78,8 +88,7 @@ def _temporary_view(name: str, rows: DataFrame) -> Iterator[None]:
     spark = rows.sparkSession
     shadows_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
     shadowed = spark.table(name) if shadows_view else None
-    # Behind a projection the files are safe from INSERT statements.
-    rows.select("*").createOrReplaceTempView(name)
+    rows.createOrReplaceTempView(name)
     try:
         yield
     finally:

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import ParseException
 
 from daytally import BY_CREATED_DAY, BY_DATE, Warehouse
 from daytally.errors import InvalidArgument, SchemaMismatch
@@ -48,6 +48,38 @@ def test_snapshots_partitions_and_earlier_versions_can_be_queried(warehouse, rec
     assert_rows(run_sql(warehouse, statement), [(3, 2, 2, 3, 2)])
 
 
+def test_dotted_names_describe_a_table_wherever_a_table_can_stand(warehouse):
+    statement = """
+        WITH loads AS (SELECT mode FROM Sales . `History`) -- sales.files
+        SELECT mode, '\U0001f33f sales.files', (SELECT count(*) FROM sales.files WHERE date >= :day), sales.history
+        FROM loads, (SELECT max(added_rows) AS history FROM sales.snapshots) sales
+        WHERE EXISTS (SELECT 1 FROM sales.v1);"""
+    found = run_sql(warehouse, statement, {"day": "2025-05-02"})
+    assert_rows(found, [("replace_table", "\U0001f33f sales.files", 1, 2)])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "DROP TABLE sales",
+        "-- a new table\nCREATE TABLE lost (id int) USING parquet",
+        "WITH rows AS (SELECT * FROM sales) INSERT INTO sales SELECT * FROM rows",
+        "TRUNCATE TABLE sales",
+    ],
+)
+def test_statement_that_is_no_query_is_refused(spark, warehouse, statement):
+    with pytest.raises(InvalidArgument, match="Only queries"):
+        run_sql(warehouse, statement)
+    assert warehouse.read("sales").count() == 2 and not spark.catalog.tableExists("lost")
+
+
+def test_queries_can_be_described_and_explained_but_not_misspelt(warehouse):
+    assert run_sql(warehouse, "DESCRIBE sales").count() == 4
+    assert "Physical Plan" in run_sql(warehouse, "EXPLAIN SELECT * FROM sales").first().plan
+    with pytest.raises(ParseException):
+        run_sql(warehouse, "SELEKT 1")
+
+
 def test_inserted_values_count_by_position_and_the_clock_is_utc(warehouse):
     warehouse.create_table("timed", TIMED_SCHEMA, BY_CREATED_DAY)
     values = "VALUES (1, 'mug', 10.5, current_timestamp()), (2, :name, 20.5, current_timestamp())"
@@ -81,7 +113,7 @@ def test_views_of_the_session_are_left_as_they_were(spark, warehouse):
 @pytest.mark.parametrize("name", ["sales", "product_names"])
 def test_statement_cannot_overwrite_files(warehouse, name):
     before = warehouse.read(name).collect()
-    with pytest.raises(AnalysisException):
+    with pytest.raises(InvalidArgument, match="Only queries"):
         run_sql(warehouse, f"INSERT OVERWRITE {name} VALUES ({', '.join(['NULL'] * len(before[0]))})")
     assert_rows(warehouse.read(name), before)
 
