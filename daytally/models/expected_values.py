@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import pad_date, with_valid_date
 from daytally.functions.statistics import is_finite, row_count
 from daytally.models.trends import dated_before, days_after
+from daytally.operators.staging import stage
 
 # The quartiles, and both middle values of an even count.
 _QUANTILES = [0.25, 0.5, 0.5 + 1e-9, 0.75]
+# Evenly spaced quantiles that stand for a product's values in the median of all products.
+_PROFILE = [(step + 0.5) / 15 for step in range(15)]
+_BINS_PER_FACTOR_E = 200
 _QUANTILE_ACCURACY = 1000
 # A drift counts once it rests on this many rows and exceeds this many standard errors.
 _DRIFT_MIN_ROWS = 30
@@ -16,16 +20,15 @@ _DRIFT_MIN_ERRORS = 3
 
 
 def fit_value_model(training: DataFrame, origin: str) -> DataFrame:
-    """One row per product: its median, its quartiles and its relative drift per day around `origin`.
+    """One row per product: its median, quartiles, `profile` and relative drift per day around `origin`.
 
     Outliers barely move the median. The drift is the slope of the values' logarithms, shrunk to zero
     as it approaches its own uncertainty.
     """
-    points = training.filter(F.col("id").isNotNull()).select(
-        "id", "value", F.log("value").alias("level"), days_after(origin).alias("day")
-    )
+    points = training.select("id", "value", F.log("value").alias("level"), days_after(origin).alias("day"))
     products = points.groupBy("id").agg(
-        _quantiles(),
+        F.percentile_approx("value", _QUANTILES + _PROFILE, _QUANTILE_ACCURACY).alias("quantiles"),
+        row_count("value_count"),
         F.count("level").alias("rows"),
         F.regr_avgx("level", "day").alias("mean_day"),
         F.regr_sxy("level", "day").alias("covariation"),
@@ -39,11 +42,13 @@ def fit_value_model(training: DataFrame, origin: str) -> DataFrame:
     has_history = (F.col("rows") >= _DRIFT_MIN_ROWS) & (F.col("day_variation") >= F.col("rows"))
     return products.select(
         "id",
-        _median().alias("median"),
+        (F.col("quantiles")[1] / 2 + F.col("quantiles")[2] / 2).alias("median"),
         F.col("quantiles")[0].alias("lower_quartile"),
         F.col("quantiles")[3].alias("upper_quartile"),
         F.zeroifnull("mean_day").alias("mean_day"),
         F.when(has_history, slope * trust).otherwise(0.0).alias("drift"),
+        F.slice("quantiles", len(_QUANTILES) + 1, len(_PROFILE)).alias("profile"),
+        "value_count",
     )
 
 
@@ -51,10 +56,10 @@ def predict_values(records: DataFrame, first_day: str) -> DataFrame:
     """Learn from the finite values before `first_day`, and predict one for every later product and date.
 
     The prediction follows the product's drift but stays between its quartiles. Null and unseen ids get
-    the median of all training values.
+    about the median of all training values. The training rows and the later ones are each read once.
     """
     training = dated_before(records, first_day).filter(is_finite(F.col("value")))
-    overall_median = training.agg(_quantiles()).select(_median()).scalar()
+    model = stage(fit_value_model(training, first_day))
     wanted = (
         with_valid_date(records.filter(F.col("date") >= pad_date(first_day)))
         .groupBy("id", "date")
@@ -62,14 +67,15 @@ def predict_values(records: DataFrame, first_day: str) -> DataFrame:
     )
     drifted = F.col("median") * F.exp(F.col("drift") * (days_after(first_day) - F.col("mean_day")))
     bounded = F.least(F.greatest(drifted, "lower_quartile"), "upper_quartile")
-    return wanted.join(fit_value_model(training, first_day), "id", "left").select(
-        "id", "date", "row_count", "null_values", F.coalesce(bounded, overall_median).alias("expected_value")
+    return wanted.join(model, "id", "left").select(
+        "id", "date", "row_count", "null_values", F.coalesce(bounded, _overall_median(model)).alias("expected_value")
     )
 
 
-def _quantiles() -> Column:
-    return F.percentile_approx("value", _QUANTILES, _QUANTILE_ACCURACY).alias("quantiles")
-
-
-def _median() -> Column:
-    return F.col("quantiles")[1] / 2 + F.col("quantiles")[2] / 2
+def _overall_median(model: DataFrame) -> Column:
+    """Pool the products' profiles in logarithmic bins, so that the last task sees only one row per bin."""
+    points = model.select(F.explode("profile").alias("value"), "value_count")
+    bins = points.groupBy(F.signum("value"), F.round(F.log(F.abs("value")) * _BINS_PER_FACTOR_E)).agg(
+        (F.min("value") / 2 + F.max("value") / 2).alias("value"), F.sum("value_count").alias("weight")
+    )
+    return bins.agg(F.percentile("value", 0.5, F.col("weight"))).scalar()

@@ -105,3 +105,16 @@ def test_report_scans_the_feed_once_inside_the_jvm(spark, sample_inputs, query):
 
 def test_ranking_is_cut_before_the_shuffle(spark, sample_inputs):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(analyses.top_products_per_day(spark, sample_inputs)))
+
+
+def test_expected_values_read_the_feed_once_more_after_training_and_pool_no_summaries(spark, sample_inputs):
+    plan = plan_of(analyses.expected_value_model(spark, sample_inputs))
+    assert len(re.findall(r"Location: .*product_feed", plan)) == 1 and "percentile_approx" not in plan
+
+
+def test_file_listing_scans_no_rows(warehouse, records):
+    table = warehouse.table("sales", BY_DATE)
+    table.replace(records(*[(1, "a", 1.0, " a=b/c%20+")] * 3))
+    files = table.snapshot().files()
+    assert_rows(files.select("row_count"), [(3,)])
+    assert "Scan parquet" not in plan_of(files) and "Exchange" not in plan_of(files)
