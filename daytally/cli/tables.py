@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from daytally.cli.commands import PRODUCTS, SOME_DATES, TABLE, Option, assignment, assignments, command, day, reads
 from daytally.functions.dates import parse_time
-from daytally.lineage import export
-from daytally.operators import compaction
+from daytally.operators import compaction, record_versions
 from daytally.operators.differences import compare_versions
 from daytally.operators.row_changes import delete_where, merge_change_log, update_where
 from daytally.plans import upkeep
 from daytally.plans.intake import insert_stamped
 from daytally.sources.literals import literal_rows
 from daytally.tables.partitioning import BY_CREATED_DAY, BY_DATE
-from daytally.tables.task_sizes import MIB
+from daytally.tables.task_sizes import MIB, TARGET_FILE_BYTES
 from daytally.tables.warehouse import Warehouse
 
 _PARTITIONINGS = {"date": BY_DATE, "created-day": BY_CREATED_DAY}
@@ -143,7 +142,11 @@ def rollback(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.table(options.table).rollback(options.version)
 
 
-@command(TABLE, SOME_DATES, Option("--target-mib", type=_target_mib, default=512, help="file size (default: 512)"))
+@command(
+    TABLE,
+    SOME_DATES,
+    Option("--target-mib", type=_target_mib, default=TARGET_FILE_BYTES // MIB, help="file size (default: %(default)s)"),
+)
 def compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite small data files into large ones."""
     table = warehouse.table(options.table)
@@ -158,6 +161,21 @@ def merge(warehouse: Warehouse, options: Namespace) -> None:
     merge_change_log(warehouse.table(options.table), warehouse.read(options.changes))
 
 
+@command(TABLE, reads("--records", "timed_records"), reads("--changes", "record_changes"))
+def keep_versions(warehouse: Warehouse, options: Namespace) -> None:
+    """Add a change log to a table of all record versions, which starts from the records if it is new."""
+    history = warehouse.table(options.table)
+    if not history.exists:
+        record_versions.start_history(history, warehouse.read(options.records))
+    record_versions.add_changes(history, warehouse.read(options.changes))
+
+
+@command(TABLE, Option("--as-of", type=parse_time, metavar="TIME", help="only what held then"), gives_rows=True)
+def read_versions(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Read the record versions that keep-versions has stored."""
+    return record_versions.read_versions(warehouse.table(options.table), options.as_of)
+
+
 @command(TABLE, _WHERE)
 def delete(warehouse: Warehouse, options: Namespace) -> None:
     """Delete the rows that meet a condition."""
@@ -193,11 +211,3 @@ def repair(warehouse: Warehouse, options: Namespace) -> None:
 def archive(warehouse: Warehouse, options: Namespace) -> None:
     """Move old dates to an archive table."""
     upkeep.archive_before(warehouse, options.table, options.to, options.before)
-
-
-@command(Option("--to", required=True, metavar="FOLDER", help="another warehouse, which receives the four tables"))
-def export_metadata(warehouse: Warehouse, options: Namespace) -> None:
-    """Export all tables' commits and files for expiry-plan, storage-audit and the other metadata reports."""
-    destination = Warehouse(warehouse.spark, options.to)
-    for name, rows in export.export_metadata(warehouse)._asdict().items():
-        destination.table(name).replace(rows)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import time_literal
 from daytally.functions.statistics import STATISTICS, row_count
+from daytally.operators.record_versions import add_changes, read_versions, start_history
 from daytally.operators.row_changes import delete_where, merge_change_log, update_where
 from daytally.plans.extract import reload_dates
 from daytally.plans.refresh import refresh_results
@@ -39,6 +40,27 @@ def merge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+RECORD_VERSIONS_SQL = """
+    WITH changes AS (
+        SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at, change_id) AS next_change
+        FROM (SELECT DISTINCT * FROM record_changes WHERE id IS NOT NULL AND op IN ('insert', 'update', 'delete')))
+    SELECT id, name, value, created_at, change_id, changed_at AS valid_from, next_change AS valid_to
+    FROM changes WHERE op <> 'delete'
+    UNION ALL SELECT *, NULL, NULL, (SELECT min(changed_at) FROM changes WHERE id = timed_records.id)
+    FROM timed_records"""
+
+
+def record_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep every version of every record with its period, from a change log that comes in two runs."""
+    warehouse = new_warehouse(spark, sf_dir)
+    history, changes = warehouse.table("record_versions"), warehouse.read("record_changes")
+    start_history(history, warehouse.read("timed_records"))
+    early = F.col("changed_at") < time_literal("2025-05-01")
+    add_changes(history, changes.filter(early))
+    add_changes(history, changes.filter(~early))
+    return read_versions(history)
+
+
 RECORDS_WITHOUT_NEGATIVES_SQL = f"""
     SELECT id, name, value, date FROM {DATED_FEED_SQL} WHERE (date >= '2025-05-01' AND value < 0) IS NOT TRUE"""
 

@@ -5,10 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import date_range, utc_now, with_valid_date
+from daytally.functions.dates import with_valid_date
 from daytally.functions.statistics import row_count, statistics
-from daytally.lineage.expiry import plan_expiry
-from daytally.lineage.export import export_metadata
 from daytally.operators.compaction import compact
 from daytally.operators.differences import compare_versions
 from daytally.plans.extract import extract_date, reload_dates
@@ -140,24 +138,31 @@ def sql_table_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_sql(warehouse, statement)
 
 
-RECLAIMABLE_ROWS_SQL = f"""
-    SELECT date, count(*) AS row_count FROM {DATED_FEED_SQL}
-    WHERE received_at < '2025-05-02' AND date BETWEEN '2025-04-24' AND '2025-05-01' GROUP BY date"""
+AUDITED_VERSIONS_SQL = f"""
+    WITH counts AS (
+        SELECT count(*) FILTER (received_at < '2025-04-01') AS early, count(*) AS everything,
+            count(*) FILTER (received_at >= '2025-04-01' AND received_at < '2025-05-01') AS april
+        FROM {DATED_FEED_SQL})
+    SELECT 1 AS entry_no, 1 AS version, NULL::INT AS parent_version, true AS is_current_ancestor,
+        early AS added_rows, early AS total_rows, everything AS file_rows FROM counts
+    UNION ALL SELECT 2, 2, 1, false, april, early + april, everything FROM counts
+    UNION ALL SELECT 3, 1, NULL, true, early, early, everything FROM counts
+    UNION ALL SELECT 4, 3, 1, true, everything - early, everything, everything FROM counts"""
 
 
-def reclaimable_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """After a reload of eight dates, total the files that only the earlier version still needs."""
-    warehouse = new_warehouse(spark, sf_dir)
-    store_dated_records(warehouse, received_before("2025-05-02"))
-    reload_dates(warehouse, warehouse.read("product_feed"), TABLE, date_range("2025-04-24", "2025-05-01"))
-    snapshots, snapshot_log, entries, _ = export_metadata(warehouse)
-    removable = plan_expiry(snapshots, snapshot_log, entries, keep_since=utc_now())
-    files = entries.filter(F.col("status") == "added").join(removable, "file_path", "semi")
-    return files.groupBy(F.col("partition_date").alias("date")).agg(
-        F.sum("record_count").alias("row_count"),
-        row_count("file_count"),
-        F.sum("file_size_in_bytes").alias("total_bytes"),
-    )
+def sql_history_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trace in SQL which load was rolled back, and whether the current files hold the recorded rows."""
+    warehouse, early = new_warehouse(spark, sf_dir), received_before("2025-04-01")
+    table = store_dated_records(warehouse, early)
+    table.append(dated_records(warehouse, ~early & received_before("2025-05-01")))
+    table.rollback(1)
+    table.append(dated_records(warehouse, ~early))
+    statement = f"""
+        SELECT h.entry AS entry_no, version, h.committed_at AS made_current_at, s.parent_version,
+            h.is_current_ancestor, s.added_rows, s.total_rows,
+            (SELECT coalesce(sum(row_count), 0) FROM {TABLE}.files) AS file_rows
+        FROM {TABLE}.history h JOIN {TABLE}.snapshots s USING (version)"""
+    return run_sql(warehouse, statement)
 
 
 FIGURES_BY_DATE_SQL = f"SELECT date, count(*) AS row_count, {STATISTICS_SQL} FROM {DATED_FEED_SQL} GROUP BY date"

@@ -1,10 +1,6 @@
 """The command line, from arguments to exit code."""
 
-import os
 import shlex
-import subprocess
-import sys
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +8,7 @@ from daytally import Warehouse
 from daytally.cli import reports
 from daytally.cli.main import COMMANDS, main
 from daytally.sources.inputs import RECORD_SCHEMA
-from tests.support import assert_rows, local_path
+from tests.support import assert_rows, run_command_line
 
 REPORT_ARGUMENTS = {
     "volumes": "--first 2025-03-01 --last 2025-05-31",
@@ -40,14 +36,7 @@ def cli(spark, warehouse, sample_inputs, monkeypatch):
 def test_run_in_a_process_of_its_own_leaves_tables_for_the_next(warehouse, sample_inputs, tmp_path):
     places = ["--warehouse", warehouse.folder.path, "--inputs", sample_inputs]
     settings = ["--conf", "spark.master=local[2]", "--conf", "spark.sql.parquet.compression.codec=gzip"]
-    finished = subprocess.run(
-        [sys.executable, "-m", "daytally", "run", "--date", "2025-05-01", *places, *settings],
-        env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1]), "SPARK_CONF": "{unreadable"},
-        cwd=tmp_path,
-        capture_output=True,
-        text=True,
-        timeout=300,
-    )
+    finished = run_command_line(["run", "--date", "2025-05-01", *places, *settings], tmp_path, SPARK_CONF="{unreadable")
     assert finished.returncode == 0, finished.stderr
     assert "Ignoring session settings" in finished.stderr and "count=" in finished.stderr
     results = warehouse.read("product_values_analysis")
@@ -69,6 +58,10 @@ def test_run_in_a_process_of_its_own_leaves_tables_for_the_next(warehouse, sampl
         "sql 'SELECT nothing FROM nowhere'",
         "sql 'create table lost (id int) using parquet'",
         "sql ' SHOW TABLES'",
+        "sql 'DROP TABLE product_feed'",
+        "sql '/* new */ CREATE TABLE lost (id int) USING parquet'",
+        "extract --date 2025-05-01 --table absent_database.sales",
+        "analyze --date 2025-05-01 --table default.absent",
     ],
 )
 def test_failure_gives_exit_code_one_and_no_table(cli, warehouse, line):
@@ -150,18 +143,6 @@ def test_range_of_runs_fails_if_a_day_does(cli, caplog):
     assert "The runs for 2025-05-01, 2025-05-02 failed" in caplog.text
 
 
-def test_exported_metadata_tells_which_files_can_go(cli, warehouse, tmp_path):
-    exported = Warehouse(warehouse.spark, str(tmp_path / "exported"))
-    assert not cli(
-        "extract --date 2025-04-30",
-        "extract --date 2025-05-01",
-        f"export-metadata --to {exported.folder.path}",
-        f"expiry-plan --warehouse {exported.folder.path} --keep-since 9999-01-01 --save-as removable",
-    )
-    replaced = warehouse.table("product_values").snapshot(1).read().inputFiles()
-    assert {local_path(row.file_path) for row in exported.read("removable").collect()} == set(map(local_path, replaced))
-
-
 def test_other_loads(cli, warehouse, sample_inputs, tmp_path):
     inbox, arriving = tmp_path / "inbox", tmp_path / "arriving"
     inbox.mkdir()
