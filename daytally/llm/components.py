@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.rows import join_summary
 from daytally.operators.staging import stage_and_observe, staged_result
 
 
@@ -21,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, seen = stage_and_observe(downward.filter(node != parent), unsettled=F.count("*"))
     while seen["unsettled"]:
         lowest_parents = edges.groupBy("node").agg(F.min(parent).alias("lowest"))
-        hooked = edges.join(lowest_parents, "node").select(
+        hooked = join_summary(edges, lowest_parents, "node").select(
             F.when(parent == lowest, node).otherwise(parent).alias("node"),
             lowest.alias("parent"),
             (parent != lowest).alias("moved"),
         )
         skipped = (
-            hooked.join(lowest_parents.withColumnRenamed("node", "parent"), "parent", "left")
+            join_summary(hooked, lowest_parents.withColumnRenamed("node", "parent"), "parent", "left")
             .groupBy("node", F.coalesce(lowest, parent).alias("parent"))
             .agg(F.bool_or(F.col("moved") | lowest.isNotNull()).alias("moved"))
         )

@@ -24,7 +24,7 @@ from daytally.llm.batches import Columns, flat_map_texts
 from daytally.llm.collisions import colliding_keys
 from daytally.llm.edit_distance import within_distance
 from daytally.llm.linking import MEETING_SIZE, NO_BUCKET, link_similar
-from daytally.llm.rows import DOCUMENT_KEY, document_key, fetch_texts
+from daytally.llm.rows import DOCUMENT_KEY, document_key, fetch_texts, join_summary
 from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, describe_occurrences, place
 from daytally.llm.words import Stretches, Words
 from daytally.operators.staging import stage, stage_and_observe, staged_result
@@ -123,8 +123,8 @@ def _later_lines(keyed: DataFrame, similarity: LineSimilarity, meeting_size: int
     members = components.union(components.select("component", "component").distinct())
     grouped = stage(members.join(distinct_lines.select("node", "first"), "node"))
     earliest = grouped.groupBy("component").agg(F.min("first").alias("earliest"))
-    near_copies = grouped.join(earliest, "component").filter(F.col("first") != F.col("earliest")).select("first.*")
-    return exact_copies.unionByName(near_copies)
+    near_copies = join_summary(grouped, earliest, "component").filter(F.col("first") != F.col("earliest"))
+    return exact_copies.unionByName(near_copies.select("first.*"))
 
 
 def _simhashes(words: Words, lines: Stretches) -> np.ndarray:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from daytally.llm.arrays import lists_to_matrix
 from daytally.llm.batches import Columns, map_groups
 from daytally.llm.components import connected_components, with_component
+from daytally.llm.rows import join_summary
 from daytally.operators.staging import stage, stage_and_observe, staged_result
 
 NO_BUCKET = 0
@@ -66,7 +67,7 @@ def link_similar(
         wanted.join(fetch_contents(wanted), "node").select("node", "anchor", *_ITEM, seats.alias("seats"))
     )
     gatherings = candidates.groupBy("anchor").agg(_meetings_needed(meeting_size))
-    candidates = candidates.join(gatherings, "anchor")
+    candidates = join_summary(candidates, gatherings, "anchor")
 
     deals = F.when(F.col("meetings") > 1, F.array(_dealt(0), _dealt(1))).otherwise(F.array(_dealt(0)))
     at_home = candidates.select(
@@ -86,12 +87,13 @@ def _promising_members(items: DataFrame, similarity: Similarity, meeting_size: i
     """The `(bucket, node, anchor)` of items with a close sketch in that bucket. Large buckets keep all members."""
     entries = items.select("node", F.explode("buckets").alias("bucket")).filter(F.col("bucket") != NO_BUCKET)
     shared = entries.groupBy("bucket").count().filter(F.col("count") > 1)
-    members = stage(entries.join(shared, "bucket"))
+    members = stage(join_summary(entries, shared, "bucket"))
 
     small = members.filter(F.col("count") <= meeting_size).join(items.select("node", "sketch"), "node")
     sifted = map_groups(small, "bucket", partial(_sift_buckets, similarity), "bucket long, node long, anchor long")
     large = members.filter(F.col("count") > meeting_size).select("bucket", "node")
-    return sifted.unionByName(large.join(large.groupBy("bucket").agg(F.min("node").alias("anchor")), "bucket"))
+    anchors = large.groupBy("bucket").agg(F.min("node").alias("anchor"))
+    return sifted.unionByName(join_summary(large, anchors, "bucket"))
 
 
 def _sift_buckets(similarity: Similarity, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
@@ -120,13 +122,14 @@ def _plan_visits(members: DataFrame, residents: DataFrame) -> DataFrame:
     """Send each `node` to every other `home` where a larger component has a member of one of its buckets."""
     sizes = residents.groupBy("component").count()
     standing = F.struct("count", "component").alias("standing")
-    ranked = residents.join(sizes, "component").select("node", "seats", F.col("home").alias("own_home"), standing)
+    own_home = F.col("home").alias("own_home")
+    ranked = join_summary(residents, sizes, "component").select("node", "seats", own_home, standing)
     placed = stage(members.select("bucket", "node").join(ranked, "node"))
     hosts = placed.groupBy("bucket", F.col("own_home").alias("home")).agg(F.max("standing").alias("host_standing"))
 
     # A bucket's largest component visits nobody. Setting it aside first keeps a large group's cost linear.
     leaders = placed.groupBy("bucket").agg(F.max("standing").alias("top_standing"))
-    outsiders = stage(placed.join(leaders, "bucket").filter(F.col("standing") < F.col("top_standing")))
+    outsiders = stage(join_summary(placed, leaders, "bucket").filter(F.col("standing") < F.col("top_standing")))
     is_due = (F.col("home") != F.col("own_home")) & (F.col("standing") < F.col("host_standing"))
     return outsiders.join(hosts, "bucket").filter(is_due).select("node", "seats", "home").distinct()
 
@@ -135,7 +138,7 @@ def _seat_visitors(visits: DataFrame, residents: DataFrame, meeting_size: int) -
     """A home receives its guests in turns of bounded size, and its residents attend every turn."""
     turns = visits.groupBy("home").agg(_meetings_needed(meeting_size))
     guests = (
-        visits.join(turns, "home")
+        join_summary(visits, turns, "home")
         .join(residents.select("node", "component"), "node")
         .withColumns({"turn": F.pmod(F.xxhash64("node"), "meetings"), "guest": F.lit(True)})
     )

@@ -22,7 +22,7 @@ from daytally.llm.arrays import as_lists, matrix_to_lists, mix, random_keys, run
 from daytally.llm.batches import Columns, flat_map_texts
 from daytally.llm.components import with_component
 from daytally.llm.linking import MEETING_SIZE, link_similar
-from daytally.llm.rows import DOCUMENT_KEY, boxed, document_key, unboxed
+from daytally.llm.rows import DOCUMENT_KEY, boxed, document_key, fetch_texts, join_summary, unboxed
 from daytally.llm.words import NOT_SPACE, Words
 from daytally.operators.staging import stage, staged_result
 
@@ -142,15 +142,15 @@ def group_near_duplicates(
     )
 
     def fetch_sets(wanted: DataFrame) -> DataFrame:
-        texts = keyed.join(wanted.select("node", "first.doc_rank", "first.doc_hash"), DOCUMENT_KEY)
-        once = texts.dropDuplicates(DOCUMENT_KEY)
-        return flat_map_texts(once, minhash.full_sets, "content array<long>, content_bytes long", carry=["node"])
+        requests = wanted.select("node", "first.doc_rank", "first.doc_hash")
+        texts = fetch_texts(keyed, requests).join(requests, DOCUMENT_KEY)
+        return flat_map_texts(texts, minhash.full_sets, "content array<long>, content_bytes long", carry=["node"])
 
     components = link_similar(distinct_sets, fetch_sets, minhash, meeting_size)
     grouped = stage(with_component(distinct_sets.select("set_digest", "first", "node"), components))
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     leader = F.coalesce("leader", itself)
-    return signed.join(grouped.join(leaders, "component"), "set_digest", "left").select(
+    return signed.join(join_summary(grouped, leaders, "component"), "set_digest", "left").select(
         "doc_id",
         *DOCUMENT_KEY,
         "n_shingles",

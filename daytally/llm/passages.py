@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
 from daytally.llm.batches import Columns, flat_map_texts
-from daytally.llm.rows import DOCUMENT_KEY, document_key
+from daytally.llm.rows import DOCUMENT_KEY, document_key, join_summary
 from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, describe_occurrences, place
 from daytally.llm.words import Stretches, Words
 from daytally.operators.staging import stage, staged_result
@@ -95,9 +95,9 @@ def _later_occurrences(keyed: DataFrame, units: Units) -> DataFrame:
     occurrences = stage(flat_map_texts(keyed, units.occurrences, OCCURRENCE_SCHEMA, carry=DOCUMENT_KEY))
     # Most units are unique. Counting half a digest rules them out more cheaply than ranking them would.
     recurring = occurrences.groupBy(DIGEST[0]).count().filter(F.col("count") > 1)
-    contested = stage(occurrences.join(recurring, DIGEST[0], "semi"))
+    contested = stage(join_summary(occurrences, recurring, DIGEST[0], "semi"))
     earliest = contested.groupBy(*DIGEST).agg(F.min(place()).alias("earliest"))
-    return contested.join(earliest, DIGEST).filter(place() != F.col("earliest")).select(*PLACE)
+    return join_summary(contested, earliest, DIGEST).filter(place() != F.col("earliest")).select(*PLACE)
 
 
 def _paragraphs(words: Words, lines: Stretches) -> Stretches:

@@ -12,6 +12,7 @@ from daytally.sources.literals import literal_rows
 DOCUMENT_KEY = ["doc_rank", "doc_hash"]
 
 _LAST_RANK = 2**63 - 1
+_ANY_NUMBER_OF_TASKS = 2**31 - 1
 
 
 def document_key(rank: str = "doc_id") -> list[Column]:
@@ -35,6 +36,15 @@ def fetch_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     return narrowed.dropDuplicates(DOCUMENT_KEY)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate by the same keys, in such a way that adaptive execution can split a hot key.
+
+    Spark would finish the aggregate in the join's own stage, and it splits no such join. A `coalesce` without a
+    limit moves nothing, but makes it forget how the aggregate is partitioned.
+    """
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_TASKS), keys, how)
+
+
 def boxed(rows: DataFrame, *beside: Column | str) -> DataFrame:
     """Put all columns into the struct `row`, where their names cannot clash with those of working columns."""
     return rows.select(F.struct("*").alias("row"), *beside)
