@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can write to, and the shared scratch space."""
 
+import atexit
 import json
 import secrets
+import shutil
 import tempfile
 from functools import cached_property
 
@@ -92,13 +94,15 @@ class NewFolder(Folder):
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise InvalidArgument("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="daytally-"))
+        own_folder = tempfile.mkdtemp(prefix="daytally-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return NewFolder(Folder(spark, root), purpose)

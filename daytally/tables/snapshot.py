@@ -114,7 +114,7 @@ class Snapshot:
 
     def read(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """The rows of some slices, by default all, in the table's columns."""
-        return self.read_located(slices).to(self.schema)
+        return self._rows_of(slices).to(self.schema)
 
     def read_dates(self, dates: Collection[str]) -> DataFrame:
         """The rows whose `date` is one of the given texts. Other dates' folders are not even listed."""
@@ -135,22 +135,15 @@ class Snapshot:
 
     def read_with_partition(self) -> DataFrame:
         """All rows, with the derived day under which each is stored."""
-        return self.read_located().drop(LOAD_COLUMN, FILE_COLUMN)
+        return self._rows_of(None).drop(LOAD_COLUMN, "_metadata")
 
     def read_with_version(self) -> DataFrame:
         """All rows, with the `version` that wrote each."""
-        return self.read_located().select(*self.schema.names, _writing_version())
+        return self._rows_of(None).select(*self.schema.names, _writing_version())
 
     def read_located(self, slices: Collection[Slice] | None = None) -> DataFrame:
-        """Rows together with their `file_columns`.
-
-        The files of a set of slices are listed only the first time that it is read.
-        """
-        chosen = frozenset(self.slice_paths if slices is None else slices)
-        if chosen not in self._scans:
-            rows = self._scan("parquet", self.schema, chosen)
-            self._scans[chosen] = rows.withColumn(FILE_COLUMN, F.col("_metadata.file_name")).drop("_metadata")
-        return self._scans[chosen]
+        """Rows together with their `file_columns`."""
+        return self._rows_of(slices).withColumn(FILE_COLUMN, F.col("_metadata.file_name"))
 
     def files(self) -> DataFrame:
         """One row per data file: `file_path`, its partition, the `version` that wrote it, `row_count`, `size_bytes`.
@@ -185,6 +178,13 @@ class Snapshot:
         chosen = files if smaller_than is None else files.filter(F.col("size_bytes") < smaller_than)
         return {self._file_of(row): row.size_bytes for row in chosen.collect()}
 
+    def _rows_of(self, slices: Collection[Slice] | None) -> DataFrame:
+        """The files of a set of slices are listed only the first time that it is read."""
+        chosen = frozenset(self.slice_paths if slices is None else slices)
+        if chosen not in self._scans:
+            self._scans[chosen] = self._scan("parquet", self.schema, chosen)
+        return self._scans[chosen]
+
     def _scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
         """A single file scan, however many loads the slices come from, so that Spark can prune it."""
         schema = StructType(list(columns)).add(LOAD_COLUMN, "string")
