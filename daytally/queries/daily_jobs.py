@@ -29,6 +29,7 @@ from daytally.queries.common import (
     store_dated_records,
 )
 from daytally.sources.inputs import read_input
+from daytally.sources.literals import literal_rows
 from daytally.tables.partitioning import BY_DATE
 from daytally.tables.warehouse import Warehouse
 
@@ -61,11 +62,9 @@ def catalog_extract_analyze(spark: SparkSession, sf_dir: str) -> DataFrame:
     for date in ("2025-04-30", "2025-05-01"):
         extract_date(warehouse, warehouse.read("product_feed"), data, date)
         analyze_date(warehouse, data, date, results)
-    return spark.sql(
-        f"""SELECT 'data' AS kind, id, name, value, date, NULL AS record_count, NULL AS total_value, NULL AS avg_value
-        FROM {data}
-        UNION ALL SELECT 'result', NULL, NULL, NULL, date, record_count, total_value, avg_value FROM {results}"""
-    )
+    stored = spark.table(results) if spark.catalog.tableExists(results) else literal_rows(spark, [], RESULT_SCHEMA)
+    result = stored.select(F.lit("result").alias("kind"), "date", *STATISTICS)
+    return spark.sql(f"SELECT 'data' AS kind, * FROM {data}").unionByName(result, allowMissingColumns=True)
 
 
 APPENDED_EXTRACTS_SQL = f"""
