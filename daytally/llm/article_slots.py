@@ -98,7 +98,8 @@ def _score(element: Part, scores: dict[Part, float]) -> float:
     """Rate the elements that could be the article: fully by their own paragraphs, and less by those further down."""
     total = _own_prose(element)
     for part in element.parts:
-        total += _prose(part) if _is_running_text(part) else _NESTED_WEIGHT * _score(part, scores)
+        below = _running_prose(part) if _is_running_text(part) else _NESTED_WEIGHT * _score(part, scores)
+        total += _each(part, below) if _is_record(part) else below
     has_headline = any(part.tag == "h1" for part in element.parts)
     scores[element] = _each(element, total) * (_HEADLINE_WEIGHT if has_headline else 1)
     return total
@@ -112,6 +113,18 @@ def _is_running_text(part: Part) -> bool:
     return part.tag == TEXT or part.tag in _PROSE_TAGS or (part.repeated and holds_only_text)
 
 
+def _is_record(part: Part) -> bool:
+    """Whether this repeats with several fields, as a comment does with its author, and is no section of a text."""
+    if not part.repeated or part.tag == "section" or part.kind[1] == "h2":
+        return False
+    return sum(inner.tag == TEXT for inner in part.walk()) > 1
+
+
+def _running_prose(element: Part) -> float:
+    inside = ((part, _running_prose(part)) for part in element.parts)
+    return _own_prose(element) + sum(_each(part, prose) if _is_record(part) else prose for part, prose in inside)
+
+
 def _prose(element: Part) -> float:
     """Characters outside links on a typical page. A text that never changes counts once for the whole site."""
     return _own_prose(element) + sum(map(_prose, element.parts))

@@ -152,7 +152,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
     WITH RECURSIVE {_TEXTS_SQL},
     shingles AS (
         SELECT row, run, count(*) OVER (PARTITION BY row) AS size
-        FROM {_runs_sql("texts", _LOWER_TEXT_SQL, _NOT_SPACE_SQL, 3)} WHERE len(run) = 3 OR start = 1 GROUP BY row, run),
+        FROM {_runs_sql("texts", _LOWER_TEXT_SQL, _NOT_SPACE_SQL, 3)}
+        WHERE len(run) = 3 OR start = 1 GROUP BY row, run),
     links AS (
         SELECT one.row, other.row AS other_row FROM shingles one JOIN shingles other USING (run)
         GROUP BY one.row, other.row, one.size, other.size

@@ -28,6 +28,8 @@ LAYOUTS = {
     "unnamed": """<div class="x1">{menu}</div>{maybe_banner}<div class="x2"><div class="x3"><h1>{title}</h1>{paragraphs}
         <div class="x4">Please subscribe to our letter.</div></div><div class="x5"><p>{long}</p></div>
         <div class="x6">{comments}</div></div><div class="x7">{legal}</div>""",
+    "talkative": """<div class="y1"><div class="y2"><h1>{title}</h1>{paragraphs}</div>
+        <ol class="y3">{thread}</ol></div>""",
     "bare": """<div>{menu}</div><div>{short}</div><div><h2>{title}</h2>{paragraphs}</div><div><p>{legal}</p></div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{short}
         <tr><td class="end">{legal}</table></form>""",
@@ -48,6 +50,7 @@ def page(prose: Prose, layout: str, words: int = 60) -> tuple[str, str]:
         divisions="".join(f"<div>{block}</div>" for block in blocks),
         menu="<ul>" + "".join(f"<li><a href='/'>{word}</a>" for word in prose.words(prose.randint(3, 9))) + "</ul>",
         comments="".join(comments),
+        thread="".join(f"<li><div>{prose.text(1)}</div><p>{prose.text(60)}" for _ in range(20)),
         maybe_banner=prose.choice(["", f"<div class='x0'>{prose.text(10)}</div>"]),
         short=prose.text(8),
         long=prose.text(40),
