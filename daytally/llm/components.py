@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node that is the smallest of its component gets no row; see `with_component`.
 
-    Every link points from a node to a smaller parent. A round hooks a node's further parents to its lowest
+    Every link points from a node to a smaller parent. Each pass hooks a node's further parents to its lowest
     one and lets every link skip to its parent's parent, which halves the length of chains. It takes only
     aggregates and plain joins, so no task has to hold all neighbours of a node.
     """

@@ -6,16 +6,19 @@ and not on the corpus. Each piece then finds its planned slot by its rank among
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
-from daytally.llm.rows import number_rows, unboxed
+from daytally.llm.rows import boxed, number_rows, unboxed
 from daytally.operators.staging import stage
 from daytally.sources.literals import literal_rows
 
+_RANKING = ("length", "doc_id", "piece")
+
 
 class Placement(NamedTuple):
     """`pieces` pieces of one length, from `first_rank` on, fill consecutive sequences, `per_sequence` to each."""
@@ -67,23 +70,26 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     partitioning. Repeated rows get a slot each. Other columns are kept unless a result column has their name. A
     length that is null or outside 1 to `capacity` is refused. An empty table gives no rows.
     """
-    pieces = stage(pieces)
+    stored = stage(boxed(pieces, *_RANKING, F.monotonically_increasing_id().alias("serial")))
+    slots = _assign_slots(stored.drop("row"), capacity)
+    return unboxed(stored.join(slots, "serial"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def _assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Join each piece's `serial` to the plan, by its length and its rank within that length."""
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
-    shorter, total = {}, 0
-    for length in sorted(filter(None, histogram)):
-        shorter[length], total = total, total + histogram[length]
-    placements = [(*placement, shorter[placement.length]) for placement in plan_best_fit(histogram, capacity)]
+    placements, lengths = plan_best_fit(histogram, capacity), sorted(histogram)
+    shorter = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0), strict=False))
     schema = ", ".join(f"{name} long" for name in (*Placement._fields, "shorter_pieces"))
-    plan = F.broadcast(literal_rows(pieces.sparkSession, placements, schema))
-
-    numbered, _ = number_rows(pieces, [F.col("length"), F.col("doc_id"), F.col("piece")])
-    rank_within_length = F.col("number") - F.col("shorter_pieces")
-    turn = rank_within_length - F.col("first_rank")
-    placed = numbered.join(plan, (F.col("row.length") == F.col("length")) & (turn >= 0) & (turn < F.col("pieces")))
-    return unboxed(
-        placed,
-        sequence_id=F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence")),
-        offset=F.col("first_offset") + turn % F.col("per_sequence") * F.col("length"),
+    plan = literal_rows(pieces.sparkSession, [(*each, shorter[each.length]) for each in placements], schema)
+
+    numbered, _ = number_rows(pieces, [F.col(name) for name in _RANKING])
+    turn = F.col("number") - F.col("shorter_pieces") - F.col("first_rank")
+    takes_slot = (F.col("row.length") == F.col("length")) & (turn >= 0) & (turn < F.col("pieces"))
+    return numbered.join(F.broadcast(plan), takes_slot).select(
+        "row.serial",
+        (F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("first_offset") + turn % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
 
 
