@@ -64,11 +64,24 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
-def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """Rows of unsigned 64-bit integers as Spark's `array<bigint>`."""
-    return as_lists(matrix.reshape(-1).view(np.int64), np.full(len(matrix), matrix.shape[1]))
+def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive runs of `values` as a column. Spark stores and moves these much faster than lists."""
+    offsets = (bounds_of(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def lists_to_matrix(lists: pa.ListArray) -> np.ndarray:
-    """The reverse of `matrix_to_lists`, for at least one row."""
-    return lists.flatten().to_numpy().view(np.uint64).reshape(len(lists), -1)
+def binaries_to_values(binaries: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `as_binaries`, for unsigned 64-bit integers."""
+    _, offsets, content = binaries.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(binaries) + 1, 4 * binaries.offset)
+    return np.frombuffer(content, np.uint64, (bounds[-1] - bounds[0]) // 8, bounds[0]), np.diff(bounds) // 8
+
+
+def matrix_to_binaries(matrix: np.ndarray) -> pa.BinaryArray:
+    """One binary value per row."""
+    return as_binaries(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def binaries_to_matrix(binaries: pa.BinaryArray) -> np.ndarray:
+    """One row of unsigned 64-bit integers for each of at least one binary value."""
+    return binaries_to_values(binaries)[0].reshape(len(binaries), -1)

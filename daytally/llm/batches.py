@@ -22,6 +22,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 _SLICE_BYTES = 512 * 1024
 _ROW_BYTES = 256
 
+# Having freed one block of this size, glibc keeps the slices' scratch memory instead of faulting it in for each.
+np.empty(30 * 2**20, np.uint8)
+
 
 def text_function(function: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """Make a column function that gives a struct with the fields of `schema`.

@@ -1,10 +1,10 @@
-"""Finding the few rows that share a hash with another row, at a fraction of the cost of grouping all of them.
+"""Finding the few rows that share a hash with another row, at a fraction of the cost of grouping all hashes.
 
-Hashes travel as arrays, in parcels of bounded size, and are compared by sorting. A hash that repeats within a batch
-is settled there and sent on only once, so that a very common one fills no parcel.
+A row has a 64-bit key and a binary column of evenly spread 64-bit hashes, equally many in every row. They travel
+as arrays, in parcels of bounded size, and are compared by sorting. Of a hash that repeats within a task's batches,
+only two entries go to its parcel, so that a very common one fills none.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -13,48 +13,71 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from daytally.llm.arrays import as_lists, run_bounds, sorted_distinct
+from daytally.llm.arrays import as_binaries, binaries_to_matrix, binaries_to_values, mix, run_bounds, sorted_distinct
 from daytally.llm.batches import Columns, map_groups
 from daytally.session import share_library
 
+NO_HASH = 0
+
 _PARCEL_HASHES = 500_000
-_BATCHES_AT_ONCE = 8
-# In a parcel, this hash marks a key that is already known to collide.
-_SETTLED = 0
+_BATCHES_AT_ONCE = 4
+
+
+def colliding_entries(rows: DataFrame, key: str, hashes: Column | str) -> DataFrame:
+    """A `(hash, key)` for every hash of a row that occurs elsewhere too, and for very few others."""
+    return map_groups(_parcels(rows.select(key, hashes)), "parcel", _open_parcels, "hash long, key long")
+
 
+def colliding_keys(rows: DataFrame, key: str, hashes: Column | str) -> DataFrame:
+    """The distinct keys of the `colliding_entries`."""
 
-def colliding_keys(rows: DataFrame, key: str, hashes: Column, total_hashes: int) -> DataFrame:
-    """The distinct `key` of every row that has one of its `hashes` in common with another row.
+    def keys_in(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
+        return {key: sorted_distinct(_open_parcels(batch, bounds)["key"])}
 
-    Keys and hashes are evenly spread 64-bit integers, and a hash of 0 stands for none. `total_hashes` is about how
-    many all rows have together.
-    """
-    share_library(rows.sparkSession)
-    pack = partial(_pack_parcels, math.ceil((total_hashes + 1) / _PARCEL_HASHES))
-    parcels = rows.select(key, hashes).mapInArrow(pack, "parcel long, hashes array<long>, keys array<long>")
-    return map_groups(parcels, "parcel", _open_parcels, "key long").distinct().toDF(key)
+    return map_groups(_parcels(rows.select(key, hashes)), "parcel", keys_in, f"{key} long").distinct()
+
+
+def _parcels(entries: DataFrame) -> DataFrame:
+    share_library(entries.sparkSession)
+    total_hashes = entries.count() * sum(len(hashes) // 8 for _, hashes in entries.take(1))
+    pack = partial(_pack_parcels, total_hashes // _PARCEL_HASHES + 1)
+    return entries.mapInArrow(pack, "parcel long, settled boolean, hashes binary, keys binary")
 
 
 def _pack_parcels(n_parcels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parcels(routes: np.ndarray, hashes: np.ndarray, keys: np.ndarray, settled: bool) -> pa.RecordBatch:
+        numbers = ((routes >> 32) * n_parcels >> 32).view(np.int64)
+        bounds = run_bounds(numbers)
+        sizes = np.diff(bounds)
+        contents = {"hashes": as_binaries(hashes, sizes), "keys": as_binaries(keys, sizes)}
+        return pa.record_batch({"parcel": numbers[bounds[:-1]], "settled": np.full(len(sizes), settled), **contents})
+
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        keys, lists = pa.concat_batches(some).columns
-        hashes, keys, settled = _sift(lists.flatten().to_numpy(), keys.take(lists.value_parent_indices()).to_numpy())
-        parcels = np.concatenate([hashes, settled]) % n_parcels
-        order = np.argsort(parcels)
-        hashes, keys = np.append(hashes, np.full(len(settled), _SETTLED))[order], np.append(keys, settled)[order]
-        numbers, sizes = np.unique(parcels[order], return_counts=True)
-        yield pa.record_batch({"parcel": numbers, "hashes": as_lists(hashes, sizes), "keys": as_lists(keys, sizes)})
+        row_keys, binaries = pa.concat_batches(some).columns
+        matrix = binaries_to_matrix(binaries)
+        order, _ = _sort_by_prefix(matrix.ravel())
+        hashes, keys = matrix.ravel()[order], row_keys.to_numpy()[order // matrix.shape[1]]
+        is_third = np.zeros(len(hashes), bool)
+        is_third[2:] = (hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2])
+        sent, settled = (np.flatnonzero(chosen & (hashes != NO_HASH)) for chosen in (~is_third, is_third))
+        yield parcels(hashes[sent], hashes[sent], keys[sent], settled=False)
+        # These need no further comparison, so they travel with any parcel.
+        anywhere = np.sort(mix(hashes[settled] + settled.view(np.uint64)))
+        yield parcels(anywhere, hashes[settled], keys[settled], settled=True)
 
 
 def _open_parcels(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
-    hashes, keys = (batch[name].flatten().to_numpy() for name in ("hashes", "keys"))
-    return {"key": np.union1d(_sift(hashes, keys)[2], keys[hashes == _SETTLED])}
+    (hashes, lengths), (keys, _) = binaries_to_values(batch["hashes"]), binaries_to_values(batch["keys"])
+    collides = np.repeat(batch["settled"].to_numpy(zero_copy_only=False), lengths)
+    # The hashes of a parcel begin alike, and scrambling tells them apart by all their bits.
+    order, prefixes = _sort_by_prefix(mix(hashes))
+    repeats = np.flatnonzero(prefixes[1:] == prefixes[:-1])
+    collides[order[repeats]] = collides[order[repeats + 1]] = True
+    return {"hash": hashes[collides].view(np.int64), "key": keys[collides].view(np.int64)}
 
 
-def _sift(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes, one key for each, and the distinct keys of those hashes that repeat."""
-    order = np.argsort(hashes)
-    order = order[hashes[order] != _SETTLED]
-    bounds = run_bounds(hashes[order])
-    firsts, sizes = order[bounds[:-1]], np.diff(bounds)
-    return hashes[firsts], keys[firsts], sorted_distinct(keys[order[np.repeat(sizes > 1, sizes)]])
+def _sort_by_prefix(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the hashes by their high bits, and those bits. The low bits carry the index, to spare an argsort."""
+    index_bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> index_bits << index_bits | np.arange(len(hashes), dtype=np.uint64))
+    return (tagged & (1 << index_bits) - 1).view(np.int64), tagged >> index_bits

@@ -1,41 +1,64 @@
-"""Connected components of a graph of any size."""
+"""Connected components of a graph of any size, by repeated contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.rows import join_summary
-from daytally.operators.staging import stage_and_observe, staged_result
+from daytally.operators.staging import stage, stage_and_observe, staged_result
+from daytally.session import share_library
 
+LINKS_PER_TASK = 500_000
 
-@staged_result
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links `(node, other)`, the `component` of each `node`: the smallest node that it can reach.
 
-    A node that is the smallest of its component gets no row; see `with_component`.
+@staged_result
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For each `node` of the links `(node, other)`, its `component`: the smallest node that it can reach.
 
-    Every link points from a node to a smaller parent. Each pass hooks a node's further parents to its lowest
-    one and lets every link skip to its parent's parent, which halves the length of chains. It takes only
-    aggregates and plain joins, so no task has to hold all neighbours of a node.
+    Every node takes one of its neighbours or itself as its label, and only links between different labels remain.
+    That needs just aggregates and plain joins, so no task holds all neighbours of a node. It is repeated on the
+    labels until at most `links_per_task` links are left, which one task then resolves.
     """
-    node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
-    downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent"))
-    edges, seen = stage_and_observe(downward.filter(node != parent), unsettled=F.count("*"))
-    while seen["unsettled"]:
-        lowest_parents = edges.groupBy("node").agg(F.min(parent).alias("lowest"))
-        hooked = join_summary(edges, lowest_parents, "node").select(
-            F.when(parent == lowest, node).otherwise(parent).alias("node"),
-            lowest.alias("parent"),
-            (parent != lowest).alias("moved"),
-        )
-        skipped = (
-            join_summary(hooked, lowest_parents.withColumnRenamed("node", "parent"), "parent", "left")
-            .groupBy("node", F.coalesce(lowest, parent).alias("parent"))
-            .agg(F.bool_or(F.col("moved") | lowest.isNotNull()).alias("moved"))
-        )
-        edges, seen = stage_and_observe(skipped, unsettled=F.count_if("moved"))
-    return edges.select("node", parent.alias("component"))
+    share_library(links.sparkSession)
+    return _contract(stage(links), links_per_task, level=0)
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`. A node that `components` does not list is its own."""
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _contract(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
+    # Choosing the smallest neighbour closes stars at once. A random order then shortens chains, however numbered.
+    priority = F.xxhash64("other", F.lit(level)) if level else F.col("other")
+    ends = F.explode(F.array("node", "other"))
+    neighbours = links.withColumn("end", ends).select(F.col("end").alias("node"), ends.alias("other"))
+    labels = stage(neighbours.groupBy("node").agg(F.min_by("other", priority).alias("label")))
+
+    relabelled = links.join(labels, "node").join(labels.toDF("other", "other_label"), "other")
+    apart = relabelled.filter(F.col("label") != F.col("other_label"))
+    pairs = apart.select(F.greatest("label", "other_label"), F.least("label", "other_label")).toDF("node", "other")
+    rest, seen = stage_and_observe(pairs.distinct(), links=F.count("*"))
+    if seen["links"] <= links_per_task:
+        above = rest.coalesce(1).mapInArrow(_resolve, "node long, component long")
+    else:
+        named = stage(_contract(rest, links_per_task, level + 1))
+        smallest = named.groupBy("component").agg(F.min("node").alias("smallest"))
+        above = join_summary(named, smallest, "component").select("node", F.col("smallest").alias("component"))
+    return with_component(labels.toDF("member", "node"), above).select(F.col("member").alias("node"), "component")
+
+
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the larger root of every link to the smaller one and flatten the trees, until no link joins two."""
+    links = np.hstack([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes = np.unique(links)
+    roots, ends = np.arange(len(nodes)), nodes.searchsorted(links)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})

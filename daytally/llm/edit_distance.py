@@ -1,5 +1,8 @@
 """Levenshtein distance between lines that are expected to be nearly equal."""
 
+import math
+
+_COLUMNS_PER_CHECK = 32
 _ANCHOR_CHARS = 8
 _ANCHOR_REACH = 32
 
@@ -14,24 +17,35 @@ def within_distance(first: str, second: str, limit: int) -> bool:
     for gap in gaps:
         if edits > limit:
             edits -= max(map(len, gap)) - edit_distance(*gap)
-    return edits <= limit or edit_distance(first, second) <= limit
+    return edits <= limit or edit_distance(first, second, give_up_above=limit) <= limit
+
 
+def edit_distance(first: str, second: str, give_up_above: float = math.inf) -> int:
+    """The exact distance, or a lower bound as soon as that exceeds `give_up_above`.
 
-def edit_distance(first: str, second: str) -> int:
-    """The exact distance, with a column of the table held as two bit vectors of its steps (Myers, 1999)."""
+    A column of the table is held as two bit vectors of its steps (Myers, 1999). The bound is the column's cell
+    on the diagonal that ends in the result, along which values never fall.
+    """
+    shorter, longer = sorted([first, second], key=len)
     places: dict[str, int] = {}
-    for place, char in enumerate(first):
+    for place, char in enumerate(longer):
         places[char] = places.get(char, 0) | 1 << place
-    every_row = (1 << len(first)) - 1
+    every_row = (1 << len(longer)) - 1
     rises, falls = every_row, 0
-    for char in second:
-        matches = places.get(char, 0) | falls
-        same_diagonally = (((matches & rises) + rises) ^ rises) | matches
-        rises_across = (falls | ~(same_diagonally | rises)) << 1 | 1
-        falls_across = (rises & same_diagonally) << 1
-        rises = (falls_across | ~(same_diagonally | rises_across)) & every_row
-        falls = rises_across & same_diagonally & every_row
-    return len(second) + rises.bit_count() - falls.bit_count()
+    distance = surplus = len(longer) - len(shorter)
+    for start in range(0, len(shorter), _COLUMNS_PER_CHECK):
+        for char in shorter[start : start + _COLUMNS_PER_CHECK]:
+            matches = places.get(char, 0) | falls
+            same_diagonally = ((((matches & rises) + rises) ^ rises) | matches) & every_row
+            rises_across = (falls | every_row ^ (same_diagonally | rises)) << 1 | 1
+            rises = ((rises & same_diagonally) << 1 | every_row ^ (same_diagonally | rises_across)) & every_row
+            falls = rises_across & same_diagonally
+        column = min(start + _COLUMNS_PER_CHECK, len(shorter))
+        above = (1 << column + surplus) - 1
+        distance = column + (rises & above).bit_count() - (falls & above).bit_count()
+        if distance > give_up_above:
+            break
+    return distance
 
 
 def _gaps_between_anchors(first: str, second: str) -> list[tuple[str, str]]:

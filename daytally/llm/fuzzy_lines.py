@@ -19,17 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
-from daytally.llm.arrays import matrix_to_lists, mix, random_keys, run_bounds, run_numbers, sorted_distinct
+from daytally.llm.arrays import matrix_to_binaries, mix, random_keys, run_bounds, run_numbers, sorted_distinct
 from daytally.llm.batches import Columns, flat_map_texts
-from daytally.llm.collisions import colliding_keys
+from daytally.llm.collisions import NO_HASH, colliding_keys
 from daytally.llm.edit_distance import within_distance
-from daytally.llm.linking import MEETING_SIZE, NO_BUCKET, link_similar
+from daytally.llm.linking import MEETING_SIZE, link_similar
 from daytally.llm.rows import DOCUMENT_KEY, document_key, fetch_texts, join_summary
 from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, describe_occurrences, place
 from daytally.llm.words import Stretches, Words
-from daytally.operators.staging import stage, stage_and_observe, staged_result
+from daytally.operators.staging import stage, staged_result
 
-_FINGERPRINT_SCHEMA = f"{OCCURRENCE_SCHEMA}, simhash array<long>"
+_FINGERPRINT_SCHEMA = f"{OCCURRENCE_SCHEMA}, simhash binary"
 _BLOCKS = 8
 _USUAL_VOTERS = 11
 # With fewer voters, a block would pair up all lines that have the same few common words.
@@ -88,17 +88,16 @@ def fingerprint_lines(texts: pa.Array) -> Columns:
     """The place, digest and SimHash of every line that has a word."""
     words = Words.normalised(texts)
     lines = words.lines()
-    return {**describe_occurrences(words, lines), "simhash": matrix_to_lists(_simhashes(words, lines))}
+    return {**describe_occurrences(words, lines), "simhash": matrix_to_binaries(_simhashes(words, lines))}
 
 
 @staged_result
 def _contested_lines(keyed: DataFrame) -> DataFrame:
     """The occurrences of those lines that have their digest or a block in common with another occurrence."""
-    fingerprints = flat_map_texts(keyed, fingerprint_lines, _FINGERPRINT_SCHEMA, carry=DOCUMENT_KEY)
-    occurrences, seen = stage_and_observe(fingerprints, lines=F.count("*"))
+    occurrences = stage(flat_map_texts(keyed, fingerprint_lines, _FINGERPRINT_SCHEMA, carry=DOCUMENT_KEY))
     high, low = DIGEST
-    contested = colliding_keys(occurrences, high, F.array_append("simhash", F.col(low)), seen["lines"] * (_BLOCKS + 1))
-    return occurrences.join(contested, high, "semi")
+    hashes = F.concat("simhash", F.unhex(F.lpad(F.hex(low), 16, "0")))
+    return join_summary(occurrences, colliding_keys(occurrences, high, hashes), high, "semi")
 
 
 @staged_result
@@ -116,12 +115,12 @@ def _later_lines(keyed: DataFrame, similarity: LineSimilarity, meeting_size: int
         by_document = wanted.select("node", "first.*").groupBy(*DOCUMENT_KEY)
         requests = by_document.agg(F.collect_list(F.struct("node", "start", "end")).alias("lines"))
         texts = fetch_texts(keyed, wanted.select("first.*")).join(requests, DOCUMENT_KEY)
-        return flat_map_texts(texts, _normal_forms, "node long, content string, content_bytes long", ["text", "lines"])
+        return flat_map_texts(texts, _normal_forms, "node long, content string", ["text", "lines"])
 
-    items = distinct_lines.select("node", "first", "sketch", F.col("sketch").alias("buckets"))
+    size = (F.col("first.end") - F.col("first.start")).alias("content_bytes")
+    items = distinct_lines.select("node", "first", "sketch", F.col("sketch").alias("buckets"), size)
     components = link_similar(items, fetch_lines, similarity, meeting_size)
-    members = components.union(components.select("component", "component").distinct())
-    grouped = stage(members.join(distinct_lines.select("node", "first"), "node"))
+    grouped = stage(components.join(distinct_lines.select("node", "first"), "node"))
     earliest = grouped.groupBy("component").agg(F.min("first").alias("earliest"))
     near_copies = join_summary(grouped, earliest, "component").filter(F.col("first") != F.col("earliest"))
     return exact_copies.unionByName(near_copies.select("first.*"))
@@ -130,13 +129,14 @@ def _later_lines(keyed: DataFrame, similarity: LineSimilarity, meeting_size: int
 def _simhashes(words: Words, lines: Stretches) -> np.ndarray:
     """One row of blocks per line. Each bit is the majority vote of those distinct words that take part in its block."""
     tagged = sorted_distinct(run_numbers(lines.word_counts).view(np.uint64) << 32 | words.hashes >> 32)
-    line_of, features = (tagged >> 32).view(np.int64), mix(tagged << 32)
-    turnout = np.minimum(0.5, _USUAL_VOTERS / np.bincount(line_of))
-    entry_limits = (turnout * 2.0**64).astype(np.uint64)[line_of]
+    line_of, features = (tagged >> 32).astype(np.int32), tagged.astype(np.uint32)
+    # Turnout goes by a line's words, which replacing one does not change, unless many of them are repeats.
+    turnout = np.minimum(0.5, _USUAL_VOTERS / np.minimum(lines.word_counts, 1.5 * np.bincount(line_of)))
+    entry_limits = (turnout * 2.0**32).astype(np.uint32)[line_of]
 
-    simhashes = np.full((len(lines.starts), _BLOCKS), NO_BUCKET, np.uint64)
+    simhashes = np.full((len(lines.starts), _BLOCKS), NO_HASH, np.uint64)
     for block, key in enumerate(random_keys(_BLOCKS, seed=0) | 1):
-        voters = np.flatnonzero(features * key < entry_limits)
+        voters = np.flatnonzero(features * key.astype(np.uint32) < entry_limits)
         bounds = run_bounds(line_of[voters])
         # With each bit of a ballot in a byte of its own, one addition tallies eight bits.
         ballots = np.unpackbits(mix(features[voters] + key).view(np.uint8)).view(np.uint64).reshape(-1, 8)
@@ -148,10 +148,6 @@ def _simhashes(words: Words, lines: Stretches) -> np.ndarray:
 
 
 def _normal_forms(texts: pa.Array, requests: pa.ListArray) -> Columns:
-    lowered = pc.utf8_lower(texts).to_pylist()
-    forms = [
-        " ".join(_WORD.findall(text, line["start"], line["end"]))
-        for text, lines in zip(lowered, requests.to_pylist(), strict=True)
-        for line in lines
-    ]
-    return {"node": requests.flatten().field("node"), "content": forms, "content_bytes": list(map(len, forms))}
+    lowered, (nodes, starts, ends) = pc.utf8_lower(texts).to_pylist(), requests.flatten().flatten()
+    places = np.column_stack([run_numbers(requests.value_lengths()), starts, ends]).tolist()
+    return {"node": nodes, "content": [" ".join(_WORD.findall(lowered[row], start, end)) for row, start, end in places]}

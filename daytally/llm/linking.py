@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.arrays import lists_to_matrix
+from daytally.llm.arrays import binaries_to_matrix
 from daytally.llm.batches import Columns, map_groups
+from daytally.llm.collisions import NO_HASH, colliding_entries
 from daytally.llm.components import connected_components, with_component
 from daytally.llm.rows import join_summary
 from daytally.operators.staging import stage, stage_and_observe, staged_result
 
-NO_BUCKET = 0
 MEETING_SIZE = 1024
 
 # An item takes one seat of a meeting, or more in proportion if its content is larger than this.
@@ -56,26 +56,24 @@ def link_similar(
 ) -> DataFrame:
     """The `connected_components` of the links between `items`.
 
-    An item has a unique `node`, and `buckets` and a `sketch` as arrays of 64-bit integers of fixed lengths.
-    `fetch_contents` takes some of the items and gives the `node`, `content` and `content_bytes` of each.
+    An item has a unique `node`, its `buckets` and `sketch` as packed 64-bit integers, and `content_bytes`, the
+    size of its content. `fetch_contents` takes some of the items and gives the `node` and `content` of each.
     `meeting_size` bounds the memory of a task and does not change the result.
     """
     members = stage(_promising_members(items, similarity, meeting_size))
-    wanted = stage(items.join(members.groupBy("node").agg(F.min("anchor").alias("anchor")), "node"))
+    anchors = members.groupBy("node").agg(F.min("anchor").alias("anchor"))
     seats = F.greatest(F.lit(1.0), F.col("content_bytes") / _SEAT_BYTES)
-    candidates = stage(
-        wanted.join(fetch_contents(wanted), "node").select("node", "anchor", *_ITEM, seats.alias("seats"))
-    )
-    gatherings = candidates.groupBy("anchor").agg(_meetings_needed(meeting_size))
-    candidates = join_summary(candidates, gatherings, "anchor")
+    wanted = stage(items.withColumn("seats", seats).join(anchors, "node"))
+    gathered = join_summary(wanted, wanted.groupBy("anchor").agg(_meetings_needed(meeting_size)), "anchor")
+    deals = F.when(F.col("meetings") > 1, F.array(_dealt(0), _dealt(1))).otherwise(F.array(_dealt(0))).alias("deals")
+    candidates = stage(gathered.join(fetch_contents(wanted), "node").select("node", "seats", deals, *_ITEM))
 
-    deals = F.when(F.col("meetings") > 1, F.array(_dealt(0), _dealt(1))).otherwise(F.array(_dealt(0)))
     at_home = candidates.select(
-        F.explode(deals).alias("meeting"), F.col("node").alias("component"), F.lit(False).alias("guest"), *_ITEM
+        F.explode("deals").alias("meeting"), F.col("node").alias("component"), F.lit(False).alias("guest"), *_ITEM
     )
     components = connected_components(_hold_meetings(at_home, similarity))
 
-    residents = stage(with_component(candidates.select("node", "seats", _dealt(0).alias("home")), components))
+    residents = stage(with_component(candidates.select("node", "seats", F.col("deals")[0].alias("home")), components))
     visits, seen = stage_and_observe(_plan_visits(members, residents), visits=F.count("*"))
     if not seen["visits"]:
         return components
@@ -85,19 +83,17 @@ def link_similar(
 
 def _promising_members(items: DataFrame, similarity: Similarity, meeting_size: int) -> DataFrame:
     """The `(bucket, node, anchor)` of items with a close sketch in that bucket. Large buckets keep all members."""
-    entries = items.select("node", F.explode("buckets").alias("bucket")).filter(F.col("bucket") != NO_BUCKET)
-    shared = entries.groupBy("bucket").count().filter(F.col("count") > 1)
-    members = stage(join_summary(entries, shared, "bucket"))
+    entries = stage(colliding_entries(items, "node", "buckets").toDF("bucket", "node"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("anchor"))
+    large = stage(sizes.filter(F.col("size") > meeting_size).drop("size"))
 
-    small = members.filter(F.col("count") <= meeting_size).join(items.select("node", "sketch"), "node")
+    small = entries.join(large, "bucket", "anti").join(items.select("node", "sketch"), "node")
     sifted = map_groups(small, "bucket", partial(_sift_buckets, similarity), "bucket long, node long, anchor long")
-    large = members.filter(F.col("count") > meeting_size).select("bucket", "node")
-    anchors = large.groupBy("bucket").agg(F.min("node").alias("anchor"))
-    return sifted.unionByName(join_summary(large, anchors, "bucket"))
+    return sifted.unionByName(entries.join(large, "bucket"))
 
 
 def _sift_buckets(similarity: Similarity, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-    sketches, nodes, sizes = lists_to_matrix(batch["sketch"]), batch["node"].to_numpy(), np.diff(bounds)
+    sketches, nodes, sizes = binaries_to_matrix(batch["sketch"]), batch["node"].to_numpy(), np.diff(bounds)
     bucket_ends = np.repeat(bounds[1:], sizes)
     promising, rows = np.zeros(len(nodes), bool), np.arange(len(nodes))
     for distance in range(1, sizes.max()):
@@ -120,28 +116,24 @@ def _dealt(deal: int) -> Column:
 
 def _plan_visits(members: DataFrame, residents: DataFrame) -> DataFrame:
     """Send each `node` to every other `home` where a larger component has a member of one of its buckets."""
-    sizes = residents.groupBy("component").count()
-    standing = F.struct("count", "component").alias("standing")
-    own_home = F.col("home").alias("own_home")
-    ranked = join_summary(residents, sizes, "component").select("node", "seats", own_home, standing)
-    placed = stage(members.select("bucket", "node").join(ranked, "node"))
-    hosts = placed.groupBy("bucket", F.col("own_home").alias("home")).agg(F.max("standing").alias("host_standing"))
+    sized = join_summary(residents, residents.groupBy("component").count(), "component")
+    placed = stage(members.select("bucket", "node").join(sized.withColumnRenamed("home", "own_home"), "node"))
+    standing = F.struct("count", "component")
+    hosts = placed.groupBy("bucket", F.col("own_home").alias("home")).agg(F.max(standing).alias("host_standing"))
 
     # A bucket's largest component visits nobody. Setting it aside first keeps a large group's cost linear.
-    leaders = placed.groupBy("bucket").agg(F.max("standing").alias("top_standing"))
-    outsiders = stage(join_summary(placed, leaders, "bucket").filter(F.col("standing") < F.col("top_standing")))
-    is_due = (F.col("home") != F.col("own_home")) & (F.col("standing") < F.col("host_standing"))
-    return outsiders.join(hosts, "bucket").filter(is_due).select("node", "seats", "home").distinct()
+    is_spread = F.min("own_home") != F.max("own_home")
+    leaders = placed.groupBy("bucket").agg(F.when(is_spread, F.max(standing)).alias("top_standing")).dropna()
+    outsiders = stage(placed.join(stage(leaders), "bucket").filter(standing < F.col("top_standing")))
+    is_due = (F.col("home") != F.col("own_home")) & (standing < F.col("host_standing"))
+    return outsiders.join(hosts, "bucket").filter(is_due).select("node", "component", "seats", "home").distinct()
 
 
 def _seat_visitors(visits: DataFrame, residents: DataFrame, meeting_size: int) -> DataFrame:
     """A home receives its guests in turns of bounded size, and its residents attend every turn."""
-    turns = visits.groupBy("home").agg(_meetings_needed(meeting_size))
-    guests = (
-        join_summary(visits, turns, "home")
-        .join(residents.select("node", "component"), "node")
-        .withColumns({"turn": F.pmod(F.xxhash64("node"), "meetings"), "guest": F.lit(True)})
-    )
+    turns = stage(visits.groupBy("home").agg(_meetings_needed(meeting_size)))
+    turn = F.pmod(F.xxhash64("node"), "meetings")
+    guests = visits.join(turns, "home").withColumns({"turn": turn, "guest": F.lit(True)})
     hosts = residents.join(turns, "home").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("meetings") - 1)).alias("turn"), F.lit(False).alias("guest")
     )
@@ -154,9 +146,9 @@ def _hold_meetings(attendees: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _merge_components(similarity: Similarity, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
     """Compare each meeting's guests with its residents or, if it has no guests, the residents with each other."""
-    buckets, sketches, contents = lists_to_matrix(batch["buckets"]), lists_to_matrix(batch["sketch"]), batch["content"]
+    buckets, sketches = binaries_to_matrix(batch["buckets"]), binaries_to_matrix(batch["sketch"])
     is_guest, before = batch["guest"].to_numpy(zero_copy_only=False), batch["component"].to_numpy()
-    labels = before.copy()
+    contents, labels = batch["content"], before.copy()
     for start, end in pairwise(bounds):
         everyone = np.arange(start, end)
         guests, residents = everyone[is_guest[start:end]], everyone[~is_guest[start:end]]
@@ -165,10 +157,11 @@ def _merge_components(similarity: Similarity, batch: pa.RecordBatch, bounds: np.
             others = others[labels[others] != labels[row]]
             if len(others):
                 others = others[similarity.are_close(sketches[others], sketches[row])]
-                others = others[((buckets[others] == buckets[row]) & (buckets[row] != NO_BUCKET)).any(axis=1)]
+                others = others[((buckets[others] == buckets[row]) & (buckets[row] != NO_HASH)).any(axis=1)]
+            if len(others):
+                others = others[similarity.confirm(contents[row], contents.take(others))]
             if len(others):
-                linked = others[similarity.confirm(contents[row], contents.take(others))]
-                merged = np.append(labels[linked], labels[row])
+                merged = np.append(labels[others], labels[row])
                 labels[everyone[np.isin(labels[start:end], merged, kind="sort")]] = merged.min()
     changed = labels != before
     return {"node": before[changed], "other": labels[changed]}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from daytally.errors import InvalidArgument
-from daytally.llm.arrays import as_lists, matrix_to_lists, mix, random_keys, run_sums, sorted_distinct
+from daytally.llm.arrays import as_lists, matrix_to_binaries, mix, random_keys, run_sums, sorted_distinct
 from daytally.llm.batches import Columns, flat_map_texts
 from daytally.llm.components import with_component
 from daytally.llm.linking import MEETING_SIZE, link_similar
@@ -81,16 +81,15 @@ class MinHash:
             "row": np.arange(len(sets)),
             "n_shingles": [len(shingles) for shingles in sets],
             "set_digest": [xxh3_128_digest(shingles) for shingles in sets],
-            "buckets": matrix_to_lists(banded.reshape(len(sets), -1, self.band_rows).sum(axis=2)),
-            "sketch": matrix_to_lists(np.hstack(bit_planes).view(np.uint64)),
+            "buckets": matrix_to_binaries(banded.reshape(len(sets), -1, self.band_rows).sum(axis=2)),
+            "sketch": matrix_to_binaries(np.hstack(bit_planes)),
         }
 
     def full_sets(self, texts: pa.Array) -> Columns:
         """Each text's set, as the `content` that `confirm` compares."""
         sets = self.shingle_sets(texts)
-        sizes = np.array([len(shingles) for shingles in sets])
-        content = as_lists(np.concatenate(sets).view(np.int64), sizes)
-        return {"row": np.arange(len(sets)), "content": content, "content_bytes": 8 * sizes}
+        content = as_lists(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
+        return {"row": np.arange(len(sets)), "content": content}
 
     def estimate(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Similarities from packed sketches, corrected for different minima whose low bits agree by chance."""
@@ -131,22 +130,23 @@ def group_near_duplicates(
     group are. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = documents.select("doc_id", *document_key(), "text")
-    schema = "n_shingles long, set_digest binary, buckets array<long>, sketch array<long>"
+    schema = "n_shingles long, set_digest binary, buckets binary, sketch binary"
     signed = stage(flat_map_texts(keyed, minhash.sign, schema, carry=["doc_id", *DOCUMENT_KEY]))
     itself = F.struct(*DOCUMENT_KEY, "doc_id")
     distinct_sets = stage(
         signed.filter(F.col("n_shingles") > 0)
         .groupBy("set_digest")
-        .agg(F.min(itself).alias("first"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"))
+        .agg(F.min(itself).alias("first"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch")))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
     def fetch_sets(wanted: DataFrame) -> DataFrame:
         requests = wanted.select("node", "first.doc_rank", "first.doc_hash")
         texts = fetch_texts(keyed, requests).join(requests, DOCUMENT_KEY)
-        return flat_map_texts(texts, minhash.full_sets, "content array<long>, content_bytes long", carry=["node"])
+        return flat_map_texts(texts, minhash.full_sets, "content array<long>", carry=["node"])
 
-    components = link_similar(distinct_sets, fetch_sets, minhash, meeting_size)
+    items = distinct_sets.withColumn("content_bytes", 8 * F.col("n_shingles"))
+    components = link_similar(items, fetch_sets, minhash, meeting_size)
     grouped = stage(with_component(distinct_sets.select("set_digest", "first", "node"), components))
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     leader = F.coalesce("leader", itself)

@@ -1,5 +1,8 @@
 """Occurrences of a piece of text in the corpus, and cutting them out of their documents."""
 
+from collections.abc import Iterable
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +47,9 @@ def cut_out(documents: DataFrame, occurrences: DataFrame, rank: str) -> DataFram
 
 def _cut_texts(texts: pa.Array, span_lists: pa.Array) -> Columns:
     result = {"text": [], "n_removed_chars": [], "removed": []}
-    for text, spans in zip(texts.to_pylist(), span_lists.to_pylist(), strict=True):
-        removed = [_with_line_break(text, start, end) for start, end in _merged(spans or [])]
+    all_spans = iter(span_lists.flatten().flatten().to_numpy().reshape(-1, 2).tolist())
+    for text, n_spans in zip(texts.to_pylist(), span_lists.value_lengths().fill_null(0).to_numpy(), strict=True):
+        removed = [_with_line_break(text, start, end) for start, end in _merged(islice(all_spans, n_spans))]
         kept = zip([0, *(end for _, end in removed)], [*(start for start, _ in removed), None], strict=True)
         result["text"].append(text and "".join(text[start:end] for start, end in kept))
         result["n_removed_chars"].append(sum(end - start for start, end in removed))
@@ -53,7 +57,7 @@ def _cut_texts(texts: pa.Array, span_lists: pa.Array) -> Columns:
     return result
 
 
-def _merged(spans: list[list[int]]) -> list[list[int]]:
+def _merged(spans: Iterable[list[int]]) -> list[list[int]]:
     """Unite spans that overlap or have only one separating character between them."""
     merged = []
     for start, end in sorted(spans):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from daytally.errors import InvalidArgument
-from daytally.llm.arrays import bounds_of, ranges, run_numbers, run_sums
+from daytally.llm.arrays import as_binaries, bounds_of, ranges, run_numbers, run_sums
 from daytally.llm.batches import Columns, flat_map_texts
 from daytally.llm.words import NOT_SPACE, Words, byte_class
 
@@ -123,8 +123,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, max_tokens: int) ->
         piece_counts = -(-counts // max_tokens)
         rows, pieces = run_numbers(piece_counts), ranges(0, piece_counts)
         lengths = np.minimum(counts[rows] - pieces * max_tokens, max_tokens)
-        offsets = (bounds_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        packed = as_binaries(ids, lengths)
         return {"row": rows, "piece": pieces, "start": pieces * max_tokens, "length": lengths, "ids": packed}
 
     return flat_map_texts(documents, cut, "piece int, start long, length long, ids binary", carry=["doc_id"])

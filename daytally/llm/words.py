@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from daytally.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_numbers, run_sums
+from daytally.llm.arrays import GOLDEN, as_binaries, bounds_of, mix, ranges, run_numbers, run_sums
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -104,8 +104,7 @@ class Words:
         """The words with these numbers."""
         lengths = self.ends[words] - self.starts[words]
         letters = np.frombuffer(self._buffer, np.uint8)[ranges(self.starts[words], lengths)]
-        offsets = bounds_of(lengths).astype(np.int32)
-        return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(letters))
+        return as_binaries(letters, lengths).view(pa.string())
 
     def lines(self) -> Stretches:
         """The lines that have a word, without their line breaks."""

@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from daytally.llm.arrays import lists_to_matrix
+from daytally.llm.arrays import binaries_to_matrix
 from daytally.llm.edit_distance import edit_distance
 from daytally.llm.fuzzy_lines import LineSimilarity, fingerprint_lines, remove_repeated_lines
 from daytally.llm.queries import texts_without_similar_lines
@@ -15,7 +15,7 @@ from tests.support import assert_rows, connect
 
 
 def simhashes(lines):
-    return lists_to_matrix(fingerprint_lines(pa.array(lines))["simhash"])
+    return binaries_to_matrix(fingerprint_lines(pa.array(lines))["simhash"])
 
 
 def are_candidates(ours, theirs):

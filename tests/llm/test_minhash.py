@@ -7,7 +7,7 @@ import pytest
 
 from daytally.errors import InvalidArgument
 from daytally.llm import linking
-from daytally.llm.arrays import lists_to_matrix
+from daytally.llm.arrays import binaries_to_matrix
 from daytally.llm.components import connected_components
 from daytally.llm.minhash import MinHash, drop_near_duplicates, group_near_duplicates
 from daytally.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
@@ -22,19 +22,20 @@ def shingles(text: str, width: int = 5) -> set:
     return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
-def test_components_of_long_chains_a_star_and_a_random_graph(spark, prose):
+@pytest.mark.parametrize("links_per_task", [100, 100_000])
+def test_components_of_long_chains_a_star_and_a_random_graph(spark, prose, links_per_task):
     shuffled = prose.sample(range(1000, 1300), 300)
     links = [*pairwise(range(300)), *pairwise(shuffled), *((2500, leaf) for leaf in range(2000, 2500)), (7, 7)]
     links += [(prose.randrange(-900, -1), prose.randrange(-900, -1)) for _ in range(500)]
-    expected = [(node, lowest) for node, lowest in smallest_reachable(links).items() if node != lowest]
-    assert_rows(connected_components(literal_rows(spark, links, "node long, other long")), expected)
+    found = connected_components(literal_rows(spark, links, "node long, other long"), links_per_task)
+    assert_rows(found, smallest_reachable(links).items())
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_estimate_from_packed_bits_is_corrected_for_chance_agreement(prose, bits):
     minhash, original = MinHash(permutations=2048, bits=bits), prose.text(400)
     texts = [prose.edited(original, changes) for changes in (0, 5, 30, 400)]
-    sketches = lists_to_matrix(minhash.sign(pa.array(texts))["sketch"])
+    sketches = binaries_to_matrix(minhash.sign(pa.array(texts))["sketch"])
     truth = [len(shingles(text) & shingles(original)) / len(shingles(text) | shingles(original)) for text in texts]
     assert sketches.shape[1] * 64 == 2048 * bits
     assert minhash.estimate(sketches, sketches[0]) == pytest.approx(truth, abs=0.06)
