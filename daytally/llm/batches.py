@@ -79,7 +79,8 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Columns], sche
         for batch in _whole_groups(batches, key):
             yield _as_batch(function(batch, run_bounds(batch[key].to_numpy())), fields)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, fields)
+    # Spark would drop a shuffle by the key itself after a join on it, and might then split that join's tasks.
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key).mapInArrow(apply, fields)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
