@@ -29,6 +29,7 @@ _LONGEST_GRAM = 5
 _PROBES = 3
 _MOST_SLOT_BITS = 64 // _PROBES
 _SLOTS_PER_GRAM = 4
+_TIERS_PER_DOUBLING = 2
 # Foreign quotations put nearly every n-gram into every language. It counts only where it has at least this share
 # of its highest frequency in any language.
 _LEAST_RELATIVE_FREQUENCY = 0.25
@@ -126,18 +127,18 @@ def _draw_sample(labelled: DataFrame, sample_bytes: int) -> tuple[list[str], Dat
 
 def _typical_grams(counts: DataFrame, capacity: int) -> DataFrame:
     """Each language's most used n-grams, about as many as its filter can take, but for those of other languages."""
+    tiered = counts.withColumn("tier", F.floor(F.log2("uses") * _TIERS_PER_DOUBLING))
     by_language = Window.partitionBy("language")
-    more_used = F.sum("count").over(by_language.orderBy(F.desc("uses"))) - F.col("count")
-    tiers = counts.groupBy("language", "uses").count().select(
-        "language",
-        "uses",
-        (F.col("uses") / F.sum(F.col("uses") * F.col("count")).over(by_language)).alias("frequency"),
-        ((capacity - more_used) / F.col("count")).alias("admitted_share"),
+    more_used = F.sum(F.count("*")).over(by_language.orderBy(F.desc("tier"))) - F.count("*")
+    tiers = tiered.groupBy("language", "tier").agg(
+        F.sum(F.sum("uses")).over(by_language).alias("all_uses"),
+        ((capacity - more_used) / F.count("*")).alias("admitted_share"),
     )
-    highest = F.max("frequency").over(Window.partitionBy("gram"))
+    frequency = F.col("uses") / F.col("all_uses")
+    highest = F.max(frequency).over(Window.partitionBy("gram"))
     return (
-        counts.join(stage(tiers), ["language", "uses"])
-        .withColumn("is_typical", F.col("frequency") >= _LEAST_RELATIVE_FREQUENCY * highest)
+        tiered.join(stage(tiers), ["language", "tier"])
+        .withColumn("is_typical", frequency >= _LEAST_RELATIVE_FREQUENCY * highest)
         .filter(F.col("is_typical") & (F.pmod(F.xxhash64("gram"), F.lit(_DRAWS)) < F.col("admitted_share") * _DRAWS))
     )
 
