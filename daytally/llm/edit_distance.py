@@ -13,10 +13,12 @@ def within_distance(first: str, second: str, limit: int) -> bool:
         return False
     # Rewriting the gaps is one way of editing. That bound is tightened gap by gap, and mostly settles the matter.
     gaps = _gaps_between_anchors(first, second)
-    edits = sum(max(map(len, gap)) for gap in gaps)
-    for gap in gaps:
-        if edits > limit:
-            edits -= max(map(len, gap)) - edit_distance(*gap)
+    edits, fewest = sum(max(map(len, gap)) for gap in gaps), sum(abs(len(one) - len(other)) for one, other in gaps)
+    for one, other in gaps:
+        if fewest <= limit < edits:
+            distance = edit_distance(one, other)
+            edits -= max(len(one), len(other)) - distance
+            fewest += distance - abs(len(one) - len(other))
     return edits <= limit or edit_distance(first, second, give_up_above=limit) <= limit
 
 

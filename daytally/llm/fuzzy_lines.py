@@ -55,9 +55,8 @@ class LineSimilarity:
     def are_close(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
         return np.bitwise_count(sketches ^ others).sum(axis=1) <= self.max_differing_bits
 
-    def confirm(self, content: pa.Scalar, others: pa.Array) -> np.ndarray:
-        line = content.as_py()
-        return np.array([within_distance(line, other, self._edit_limit(line, other)) for other in others.to_pylist()])
+    def confirm(self, line: str, others: np.ndarray) -> np.ndarray:
+        return np.array([within_distance(line, other, self._edit_limit(line, other)) for other in others])
 
     def _edit_limit(self, line: str, other: str) -> int:
         return math.floor(round((1 - self.threshold) * max(len(line), len(other)), 6))

@@ -43,7 +43,7 @@ class Similarity(Protocol):
     def are_close(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Compare packed sketches row by row."""
 
-    def confirm(self, content: pa.Scalar, others: pa.Array) -> np.ndarray:
+    def confirm(self, content: object, others: np.ndarray) -> np.ndarray:
         """Compare one full content with several."""
 
 
@@ -148,20 +148,22 @@ def _merge_components(similarity: Similarity, batch: pa.RecordBatch, bounds: np.
     """Compare each meeting's guests with its residents or, if it has no guests, the residents with each other."""
     buckets, sketches = binaries_to_matrix(batch["buckets"]), binaries_to_matrix(batch["sketch"])
     is_guest, before = batch["guest"].to_numpy(zero_copy_only=False), batch["component"].to_numpy()
-    contents, labels = batch["content"], before.copy()
-    for start, end in pairwise(bounds):
-        everyone = np.arange(start, end)
-        guests, residents = everyone[is_guest[start:end]], everyone[~is_guest[start:end]]
-        for row in guests if len(guests) else residents[:-1]:
-            others = residents if len(guests) else residents[row - start + 1 :]
+    contents, labels = batch["content"].to_numpy(zero_copy_only=False), before.copy()
+    # A missing bucket of the one side must not equal a missing bucket of the other.
+    sought = np.where(buckets == NO_HASH, ~buckets, buckets)
+    for start, end in pairwise(bounds.tolist()):
+        everyone, own_labels = np.arange(start, end), labels[start:end]
+        guests, residents = everyone[is_guest[start:end]].tolist(), everyone[~is_guest[start:end]]
+        for row in guests or range(start, end - 1):
+            others = residents if guests else residents[row - start + 1 :]
             others = others[labels[others] != labels[row]]
             if len(others):
+                others = others[(buckets[others] == sought[row]).any(axis=1)]
                 others = others[similarity.are_close(sketches[others], sketches[row])]
-                others = others[((buckets[others] == buckets[row]) & (buckets[row] != NO_HASH)).any(axis=1)]
             if len(others):
-                others = others[similarity.confirm(contents[row], contents.take(others))]
-            if len(others):
-                merged = np.append(labels[others], labels[row])
-                labels[everyone[np.isin(labels[start:end], merged, kind="sort")]] = merged.min()
+                linked = others[similarity.confirm(contents[row], contents[others])]
+                lowest, *merged = sorted({int(labels[row]), *labels[linked].tolist()})
+                for label in merged:
+                    own_labels[own_labels == label] = lowest
     changed = labels != before
     return {"node": before[changed], "other": labels[changed]}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from daytally.errors import InvalidArgument
-from daytally.llm.arrays import as_lists, matrix_to_binaries, mix, random_keys, run_sums, sorted_distinct
+from daytally.llm.arrays import as_lists, bounds_of, matrix_to_binaries, mix, random_keys, run_sums, sorted_distinct
 from daytally.llm.batches import Columns, flat_map_texts
 from daytally.llm.components import with_component
 from daytally.llm.linking import MEETING_SIZE, link_similar
@@ -103,10 +103,11 @@ class MinHash:
         standard_error = math.sqrt(differing * (1 - differing) / self.permutations) / no_collision
         return self.estimate(sketches, others) >= self.threshold - _ESTIMATE_MARGIN * standard_error
 
-    def confirm(self, content: pa.ListScalar, others: pa.ListArray) -> np.ndarray:
-        bounds = others.offsets.to_numpy()
-        shared = run_sums(pc.is_in(others.values, content.values).to_numpy(zero_copy_only=False), bounds)
-        united = len(content) + np.diff(bounds) - shared
+    def confirm(self, shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
+        bounds = bounds_of([len(other) for other in others])
+        is_shared = pc.is_in(np.concatenate(others), pa.array(shingles)).to_numpy(zero_copy_only=False)
+        shared = run_sums(is_shared, bounds)
+        united = len(shingles) + np.diff(bounds) - shared
         return shared * self._exact_threshold.denominator >= united * self._exact_threshold.numerator
 
     @cached_property
