@@ -61,7 +61,8 @@ def _stage_until(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     try:
         with using_settings(spark, _WRITE_SETTINGS):
-            rows.write.parquet(folder.path)
+            # Staged columns are mostly ids and hashes, for which building a dictionary is wasted time.
+            rows.write.option("parquet.enable.dictionary", False).parquet(folder.path)
     finally:
         if cleanup:
             cleanup.callback(folder.discard)
