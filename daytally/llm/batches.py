@@ -19,6 +19,7 @@ from daytally.session import share_library
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 512 * 1024
 _ROW_BYTES = 256
 
@@ -31,7 +32,7 @@ def text_function(function: Callable[..., Columns], schema: str) -> Callable[...
 
     `function` takes an array of texts and any further arguments as arrays. It returns one value per text and field.
     """
-    share_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     fields = StructType.fromDDL(schema)
 
     def evaluate(*arguments: pa.Array) -> pa.Array:
@@ -53,7 +54,7 @@ def flat_map_texts(
     `function` takes the columns `arguments` as arrays, the texts first, and returns the columns of `schema`.
     To `carry` input columns along, it also returns `row`: the index of the text that each result row came from.
     """
-    share_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = StructType([*rows.select(*carry).schema, *StructType.fromDDL(schema)])
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Columns], sche
     `function` takes the batch and the bounds of its groups. `key` is a non-null integer column, and the
     caller has made sure that no group is large.
     """
-    share_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +84,15 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Columns], sche
     return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key).mapInArrow(apply, fields)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Unless the session has chosen a size for Arrow batches, make them small, and leave it so for lazy results.
+
+    The executor and each of its workers keep buffers of several times the largest batch that they have seen.
+    """
+    share_library(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(8 * _SLICE_BYTES)))
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
