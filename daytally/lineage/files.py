@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import time_literal
 from daytally.functions.statistics import row_count
 from daytally.lineage.snapshots import PRESENT_STATUSES, flag_lineage
-from daytally.operators.compaction import TARGET_FILE_BYTES
 from daytally.operators.joins import join_lookup, stage_lookup
+from daytally.tables.task_sizes import MIB
 
+# The size that table formats usually compact to.
+_TARGET_FILE_BYTES = 512 * MIB
 # A file is small below this share of the target size.
 _SMALL_SHARE = 0.75
 
@@ -27,7 +29,7 @@ def find_live_files(snapshots: DataFrame, snapshot_log: DataFrame, file_entries:
 
 
 def find_compaction_candidates(
-    live_files: DataFrame, target_bytes: int = TARGET_FILE_BYTES, min_small_files: int = 5
+    live_files: DataFrame, target_bytes: int = _TARGET_FILE_BYTES, min_small_files: int = 5
 ) -> DataFrame:
     """The partitions with enough small files, and how many files of the target size those would fill."""
     size = F.col("file_size_in_bytes")
