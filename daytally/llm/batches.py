@@ -35,11 +35,13 @@ def text_function(function: Callable[..., Columns], schema: str) -> Callable[...
     _prepare_workers(SparkSession.active())
     fields = StructType.fromDDL(schema)
 
-    def evaluate(*arguments: pa.Array) -> pa.Array:
-        results = (function(*(values[part] for values in arguments)) for part in _slices(arguments[0]))
-        return pa.concat_batches([_as_batch(result, fields) for result in results]).to_struct_array()
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in _then_release_memory(batches):
+            results = (function(*batch[part].flatten()) for part in _slices(batch.field(0)))
+            yield pa.concat_batches([_as_batch(result, fields) for result in results]).to_struct_array()
 
-    return F.arrow_udf(evaluate, fields)
+    on_structs = F.arrow_udf(evaluate, fields)
+    return lambda *arguments: on_structs(F.struct(*arguments))
 
 
 def flat_map_texts(
@@ -58,7 +60,7 @@ def flat_map_texts(
     fields = StructType([*rows.select(*carry).schema, *StructType.fromDDL(schema)])
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _then_release_memory(batches):
             for part in _slices(batch[arguments[0]]):
                 result = function(*(batch[name][part] for name in arguments))
                 carried = {name: batch[name][part].take(result["row"]) for name in carry}
@@ -77,7 +79,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Columns], sche
     fields = StructType.fromDDL(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, key):
+        for batch in _then_release_memory(_whole_groups(batches, key)):
             yield _as_batch(function(batch, run_bounds(batch[key].to_numpy())), fields)
 
     # Spark would drop a shuffle by the key itself after a join on it, and might then split that join's tasks.
@@ -93,6 +95,13 @@ def _prepare_workers(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(8 * _SLICE_BYTES)))
 
 
+def _then_release_memory(batches: Iterator) -> Iterator:
+    """A worker outlives its task, and while it waits for the next one, other workers need the executor's memory."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
