@@ -41,8 +41,10 @@ def cut_out(documents: DataFrame, occurrences: DataFrame, rank: str) -> DataFram
     )
     # Texts that lose nothing stay in the JVM.
     cut = cut_texts(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
-    text = F.coalesce(cut["text"], "row.text")
-    return unboxed(marked, text=text, n_removed_chars=cut["n_removed_chars"], removed=cut["removed"])
+    # A caller's filter on the result would be pushed through a projection, and cut every text a second time.
+    once = marked.select("row", F.inline(F.array(cut)))
+    text = F.coalesce("text", "row.text")
+    return unboxed(once, text=text, n_removed_chars=F.col("n_removed_chars"), removed=F.col("removed"))
 
 
 def _cut_texts(texts: pa.Array, span_lists: pa.Array) -> Columns:

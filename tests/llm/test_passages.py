@@ -10,7 +10,7 @@ from daytally.errors import InvalidArgument
 from daytally.llm.passages import Units, remove_repeated_passages
 from daytally.llm.queries import texts_without_repeated_passages
 from tests.llm.prose import with_clashing_columns, without_spans
-from tests.support import assert_rows, connect
+from tests.support import assert_rows, connect, plan_of
 
 
 def windows(text: str, width: int) -> list[tuple]:
@@ -88,6 +88,11 @@ def test_null_id_ranks_last_and_of_tied_ids_exactly_one_keeps_the_passage(docume
     assert_rows(result.select("doc_id", F.length("text")), [(None, 0), (7, 3), (7, len(line) + 4)])
 
 
+def test_filtering_the_result_does_not_cut_twice(documents, prose):
+    result = remove_repeated_passages(documents([(1, prose.text(60))])).filter("text <> ''")
+    assert plan_of(result).count(") ArrowEvalPython") == 1
+
+
 def test_empty_table_gives_no_rows_and_senseless_units_are_refused(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     for settings in ({"block": "page"}, {"min_words": 0}, {"passage_words": 5}):
