@@ -4,7 +4,6 @@ import shlex
 
 import pytest
 
-from daytally import Warehouse
 from daytally.cli import reports
 from daytally.cli.main import COMMANDS, main
 from daytally.sources.inputs import RECORD_SCHEMA
