@@ -58,9 +58,9 @@ def apply_changes(table: Table, changes: DataFrame) -> None:
 
 def replace_by_key(table: Table, keys: Lookup, new_rows: DataFrame, mode: str) -> None:
     """Remove all stored rows that have one of the distinct `keys`, and add `new_rows`."""
-    snapshot = table.snapshot()
-    located = _keys_by_file(snapshot, keys, *keys.rows.columns)
-    affected = snapshot.files_holding(located.join(keys.hinted(), keys.rows.columns, "semi"))
+    snapshot, names = table.snapshot(), keys.rows.columns
+    located = _keys_by_file(snapshot, keys, *names).join(keys.hinted().withColumn("_goes", F.lit(True)), names, "left")
+    affected = snapshot.files_with(located, F.col("_goes"), F.col("_copies"))
     if affected or not new_rows.isEmpty():
         _swap_rows(table, affected, keys, new_rows, mode)
 

@@ -1,5 +1,6 @@
 """Reading one version of a table."""
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -73,11 +74,16 @@ class Snapshot:
     def files_with(self, located_rows: DataFrame, condition: Column, copies: Column) -> list[Slice]:
         """The files in which `condition` holds for some row, given all rows, each standing for so many `copies`.
 
-        The same pass counts the rows of these files, so that `count_rows` need not open them again.
+        A slice stands for its files if all of them are among these. The same pass counts their rows, so that
+        `count_rows` need not open them again. Collects one row per file.
         """
         figures = F.sum(copies).alias("rows"), F.bool_or(condition).alias("due")
-        by_file = located_rows.groupBy(self.file_columns).agg(*figures)
-        counted = {self._file_of(row): row.rows for row in by_file.filter("due").collect()}
+        found = {self._file_of(row): row for row in located_rows.groupBy(self.file_columns).agg(*figures).collect()}
+        wholly_due = self.slice_paths.keys() - {file.whole for file, row in found.items() if not row.due}
+        counted = Counter()
+        for file, row in found.items():
+            if row.due:
+                counted[file.whole if file.whole in wholly_due else file] += row.rows
         self._counted_files |= counted
         return list(counted)
 
