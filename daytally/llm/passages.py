@@ -5,7 +5,8 @@ earliest ranked document stays, and the others are cut out.
 
 A quoted passage seldom begins and ends with a line, so whole lines alone would miss it. Windows of words are
 therefore units too. They are chosen by their content (winnowing; Schleimer, Wilkerson and Aiken, 2003), which
-picks the same windows in every copy of a passage.
+picks the same windows in every copy of a passage. A second, much smaller pass digests every window near the ends of
+the repeats that were found, so that they are cut to the word.
 """
 
 from dataclasses import dataclass
@@ -14,12 +15,13 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
+from daytally.llm.arrays import ranges, run_numbers, sorted_distinct
 from daytally.llm.batches import Columns, flat_map_texts
-from daytally.llm.rows import DOCUMENT_KEY, document_key, join_summary
+from daytally.llm.rows import DOCUMENT_KEY, document_key, fetch_texts, join_summary
 from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, describe_occurrences, place
 from daytally.llm.words import Stretches, Words
 from daytally.operators.staging import stage, staged_result
@@ -30,9 +32,9 @@ class Units:
     """The units that texts are compared by. Case, ASCII punctuation and spacing are ignored.
 
     They are the lines or paragraphs (runs of lines with words) of at least `min_words` words, and enough windows
-    of `min_words` words that every repeat of `passage_words` words is found, wherever it lies. Where such a
-    repeat begins or ends inside a line, up to `passage_words - min_words` of its words may be left at that end.
-    With `passage_words=None` there are no windows.
+    of `min_words` words that every repeat of `passage_words` words is found, wherever it lies. Such a repeat
+    is followed beyond its outermost units for as long as it agrees with their earliest occurrences.
+    With `passage_words=None` there are no windows, and only whole lines or paragraphs are cut.
     """
 
     block: Literal["line", "paragraph"] = "line"
@@ -52,11 +54,25 @@ class Units:
         blocks = lines if self.block == "line" else _paragraphs(words, lines)
         units = [blocks.where(blocks.word_counts >= self.min_words)]
         if self.passage_words is not None:
-            units.append(self._windows(words, lines))
+            units.append(self._windows(words, lines, self._winnow(words, lines)))
         return describe_occurrences(words, Stretches(*np.hstack(units)))
 
-    def _windows(self, words: Words, lines: Stretches) -> Stretches:
-        """The windows that start or end a line, and the one with the lowest hash in every possible passage."""
+    def occurrences_beyond(self, texts: pa.Array, edges: pa.ListArray) -> Columns:
+        """Like `occurrences`, for all windows that reach over an edge by no more words than winnowing can skip.
+
+        An edge is the `offset` in code points at which a unit starts, if it `opens` a repeat, or else ends.
+        """
+        words, reach = Words.normalised(texts), self.passage_words - self.min_words
+        offsets, opens = (field.to_numpy(zero_copy_only=False) for field in edges.flatten().flatten())
+        rows = run_numbers(edges.value_lengths())
+        lowest = words.next_words(rows, offsets) - np.where(opens, reach, self.min_words - 1)
+        starts = np.maximum(lowest, words.bounds[rows])
+        ends = np.minimum(lowest + reach, words.bounds[rows + 1] - self.min_words + 1)
+        first_words = sorted_distinct(ranges(starts, np.maximum(ends - starts, 0)))
+        return describe_occurrences(words, self._windows(words, words.lines(), first_words))
+
+    def _winnow(self, words: Words, lines: Stretches) -> np.ndarray:
+        """The first words of the windows that start or end a line, or have the lowest hash in some passage."""
         first_words, hashes = words.shingles(self.min_words)
         at_line_edge = np.zeros(len(words.starts) + 1, bool)
         at_line_edge[lines.first_words] = at_line_edge[lines.end_words] = True
@@ -67,11 +83,12 @@ class Units:
             rows = sliding_window_view(words.rows[first_words], per_passage)
             lowest = sliding_window_view(hashes, per_passage).argmin(axis=1) + np.arange(len(rows))
             chosen[lowest[rows[:, 0] == rows[:, -1]]] = True
+        return first_words[chosen]
 
-        # A window takes the punctuation up to the next word, or to the edge of its line.
+    def _windows(self, words: Words, lines: Stretches, first_words: np.ndarray) -> Stretches:
+        """A window takes the punctuation up to the next word, or to the edge of its line."""
         starts, ends = words.starts.copy(), np.roll(words.starts, -1)
         starts[lines.first_words], ends[lines.end_words - 1] = lines.starts, lines.ends
-        first_words = first_words[chosen]
         end_words = first_words + self.min_words
         return Stretches(first_words, end_words, starts[first_words], ends[end_words - 1])
 
@@ -92,12 +109,41 @@ def remove_repeated_passages(documents: DataFrame, units: Units = Units(), rank:
 
 @staged_result
 def _later_occurrences(keyed: DataFrame, units: Units) -> DataFrame:
-    occurrences = stage(flat_map_texts(keyed, units.occurrences, OCCURRENCE_SCHEMA, carry=DOCUMENT_KEY))
+    repeats = _all_but_earliest(flat_map_texts(keyed, units.occurrences, OCCURRENCE_SCHEMA, carry=DOCUMENT_KEY))
+    if units.passage_words is None:
+        return repeats.select(*PLACE)
+    edges = stage(_edges_by_document(repeats))
+    texts = fetch_texts(keyed, edges).join(edges, DOCUMENT_KEY)
+    beyond = flat_map_texts(texts, units.occurrences_beyond, OCCURRENCE_SCHEMA, ["text", "edges"], DOCUMENT_KEY)
+    return repeats.union(_all_but_earliest(beyond)).select(*PLACE)
+
+
+@staged_result
+def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
+    """The place of every occurrence whose digest came before, and the `earliest` place of that digest."""
+    occurrences = stage(occurrences)
     # Most units are unique. Counting half a digest rules them out more cheaply than ranking them would.
     recurring = occurrences.groupBy(DIGEST[0]).count().filter(F.col("count") > 1)
     contested = stage(join_summary(occurrences, recurring, DIGEST[0], "semi"))
     earliest = contested.groupBy(*DIGEST).agg(F.min(place()).alias("earliest"))
-    return join_summary(contested, earliest, DIGEST).filter(place() != F.col("earliest")).select(*PLACE)
+    return join_summary(contested, earliest, DIGEST).filter(place() != F.col("earliest")).select(*PLACE, "earliest")
+
+
+def _edges_by_document(repeats: DataFrame) -> DataFrame:
+    """The `edges` at which runs of overlapping repeats start and end, and the same spots in what they repeat."""
+    start, end = F.col("start"), F.col("end")
+    opens, closes = (start > 0) & _is_uncovered(start, end), _is_uncovered(-end, -start)
+    sides = repeats.withColumn("sides", F.array_compact(F.array(F.when(opens, True), F.when(closes, False))))
+    both = sides.withColumn("opens", F.explode("sides")).select("opens", F.inline(F.array(place(), "earliest")))
+    edge = F.struct(F.when(F.col("opens"), start).otherwise(end).alias("offset"), "opens")
+    distinct = both.select(*DOCUMENT_KEY, edge.alias("edge")).distinct()
+    return distinct.groupBy(*DOCUMENT_KEY).agg(F.collect_list("edge").alias("edges"))
+
+
+def _is_uncovered(start: Column, end: Column) -> Column:
+    """Whether no span of the same document starts earlier and reaches up to this one."""
+    earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy(start).rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.max(end).over(earlier) < start, F.lit(True))
 
 
 def _paragraphs(words: Words, lines: Stretches) -> Stretches:

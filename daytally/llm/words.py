@@ -124,6 +124,11 @@ class Words:
         )
         return rows, starts - origins, ends - origins
 
+    def next_words(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The number of the first word that starts at or after each code point offset in the text of its row."""
+        char_starts = np.flatnonzero(np.frombuffer(self._buffer, np.uint8) >> 6 != 0b10)
+        return self.starts.searchsorted(char_starts[char_starts.searchsorted(self._text_starts[rows]) + offsets])
+
     def count_bytes(self, wanted: bytes) -> np.ndarray:
         """How many bytes of a `byte_class` without white space each text has."""
         return np.diff(np.searchsorted(np.flatnonzero(self._is_in(wanted)), self._text_starts))

@@ -52,7 +52,25 @@ def test_passage_inside_a_line_goes_from_all_but_the_first_document(documents, p
         original, passage = originals[row.doc_id], passages[row.doc_id // 3]
         cut = [original[start:end] for start, end in row.removed]
         assert len(cut) == (row.doc_id % 3 > 0) and row.text == without_spans(original, row.removed)
-        assert all(part.strip() in passage and len(part.split()) >= max(32, len(passage.split()) - 36) for part in cut)
+        assert all(part == f"{passage} " for part in cut)
+
+
+def test_passages_are_cut_to_the_word_across_lines_within_one_text_and_at_its_ends(documents, prose):
+    def broken(words: list[str]) -> str:
+        return "".join(word + prose.choice([" ", " ", " ", ", ", ".\n"]) for word in words)
+
+    def own(name: str) -> list[str]:
+        return [f"{name}é\U0001f33f{place}" for place in range(prose.choice([0, 1, 30]))]
+
+    passages, rows, expected, seen = [prose.words(prose.randint(50, 150)) for _ in range(20)], [], [], []
+    for doc_id in range(60):
+        first, second = prose.choices(passages, k=2)
+        parts = [own(f"a{doc_id}"), first, [f"between{doc_id}"], second, own(f"z{doc_id}")]
+        rows.append((doc_id, broken([word for part in parts for word in part])))
+        expected.append([(word,) for at, part in enumerate(parts) if part not in seen + parts[:at] for word in part])
+        seen += parts
+    result = remove_repeated_passages(documents(reversed(rows))).sort("doc_id")
+    assert [windows(row.text, 1) for row in result.collect()] == expected
 
 
 def test_repeated_run_of_short_lines_goes_exactly_but_a_short_line_alone_stays(documents, prose):
