@@ -5,7 +5,7 @@ it, and encoded or random data lies above. Both the whole text and its fixed-siz
 Zstandard, because a text that is half filler and half noise looks ordinary as a whole.
 
 The floor is in compressed bytes per character and the ceiling per UTF-8 byte. That way neither works against
-scripts whose characters take several bytes.
+scripts whose characters take several bytes. Floors that are fitted to a corpus are kept apart for such scripts.
 """
 
 import math
@@ -37,6 +37,9 @@ _REPEAT_WORDS = 5
 _FEWEST_WORDS = 10
 _MOST_REPEATED_PERCENT = 20
 
+# The class of a text's length and that of its bytes per character, both on logarithmic scales.
+TextClass = tuple[int, int]
+
 _CLASSES_PER_DOUBLING = 4
 _RATIO_STEP = 0.002
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
@@ -59,7 +62,7 @@ class Bands:
         (8192, 0.18, 0.70),
         (131072, 0.12, 0.70),
     )
-    fitted_floors: Mapping[int, float] = field(default_factory=dict)
+    fitted_floors: Mapping[TextClass, float] = field(default_factory=dict)
     chunk_bytes: int = 2048
     most_odd_chunks: float = 0.3
     level: int = 3
@@ -75,21 +78,23 @@ class Bands:
         return np.interp(np.log(lengths), np.log(table[:, 0]), table[:, column])
 
 
-def fit_bands(documents: DataFrame, bands: Bands = Bands(), deviations: float = 2.5) -> Bands:
+def fit_bands(documents: DataFrame, bands: Bands = Bands(), deviations: float = 3.5) -> Bands:
     """Tighten the floors to what is usual in this corpus, from one pass over all its texts.
 
-    Texts inside `bands` are counted by length class and ratio, and only that histogram is collected. A class's
-    floor lies `deviations` robust standard deviations below its median, and further if the class is small. It is
-    never above the floor of the next longer class, so one text that fills a class with its copies cannot set it.
-    Null and empty texts are left out, and an empty table adds no floors. Fit languages that compress very
-    differently apart.
+    Texts inside `bands` are counted by `TextClass` and ratio per byte, and only that histogram is collected. So
+    every text is held against others of its length and kind of script. A class's floor lies `deviations` robust
+    standard deviations below its median, and further if the class is small. It is never above the floor of the next
+    longer class, so one text that fills a class with its copies cannot set it. Null and empty texts are left out,
+    and an empty table adds no floors.
     """
-    bins = flat_map_texts(documents, partial(_ratio_bins, bands), "length_class long, step long")
+    bins = flat_map_texts(documents, partial(_ratio_bins, bands), "length long, width long, step long")
     histograms = defaultdict(dict)
-    for row in bins.groupBy("length_class", "step").count().collect():
-        histograms[row.length_class][row.step * _RATIO_STEP] = row["count"]
-    fences = {length_class: _lower_fence(counts, deviations) for length_class, counts in histograms.items()}
-    floors = {length_class: min(fence, fences.get(length_class + 1, fence)) for length_class, fence in fences.items()}
+    for row in bins.groupBy("length", "width", "step").count().collect():
+        histograms[row.length, row.width][row.step * _RATIO_STEP] = row["count"]
+    fences = {text_class: _lower_fence(counts, deviations) for text_class, counts in histograms.items()}
+    floors = {
+        (length, width): min(fence, fences.get((length + 1, width), fence)) for (length, width), fence in fences.items()
+    }
     return replace(bands, fitted_floors=floors)
 
 
@@ -125,17 +130,18 @@ class _Compressed:
         packed = np.array([len(compress(piece)) - _FRAME_BYTES for piece in pieces])
         sizes = np.maximum([len(piece) for piece in pieces], 1)
         chars = np.maximum([len(piece.translate(None, _CONTINUATION_BYTES)) for piece in pieces], 1)
-        self.per_byte, self.per_char = packed / sizes, packed / chars
-        self.length_classes = (_CLASSES_PER_DOUBLING * np.log2(chars)).astype(np.int64)
-        self.repetitive = self.per_char < bands.floors(chars)
+        lengths, widths = _CLASSES_PER_DOUBLING * np.log2([chars, sizes / chars])
+        self.classes = np.column_stack([lengths, np.rint(widths)]).astype(np.int64)
+        self.per_byte = packed / sizes
+        self.repetitive = packed / chars < bands.floors(chars)
         self.incompressible = self.per_byte > bands.ceilings(sizes)
         self.odd = self.repetitive | self.incompressible
 
 
 def _ratio_bins(bands: Bands, texts: pa.Array) -> Columns:
     whole = _Compressed(texts.drop_null().cast(pa.binary()).to_pylist(), bands)
-    steps = np.rint(whole.per_char / _RATIO_STEP).astype(np.int64)
-    return {"length_class": whole.length_classes[~whole.odd], "step": steps[~whole.odd]}
+    (lengths, widths), ratios = whole.classes[~whole.odd].T, whole.per_byte[~whole.odd]
+    return {"length": lengths, "width": widths, "step": np.rint(ratios / _RATIO_STEP).astype(np.int64)}
 
 
 def _lower_fence(counts: dict[float, int], deviations: float) -> float:
@@ -149,7 +155,7 @@ def _assess(bands: Bands, texts: pa.Array) -> Columns:
     words = Words(texts, NOT_SPACE)
     base = _base_measures(texts, words)
     whole = _Compressed(words.texts, bands)
-    fitted_floors = [bands.fitted_floors.get(length_class, 0.0) for length_class in whole.length_classes.tolist()]
+    fitted_floors = [bands.fitted_floors.get(tuple(text_class), 0.0) for text_class in whole.classes.tolist()]
     chunks = [_chunks(text, bands.chunk_bytes) for text in words.texts]
     chunk_bounds = np.cumsum([0, *map(len, chunks)])
     n_odd_chunks = run_sums(_Compressed([chunk for own in chunks for chunk in own], bands).odd, chunk_bounds)
@@ -157,7 +163,7 @@ def _assess(bands: Bands, texts: pa.Array) -> Columns:
     faults = {
         "too_short": words.counts < _FEWEST_WORDS,
         "repeated_words": 100 * base["n_repeat_words"] > _MOST_REPEATED_PERCENT * words.counts,
-        "repetitive": whole.repetitive | (whole.per_char < fitted_floors),
+        "repetitive": whole.repetitive | (whole.per_byte < fitted_floors),
         "incompressible": whole.incompressible,
         "odd_chunks": n_odd_chunks > bands.most_odd_chunks * np.diff(chunk_bounds),
     }

@@ -54,6 +54,13 @@ def test_fitted_floors_catch_milder_junk_and_are_not_set_by_a_flood_of_copies(do
     assert_rows(assess_quality(rows, fit_bands(rows)).filter("NOT kept").select("doc_id"), [(row,) for row in range(5)])
 
 
+def test_fitted_floors_hold_each_script_against_its_own_kind(documents, prose):
+    wide = Prose(syllables=[chr(ord("一") + number) for number in range(2000)])
+    clean = [source.text(800)[:2200] for source, count in ((wide, 300), (prose, 100)) for _ in range(count)]
+    rows = documents(enumerate([" ||| ".join(prose.words(400))[:2200], *clean]))
+    assert_rows(assess_quality(rows, fit_bands(rows)).filter("NOT kept").select("doc_id"), [(0,)])
+
+
 def test_other_columns_stay_and_an_empty_table_gives_no_rows(documents, prose):
     rows = with_clashing_columns(documents([(1, prose.text(50)), (2, None)]), "kept")
     assert_rows(drop_low_quality(rows), rows.filter("doc_id = 1").collect())
