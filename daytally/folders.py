@@ -40,6 +40,10 @@ class Folder:
         """The sorted names of the entries that match a glob pattern, hidden ones too."""
         return sorted(entry.getPath().getName() for entry in self._file_system.globStatus(self._hadoop_path(pattern)))
 
+    def count_like(self, pattern: str) -> int:
+        """How many paths below the folder match a glob pattern."""
+        return len(self._file_system.globStatus(self._hadoop_path(pattern)))
+
     def partition_names(self) -> list[str]:
         """The names of the `column=value` folders that a partitioned write has left here."""
         return [name for name in self.names() if "=" in name]

@@ -47,6 +47,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def source_file_count(rows: DataFrame) -> int:
+    """The number of files that Spark has listed for `rows`. Their paths stay in the JVM, and no job is run."""
+    return len(rows._jdf.inputFiles())
+
+
 def read_settings(dictionary: str | None = None, pairs: Iterable[str] = ()) -> dict[str, str]:
     """Gather session settings from a dictionary literal and from `key=value` pairs, which win.
 

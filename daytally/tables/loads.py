@@ -1,7 +1,7 @@
 """Writing rows into new folders, where no reader looks until a commit names them."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from daytally.tables.task_sizes import write_settings
 
 LOAD_COLUMN = "_load"
 ASIDE_COLUMN = "_aside"
+DATA_FILES = "part-*"
 
 SetAside = Callable[[DataFrame], object]
 """Stores the rows that a load has rejected. It is called once, before the load is published."""
@@ -24,10 +25,11 @@ _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _WRITER_PROPERTIES = ("compression", "maxRecordsPerFile", "parquet.")
 
 
-class Load(NamedTuple):
-    """Written rows: the paths of their slices below the table's data folder, and their number."""
+@dataclass(frozen=True)
+class Load:
+    """Written rows: their number, and that of the files in each slice, by its path below the table's data folder."""
 
-    slices: tuple[str, ...] = ()
+    slices: dict[str, int] = field(default_factory=dict)
     rows: int = 0
 
 
@@ -71,7 +73,7 @@ class LoadWriter:
         name = F.concat(F.lit(prefix.removeprefix(f"{LOAD_COLUMN}=")), F.hex(F.xxhash64(delivery_column)))
         count = self._save(rows.withColumn(LOAD_COLUMN, name).drop(delivery_column))
         loads = [load for load in self._data.partition_names() if load.startswith(prefix)]
-        return Load(tuple(path for load in loads for path in self._slices_of(load)), count)
+        return Load(self._slices_of(loads), count)
 
     def _save(self, rows: DataFrame, *, rebalance: bool = True, counted: str = "*") -> int:
         """Write to the writer's own folder or, if the rows have a `LOAD_COLUMN`, to the folders that it names."""
@@ -93,11 +95,12 @@ class LoadWriter:
 
     def _finish(self, count: int) -> Load:
         if count:
-            return Load(self._slices_of(self._folder.name), count)
+            return Load(self._slices_of([self._folder.name]), count)
         self._folder.discard()
         return Load()
 
-    def _slices_of(self, load: str) -> tuple[str, ...]:
-        if not self._partitioning:
-            return (load,)
-        return tuple(f"{load}/{partition}" for partition in (self._data / load).partition_names())
+    def _slices_of(self, loads: list[str]) -> dict[str, int]:
+        paths = loads
+        if self._partitioning:
+            paths = [f"{load}/{partition}" for load in loads for partition in (self._data / load).partition_names()]
+        return {path: self._data.count_like(f"{path}/{DATA_FILES}") for path in paths}

@@ -15,10 +15,10 @@ from daytally.folders import Folder
 from daytally.functions.dates import EPOCH, parse_time, time_literal
 from daytally.functions.paths import footer_row_count
 from daytally.functions.statistics import row_count, summed_count
-from daytally.session import using_settings
+from daytally.session import source_file_count, using_settings
 from daytally.sources.literals import literal_rows
 from daytally.tables.commits import Commit
-from daytally.tables.loads import LOAD_COLUMN
+from daytally.tables.loads import DATA_FILES, LOAD_COLUMN
 from daytally.tables.partitioning import BY_DATE, Partition
 
 FILE_COLUMN = "_file"
@@ -45,7 +45,10 @@ class Slice(NamedTuple):
 
 
 class Snapshot:
-    """A table as one commit left it. Later writes never change what it shows."""
+    """A table as one commit left it. Later writes never change what it shows.
+
+    Reading a slice that has lost a file raises DamagedTable. The others stay readable, and a reload mends it.
+    """
 
     def __init__(self, data: Folder, commit: Commit):
         self.spark = data.spark
@@ -59,6 +62,7 @@ class Snapshot:
         self.slice_paths = {self._slice_at(path): path for path in commit.slices}
         self.partitions = {piece.partition for piece in self.slice_paths}
         self._data = data
+        self._file_counts = commit.slices
         self._scans: dict[frozenset[Slice], DataFrame] = {}
         self._counted_files: dict[Slice, int] = {}
 
@@ -94,7 +98,7 @@ class Snapshot:
     def count_rows(self, slices: Collection[Slice]) -> int:
         """The number of rows in some slices. At most the files' footers are read.
 
-        If those are unreadable, the other slices are counted instead, so a damaged date can still be reloaded.
+        If files are lost or unreadable, the other slices are counted instead, so a damaged date can still be reloaded.
         """
         if all(piece in self._counted_files for piece in slices):
             return sum(self._counted_files[piece] for piece in slices)
@@ -102,8 +106,8 @@ class Snapshot:
             return self.row_count
         try:
             return self.read(slices).count()
-        except Py4JJavaError as failure:
-            if "FAILED_READ_FILE" not in str(failure):
+        except (DamagedTable, Py4JJavaError) as failure:
+            if isinstance(failure, Py4JJavaError) and "FAILED_READ_FILE" not in str(failure):
                 raise
             return self.row_count - self.read(self.slices_without(slices)).count()
 
@@ -118,6 +122,10 @@ class Snapshot:
         """Where a slice, or a file of one, lies below the table's data folder."""
         return self.slice_paths.get(piece) or f"{self.slice_paths[piece.whole]}/{piece.file}"
 
+    def file_counts(self, slices: Iterable[Slice]) -> dict[str, int]:
+        """The paths of some slices or single files, each with the number of files that was committed there."""
+        return {path: self._file_counts.get(path, 1) for path in map(self.path_of, slices)}
+
     def read(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """The rows of some slices, by default all, in the table's columns."""
         return self._rows_of(slices).to(self.schema)
@@ -172,7 +180,7 @@ class Snapshot:
     def file_sizes(self, slices: Collection[Slice] | None = None) -> DataFrame:
         """One row per data file: its `file_columns`, `file_path` and `size_bytes`. No file is opened."""
         chosen = self.slice_paths if slices is None else slices
-        files = self._scan("binaryFile", StructType.fromDDL(_BINARY_FILE_SCHEMA), chosen)
+        files = self._complete_scan("binaryFile", StructType.fromDDL(_BINARY_FILE_SCHEMA), chosen)
         name, size = F.col("_metadata.file_name").alias(FILE_COLUMN), F.col("length").alias("size_bytes")
         return files.select(*self.slice_columns, name, "_metadata.file_path", size)
 
@@ -188,9 +196,18 @@ class Snapshot:
         """The files of a set of slices are listed only the first time that it is read."""
         chosen = frozenset(self.slice_paths if slices is None else slices)
         if chosen not in self._scans:
-            self._scans[chosen] = self._scan("parquet", self.schema, chosen)
+            self._scans[chosen] = self._complete_scan("parquet", self.schema, chosen)
         return self._scans[chosen]
 
+    def _complete_scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
+        """Spark would read whatever a folder still holds, so its listing is held against the committed counts."""
+        scan = self._scan(file_format, columns, slices)
+        if slices and source_file_count(scan) < sum(self.file_counts(slices).values()):
+            folders = self.file_counts(piece for piece in slices if piece.file is None)
+            short = [path for path, files in folders.items() if self._data.count_like(f"{path}/{DATA_FILES}") < files]
+            raise DamagedTable(f"Version {self.version} in {self._data.path} has lost files of {sorted(short)}")
+        return scan
+
     def _scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
         """A single file scan, however many loads the slices come from, so that Spark can prune it."""
         schema = StructType(list(columns)).add(LOAD_COLUMN, "string")

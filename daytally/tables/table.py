@@ -178,7 +178,7 @@ class Table:
         for rows, settings in jobs:
             with using_settings(self.spark, settings):
                 load = self._writer(base, "compact").write(rows, rebalance=False)
-            written = Load(written.slices + load.slices, written.rows + load.rows)
+            written = Load(written.slices | load.slices, written.rows + load.rows)
         commit = self._without(self._with_load(base, "compact", written), self.snapshot(), slices)
         if commit.added_rows != commit.removed_rows:
             raise WriteRefused(f"Repacking turned {commit.removed_rows} rows into {commit.added_rows}")
@@ -252,13 +252,13 @@ class Table:
         return LoadWriter(self._data, base, self._next_version, mode)
 
     def _with_load(self, base: Commit, mode: str, load: Load) -> Commit:
-        return base.child(self._next_version, mode, load.rows, slices=[*base.slices, *load.slices])
+        return base.child(self._next_version, mode, load.rows, slices=base.slices | load.slices)
 
     def _without(self, commit: Commit, before: Snapshot, displaced: Collection[Slice]) -> Commit:
         """The same version, less some slices or files of the one before."""
         earlier, removed_rows = set(before.slice_paths.values()), before.count_rows(displaced)
-        added = [path for path in commit.slices if path not in earlier]
-        slices = [*map(before.path_of, before.slices_without(displaced)), *added]
+        added = {path: files for path, files in commit.slices.items() if path not in earlier}
+        slices = before.file_counts(before.slices_without(displaced)) | added
         return replace(commit, slices=slices, removed_rows=removed_rows, total_rows=commit.total_rows - removed_rows)
 
     def _publish(self, commit: Commit, marks: dict | None = None) -> None:

@@ -1,5 +1,6 @@
 """Creating, loading, versioning and reopening tables."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -195,6 +196,30 @@ def test_verification_notices_a_lost_file(table):
         table.snapshot().verify()
 
 
+def test_date_that_has_lost_one_of_its_files_is_refused_until_it_is_reloaded(warehouse, table, records):
+    table.set_properties({"maxRecordsPerFile": "1"})
+    table.append(records(MAY_3, MAY_3, MAY_3))
+    table.replace_days(records(MAY_1), ["2025-05-01"])
+    local_path(file_paths(table, "date = '2025-05-03'").pop()).unlink()
+    damaged = warehouse.table(table.name)
+    for read in (damaged.read, damaged.snapshot().files, lambda: damaged.snapshot().read_dates(["2025-05-03"])):
+        with pytest.raises(DamagedTable, match=r"lost files of \['[^']*/date=2025-05-03'\]"):
+            read()
+    assert_rows(damaged.snapshot().read_dates(["2025-05-01"]), [MAY_1])
+    damaged.replace_days(records(MAY_3), ["2025-05-03"])
+    damaged.snapshot().verify()
+    assert_rows(damaged.read(), [MAY_1, MAY_2, MAY_3])
+
+
+def test_commit_without_file_counts_can_still_be_read_and_built_on(warehouse, table, records, tmp_path):
+    for path in tmp_path.glob("warehouse/*/commits/*.json"):
+        record = json.loads(path.read_text())
+        path.write_text(json.dumps(record | {"slices": list(record["slices"])}))
+        path.with_name(f".{path.name}.crc").unlink()
+    warehouse.table(table.name).append(records(MAY_3))
+    assert_rows(warehouse.read(table.name), [MAY_1, MAY_2, MAY_3])
+
+
 def test_damaged_date_is_mended_by_reloading_it(table, records):
     spoil(file_paths(table, "date = '2025-05-01'"))
     table.replace_days(records(MAY_1, MAY_1), ["2025-05-01"])
