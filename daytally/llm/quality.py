@@ -83,15 +83,15 @@ def fit_bands(documents: DataFrame, bands: Bands = Bands(), deviations: float =
 
     Texts inside `bands` are counted by `TextClass` and ratio per byte, and only that histogram is collected. So
     every text is held against others of its length and kind of script. A class's floor lies `deviations` robust
-    standard deviations below its median, and further if the class is small. It is never above the floor of the next
-    longer class, so one text that fills a class with its copies cannot set it. Null and empty texts are left out,
-    and an empty table adds no floors.
+    standard deviations below its median, and further if the class is small or its texts are short. It is never above
+    the floor of the next longer class, so one text that fills a class with its copies cannot set it. Null and empty
+    texts are left out, and an empty table adds no floors.
     """
     bins = flat_map_texts(documents, partial(_ratio_bins, bands), "length long, width long, step long")
     histograms = defaultdict(dict)
     for row in bins.groupBy("length", "width", "step").count().collect():
         histograms[row.length, row.width][row.step * _RATIO_STEP] = row["count"]
-    fences = {text_class: _lower_fence(counts, deviations) for text_class, counts in histograms.items()}
+    fences = {text_class: _lower_fence(text_class, counts, deviations) for text_class, counts in histograms.items()}
     floors = {
         (length, width): min(fence, fences.get((length + 1, width), fence)) for (length, width), fence in fences.items()
     }
@@ -144,10 +144,13 @@ def _ratio_bins(bands: Bands, texts: pa.Array) -> Columns:
     return {"length": lengths, "width": widths, "step": np.rint(ratios / _RATIO_STEP).astype(np.int64)}
 
 
-def _lower_fence(counts: dict[float, int], deviations: float) -> float:
+def _lower_fence(text_class: TextClass, counts: dict[float, int], deviations: float) -> float:
     weights = list(counts.values())
     low, median, high = np.quantile(list(counts), [0.25, 0.5, 0.75], weights=weights, method="inverted_cdf")
-    deviation = max((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, _LEAST_RELATIVE_DEVIATION * median)
+    # By chance alone, the ratio of n characters varies by about 1/sqrt(n). The quartiles can hide that, because
+    # Zstandard stores most very short texts as they are.
+    chance = 1 / math.sqrt(2 ** (text_class[0] / _CLASSES_PER_DOUBLING))
+    deviation = max((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, max(chance, _LEAST_RELATIVE_DEVIATION) * median)
     return float(median - deviations * deviation * (1 + 2 / math.sqrt(sum(weights))))
 
 

@@ -61,6 +61,12 @@ def test_fitted_floors_hold_each_script_against_its_own_kind(documents, prose):
     assert_rows(assess_quality(rows, fit_bands(rows)).filter("NOT kept").select("doc_id"), [(0,)])
 
 
+def test_short_sentence_that_compresses_a_little_is_kept_among_many_that_do_not(documents, prose):
+    sentence = "it was the best of times, it was the worst of times"
+    rows = documents(enumerate([sentence, *(prose.text(20)[: len(sentence)] for _ in range(500))]))
+    assert_rows(assess_quality(rows, fit_bands(rows)).filter("doc_id = 0").select("reason"), [(None,)])
+
+
 def test_other_columns_stay_and_an_empty_table_gives_no_rows(documents, prose):
     rows = with_clashing_columns(documents([(1, prose.text(50)), (2, None)]), "kept")
     assert_rows(drop_low_quality(rows), rows.filter("doc_id = 1").collect())
