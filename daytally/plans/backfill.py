@@ -45,12 +45,14 @@ def backfill_missed(
 def backfill_changed(warehouse: Warehouse, source: DataFrame, table: str, first: str, last: str) -> list[str]:
     """Reload and reanalyse the days of the range whose stored rows differ from the source's, and return them.
 
-    This catches late rows, corrections at the source and loads that were appended twice. The days are marked in
-    the result table until they are analysed, so a job that stops after the reload is finished by the next one.
+    This catches late rows, corrections at the source, loads that were appended twice and lost files. The days are
+    marked in the result table until they are analysed, so a job that stops after the reload is finished by the next.
     """
     dates, results = date_range(first, last), warehouse.table(result_table_of(table), BY_DATE)
-    differing = find_differing_dates(records_of(source, dates), warehouse.read(table, dates))
-    changed = sorted(day.date for day in differing.collect())
+    stored = warehouse.table(table).snapshot()
+    damaged = stored.damaged_partitions(dates)
+    differing = find_differing_dates(records_of(source, dates), stored.read_dates(set(dates) - damaged))
+    changed = sorted(damaged | {day.date for day in differing.collect()})
     outdated = sorted({*changed, *results.marks.get(_OUTDATED, [])})
     if changed:
         if not results.exists:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -95,6 +96,10 @@ class Snapshot:
         """The partitions whose files differ between two versions; all others hold the same rows."""
         return {piece.partition for piece in self.slice_paths.keys() ^ other.slice_paths.keys()}
 
+    def damaged_partitions(self, partitions: Iterable[Partition]) -> set[Partition]:
+        """Those of `partitions` that have lost files. Their folders are listed, but no file is opened."""
+        return {piece.partition for piece in self.slices_in(partitions) if self._has_lost_files(piece)}
+
     def count_rows(self, slices: Collection[Slice]) -> int:
         """The number of rows in some slices. At most the files' footers are read.
 
@@ -201,12 +206,21 @@ class Snapshot:
 
     def _complete_scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
         """Spark would read whatever a folder still holds, so its listing is held against the committed counts."""
-        scan = self._scan(file_format, columns, slices)
-        if slices and source_file_count(scan) < sum(self.file_counts(slices).values()):
-            folders = self.file_counts(piece for piece in slices if piece.file is None)
-            short = [path for path, files in folders.items() if self._data.count_like(f"{path}/{DATA_FILES}") < files]
-            raise DamagedTable(f"Version {self.version} in {self._data.path} has lost files of {sorted(short)}")
-        return scan
+        try:
+            scan = self._scan(file_format, columns, slices)
+            if source_file_count(scan) >= sum(self.file_counts(slices).values()):
+                return scan
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+        damaged = sorted(map(self.path_of, filter(self._has_lost_files, slices)))
+        raise DamagedTable(f"Version {self.version} in {self._data.path} has lost files of {damaged}")
+
+    def _has_lost_files(self, piece: Slice) -> bool:
+        path = self.path_of(piece)
+        if piece.file:
+            return path not in self._data
+        return self._data.count_like(f"{path}/{DATA_FILES}") < self._file_counts[path]
 
     def _scan(self, file_format: str, columns: StructType, slices: Collection[Slice]) -> DataFrame:
         """A single file scan, however many loads the slices come from, so that Spark can prune it."""
