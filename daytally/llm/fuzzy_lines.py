@@ -1,15 +1,9 @@
 """Removing lines that the corpus repeats exactly or nearly.
 
-Each distinct normalised line gets a SimHash (Charikar, 2002) of eight 64-bit blocks. By the pigeonhole principle,
-lines whose differences touch fewer than eight blocks agree in one, so candidates are joined on blocks and then
-verified by edit similarity. One occurrence of each connected group stays.
-
-The random projection is sparse: a word votes in only some of the blocks. If all words voted everywhere, one changed
-word would flip a few bits of every block, and only blocks too short to be selective would survive it.
+Each distinct normalised line gets 64-bit blocks that are voted by its character n-grams (see `line_prints`).
+Candidates are joined on blocks and then verified by edit similarity. One occurrence of each connected group stays.
 """
 
-import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,47 +13,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import InvalidArgument
-from daytally.llm.arrays import matrix_to_binaries, mix, random_keys, run_bounds, run_numbers, sorted_distinct
+from daytally.llm.arrays import as_lists, matrix_to_binaries
 from daytally.llm.batches import Columns, flat_map_texts
-from daytally.llm.collisions import NO_HASH, colliding_keys
 from daytally.llm.edit_distance import within_distance
+from daytally.llm.line_prints import blocks_of, edit_limits, may_be_similar, sketches_of
 from daytally.llm.linking import MEETING_SIZE, link_similar
-from daytally.llm.rows import DOCUMENT_KEY, document_key, fetch_texts, join_summary
+from daytally.llm.rows import DOCUMENT_KEY, document_key, join_summary
 from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, describe_occurrences, place
-from daytally.llm.words import Stretches, Words
+from daytally.llm.words import Words
 from daytally.operators.staging import stage, staged_result
 
-_FINGERPRINT_SCHEMA = f"{OCCURRENCE_SCHEMA}, simhash binary"
-_BLOCKS = 8
-_USUAL_VOTERS = 11
-# With fewer voters, a block would pair up all lines that have the same few common words.
-_FEWEST_VOTERS = 4
-_WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
+_LINE_SCHEMA = f"{OCCURRENCE_SCHEMA}, content string"
+_FINGERPRINT_SCHEMA = "buckets binary, sketch binary"
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two lines that agree in a block are near copies.
+    """Two lines are near copies if one minus their edit distance over the longer length is at least `threshold`.
 
-    Their SimHashes differ in at most `max_differing_bits` of 512, and one minus the edit distance over the longer
-    length is at least `threshold`. Lines are compared in lower case, without ASCII punctuation and singly spaced.
+    Lines are compared in lower case, without ASCII punctuation and singly spaced.
     """
 
     threshold: float = 0.85
-    max_differing_bits: int = 160
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise InvalidArgument("The threshold must be above 0 and at most 1")
 
+    def fingerprint(self, normal_forms: pa.Array) -> Columns:
+        """The `buckets` and the `sketch` of each line."""
+        lines = normal_forms.to_pylist()
+        buckets, sketches = map(matrix_to_binaries, (blocks_of(lines, self.threshold), sketches_of(lines)))
+        return {"row": np.arange(len(lines)), "buckets": buckets, "sketch": sketches}
+
     def are_close(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(sketches ^ others).sum(axis=1) <= self.max_differing_bits
+        return may_be_similar(sketches, others, self.threshold)
 
     def confirm(self, line: str, others: np.ndarray) -> np.ndarray:
         return np.array([within_distance(line, other, self._edit_limit(line, other)) for other in others])
 
     def _edit_limit(self, line: str, other: str) -> int:
-        return math.floor(round((1 - self.threshold) * max(len(line), len(other)), 6))
+        return int(edit_limits(self.threshold, max(len(line), len(other))))
 
 
 def remove_repeated_lines(
@@ -72,8 +66,8 @@ def remove_repeated_lines(
 
     The spans are code point offsets in the original text. The line that stays is the first one in the document
     with the lowest value in the integer column `rank`. Null ranks come last, and ties go by a hash of id and text.
-    Lines with the same normal form are always found. Near copies have to share a block, for which they need at
-    least four words in common.
+    Lines with the same normal form are always found. Near copies of any length have to share a block. Right at
+    the threshold about 99 in 100 do, and fewer if their edits are evenly spaced.
 
     Lines without a word, null texts and empty texts stay as they are. Long lines are compared whole, and a text
     that only repeats others loses all its words. Rows equal in id, rank and text come back once. Other columns
@@ -83,70 +77,32 @@ def remove_repeated_lines(
     return cut_out(documents, _later_lines(keyed, similarity, meeting_size), rank)
 
 
-def fingerprint_lines(texts: pa.Array) -> Columns:
-    """The place, digest and SimHash of every line that has a word."""
-    words = Words.normalised(texts)
-    lines = words.lines()
-    return {**describe_occurrences(words, lines), "simhash": matrix_to_binaries(_simhashes(words, lines))}
-
-
-@staged_result
-def _contested_lines(keyed: DataFrame) -> DataFrame:
-    """The occurrences of those lines that have their digest or a block in common with another occurrence."""
-    occurrences = stage(flat_map_texts(keyed, fingerprint_lines, _FINGERPRINT_SCHEMA, carry=DOCUMENT_KEY))
-    high, low = DIGEST
-    hashes = F.concat("simhash", F.unhex(F.lpad(F.hex(low), 16, "0")))
-    return join_summary(occurrences, colliding_keys(occurrences, high, hashes), high, "semi")
-
-
 @staged_result
 def _later_lines(keyed: DataFrame, similarity: LineSimilarity, meeting_size: int) -> DataFrame:
-    occurrences = _contested_lines(keyed)
+    occurrences = stage(flat_map_texts(keyed, _normalised_lines, _LINE_SCHEMA, carry=DOCUMENT_KEY))
     distinct_lines = stage(
         occurrences.groupBy(*DIGEST)
-        .agg(F.min(place()).alias("first"), F.count("*").alias("copies"), F.first("simhash").alias("sketch"))
+        .agg(F.min(place()).alias("first"), F.count("*").alias("copies"), F.first("content").alias("content"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     repeated = distinct_lines.filter(F.col("copies") > 1).select(*DIGEST, "first")
     exact_copies = occurrences.join(repeated, DIGEST).filter(place() != F.col("first")).select(*PLACE)
 
     def fetch_lines(wanted: DataFrame) -> DataFrame:
-        by_document = wanted.select("node", "first.*").groupBy(*DOCUMENT_KEY)
-        requests = by_document.agg(F.collect_list(F.struct("node", "start", "end")).alias("lines"))
-        texts = fetch_texts(keyed, wanted.select("first.*")).join(requests, DOCUMENT_KEY)
-        return flat_map_texts(texts, _normal_forms, "node long, content string", ["text", "lines"])
-
-    size = (F.col("first.end") - F.col("first.start")).alias("content_bytes")
-    items = distinct_lines.select("node", "first", "sketch", F.col("sketch").alias("buckets"), size)
-    components = link_similar(items, fetch_lines, similarity, meeting_size)
+        return distinct_lines.select("node", "content").join(wanted.select("node"), "node", "semi")
+
+    sized = distinct_lines.withColumn("content_bytes", F.octet_length("content"))
+    items = flat_map_texts(sized, similarity.fingerprint, _FINGERPRINT_SCHEMA, ["content"], ["node", "content_bytes"])
+    components = link_similar(stage(items), fetch_lines, similarity, meeting_size)
     grouped = stage(components.join(distinct_lines.select("node", "first"), "node"))
     earliest = grouped.groupBy("component").agg(F.min("first").alias("earliest"))
     near_copies = join_summary(grouped, earliest, "component").filter(F.col("first") != F.col("earliest"))
     return exact_copies.unionByName(near_copies.select("first.*"))
 
 
-def _simhashes(words: Words, lines: Stretches) -> np.ndarray:
-    """One row of blocks per line. Each bit is the majority vote of those distinct words that take part in its block."""
-    tagged = sorted_distinct(run_numbers(lines.word_counts).view(np.uint64) << 32 | words.hashes >> 32)
-    line_of, features = (tagged >> 32).astype(np.int32), tagged.astype(np.uint32)
-    # Turnout goes by a line's words, which replacing one does not change, unless many of them are repeats.
-    turnout = np.minimum(0.5, _USUAL_VOTERS / np.minimum(lines.word_counts, 1.5 * np.bincount(line_of)))
-    entry_limits = (turnout * 2.0**32).astype(np.uint32)[line_of]
-
-    simhashes = np.full((len(lines.starts), _BLOCKS), NO_HASH, np.uint64)
-    for block, key in enumerate(random_keys(_BLOCKS, seed=0) | 1):
-        voters = np.flatnonzero(features * key.astype(np.uint32) < entry_limits)
-        bounds = run_bounds(line_of[voters])
-        # With each bit of a ballot in a byte of its own, one addition tallies eight bits.
-        ballots = np.unpackbits(mix(features[voters] + key).view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        tallies, counts = np.add.reduceat(ballots, bounds[:-1]).view(np.uint8), np.diff(bounds)
-        majorities = np.packbits(tallies > (counts[:, None] // 2).astype(np.uint8)).view(np.uint64)
-        quorate = counts >= _FEWEST_VOTERS
-        simhashes[line_of[voters[bounds[:-1]]][quorate], block] = majorities[quorate]
-    return simhashes
-
-
-def _normal_forms(texts: pa.Array, requests: pa.ListArray) -> Columns:
-    lowered, (nodes, starts, ends) = pc.utf8_lower(texts).to_pylist(), requests.flatten().flatten()
-    places = np.column_stack([run_numbers(requests.value_lengths()), starts, ends]).tolist()
-    return {"node": nodes, "content": [" ".join(_WORD.findall(lowered[row], start, end)) for row, start, end in places]}
+def _normalised_lines(texts: pa.Array) -> Columns:
+    """The place, digest and normal form of every line that has a word."""
+    words = Words.normalised(texts)
+    lines = words.lines()
+    by_line = as_lists(words.strings(np.arange(len(words.starts))), lines.word_counts)
+    return {**describe_occurrences(words, lines), "content": pc.binary_join(by_line, " ")}

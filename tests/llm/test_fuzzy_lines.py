@@ -2,39 +2,83 @@
 
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from daytally.llm.arrays import binaries_to_matrix
 from daytally.llm.edit_distance import edit_distance
-from daytally.llm.fuzzy_lines import LineSimilarity, fingerprint_lines, remove_repeated_lines
+from daytally.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
 from daytally.llm.queries import texts_without_similar_lines
 from tests.llm.graphs import smallest_reachable
 from tests.llm.prose import with_clashing_columns, without_spans
 from tests.support import assert_rows, connect
 
 
-def simhashes(lines):
-    return binaries_to_matrix(fingerprint_lines(pa.array(lines))["simhash"])
+def fingerprints(lines, similarity=LineSimilarity()):
+    columns = similarity.fingerprint(pa.array(lines))
+    parts = {name: binaries_to_matrix(columns[name]) for name in ("buckets", "sketch")}
+    return np.rec.fromarrays(parts.values(), [(name, part.dtype, part.shape[1:]) for name, part in parts.items()])
 
 
-def are_candidates(ours, theirs):
-    return ((ours == theirs) & (ours != 0)).any(axis=1) & LineSimilarity().are_close(ours, theirs)
+def are_candidates(ours, theirs, similarity=LineSimilarity()):
+    share_block = ((ours.buckets == theirs.buckets) & (ours.buckets != 0)).any(axis=1)
+    return share_block & similarity.are_close(ours.sketch, theirs.sketch)
+
+
+def with_typos(prose, line, count):
+    # The corruption is made up for the tests: characters are replaced, dropped or added at random places.
+    chars = list(line)
+    for at in prose.sample(range(len(line)), count):
+        letter = prose.choice("abcdefghijklmnopqrstuvwxyz")
+        chars[at] = prose.choice([letter, "", chars[at] + letter])
+    return " ".join("".join(chars).split())
+
+
+def with_other_words(prose, line, most_edits):
+    edited = line
+    while edit_distance(line, further := prose.edited(edited, 1)) <= most_edits:
+        edited = further
+    return edited
 
 
 @pytest.mark.parametrize(("words", "changes", "recall"), [(10, 1, 0.7), (20, 1, 0.87), (60, 2, 0.97), (300, 9, 0.97)])
 def test_near_copies_mostly_become_candidates_and_unrelated_lines_never(prose, words, changes, recall):
     lines = [prose.text(words) for _ in range(1000)]
-    ours, theirs = simhashes(lines), simhashes([prose.edited(line, changes) for line in lines])
+    ours, theirs = fingerprints(lines), fingerprints([prose.edited(line, changes) for line in lines])
     assert are_candidates(ours, theirs).mean() >= recall
     assert not are_candidates(ours[1:], ours[:-1]).any()
 
 
+@pytest.mark.parametrize("edit", [with_other_words, with_typos])
+@pytest.mark.parametrize("words", [10, 20, 30, 60, 100])
+@pytest.mark.parametrize(("threshold", "percent"), [(0.85, 5), (0.85, 10), (0.85, 15), (0.95, 5), (0.7, 30)])
+def test_lines_within_the_edit_distance_nearly_always_become_candidates(prose, edit, words, threshold, percent):
+    similarity, lines = LineSimilarity(threshold), [prose.text(words) for _ in range(200)]
+    copies = [edit(prose, line, percent * len(line) // 100) for line in lines]
+    assert are_candidates(fingerprints(lines, similarity), fingerprints(copies, similarity), similarity).mean() >= 0.97
+
+
+def test_fingerprint_does_not_depend_on_the_other_lines_of_a_batch(prose):
+    lines = ["a", "é \U0001f33f", "la " * 200 + "la", *(prose.text(words) for words in (2, 5, 11, 23, 47, 300))]
+    assert fingerprints(lines).tobytes() == b"".join(fingerprints([line]).tobytes() for line in lines)
+
+
+def test_copies_at_the_threshold_go_and_those_beyond_it_stay(documents, prose):
+    lines = [prose.text(prose.randint(20, 100)) for _ in range(400)]
+    edits = [(with_other_words, 15), (with_typos, 15), (with_other_words, 25), (with_typos, 25)] * 100
+    pairs = [(line, edit(prose, line, percent * len(line) // 100)) for line, (edit, percent) in zip(lines, edits)]
+    due = {at for at, pair in enumerate(pairs) if edit_distance(*pair) <= 15 * max(map(len, pair)) // 100}
+    result = remove_repeated_lines(documents(enumerate(map("\n".join, pairs))))
+    cut = dict(result.filter("n_removed_chars > 0").select("doc_id", "text").collect())
+    assert cut.items() <= {(at, lines[at]) for at in due} and len(cut) >= 0.98 * len(due) >= 196
+
+
 @pytest.mark.parametrize("meeting_size", [1024, 4], ids=["one meeting", "many meetings"])
 def test_kept_lines_equal_brute_force_over_all_pairs(documents, prose, meeting_size):
     originals = [prose.text(prose.randint(15, 40)) for _ in range(12)]
     lines = [prose.edited(prose.choice(originals), prose.randint(0, 4)) for _ in range(240)]
-    hashes = simhashes(lines)
+    hashes = fingerprints(lines)
 
     def are_linked(one: int, other: int) -> bool:
         limit = 15 * max(len(lines[one]), len(lines[other])) // 100
