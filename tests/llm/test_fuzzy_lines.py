@@ -74,6 +74,21 @@ def test_copies_at_the_threshold_go_and_those_beyond_it_stay(documents, prose):
     assert cut.items() <= {(at, lines[at]) for at in due} and len(cut) >= 0.98 * len(due) >= 196
 
 
+@pytest.mark.parametrize("words", range(1, 9))
+def test_short_lines_with_a_typo_nearly_always_become_candidates(prose, words):
+    lines = [line for line in (prose.text(words) for _ in range(1000)) if len(line) >= 7]
+    copies = [with_typos(prose, line, 1) for line in lines]
+    assert are_candidates(fingerprints(lines), fingerprints(copies)).mean() >= 0.97
+
+
+def test_one_variant_of_a_short_template_stays_even_if_they_overfill_a_meeting(documents):
+    # The notices are made up for the test.
+    templates = ["Copyright {} Acme all rights reserved", "Page {}"]
+    rows = [(year, "\n".join(template.format(year) for template in templates)) for year in range(1000, 2200)]
+    result = remove_repeated_lines(documents(rows), meeting_size=256)
+    assert_rows(result.filter("text <> ''").select("doc_id", "text"), rows[:1])
+
+
 @pytest.mark.parametrize("meeting_size", [1024, 4], ids=["one meeting", "many meetings"])
 def test_kept_lines_equal_brute_force_over_all_pairs(documents, prose, meeting_size):
     originals = [prose.text(prose.randint(15, 40)) for _ in range(12)]
