@@ -26,36 +26,43 @@ from daytally.llm.spans import DIGEST, OCCURRENCE_SCHEMA, PLACE, cut_out, descri
 from daytally.llm.words import Stretches, Words
 from daytally.operators.staging import stage, staged_result
 
+_UNIT_SCHEMA = f"{OCCURRENCE_SCHEMA}, is_short boolean"
+
 
 @dataclass(frozen=True)
 class Units:
     """The units that texts are compared by. Case, ASCII punctuation and spacing are ignored.
 
-    They are the lines or paragraphs (runs of lines with words) of at least `min_words` words, and enough windows
+    They are the lines or paragraphs (runs of lines with words) of at least `min_block_words` words, and enough windows
     of `min_words` words that every repeat of `passage_words` words is found, wherever it lies. Such a repeat
     is followed beyond its outermost units for as long as it agrees with their earliest occurrences.
     With `passage_words=None` there are no windows, and only whole lines or paragraphs are cut.
+    `min_block_words` defaults to `min_words`. With 1, every repeated line or paragraph goes.
     """
 
     block: Literal["line", "paragraph"] = "line"
     min_words: int = 32
     passage_words: int | None = 50
+    min_block_words: int | None = None
 
     def __post_init__(self):
         if self.block not in ("line", "paragraph"):
             raise InvalidArgument(f"A block is a line or a paragraph, not {self.block!r}")
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < self.min_words):
             raise InvalidArgument("min_words must be at least 1 and at most passage_words")
+        if self.min_block_words is not None and self.min_block_words < 1:
+            raise InvalidArgument("min_block_words must be at least 1")
 
     def occurrences(self, texts: pa.Array) -> Columns:
-        """The place and digest of every unit."""
+        """The place and digest of every unit, and whether it `is_short` of a window's words."""
         words = Words.normalised(texts)
         lines = words.lines()
         blocks = lines if self.block == "line" else _paragraphs(words, lines)
-        units = [blocks.where(blocks.word_counts >= self.min_words)]
+        units = [blocks.where(blocks.word_counts >= (self.min_block_words or self.min_words))]
         if self.passage_words is not None:
             units.append(self._windows(words, lines, self._winnow(words, lines)))
-        return describe_occurrences(words, Stretches(*np.hstack(units)))
+        stretches = Stretches(*np.hstack(units))
+        return {**describe_occurrences(words, stretches), "is_short": stretches.word_counts < self.min_words}
 
     def occurrences_beyond(self, texts: pa.Array, edges: pa.ListArray) -> Columns:
         """Like `occurrences`, for all windows that reach over an edge by no more words than winnowing can skip.
@@ -109,24 +116,25 @@ def remove_repeated_passages(documents: DataFrame, units: Units = Units(), rank:
 
 @staged_result
 def _later_occurrences(keyed: DataFrame, units: Units) -> DataFrame:
-    repeats = _all_but_earliest(flat_map_texts(keyed, units.occurrences, OCCURRENCE_SCHEMA, carry=DOCUMENT_KEY))
+    repeats = _all_but_earliest(flat_map_texts(keyed, units.occurrences, _UNIT_SCHEMA, carry=DOCUMENT_KEY))
     if units.passage_words is None:
         return repeats.select(*PLACE)
-    edges = stage(_edges_by_document(repeats))
+    # A short line may repeat another source than the passage that it touches, and would hide that passage's edge.
+    edges = stage(_edges_by_document(repeats.filter(~F.col("is_short"))))
     texts = fetch_texts(keyed, edges).join(edges, DOCUMENT_KEY)
     beyond = flat_map_texts(texts, units.occurrences_beyond, OCCURRENCE_SCHEMA, ["text", "edges"], DOCUMENT_KEY)
-    return repeats.union(_all_but_earliest(beyond)).select(*PLACE)
+    return repeats.select(*PLACE).union(_all_but_earliest(beyond).select(*PLACE))
 
 
 @staged_result
 def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
-    """The place of every occurrence whose digest came before, and the `earliest` place of that digest."""
+    """Every occurrence whose digest came before, with the `earliest` place of that digest."""
     occurrences = stage(occurrences)
     # Most units are unique. Counting half a digest rules them out more cheaply than ranking them would.
     recurring = occurrences.groupBy(DIGEST[0]).count().filter(F.col("count") > 1)
     contested = stage(join_summary(occurrences, recurring, DIGEST[0], "semi"))
     earliest = contested.groupBy(*DIGEST).agg(F.min(place()).alias("earliest"))
-    return join_summary(contested, earliest, DIGEST).filter(place() != F.col("earliest")).select(*PLACE, "earliest")
+    return join_summary(contested, earliest, DIGEST).filter(place() != F.col("earliest")).drop(*DIGEST)
 
 
 def _edges_by_document(repeats: DataFrame) -> DataFrame:

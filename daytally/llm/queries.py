@@ -14,7 +14,7 @@ from daytally.llm.language import identify_languages, train_language_filters
 from daytally.llm.main_text import extract_main_text
 from daytally.llm.minhash import MinHash, group_near_duplicates
 from daytally.llm.packing import pack_pieces
-from daytally.llm.passages import remove_repeated_passages
+from daytally.llm.passages import Units, remove_repeated_passages
 from daytally.llm.quality import assess_quality, fit_bands
 from daytally.llm.sharding import assign_shards
 from daytally.llm.tokenizing import Encoder, cut_into_pieces
@@ -59,8 +59,8 @@ def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every text without the long lines and passages that occurred before, and the spans that were cut."""
-    return remove_repeated_passages(_texts(spark, sf_dir))
+    """Every text without the lines and passages that occurred before, and the spans that were cut."""
+    return remove_repeated_passages(_texts(spark, sf_dir), Units(min_block_words=1))
 
 
 def texts_without_similar_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

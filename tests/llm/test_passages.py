@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daytally.errors import InvalidArgument
 from daytally.llm.passages import Units, remove_repeated_passages
 from daytally.llm.queries import texts_without_repeated_passages
-from tests.llm.prose import with_clashing_columns, without_spans
+from tests.llm.prose import with_clashing_columns, without_spans, write_tables
 from tests.support import assert_rows, connect, plan_of
 
 
@@ -80,16 +80,41 @@ def test_repeated_run_of_short_lines_goes_exactly_but_a_short_line_alone_stays(d
     assert_rows(remove_repeated_passages(documents(rows)).select("doc_id", "text"), expected)
 
 
+def test_query_cuts_repeated_lines_and_whole_documents_however_short(spark, prose, tmp_path):
+    lines = [prose.text(words) for words in (1, 2, 7, 8, 20, 31)]
+    rows = [*enumerate(lines), *enumerate(lines, 10), *((20 + at, f"a{at}\n{lines[at]}\nz{at}") for at in range(6))]
+    expected = [*enumerate(lines), *enumerate([""] * 6, 10), *((20 + at, f"a{at}\nz{at}") for at in range(6))]
+    result = texts_without_repeated_passages(spark, write_tables(tmp_path, documents=rows))
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
+def test_short_line_from_another_source_does_not_hide_where_a_passage_starts(documents, prose):
+    rows, expected = [], []
+    for at in range(0, 60, 3):
+        head, line, tail = prose.text(3), prose.text(20), prose.text(60)
+        rows += [(at, line), (at + 1, f"a{at} {head} {line} {tail}"), (at + 2, f"b{at} {head}\n{line}\n{tail}")]
+        expected += [*rows[-3:-1], (at + 2, f"b{at} ")]
+    assert_rows(remove_repeated_passages(documents(rows), Units(min_block_words=1)).select("doc_id", "text"), expected)
+
+
 def test_query_leaves_no_long_repeat_and_cuts_only_what_occurred_before(spark, sample_inputs):
     originals = dict(connect(sample_inputs).sql("SELECT doc_id, text FROM documents").fetchall())
-    seen, left = Counter(), Counter()
+    seen, left, seen_lines = Counter(), Counter(), set()
     for row in texts_without_repeated_passages(spark, sample_inputs).sort("doc_id").collect():
         original = originals.pop(row.doc_id)
         seen.update(windows(original, 32))
         left.update(windows(row.text, 50))
         assert row.text == without_spans(original, row.removed)
         assert row.n_removed_chars == len(original) - len(row.text)
-        assert all(seen[windows(original[start:end], 32)[edge]] > 1 for start, end in row.removed for edge in (0, -1))
+        in_copied_line = []
+        for line in original.split("\n"):
+            form = tuple(windows(line, 1))
+            in_copied_line += [form in seen_lines] * len(form)
+            seen_lines.add(form)
+        copied = {at for at, is_copy in enumerate(in_copied_line) if is_copy}
+        quoted = {at + step for at, run in enumerate(windows(original, 32)) if seen[run] > 1 for step in range(32)}
+        cut = {at for span in row.removed for at in range(*(len(windows(original[:edge], 1)) for edge in span))}
+        assert copied <= cut <= copied | quoted
     assert not originals and max(seen.values()) > 1 and max(left.values()) == 1
 
 
@@ -113,6 +138,6 @@ def test_filtering_the_result_does_not_cut_twice(documents, prose):
 
 def test_empty_table_gives_no_rows_and_senseless_units_are_refused(documents):
     assert remove_repeated_passages(documents([])).collect() == []
-    for settings in ({"block": "page"}, {"min_words": 0}, {"passage_words": 5}):
+    for settings in ({"block": "page"}, {"min_words": 0}, {"passage_words": 5}, {"min_block_words": 0}):
         with pytest.raises(InvalidArgument):
             Units(**settings)
