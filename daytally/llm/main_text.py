@@ -26,7 +26,9 @@ _SCHEMA = "host string, shape long, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per `host`, with its `wrapper` as JSON for `Part.from_json`. It has at most `MOST_PARTS` parts.
+    """One row per `host`, with its `wrapper` as JSON for `Part.from_json`.
+
+    A wrapper forgets its rarest parts once it exceeds both `MOST_PARTS` and twice the parts of an average page.
 
     Pages of the same shape are merged where they are read, so no HTML is shuffled. A host's shapes are then aligned
     with each other in up to 1,024 lanes, and the lanes' wrappers at last with each other. The order of alignments is
@@ -56,7 +58,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def _wrappers_by_shape(htmls: pa.Array, hosts: pa.Array) -> Columns:
     merged: dict[tuple[str, int], Part] = {}
     for html, host in zip(htmls.fill_null("").to_pylist(), hosts.to_pylist(), strict=True):
-        wrapper = forget_rare_parts(page_wrapper(tokenize(html)), MOST_PARTS)
+        wrapper = page_wrapper(tokenize(html))
         key = host, xxh3_64_intdigest(wrapper.pattern()) >> 1
         merged[key] = generalise(merged[key], wrapper) if key in merged else wrapper
     hosts, shapes = map(list, zip(*merged, strict=True))

@@ -129,11 +129,21 @@ def align(ours: list[Part], theirs: list[Part], by: tuple[str, ...] = ("kind", "
 
 
 def forget_rare_parts(wrapper: Part, most_parts: int) -> Part:
-    """Bound a wrapper's size, in place, by dropping the parts that the fewest pages have."""
-    page_counts = sorted((part.pages for part in wrapper.walk()), reverse=True)
-    if len(page_counts) > most_parts:
-        for part in wrapper.walk():
-            part.parts = [inner for inner in part.parts if inner.pages > page_counts[most_parts]]
+    """Bound a wrapper's size, in place, by dropping the parts that the fewest pages have, those with least text first.
+
+    There is room for `most_parts` or for twice the parts of an average page, whichever is more. So however large the
+    pages are, a part that half of them have stays.
+    """
+    parts = list(wrapper.walk())
+    room = max(most_parts, 2 * sum(part.pages for part in parts) // wrapper.pages)
+    if len(parts) > room:
+        chars = {}
+        for part in reversed(parts):
+            chars[part] = part.chars + sum(chars[inner] for inner in part.parts)
+        # The sort is stable, so an element comes before all that is inside it.
+        kept = set(sorted(parts, key=lambda part: (-part.pages, -chars[part]))[:room])
+        for part in kept:
+            part.parts = [inner for inner in part.parts if inner in kept]
     return wrapper
 
 

@@ -12,7 +12,7 @@ from daytally.llm.article_slots import article_text
 from daytally.llm.html_tokens import Close, Open, Text, tokenize
 from daytally.llm.main_text import MOST_PARTS, extract_main_text, infer_wrappers
 from daytally.llm.queries import page_articles
-from daytally.llm.wrappers import Part, generalise, page_wrapper
+from daytally.llm.wrappers import Part, forget_rare_parts, generalise, page_wrapper
 from daytally.session import using_settings
 from daytally.sources.literals import literal_rows
 from tests.llm.prose import Prose, with_clashing_columns
@@ -137,6 +137,25 @@ def test_wrappers_are_bounded_and_do_not_depend_on_partitioning(spark, prose):
     assert len(list(wrapper.walk())) <= MOST_PARTS and "<div.x3>" in wrapper.pattern()
 
 
+@pytest.mark.parametrize("name", ["cell{cell}", "cell{cell}of{number}"], ids=["shared parts", "own parts"])
+def test_site_whose_every_page_is_large_still_tells_notices_from_articles(spark, prose, name):
+    rows = []
+    for number in range(10):
+        html, article = page(prose, "unnamed")
+        cells = "".join(f"<div class='{name.format(cell=cell, number=number)}'>x</div>" for cell in range(MOST_PARTS))
+        rows.append(("http://a.test/", html.replace("<body>", f"<body><nav>{cells}</nav>"), article))
+    assert all(len(list(wrapper_of(html).walk())) > MOST_PARTS for _, html, _ in rows)
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert [row.text for row in found] == [row.article for row in found]
+
+
+def test_only_the_surplus_of_equally_rare_parts_is_forgotten_and_none_that_all_pages_have():
+    rare = wrapper_of(*(f"<div class='own{number}'>{'x' * number}</div>" for number in range(1, 11)))
+    assert {part.names for part in forget_rare_parts(rare, 7).parts} == {"own8", "own9", "own10"}
+    common = wrapper_of(*["".join(f"<div class='own{number}'>x</div>" for number in range(10))] * 3)
+    assert len(list(forget_rare_parts(common, 7).walk())) == 21
+
+
 def test_odd_pages_and_an_empty_table(spark, prose):
     long = [prose.text(30) for _ in range(5000)]
     rows = [(None, None, ""), (None, "<p>hostless", "hostless"), ("http://a.test/", "", "")]
