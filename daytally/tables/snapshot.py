@@ -1,6 +1,5 @@
 """Reading one version of a table."""
 
-from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -65,7 +64,7 @@ class Snapshot:
         self._data = data
         self._file_counts = commit.slices
         self._scans: dict[frozenset[Slice], DataFrame] = {}
-        self._counted_files: dict[Slice, int] = {}
+        self._row_counts: dict[frozenset[Slice], int] = {frozenset(): 0}
 
     def slices_in(self, partitions: Iterable[Partition] | None) -> list[Slice]:
         """The slices of some partitions, or all slices for None."""
@@ -80,17 +79,21 @@ class Snapshot:
         """The files in which `condition` holds for some row, given all rows, each standing for so many `copies`.
 
         A slice stands for its files if all of them are among these. The same pass counts their rows, so that
-        `count_rows` need not open them again. Collects one row per file.
+        `count_rows` need not open them again. Collects one row per affected folder, which names its affected
+        files only if it has others too.
         """
-        figures = F.sum(copies).alias("rows"), F.bool_or(condition).alias("due")
-        found = {self._file_of(row): row for row in located_rows.groupBy(self.file_columns).agg(*figures).collect()}
-        wholly_due = self.slice_paths.keys() - {file.whole for file, row in found.items() if not row.due}
-        counted = Counter()
-        for file, row in found.items():
-            if row.due:
-                counted[file.whole if file.whole in wholly_due else file] += row.rows
-        self._counted_files |= counted
-        return list(counted)
+        figures = F.sum(copies).alias("_rows"), F.bool_or(condition).eqNullSafe(True).alias("_due")
+        files, is_due = located_rows.groupBy(self.file_columns).agg(*figures), F.col("_due")
+        folders = files.groupBy(self.slice_columns).agg(
+            F.sum(F.when(is_due, F.col("_rows"))).alias("_rows"),
+            F.when(~F.bool_and(is_due), F.collect_list(F.when(is_due, F.col(FILE_COLUMN)))).alias("_files"),
+        )
+        found = {self._folder_of(row): row for row in folders.filter(F.col("_rows").isNotNull()).collect()}
+        wholly_due = {folder for folder, row in found.items() if row["_files"] is None}
+        affected = [piece for piece in self.slice_paths if piece.whole in wholly_due]
+        affected += [folder._replace(file=name) for folder, row in found.items() for name in row["_files"] or ()]
+        self._row_counts[frozenset(affected)] = sum(row["_rows"] for row in found.values())
+        return affected
 
     def changed_partitions(self, other: "Snapshot") -> set[Partition]:
         """The partitions whose files differ between two versions; all others hold the same rows."""
@@ -105,8 +108,8 @@ class Snapshot:
 
         If files are lost or unreadable, the other slices are counted instead, so a damaged date can still be reloaded.
         """
-        if all(piece in self._counted_files for piece in slices):
-            return sum(self._counted_files[piece] for piece in slices)
+        if (counted := self._row_counts.get(frozenset(slices))) is not None:
+            return counted
         if self.slice_paths.keys() <= set(slices):
             return self.row_count
         try:
@@ -240,8 +243,11 @@ class Snapshot:
         partition = self.partitioning.partition_of(below.pop(0)) if self.partitioning else None
         return Slice(load_folder.removeprefix(f"{LOAD_COLUMN}="), partition, *below)
 
+    def _folder_of(self, row: Row) -> Slice:
+        return Slice(row[LOAD_COLUMN], row[self.partitioning.column] if self.partitioning else None)
+
     def _file_of(self, row: Row) -> Slice:
-        return Slice(row[LOAD_COLUMN], row[self.partitioning.column] if self.partitioning else None, row[FILE_COLUMN])
+        return self._folder_of(row)._replace(file=row[FILE_COLUMN])
 
 
 def _writing_version() -> Column:

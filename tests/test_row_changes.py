@@ -80,6 +80,25 @@ def test_partly_rewritten_date_can_be_changed_refreshed_and_replaced(warehouse,
     eight_files.snapshot().verify()
 
 
+def test_search_collects_one_row_per_affected_folder(eight_files, records, monkeypatch):
+    eight_files.append(records((100, "mug", 1.0, DAY)))
+    snapshot, collected = eight_files.snapshot(), []
+    located = snapshot.read_located()
+    collect = type(located).collect
+    monkeypatch.setattr(type(located), "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+    found = [snapshot.files_with(located, F.when(F.col("id") < end, True), F.lit(1)) for end in (0, 15, 80)]
+    assert [len(rows) for rows in collected] == [0, 1, 1]
+    assert [[piece.file is None for piece in pieces] for pieces in found] == [[], [False, False], [True]]
+    assert [snapshot.count_rows(pieces) for pieces in found] == [0, 20, 80]
+
+
+def test_all_remaining_files_of_a_partly_rewritten_folder_can_go(spark, eight_files):
+    assert delete_unmatched(eight_files, spark.range(1, 80), "id") == 1
+    assert delete_unmatched(eight_files, spark.range(0, 80, 2), "id") == 40
+    assert_rows(eight_files.read(), EIGHT_FILES[2::2])
+    eight_files.snapshot().verify()
+
+
 def test_merge_with_a_hot_id_and_null_ids(spark, lopsided):
     upserts = [(1, "cup", 2.0, "2025-05-03"), (9999, "new", None, DAY)]
     apply_changes(lopsided, changes(spark, ("delete", 2, None, None, None), *(("update", *row) for row in upserts)))
