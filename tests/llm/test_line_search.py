@@ -64,3 +64,12 @@ def test_outlines_of_copies_at_the_threshold_are_close(prose, words, threshold,
     lines = [prose.text(words) for _ in range(500)]
     copies = [with_typos(prose, line, percent * len(line) // 100) for line in lines]
     assert have_close_outlines(lines, copies, threshold).all()
+
+
+def test_a_group_of_near_copies_is_not_listed_once_for_every_block(spark, prose):
+    original = prose.text(60)
+    lines = [prose.edited(original, 2) for _ in range(500)]
+    rows = [(node, line, len(line)) for node, line in enumerate(lines)]
+    circles = line_search.find_circles(literal_rows(spark, rows, "node long, content string, content_bytes int"), 0.85)
+    assert circles.select("node").distinct().count() == len(lines)
+    assert circles.count() < 16 * len(lines)
