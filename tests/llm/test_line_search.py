@@ -5,10 +5,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daytally.llm import line_search
 from daytally.llm.fuzzy_lines import remove_repeated_lines
-from daytally.llm.line_prints import blocks_of, differing_bits, outline_slack, outlines_of
+from daytally.llm.line_prints import BLOCKS, blocks_of, differing_bits, outline_slack, outlines_of
 from daytally.operators import staging
 from daytally.sources.literals import literal_rows
 from tests.llm.graphs import smallest_reachable
@@ -73,3 +74,33 @@ def test_a_group_of_near_copies_is_not_listed_once_for_every_block(spark, prose)
     circles = line_search.find_circles(literal_rows(spark, rows, "node long, content string, content_bytes int"), 0.85)
     assert circles.select("node").distinct().count() == len(lines)
     assert circles.count() < 16 * len(lines)
+
+
+def test_outlines_travel_only_with_the_blocks_that_are_shared(spark, prose, monkeypatch):
+    rows = [(node, line, len(line)) for node, line in enumerate(prose.text(50) for _ in range(2000))]
+    map_groups, shuffled = line_search.map_groups, []
+
+    def measure_and_map(dealt, *arguments):
+        sizes = [F.sum(F.octet_length(name)) for name, kind in dealt.dtypes if kind == "binary"]
+        shuffled.extend(dealt.agg(*sizes).first())
+        return map_groups(dealt, *arguments)
+
+    monkeypatch.setattr(line_search, "map_groups", measure_and_map)
+    line_search.find_circles(literal_rows(spark, rows, "node long, content string, content_bytes int"), 0.85)
+    assert 0 < sum(shuffled) < 10 * BLOCKS * len(rows)
+
+
+def test_lines_of_the_most_unequal_lengths_meet_across_piles_and_bundles(spark, prose, monkeypatch):
+    longer = [prose.text(400)[:length] for length in (*range(7, 200), *range(200, 1400, 20))]
+    shorter = [line[: len(line) - 15 * len(line) // 100] for line in longer]
+    is_due = (blocks_of(longer, 0.85) == blocks_of(shorter, 0.85)).any(axis=1) & have_close_outlines(longer, shorter)
+    pairs = [(-1 - 997 * number, 2**40 + 499 * number) for number in range(len(longer))]
+    texts = zip(np.ravel(pairs, order="F").tolist(), longer + shorter, strict=True)
+    rows = [(node, line, len(line)) for node, line in texts]
+    prose.shuffle(rows)
+
+    monkeypatch.setattr(line_search, "_PILE_MARKS", 100)
+    circles = line_search.find_circles(literal_rows(spark, rows, "node long, content string, content_bytes int"), 0.85)
+    groups = circles.groupBy("bucket").agg(F.collect_list("node")).collect()
+    found = {pair for _, nodes in groups for pair in combinations(sorted(nodes), 2)}
+    assert is_due.sum() > 200 and {pair for pair, due in zip(pairs, is_due) if due} <= found
