@@ -104,3 +104,46 @@ def test_lines_of_the_most_unequal_lengths_meet_across_piles_and_bundles(spark,
     groups = circles.groupBy("bucket").agg(F.collect_list("node")).collect()
     found = {pair for _, nodes in groups for pair in combinations(sorted(nodes), 2)}
     assert is_due.sum() > 200 and {pair for pair, due in zip(pairs, is_due) if due} <= found
+
+
+def pairs_of_near_copies(spark, prose, count):
+    # The lines are made up, each with a twin that has one more letter and so shares nearly all its blocks.
+    lines = [line + ending for line in (prose.text(150) for _ in range(count)) for ending in ("", "s")]
+    rows = [(node, line, len(line)) for node, line in enumerate(lines)]
+    return literal_rows(spark, rows, "node long, content string, content_bytes int"), sum(map(len, lines))
+
+
+def count_twins(circles):
+    members = set(circles.collect())
+    return len({node for bucket, node in members if node % 2 and (bucket, node - 1) in members})
+
+
+def test_more_sweeps_do_not_shuffle_the_outlines_of_all_lines_more_often(spark, prose, monkeypatch):
+    table, _ = pairs_of_near_copies(spark, prose, 100)
+    repartition, shuffled = type(table).repartition, {"bundle": [], "parcel": []}
+
+    def measure_and_repartition(rows, *arguments):
+        if "entries" in rows.columns:
+            shuffled[rows.columns[0]].append(rows.agg(F.sum(F.octet_length("entries"))).first()[0])
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(type(table), "repartition", measure_and_repartition)
+    monkeypatch.setattr(line_search, "_LEAST_SCRATCH_BYTES", 2**20)
+    assert count_twins(line_search.find_circles(table, 0.85)) == 100
+    assert len(shuffled["parcel"]) >= 3 and sum(shuffled["bundle"]) == 200 * 8 * line_search._ENTRY_WORDS
+
+
+def test_stored_marks_stay_small_even_if_nearly_all_blocks_are_shared(spark, prose, monkeypatch):
+    table, text_bytes = pairs_of_near_copies(spark, prose, 1500)
+    stage_and_observe, stored = line_search.stage_and_observe, []
+
+    def stage_and_note(rows, **aggregates):
+        staged, seen = stage_and_observe(rows, **aggregates)
+        stored.append(seen["size"])
+        return staged, seen
+
+    monkeypatch.setattr(line_search, "stage_and_observe", stage_and_note)
+    monkeypatch.setattr(line_search, "_LEAST_SCRATCH_BYTES", 0)
+    monkeypatch.setattr(line_search, "_SWEEP_SHARE", 8)
+    assert count_twins(line_search.find_circles(table, 0.85)) == 1500
+    assert sum(stored) > 0.6 * text_bytes and max(stored) < 0.35 * text_bytes
