@@ -1,12 +1,15 @@
 """The cost of the blocks of lines, and computing them in parts."""
 
+import tracemalloc
+from functools import partial
 from time import thread_time
 from timeit import repeat
 
 import numpy as np
+import pytest
 
 from daytally.llm.arrays import random_keys
-from daytally.llm.line_prints import blocks_of
+from daytally.llm.line_prints import blocks_of, outlines_of, sketches_of
 
 
 def test_blocks_of_long_lines_cost_less_than_one_scan_per_voter(prose):
@@ -20,3 +23,16 @@ def test_blocks_are_the_same_in_whatever_parts_they_are_computed(prose):
     lines = ["a", "la " * 200 + "la", *(prose.text(words) for words in range(1, 120))]
     parts = [blocks_of(lines, 0.85, wanted) for wanted in (range(1), range(1, 43), range(43, 128))]
     assert np.array_equal(np.hstack(parts), blocks_of(lines, 0.85))
+
+
+@pytest.mark.parametrize("prints_of", [partial(blocks_of, threshold=0.85), outlines_of, sketches_of])
+def test_many_lines_are_hashed_in_little_memory_and_as_if_one_by_one(prose, prints_of):
+    lines = ["a", "é \U0001f33f", "la " * 200 + "la", *(prose.text(prose.randint(1, 400)) for _ in range(800))]
+    tracemalloc.start()
+    try:
+        together = prints_of(lines)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(together, np.vstack([prints_of([line]) for line in lines]))
+    assert peak < 16 * sum(map(len, lines))
