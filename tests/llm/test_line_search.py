@@ -147,3 +147,40 @@ def test_stored_marks_stay_small_even_if_nearly_all_blocks_are_shared(spark, pro
     monkeypatch.setattr(line_search, "_SWEEP_SHARE", 8)
     assert count_twins(line_search.find_circles(table, 0.85)) == 1500
     assert sum(stored) > 0.6 * text_bytes and max(stored) < 0.35 * text_bytes
+
+
+def measure_parcels(monkeypatch):
+    """A list that receives the bytes of the entries in every parcel."""
+    map_groups, sizes = line_search.map_groups, []
+
+    def measure_and_map(dealt, key, *arguments):
+        if key == "parcel":
+            sizes.extend(size for _, size in dealt.groupBy(key).agg(F.sum(F.octet_length("entries"))).collect())
+        return map_groups(dealt, key, *arguments)
+
+    monkeypatch.setattr(line_search, "map_groups", measure_and_map)
+    return sizes
+
+
+def test_a_line_with_many_shared_blocks_does_not_send_its_outline_with_each(spark, prose, monkeypatch):
+    (table, _), sizes = pairs_of_near_copies(spark, prose, 300), measure_parcels(monkeypatch)
+    assert count_twins(line_search.find_circles(table, 0.85)) == 300
+    assert 0 < sum(sizes) < 4 * 600 * 8 * line_search._ENTRY_WORDS
+
+
+def test_lines_of_one_length_are_spread_over_parcels_and_still_meet(spark, prose, monkeypatch):
+    # The lines are made up: all are cut to one length, and each has a twin with another last letter.
+    lines = [line + ending for line in (prose.text(100)[:299] for _ in range(300)) for ending in "xy"]
+    rows, sizes = [(node, line, len(line)) for node, line in enumerate(lines)], measure_parcels(monkeypatch)
+    monkeypatch.setattr(line_search, "_PARCEL_BYTES", 2**17)
+    circles = line_search.find_circles(literal_rows(spark, rows, "node long, content string, content_bytes int"), 0.85)
+    assert count_twins(circles) == 300 and len(sizes) >= 16 and max(sizes) < sum(sizes) / 10
+
+
+def test_very_long_lines_meet_their_shorter_copies(spark, prose):
+    # The lines are made up, each with a copy that lacks its last twentieth.
+    longer = [prose.text(40_000)[:length] for length in (65_535, 66_000, 135_000)]
+    lines = [line[: len(line) * percent // 100] for line in longer for percent in (100, 95)]
+    rows = [(node, line, len(line)) for node, line in enumerate(lines)]
+    circles = line_search.find_circles(literal_rows(spark, rows, "node long, content string, content_bytes int"), 0.85)
+    assert count_twins(circles) == 3
